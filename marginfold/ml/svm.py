@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marginfold.ml.kernel import gram, kernel_projection, kernel_sum
+from marginfold.ml.landmarks import choose_landmarks
 from marginfold.ml.solver import SMOOTHING, TOLERANCE, Problem, Solution, require_two_classes, solve
 from marginfold.ml.stage import Stage, param
 from marginfold.ml.training_set import TrainingSet, scale_gamma
@@ -46,7 +47,7 @@ class KernelSVC(_KernelParams, Estimator):
 
     def problem(self, training: TrainingSet) -> Problem:
         require_two_classes(training.moments())
-        landmarks = training.landmarks(self["n_landmarks"], self["seed"])
+        landmarks = choose_landmarks(training, self["n_landmarks"], self["seed"])
         return Problem(float(self["c"]), self._gamma_for(training), landmarks)
 
     def fit_prepared(self, training: TrainingSet) -> KernelSVCModel:
@@ -94,7 +95,7 @@ class KernelMap(_KernelParams, Estimator):
 
     def _fit(self, dataset: DataFrame) -> KernelMapModel:
         with TrainingSet(dataset.withColumn("label", F.lit(0))) as training:
-            landmarks = training.landmarks(self["n_landmarks"], self["seed"])
+            landmarks = choose_landmarks(training, self["n_landmarks"], self["seed"])
             return KernelMapModel(gamma=self._gamma_for(training), vectors=landmarks.tolist())
 
 

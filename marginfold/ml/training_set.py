@@ -11,14 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marginfold.errors import DataError, NotEnoughData
-from marginfold.ml.kernel import to_matrix
 from marginfold.runtime import collect_at_most
 
 MIN_TASK_ROWS = 1_000
 MAX_TASK_ROWS = 2_000_000
 MAX_MOMENT_ROWS = 2_000_000
-CANDIDATES_PER_LANDMARK = 8
-LLOYD_STEPS = 4
 
 
 class Moments(NamedTuple):
@@ -83,9 +80,9 @@ class TrainingSet:
             raise
         n_distinct = self.moments().n_distinct
         cores = self._distinct.sparkSession.sparkContext.defaultParallelism
-        wanted = max(math.ceil(n_distinct / MAX_TASK_ROWS), min(cores, math.ceil(n_distinct / MIN_TASK_ROWS)))
-        self.n_tasks = wanted
-        self.rows = self._distinct.coalesce(wanted)
+        busy_cores = min(cores, math.ceil(n_distinct / MIN_TASK_ROWS))
+        self.n_tasks = max(busy_cores, math.ceil(n_distinct / MAX_TASK_ROWS))
+        self.rows = self._distinct.coalesce(self.n_tasks)
         return self
 
     def __exit__(self, *error) -> None:
@@ -93,7 +90,8 @@ class TrainingSet:
 
     def _summarise(self) -> dict[int, Moments]:
         per_place = (
-            self._distinct.selectExpr("fold", "label", "weight", "posexplode(features) AS (place, x)")
+            self._distinct.selectExpr("fold", "label", "weight", "posexplode_outer(features) AS (place, x)")
+            .fillna({"place": 0, "x": math.nan})
             .groupBy("fold", "place")
             .agg(
                 F.expr("array(sum(weight), count(*), sum(weight * label)) AS counts"),
@@ -119,46 +117,3 @@ class TrainingSet:
         """The summary of all rows, or of those outside one fold."""
         kept = [moments for fold, moments in sorted(self._by_fold.items()) if fold != without_fold]
         return reduce(Moments.merge, kept)
-
-    def candidates(self, count: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
-        """Features and folds of at most ``count`` rows to place landmarks among, frequent rows preferred.
-
-        Features are taken in single precision, so that the choice does not hinge on the last bits of fitted
-        means, which vary with the partitioning.
-        """
-        single = "cast(features AS array<float>)"
-        draw = f"(xxhash64({seed}, {single}, label, fold) / pow(2, 64) + 0.5) / weight AS draw"
-        shortlist = self.rows.selectExpr(single, "fold", draw).where(
-            F.col("draw") <= (2 * count + 50) / self.moments().n_distinct
-        )
-        chosen = shortlist.orderBy("draw").limit(count).toArrow()
-        return to_matrix(chosen["features"].combine_chunks()).astype(float), chosen["fold"].to_numpy()
-
-    def landmarks(self, count: int, seed: int) -> np.ndarray:
-        """At most ``count`` points that cover the rows."""
-        return place_landmarks(self.candidates(count * CANDIDATES_PER_LANDMARK, seed)[0], count, seed)
-
-
-def place_landmarks(candidates: np.ndarray, count: int, seed: int) -> np.ndarray:
-    """The distinct candidates if they are at most ``count``, else that many k-means centres among them.
-
-    Centres approximate a kernel far better than as many random rows (Zhang, Tsang and Kwok, 2008). They are
-    seeded in proportion to squared distance (Arthur and Vassilvitskii, 2007).
-    """
-    points = np.unique(candidates.astype(np.float32), axis=0).astype(float)
-    if len(points) <= count:
-        return points
-    generator = np.random.default_rng(seed)
-    norms = np.square(points).sum(axis=1)
-    seeds, gaps = [generator.integers(len(points))], np.inf
-    while len(seeds) < count:
-        gaps = np.minimum(gaps, np.abs(norms + norms[seeds[-1]] - 2 * (points @ points[seeds[-1]])))
-        reach = np.cumsum(gaps)
-        seeds.append(np.searchsorted(reach, generator.random() * reach[-1]))
-    centres = points[seeds]
-    for _ in range(LLOYD_STEPS):
-        nearest = (points @ centres.T - np.square(centres).sum(axis=1) / 2).argmax(axis=1)
-        sizes = np.bincount(nearest)
-        sums = np.column_stack([np.bincount(nearest, coordinate) for coordinate in points.T])
-        centres = sums[sizes > 0] / sizes[sizes > 0, None]
-    return centres

@@ -4,9 +4,8 @@ An output is a folder of numbered versions, ``v000001``, ``v000002`` and so on,
 A version counts once it holds a marker file, and the newest one that does replaces all before it. Unlike
 ``mode("overwrite")`` this never deletes anything, so a job that stops halfway leaves the last result readable.
 
-Logs and streams add increments, named ``v000003+17``, on top of the current version. The number after the
-plus sign is a batch or trial number; adding the same number again does nothing, which makes replays harmless.
-An output has one writer at a time.
+Logs and streams end a version's name with their batch or trial number. Writing the same number again does
+nothing, which makes replays harmless. An output has one writer at a time.
 """
 
 from __future__ import annotations
@@ -19,20 +18,25 @@ from typing import NamedTuple
 from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame, SparkSession
 
+from marginfold.operators.reshape import union_all
 from marginfold.runtime import in_parallel, new_shared_path
 from marginfold.sources import files
 
 MARKER = "_COMMITTED"
 COMPACT_AFTER = 32
 
-# "+17" adds increment 17; "=17" is a full version that includes the increments up to 17.
-_VERSION_NAME = re.compile(r"v(\d+)(?:([+=])(\d+))?")
+# How a numbered version relates to those before it: it holds all rows, more rows, or changes to merge by key.
+WHOLE, APPENDED, UPSERTED = "whole", "append", "upsert"
+
+_VERSION_NAME = re.compile(rf"v(\d+)(?:-({WHOLE}|{APPENDED}|{UPSERTED})-(\d+))?")
+
+Merge = Callable[[DataFrame], DataFrame]
 
 
 class Version(NamedTuple):
     number: int
     path: str
-    is_full: bool
+    kind: str
     sequence: int | None
 
 
@@ -47,15 +51,15 @@ class Output:
         paths = files.glob(self.spark, self.path, f"v*{child}")
         names = (_VERSION_NAME.fullmatch(path.removesuffix(child).rsplit("/", 1)[-1]) for path in paths)
         return sorted(
-            Version(int(name[1]), f"{self.path}/{name[0]}", name[2] != "+", name[3] and int(name[3]))
+            Version(int(name[1]), f"{self.path}/{name[0]}", name[2] or WHOLE, name[3] and int(name[3]))
             for name in names
             if name
         )
 
     def versions(self) -> list[Version]:
-        """The newest full version, if any, and the increments after it."""
+        """The complete versions that make up the content: the newest whole one, if any, and all after it."""
         complete = self._list(f"/{MARKER}")
-        start = max((place for place, version in enumerate(complete) if version.is_full), default=0)
+        start = max((place for place, version in enumerate(complete) if version.kind == WHOLE), default=0)
         return complete[start:]
 
     def exists(self) -> bool:
@@ -66,7 +70,10 @@ class Output:
         return self._required_versions()[-1].path
 
     def read(self) -> DataFrame:
-        return self._scan(self._required_versions())
+        versions = self._required_versions()
+        if versions[-1].kind == UPSERTED:
+            raise ValueError(f"{self.path} holds unmerged upserts; read it through its KeyedOutput.")
+        return self._scan(versions)
 
     def _required_versions(self) -> list[Version]:
         versions = self.versions()
@@ -78,10 +85,10 @@ class Output:
         paths = [files.literal_path(version.path) for version in versions]
         return self.spark.read.option("recursiveFileLookup", True).parquet(*paths)
 
-    def commit(self, write: Callable[[str], None], suffix: str = "") -> str:
+    def commit(self, write: Callable[[str], None], kind: str = WHOLE, sequence: int | None = None) -> str:
         """Let ``write`` fill a new version's folder, then mark it complete. Returns the folder."""
         number = 1 + max((version.number for version in self._list()), default=0)
-        path = f"{self.path}/v{number:06d}{suffix}"
+        path = f"{self.path}/v{number:06d}" + ("" if sequence is None else f"-{kind}-{sequence}")
         write(path)
         files.touch(self.spark, f"{path}/{MARKER}")
         return path
@@ -96,34 +103,34 @@ class Output:
         return self.commit(model.write().session(self.spark).save)
 
     def holds(self, sequence: int) -> bool:
-        """Whether the increment with this number is part of the table."""
+        """Whether the batch or trial with this number is part of the content."""
         return any(
-            sequence <= version.sequence if version.is_full else sequence == version.sequence
+            sequence <= version.sequence if version.kind == WHOLE else sequence == version.sequence
             for version in self.versions()
             if version.sequence is not None
         )
 
     def append(self, rows: DataFrame, sequence: int) -> None:
-        """Add ``rows`` as increment number ``sequence``, unless that was done before."""
+        """Add the rows of a batch or trial, once."""
         if not self.holds(sequence):
-            self.commit(rows.write.parquet, f"+{sequence}")
+            self.commit(rows.write.parquet, APPENDED, sequence)
+
+    def merge_in(self, rows: DataFrame, batch_id: int, merge: Merge) -> None:
+        """Rewrite a small table as ``merge`` of its rows and a batch's, once. Batch ids must rise."""
+        if not self.holds(batch_id):
+            merged = merge(union_all([self.read(), rows]) if self.exists() else rows)
+            self.commit(merged.write.parquet, WHOLE, batch_id)
 
 
 class KeyedOutput(Output):
-    """A table with one row per key that a stream keeps current.
+    """A large table with one row per key that a stream keeps current.
 
     ``merge`` reduces rows to one per key, for example to the latest or to their sum. An upsert writes only
     the batch, so its cost does not grow with the table; readers merge what has been added since the table
     was last compacted.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        merge: Callable[[DataFrame], DataFrame],
-        compact_after: int = COMPACT_AFTER,
-    ):
+    def __init__(self, spark: SparkSession, path: str, merge: Merge, compact_after: int = COMPACT_AFTER):
         super().__init__(spark, path)
         self.merge = merge
         self.compact_after = compact_after
@@ -138,8 +145,8 @@ class KeyedOutput(Output):
         if versions and versions[-1].sequence >= batch_id:
             return
         if len(versions) >= self.compact_after:
-            self.commit(self.merge(self._scan(versions)).write.parquet, f"={versions[-1].sequence}")
-        self.commit(self.merge(rows).write.parquet, f"+{batch_id}")
+            self.commit(self.merge(self._scan(versions)).write.parquet, WHOLE, versions[-1].sequence)
+        self.commit(self.merge(rows).write.parquet, UPSERTED, batch_id)
 
     def rows_before(self, batch_id: int) -> DataFrame | None:
         """The unmerged rows of earlier batches, so a caller can filter before merging; None if there are none.
@@ -167,7 +174,7 @@ class Outputs:
         """The outputs of a step of this job."""
         return Outputs(self.spark, self.path(name))
 
-    def keyed(self, name: str, merge: Callable[[DataFrame], DataFrame]) -> KeyedOutput:
+    def keyed(self, name: str, merge: Merge) -> KeyedOutput:
         return KeyedOutput(self.spark, self.path(name), merge)
 
     def replace(self, **results: DataFrame | MLWritable) -> dict[str, DataFrame]:

@@ -53,10 +53,15 @@ def stream_encode_feed(
 
 
 def current_predictions(outputs: Outputs) -> KeyedOutput:
-    """The table that `stream_score_feed` keeps."""
+    """The ``predictions`` of `stream_score_feed`."""
     return outputs.keyed("predictions", lambda rows: latest_per_key(rows, [KEY], FEED_ORDER))
 
 
+def unscored_events(outputs: Outputs) -> KeyedOutput:
+    """The ``quarantine`` of `stream_score_feed`."""
+    return outputs.keyed("quarantine", lambda rows: rows.dropDuplicates(["event_id"]))
+
+
 def stream_score_feed(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
@@ -65,8 +70,7 @@ def stream_score_feed(
     A late, older version never replaces a newer one. Unusable events go to ``quarantine`` and replace nothing.
     """
     outputs, model = Outputs(spark, output_dir), newest_model(spark, input_dir)
-    predictions = current_predictions(outputs)
-    quarantine = outputs.keyed("quarantine", lambda rows: rows.dropDuplicates(["event_id"]))
+    predictions, quarantine = current_predictions(outputs), unscored_events(outputs)
 
     def apply(events: DataFrame, batch_id: int) -> None:
         latest = latest_per_key(events.where(is_usable()).select(KEY, *FEED_ORDER, *ROLES.inputs), [KEY], FEED_ORDER)
@@ -78,14 +82,9 @@ def stream_score_feed(
     return predictions.read().drop("changed_at")
 
 
-def daily_missing_counts(outputs: Outputs) -> KeyedOutput:
-    """The table that `stream_missing_counts` keeps."""
-
-    def add_up(rows: DataFrame) -> DataFrame:
-        totals = sum_per_key(rows.drop("missing_share"), ["event_date", "column_name"])
-        return totals.withColumn("missing_share", F.expr("n_missing / n_events"))
-
-    return outputs.keyed("missing_counts", add_up)
+def _add_missing_counts(rows: DataFrame) -> DataFrame:
+    totals = sum_per_key(rows.drop("missing_share"), ["event_date", "column_name"])
+    return totals.withColumn("missing_share", F.expr("n_missing / n_events"))
 
 
 def stream_missing_counts(
@@ -96,7 +95,7 @@ def stream_missing_counts(
     Every event counts once, usable or not, on the day it was edited or, failing that, received.
     """
     outputs = Outputs(spark, output_dir)
-    counts = daily_missing_counts(outputs)
+    counts = outputs["missing_counts"]
     feed = FEED.read_stream(spark, input_dir, files_per_batch)
     flagged = feed.withColumns(missing_flags(feed, ATTRIBUTES)).selectExpr(
         "event_id", "date(coalesce(changed_at, received_at)) AS event_date", *ATTRIBUTES
@@ -105,7 +104,8 @@ def stream_missing_counts(
     def apply(events: DataFrame, batch_id: int) -> None:
         per_attribute = [F.count_if(name).alias(name) for name in ATTRIBUTES]
         daily = events.groupBy("event_date").agg(F.expr("count(*) AS n_events"), *per_attribute)
-        counts.upsert(daily.unpivot(["event_date", "n_events"], ATTRIBUTES, "column_name", "n_missing"), batch_id)
+        per_column = daily.unpivot(["event_date", "n_events"], ATTRIBUTES, "column_name", "n_missing")
+        counts.merge_in(per_column, batch_id, _add_missing_counts)
 
     run_batches(without_copies(flagged, "event_id"), outputs, apply)
     return counts.read()

@@ -16,7 +16,7 @@ from marginfold.operators.versions import latest_per_key
 from marginfold.passengers import ATTRIBUTES, KEY, MANIFEST, ROLES, TARGET
 from marginfold.runtime import cached, small_table
 from marginfold.sources.csv_reader import LINE_KEY, accepted, number_lines, parse_lines, rejected, stream_text
-from marginfold.sources.outputs import KeyedOutput, Outputs
+from marginfold.sources.outputs import APPENDED, KeyedOutput, Outputs
 from marginfold.streaming.runner import FILES_PER_BATCH, run_batches
 
 WARMUP_ROWS = 1000
@@ -98,7 +98,7 @@ class _Learner:
         before = self._model_before(batch_id)
         action, after = self._next_model(before, valid, batch_id) if n_rows else ("wait", before)
         if action != "wait":
-            self._loaded = {models.commit(after.save, f"+{batch_id}"): after}
+            self._loaded = {models.commit(after.save, APPENDED, batch_id): after}
         n_fitted = after.stages[-1]["n_fitted"] if after else 0
         accuracies = [_accuracy(model, valid) if model and n_rows else None for model in (before, after)]
         row = (batch_id, action, n_files, n_rows, n_fitted, *accuracies)

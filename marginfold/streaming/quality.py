@@ -33,10 +33,9 @@ def _difference(after: DataFrame, before: DataFrame, keys: Sequence[str]) -> Dat
     return union_all([after, taken_back])
 
 
-def confusion_counts(outputs: Outputs) -> KeyedOutput:
-    """The table that `stream_confusion_matrix` keeps."""
-    accuracy = f"(true_negatives + true_positives) / nullif({' + '.join(CELLS)}, 0) AS accuracy"
-    return outputs.keyed("counts", lambda rows: sum_per_key(rows.drop("accuracy"), ["run_id"]).selectExpr("*", accuracy))
+def _add_cells(rows: DataFrame) -> DataFrame:
+    accuracy = F.expr(f"(true_negatives + true_positives) / ({' + '.join(CELLS)})")
+    return sum_per_key(rows.drop("accuracy"), ["run_id"]).withColumn("accuracy", accuracy)
 
 
 def stream_confusion_matrix(
@@ -48,7 +47,7 @@ def stream_confusion_matrix(
     entry before it added, while copies and late, older entries change nothing.
     """
     outputs, key = Outputs(spark, output_dir), ["run_id", KEY]
-    counts = confusion_counts(outputs)
+    counts = outputs["counts"]
     entries = outputs.keyed("entries", lambda rows: latest_per_key(rows, key, LOG_ORDER))
 
     def cells(rows: DataFrame) -> DataFrame:
@@ -62,7 +61,7 @@ def stream_confusion_matrix(
             first_run, last_run = arrived.agg(F.min("run_id"), F.max("run_id")).first()
             revised = earlier.where(F.col("run_id").between(first_run, last_run)).join(arrived, key, "left_semi")
             change = _difference(cells(union_all([revised, arrived])), cells(revised), ["run_id"])
-        counts.upsert(change, batch_id)
+        counts.merge_in(change, batch_id, _add_cells)
         entries.upsert(arrived, batch_id)
 
     log = PREDICTION_LOG.read_stream(spark, input_dir, files_per_batch)
@@ -108,14 +107,9 @@ def _affected(earlier: DataFrame, arrived: DataFrame) -> DataFrame:
     return nearby.where("at BETWEEN since AND until").select(*earlier.columns)
 
 
-def daily_accuracy(outputs: Outputs) -> KeyedOutput:
-    """The table that `stream_delayed_accuracy` keeps."""
-
-    def add_up(rows: DataFrame) -> DataFrame:
-        totals = sum_per_key(rows.drop("accuracy"), ["event_date"])
-        return totals.withColumn("accuracy", F.try_divide("n_correct", "n_matched"))
-
-    return outputs.keyed("daily_accuracy", add_up)
+def _add_days(rows: DataFrame) -> DataFrame:
+    totals = sum_per_key(rows.drop("accuracy"), ["event_date"])
+    return totals.withColumn("accuracy", F.try_divide("n_correct", "n_matched"))
 
 
 def stream_delayed_accuracy(
@@ -128,7 +122,7 @@ def stream_delayed_accuracy(
     pair every event with every report, so both are kept in ``timeline`` instead.
     """
     outputs, model = Outputs(spark, output_dir), newest_model(spark, input_dir)
-    daily = daily_accuracy(outputs)
+    daily = outputs["daily_accuracy"]
     timeline = outputs.keyed("timeline", lambda rows: rows.dropDuplicates(["is_report", "id"]))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -137,13 +131,13 @@ def stream_delayed_accuracy(
         earlier = timeline.rows_before(batch_id)
         with cached(timeline.merge(both)) as arrived:
             if earlier is None:
-                daily.upsert(daily_figures(arrived), batch_id)
+                daily.merge_in(daily_figures(arrived), batch_id, _add_days)
                 timeline.upsert(arrived, batch_id)
                 return
             with cached(_affected(earlier, arrived)) as before:
                 fresh = arrived.join(before, ["is_report", "id"], "left_anti")
                 after = daily_figures(union_all([before, fresh]))
-                daily.upsert(_difference(after, daily_figures(before), ["event_date"]), batch_id)
+                daily.merge_in(_difference(after, daily_figures(before), ["event_date"]), batch_id, _add_days)
                 timeline.upsert(fresh, batch_id)
 
     events = FEED.read_stream(spark, input_dir, files_per_batch).where(is_usable()).where("changed_at IS NOT NULL")
