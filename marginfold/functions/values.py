@@ -67,6 +67,11 @@ def centre_and_divisor(mean: Column, deviation: Column, low: Column, high: Colum
     )
 
 
+def evaluated_once(costly: Column) -> Column:
+    """``costly`` as a one-row generator. Spark would otherwise copy it into each use in a later filter."""
+    return F.explode(F.array(costly))
+
+
 def seeded_draw(keys: Sequence[str], seed: int) -> Column:
     """32 uniformly random hex digits that depend on the row's key and the seed alone.
 

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from marginfold.errors import NotEnoughData
 from marginfold.functions.values import fill_number, log_amount, ordinal_bin
 from marginfold.ml.stage import Stage, param
-from marginfold.operators.order_statistics import medians, modes, value_counts
-from marginfold.operators.reshape import as_text, melt
+from marginfold.operators.order_statistics import medians, modes, settle
+from marginfold.operators.reshape import as_text, melt_mixed, union_all
 from marginfold.roles import Bins, ColumnRoles
-from marginfold.runtime import in_parallel, small_table
+from marginfold.runtime import small_table
 
 
 class _CleanerParams(Stage):
@@ -26,7 +26,7 @@ class _CleanerParams(Stage):
 
 
 class Cleaner(_CleanerParams, Estimator):
-    """Learns the exact modes and medians that fill gaps. Ties between modes go to the smallest text."""
+    """Learns the exact modes and medians that fill gaps, in one scan. Ties between modes go to the smallest text."""
 
     @classmethod
     def for_roles(cls, roles: ColumnRoles) -> Cleaner:
@@ -35,17 +35,17 @@ class Cleaner(_CleanerParams, Estimator):
     def _fit(self, dataset: DataFrame) -> CleanerModel:
         texts = as_text(self["categories"])
         numbers = {bins.source: fill_number(F.col(bins.source), None) for bins in self._bins()}
+        cells = dataset.select(melt_mixed(texts, numbers))
+        counts, few_values = settle(cells.groupBy("column_name", "text", "number").count())
 
-        def counts(values: dict[str, Column]) -> DataFrame:
-            return value_counts(dataset.select(melt(values)), ["column_name"])
+        def of(kind: str) -> DataFrame:
+            return counts.selectExpr("column_name", f"{kind} AS value", "count AS n").where("value IS NOT NULL")
 
-        queries = []
-        if texts:
-            queries.append(modes(counts(texts), ["column_name"]).select("column_name", "mode_value"))
-        if numbers:
-            queries.append(medians(counts(numbers), ["column_name"]).select("column_name", "median"))
-        results = in_parallel(dataset.sparkSession, [query.collect for query in queries])
-        fills = {name: fill for per_column in results for name, fill in per_column}
+        found = [modes(of("text"), ["column_name"]), medians(of("number"), ["column_name"], few_values)]
+        fills = {
+            row.column_name: row.mode_value if row.column_name in texts else row.median
+            for row in union_all(found).collect()
+        }
         if empty := [name for name in (*texts, *numbers) if name not in fills]:
             raise NotEnoughData(f"There are no values to learn a fill from in: {', '.join(empty)}.")
         return CleanerModel(fills=fills, **self.settings())

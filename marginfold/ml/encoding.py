@@ -7,21 +7,19 @@ one-hot encoder either drops a category or adds one for unseen values.
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import partial
 from itertools import groupby
 
 import numpy as np
 from pyspark.ml import Estimator, Model
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marginfold.errors import NotEnoughData
+from marginfold.errors import DataError, NotEnoughData
 from marginfold.functions.values import centre_and_divisor
 from marginfold.ml.stage import Stage, param
-from marginfold.operators.order_statistics import value_counts
-from marginfold.operators.reshape import as_text, melt
+from marginfold.operators.reshape import as_text, melt_mixed
 from marginfold.roles import ColumnRoles
-from marginfold.runtime import collect_at_most, in_parallel, small_table
+from marginfold.runtime import small_table
 
 MAX_INDICATORS = 100_000
 UNROLLED_INDICATORS = 64
@@ -32,7 +30,7 @@ LAYOUT_SCHEMA = (
 
 
 class Encoder(Stage, Estimator):
-    """Learns each number's mean and population deviation, and each category's values."""
+    """Learns each number's mean and population deviation, and each category's values, in one scan."""
 
     numbers = param("numbers", "columns that become z-scores")
     categories = param("categories", "columns that become indicators")
@@ -44,33 +42,28 @@ class Encoder(Stage, Estimator):
         return cls(numbers=roles.numeric_features, categories=roles.categories)
 
     def _fit(self, dataset: DataFrame) -> EncoderModel:
-        scans = [partial(self._scalings, dataset), partial(self._vocabulary, dataset)]
-        (n_rows, *scalings), vocabulary = in_parallel(dataset.sparkSession, scans)
-        if not n_rows:
+        numbers, categories = list(self["numbers"]), list(self["categories"])
+        cells = dataset.select(melt_mixed(as_text(categories), {name: F.col(name).cast("double") for name in numbers}))
+        scaling = centre_and_divisor(*(moment("number") for moment in (F.avg, F.stddev_pop, F.min, F.max)))
+        summary = cells.groupBy("column_name", "text").agg(F.count("*").alias("n"), scaling.alias("scaling"))
+        entries = summary.limit(len(numbers) + len(categories) + self["max_indicators"] + 1).collect()
+        if not entries:
             raise NotEnoughData("There are no rows to fit the encoding on.")
+        scalings = {entry.column_name: entry.scaling for entry in entries}
+        known = [entry for entry in entries if entry.text is not None]
+        if len(known) > self["max_indicators"]:
+            raise DataError(f"There are more than {self['max_indicators']:,} category values to give a place each.")
+        known.sort(key=lambda entry: (categories.index(entry.column_name), entry.text))
         return EncoderModel(
-            numbers=self["numbers"],
-            centres=[scaling.centre for scaling in scalings],
-            divisors=[scaling.divisor for scaling in scalings],
-            indicators=[(entry.column_name, entry.value) for entry in vocabulary],
-            n_rows=n_rows,
-            varying=[scaling.varies for scaling in scalings],
-            indicator_rows=[entry.n for entry in vocabulary],
+            numbers=numbers,
+            centres=[scalings[name].centre for name in numbers],
+            divisors=[scalings[name].divisor for name in numbers],
+            indicators=[(entry.column_name, entry.text) for entry in known],
+            n_rows=sum(entry.n for entry in entries if entry.column_name == entries[0].column_name),
+            varying=[scalings[name].varies for name in numbers],
+            indicator_rows=[entry.n for entry in known],
         )
 
-    def _scalings(self, dataset: DataFrame) -> Row:
-        numbers = [F.col(name).cast("double") for name in self["numbers"]]
-        scalings = [centre_and_divisor(F.avg(x), F.stddev_pop(x), F.min(x), F.max(x)) for x in numbers]
-        return dataset.agg(F.count("*"), *scalings).first()
-
-    def _vocabulary(self, dataset: DataFrame) -> list[Row]:
-        categories = list(self["categories"])
-        if not categories:
-            return []
-        counts = value_counts(dataset.select(melt(as_text(categories))), ["column_name"])
-        entries = collect_at_most(counts, self["max_indicators"], "category values to give a place each")
-        return sorted(entries, key=lambda entry: (categories.index(entry.column_name), entry.value))
-
 
 class EncoderModel(Stage, Model):
     """Adds ``features`` as an array of doubles. An unseen category value gives zeros in its block."""
@@ -90,16 +83,24 @@ class EncoderModel(Stage, Model):
 
     def one_hot(self, columns: Mapping[str, Column] | DataFrame) -> Column:
         """All indicators as one array of 0 and 1."""
+        if len(self["indicators"]) <= UNROLLED_INDICATORS:
+            return F.array(*self._each_indicator(columns, "int")).cast("array<int>")
         blocks = [
             _equals_each(columns[name].cast("string"), [value for _, value in block])
             for name, block in groupby(self["indicators"], key=lambda indicator: indicator[0])
         ]
-        return (F.concat(*blocks) if blocks else F.array()).cast("array<int>")
+        return F.concat(*blocks).cast("array<int>")
 
     def vector(self, columns: Mapping[str, Column] | DataFrame) -> Column:
-        """The feature vector."""
-        scaled = F.array(*self.z_scores(columns).values())
-        return F.concat(scaled.cast("array<double>"), self.one_hot(columns).cast("array<double>"))
+        """The feature vector. A short one is spelled out for Spark to compile; loops keep a long one's plan small."""
+        scaled = list(self.z_scores(columns).values())
+        if len(self["indicators"]) <= UNROLLED_INDICATORS:
+            return F.array(*scaled, *self._each_indicator(columns, "double"))
+        return F.concat(F.array(*scaled), self.one_hot(columns).cast("array<double>"))
+
+    def _each_indicator(self, columns: Mapping[str, Column] | DataFrame, kind: str) -> list[Column]:
+        texts = {name: columns[name].cast("string") for name in dict(self["indicators"])}
+        return [texts[name].eqNullSafe(value).cast(kind) for name, value in self["indicators"]]
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         return dataset.withColumn("features", self.vector(dataset))
@@ -118,7 +119,4 @@ class EncoderModel(Stage, Model):
 
 
 def _equals_each(text: Column, values: list[str]) -> Column:
-    """Short blocks are spelled out so that Spark compiles them; a loop keeps the plan of long ones small."""
-    if len(values) <= UNROLLED_INDICATORS:
-        return F.array(*(text.eqNullSafe(value) for value in values))
     return F.transform(F.lit(values), lambda value: text.eqNullSafe(value))

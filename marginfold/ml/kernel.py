@@ -33,10 +33,10 @@ def exponent_weights(vectors: np.ndarray, gamma: float) -> np.ndarray:
     return gamma * np.vstack([2 * vectors.T, -np.ones(len(vectors)), -np.square(vectors).sum(axis=1)])
 
 
-def similarities(points: np.ndarray, exponents: np.ndarray) -> np.ndarray:
+def similarities(points: np.ndarray, exponents: np.ndarray, out: np.ndarray | None = None) -> np.ndarray:
     """Kernel values, with a row per point and a column per column of `exponent_weights`."""
     lifted = np.column_stack([points, np.square(points).sum(axis=1), np.ones(len(points))])
-    values = lifted @ exponents
+    values = np.matmul(lifted, exponents, out=out)
     return np.exp(values, out=values)
 
 
@@ -46,16 +46,16 @@ def gram(vectors: np.ndarray, gamma: float) -> np.ndarray:
     return (values + values.T) / 2
 
 
-def _by_tile(lists: pa.Array, function: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-    """Apply a row-wise ``function`` to tiles that fit the CPU cache.
+def _by_tile(lists: pa.Array, exponents: np.ndarray, reduce: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """Apply the row-wise ``reduce`` to the rows' kernel values, in tiles that fit the CPU cache.
 
     The last tile is padded. BLAS sums ragged edges in another order, and equal rows should give equal
     results to the last bit wherever they stand.
     """
     points = to_matrix(lists)
     padded = np.pad(points, [(0, -len(points) % TILE_ROWS), (0, 0)])
-    tiles = np.split(padded, len(padded) // TILE_ROWS)
-    return np.concatenate([function(tile) for tile in tiles])[: len(points)]
+    tiles, buffer = np.split(padded, len(padded) // TILE_ROWS), np.empty((TILE_ROWS, exponents.shape[1]))
+    return np.concatenate([reduce(similarities(tile, exponents, buffer)) for tile in tiles])[: len(points)]
 
 
 def kernel_sum(features: Column, vectors: np.ndarray, weights: np.ndarray, gamma: float) -> Column:
@@ -64,7 +64,7 @@ def kernel_sum(features: Column, vectors: np.ndarray, weights: np.ndarray, gamma
 
     @F.arrow_udf("double")
     def weighted_similarity(lists: pa.Array) -> pa.Array:
-        return pa.array(_by_tile(lists, lambda tile: similarities(tile, exponents) @ weights))
+        return pa.array(_by_tile(lists, exponents, lambda values: values @ weights))
 
     return weighted_similarity(features)
 
@@ -75,7 +75,7 @@ def kernel_projection(features: Column, vectors: np.ndarray, projection: np.ndar
 
     @F.arrow_udf("array<float>")
     def projected_similarity(lists: pa.Array) -> pa.Array:
-        mapped = _by_tile(lists, lambda tile: (similarities(tile, exponents) @ projection).astype(np.float32))
+        mapped = _by_tile(lists, exponents, lambda values: (values @ projection).astype(np.float32))
         return _to_lists(pa.array(mapped.ravel()), projection.shape[1])
 
     return projected_similarity(features)
@@ -91,9 +91,8 @@ def kernel_neighbours(
     exponents = exponent_weights(vectors, gamma)
     count = min(count, len(ids))
 
-    def best_of(tile: np.ndarray) -> np.ndarray:
-        values = similarities(tile, exponents)
-        standing, each_row, picks = values.round(RANKING_DECIMALS), np.arange(len(tile)), []
+    def best_of(values: np.ndarray) -> np.ndarray:
+        standing, each_row, picks = values.round(RANKING_DECIMALS), np.arange(len(values)), []
         for _ in range(count):
             best = standing.argmax(axis=1)
             picks.append(np.column_stack([best, values[each_row, best]]))
@@ -102,7 +101,7 @@ def kernel_neighbours(
 
     @F.arrow_udf(NEIGHBOURS_TYPE)
     def most_similar(lists: pa.Array) -> pa.Array:
-        place, value = _by_tile(lists, best_of).reshape(-1, 2).T
+        place, value = _by_tile(lists, exponents, best_of).reshape(-1, 2).T
         place = place.astype(np.intp)
         fields = [-value.round(RANKING_DECIMALS), ids[place], value, weights[place] * value]
         names = ["order", "vector_id", "similarity", "contribution"]

@@ -26,17 +26,14 @@ class Candidates(NamedTuple):
     folds: np.ndarray
 
 
-def draw_candidates(training: TrainingSet, count: int, seed: int) -> Candidates:
+def draw_candidates(training: TrainingSet, count: int) -> Candidates:
     """A priority sample (Duffield, Lund and Thorup, 2007) of at most ``count`` distinct rows.
 
-    Features are hashed in single precision, so that the choice does not hinge on the last bits of fitted
-    means, which vary with the partitioning. A generous threshold keeps the tasks from each offering ``count``.
+    A threshold that about twice as many rows pass keeps the tasks from each offering ``count`` of them.
     """
-    single = "cast(features AS array<float>)"
-    draw = f"(xxhash64({seed}, {single}, label, fold) / pow(2, 64) + 0.5) / weight AS draw"
     threshold = (2 * count + 50) / training.moments().n_distinct
-    shortlist = training.rows.selectExpr(single, "weight", "fold", draw).where(F.col("draw") <= threshold)
-    chosen = shortlist.orderBy("draw").limit(count).toArrow()
+    rows = training.rows.selectExpr("cast(features AS array<float>)", "weight", "fold", "draw / weight AS draw")
+    chosen = rows.where(F.col("draw") <= threshold).orderBy("draw").limit(count).toArrow()
     rarest = 1 / chosen["draw"][-1].as_py() if len(chosen) == count else 1
     weights = np.maximum(chosen["weight"].to_numpy(), rarest)
     return Candidates(to_matrix(chosen["features"].combine_chunks()), weights, chosen["fold"].to_numpy())
@@ -72,5 +69,5 @@ def _spread_seeds(points: np.ndarray, weights: np.ndarray, count: int, generator
 
 def choose_landmarks(training: TrainingSet, count: int, seed: int) -> np.ndarray:
     """At most ``count`` points that cover all rows."""
-    candidates = draw_candidates(training, count * CANDIDATES_PER_LANDMARK, seed)
+    candidates = draw_candidates(training, count * CANDIDATES_PER_LANDMARK)
     return place_landmarks(candidates.points, candidates.weights, count, seed)

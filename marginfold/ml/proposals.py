@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marginfold.functions.values import is_finite
@@ -14,8 +14,8 @@ def next_trials(trials: DataFrame, space: SearchSpace) -> DataFrame:
     """For each study of `scored_trials` that stopped short of the budget: the trial to run next.
 
     It takes the lowest unused ``trial_no`` and learns from all ``n_scored`` complete trials; ``method`` says
-    whether it is a 'random' draw or a 'parzen' proposal. Studies are counted before their trials are gathered,
-    so no gathered history is as long as the budget.
+    whether it is a 'random' draw or a 'parzen' proposal. A study with a full budget of trials is over,
+    however many more it has, so no task needs to see more of a study than that.
     """
 
     @F.arrow_udf("c double, gamma double, method string")
@@ -27,18 +27,20 @@ def next_trials(trials: DataFrame, space: SearchSpace) -> DataFrame:
             proposals.append({"c": c, "gamma": gamma, "method": method})
         return pa.array(proposals)
 
-    stopped = trials.groupBy("study_id").count().where(F.col("count") < space.n_trials)
+    place = F.row_number().over(Window.partitionBy("study_id").orderBy("trial_no"))
     c, gamma = F.col("c"), F.col("gamma")
     usable = F.col("cv_accuracy").isNotNull() & (c > 0) & (gamma > 0) & is_finite(c) & is_finite(gamma)
     scored = F.when(usable, F.expr("struct(trial_no, array(c, gamma, cv_accuracy) AS result)"))
     studies = (
-        trials.join(stopped, "study_id", "left_semi")
+        trials.withColumn("place", place)
+        .where(F.col("place") <= space.n_trials)
         .groupBy("study_id")
         .agg(
             F.expr("count(*) AS n_trials"),
             F.expr(f"array_min(array_except(sequence(0, {space.n_trials}), collect_list(trial_no))) AS trial_no"),
             F.sort_array(F.collect_list(scored))["result"].alias("history"),
         )
+        .where(F.col("n_trials") < space.n_trials)
     )
     proposed = studies.withColumn("next", proposal("study_id", "trial_no", "history"))
     return proposed.selectExpr("study_id", "n_trials", "bigint(size(history)) AS n_scored", "trial_no", "next.*")

@@ -12,6 +12,10 @@ does not, and takes about five passes where the gradient method of ``LinearSVC``
 
 That curvature needs a dual number per row. Tasks work it out again from the earlier iterates instead of
 keeping it, so a pass has no state and can be retried anywhere.
+
+Loss and gradient, which fix where the minimum lies, are exact sums over all rows. The Hessian only shapes the
+steps towards it and costs m times as much per row, so on large tables rows that bend the loss little stand in
+for one another there. That leaves the number of passes as it is.
 """
 
 from __future__ import annotations
@@ -36,6 +40,8 @@ MAX_PASSES = 60
 KERNEL_JITTER = 1e-8
 DAMPING = 1e-12
 BLOCK_ROWS = 1024
+HESSIAN_ROWS_PER_LANDMARK = 128
+MAX_BEND_FLOOR = 64.0
 FAN_IN = 32
 
 _SUMS_SCHEMA = "problem int, sums binary"
@@ -83,6 +89,22 @@ class _Request(NamedTuple):
     test_fold: int | None
     iterates: np.ndarray
     smoothings: list[float]
+    bend_floor: float
+
+
+class _Rows(NamedTuple):
+    """The columns of a `TrainingSet` for some of its rows."""
+
+    features: np.ndarray
+    label: np.ndarray
+    weight: np.ndarray
+    fold: np.ndarray
+    draw: np.ndarray
+
+    def blocks(self, selected: np.ndarray) -> Iterator[_Rows]:
+        places = np.flatnonzero(selected)
+        for start in range(0, len(places), BLOCK_ROWS):
+            yield _Rows(*(column[places[start : start + BLOCK_ROWS]] for column in self))
 
 
 def require_two_classes(moments: Moments) -> None:
@@ -97,7 +119,8 @@ def solve(
     tolerance: float = TOLERANCE,
 ) -> list[Solution]:
     """Fit all problems in shared passes, until a further step would gain less than ``tolerance``, relatively."""
-    descents = [_Descent(problem, smoothing, tolerance) for problem in problems]
+    n_distinct = training.moments().n_distinct
+    descents = [_Descent(problem, smoothing, tolerance, n_distinct) for problem in problems]
     for n_passes in range(1, MAX_PASSES + 1):
         requests = {index: descent.request() for index, descent in enumerate(descents) if not descent.done}
         for index, sums in _sum_over_rows(training, requests).items():
@@ -112,13 +135,14 @@ def solve(
 class _Descent:
     """The iterates of one problem."""
 
-    def __init__(self, problem: Problem, smoothing: float, tolerance: float):
+    def __init__(self, problem: Problem, smoothing: float, tolerance: float, n_distinct: int):
         if not (0 < problem.c < math.inf and 0 < problem.gamma < math.inf):
             raise ValueError("c and gamma must be positive and finite.")
         self.problem, self.smoothing, self.tolerance = problem, smoothing, tolerance
         self.prior = problem.prior or _kernel_norm(problem.landmarks, problem.gamma)
         # A column of zeros gives exp(0) = 1 for every row, which carries the intercept.
         self.exponents = np.pad(exponent_weights(problem.landmarks, problem.gamma), [(0, 0), (0, 1)])
+        self.bend_floor = min(MAX_BEND_FLOOR, n_distinct / (HESSIAN_ROWS_PER_LANDMARK * len(problem.landmarks)))
         self.iterates = [self.prior.centre]
         self.best: Solution | None = None
         self.done = False
@@ -128,7 +152,7 @@ class _Descent:
 
     def request(self) -> _Request:
         view = (self.problem.shift, self.problem.factor, self.problem.test_fold)
-        return _Request(self.exponents, *view, np.column_stack(self.iterates), self._smoothings())
+        return _Request(self.exponents, *view, np.column_stack(self.iterates), self._smoothings(), self.bend_floor)
 
     def advance(self, sums: np.ndarray, n_passes: int) -> None:
         """Take a Newton step from the last iterate, or halve the step that led to it if that did harm."""
@@ -159,11 +183,9 @@ def _sum_over_rows(training: TrainingSet, requests: dict[int, _Request]) -> dict
     def sum_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = {index: _Totals(request) for index, request in requests.items()}
         for batch in batches:
-            columns = [batch[name].to_numpy() for name in ("label", "weight", "fold")]
-            points = to_matrix(batch["features"])
-            for start in range(0, len(points), BLOCK_ROWS):
-                for total in totals.values():
-                    total.add(*(column[start : start + BLOCK_ROWS] for column in (points, *columns)))
+            rows = _Rows(to_matrix(batch["features"]), *(batch[name].to_numpy() for name in _Rows._fields[1:]))
+            for total in totals.values():
+                total.add(rows)
         yield from _sums_table({index: total.pack() for index, total in totals.items()}).to_batches()
 
     def add_up(group: pa.Table) -> pa.Table:
@@ -198,27 +220,38 @@ class _Totals:
         self.request = request
         self.loss, self.n_correct = 0.0, 0
         self.slope, self.bend = np.zeros(size), np.zeros((size, size))
-
-    def add(self, points: np.ndarray, labels: np.ndarray, counts: np.ndarray, folds: np.ndarray) -> None:
-        request = self.request
-        points = (points - request.shift) * request.factor
-        if request.test_fold is not None:
-            tested = folds == request.test_fold
-            margins = similarities(points[tested], request.exponents) @ request.iterates[:, -1]
-            self.n_correct += counts[tested] @ ((margins > 0) == labels[tested])
-            points, labels, counts = points[~tested], labels[~tested], counts[~tested]
-        basis, signs = similarities(points, request.exponents), 2.0 * labels - 1
-        shortfalls = 1 - signs * (basis @ request.iterates).T
+        self._buffer = np.empty((BLOCK_ROWS, size))
+
+    def add(self, rows: _Rows) -> None:
+        tested, floor = rows.fold == self.request.test_fold, self.request.bend_floor
+        for block in rows.blocks(tested):
+            margins = self._basis(block) @ self.request.iterates[:, -1]
+            self.n_correct += block.weight @ ((margins > 0) == block.label)
+        bends = np.zeros(len(tested))
+        bends[~tested] = np.concatenate([[], *(self._add_loss(block) for block in rows.blocks(~tested))])
+        # A row below the floor counts at the floor with the chance bend / floor, which is right on average.
+        for block in rows._replace(weight=np.maximum(bends, floor)).blocks(bends > floor * rows.draw):
+            basis = self._basis(block)
+            basis *= np.sqrt(block.weight)[:, None]
+            self.bend += basis.T @ basis
+
+    def _basis(self, block: _Rows) -> np.ndarray:
+        points = (block.features - self.request.shift) * self.request.factor
+        return similarities(points, self.request.exponents, self._buffer[: len(points)])
+
+    def _add_loss(self, block: _Rows) -> np.ndarray:
+        """Add the rows' loss and slope. Returns how much each row bends the loss."""
+        basis, signs = self._basis(block), 2.0 * block.label - 1
+        shortfalls = 1 - signs * (self.request.iterates.T @ basis.T)
         tilt = bend = previous = 0.0
-        for shortfall, smoothing in zip(shortfalls, request.smoothings):
+        for shortfall, smoothing in zip(shortfalls, self.request.smoothings):
             dual = np.clip(tilt + bend * (shortfall - previous), -1, 1)
             length = np.sqrt(shortfall * shortfall + smoothing * smoothing)
             tilt, previous = shortfall / length, shortfall
             bend = (1 - dual * tilt) / length
-        self.loss += counts @ (shortfall + length) / 2
-        self.slope -= (counts * signs * (1 + tilt) / 2) @ basis
-        basis *= np.sqrt(counts * bend / 2)[:, None]
-        self.bend += basis.T @ basis
+        self.loss += block.weight @ (shortfall + length) / 2
+        self.slope -= (block.weight * signs * (1 + tilt) / 2) @ basis
+        return block.weight * bend / 2
 
     def pack(self) -> np.ndarray:
         lower = np.tri(len(self.slope), dtype=bool)

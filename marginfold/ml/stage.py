@@ -5,7 +5,9 @@ from __future__ import annotations
 from typing import Any, ClassVar
 
 from pyspark.ml.param import Param, Params
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable, DefaultParamsWriter, MLWriter
+
+from marginfold.runtime import small_table
 
 
 def param(name: str, doc: str) -> Param:
@@ -31,3 +33,14 @@ class Stage(Params, DefaultParamsReadable, DefaultParamsWritable):
     def settings(self) -> dict[str, Any]:
         """All params that have a value, by name."""
         return {key.name: value for key, value in self.extractParamMap().items()}
+
+    def write(self) -> MLWriter:
+        return _StageWriter(self)
+
+
+class _StageWriter(DefaultParamsWriter):
+    """Writes what Spark's own writer does, without starting a Python worker per core of the cluster to do so."""
+
+    def saveImpl(self, path: str) -> None:
+        metadata = self._get_metadata_to_save(self.instance, self.sparkSession)
+        small_table(self.sparkSession, [(metadata,)], "value string").write.text(f"{path}/metadata")

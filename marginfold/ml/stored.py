@@ -3,6 +3,8 @@
 The *models* table has a row per model: ``model_id``, ``c``, ``gamma``, ``intercept``, a ``<column>_fill`` per
 category and binned number, the ``means`` and ``scales`` of the numeric features, and ``indicators`` as
 ``column=value``. The *vectors* table has ``vector_id``, ``model_id``, ``weight`` and ``coords``.
+
+Neither table needs to be small. Models are taken a page at a time and vectors a shard at a time.
 """
 
 from __future__ import annotations
@@ -21,10 +23,11 @@ from marginfold.errors import DataError
 from marginfold.ml.cleaning import Cleaner, CleanerModel
 from marginfold.ml.encoding import EncoderModel
 from marginfold.ml.kernel import NEIGHBOURS_TYPE, kernel_neighbours, kernel_sum, to_matrix
+from marginfold.operators.reshape import union_all
 from marginfold.roles import ColumnRoles
 from marginfold.runtime import collect_at_most, materialize, small_table
 
-MAX_MODELS = 256
+MODELS_PER_SCAN = 16
 SHARD_NUMBERS = 1_000_000
 
 
@@ -47,16 +50,14 @@ class _Vectors(NamedTuple):
 
 
 class StoredModels:
-    """Checked models that score valid raw rows, each with its own preprocessing and all in one scan.
+    """A page of checked models that score valid raw rows, each with its own preprocessing and all in one scan.
 
     The vectors are measured first. Up to ``shard_numbers`` coordinates are broadcast at once; beyond that
     they are taken shard by shard, with the running results kept in the shared folder in between.
     """
 
-    def __init__(
-        self, models: DataFrame, vectors: DataFrame, roles: ColumnRoles, shard_numbers: int = SHARD_NUMBERS
-    ):
-        rows = collect_at_most(models, MAX_MODELS, "models to score with at once; select fewer")
+    def __init__(self, models: DataFrame, vectors: DataFrame, roles: ColumnRoles, shard_numbers: int = SHARD_NUMBERS):
+        rows = collect_at_most(models, MODELS_PER_SCAN, "models for one scan; use margins_of_all")
         self.models = {row.model_id: _checked_model(row, roles) for row in rows}
         self._vectors = vectors.where(F.col("model_id").isin(list(self.models)))
         self._n_shards = math.ceil(self._check_vectors() / shard_numbers)
@@ -69,17 +70,6 @@ class StoredModels:
             raise DataError("There is no stored model.")
         return newest
 
-    def _check_vectors(self) -> int:
-        """Fail on coords that do not fit their model. Returns how many numbers all coords hold."""
-        length = "if(exists(coords, x -> x IS NULL), -1, coalesce(size(coords), -1))"
-        lengths = self._vectors.groupBy("model_id").agg(F.expr(f"min({length})"), F.expr(f"max({length})"), F.count("*"))
-        n_numbers = 0
-        for model_id, shortest, longest, n_vectors in lengths.collect():
-            if not shortest == longest == self.models[model_id].width:
-                raise DataError(f"Model {model_id} has coords with nulls or of the wrong length.")
-            n_numbers += longest * n_vectors
-        return n_numbers
-
     def margins(self, valid: DataFrame) -> DataFrame:
         """Each row once per model, with ``model_id`` and ``margin``."""
 
@@ -97,6 +87,17 @@ class StoredModels:
 
         return self._fold(valid, "neighbours", NEIGHBOURS_TYPE, lambda model: F.array(), merge)
 
+    def _check_vectors(self) -> int:
+        """Fail on coords that do not fit their model. Returns how many numbers all coords hold."""
+        length = F.expr("if(coords IS NULL OR exists(coords, x -> x IS NULL), -1, size(coords))")
+        lengths = self._vectors.groupBy("model_id").agg(F.min(length), F.max(length), F.count("*"))
+        n_numbers = 0
+        for model_id, shortest, longest, n_vectors in lengths.collect():
+            if not shortest == longest == self.models[model_id].width:
+                raise DataError(f"Model {model_id} has coords with nulls or of the wrong length.")
+            n_numbers += longest * n_vectors
+        return n_numbers
+
     def _fold(
         self,
         valid: DataFrame,
@@ -116,8 +117,8 @@ class StoredModels:
                 slot, features = slots[model.model_id], model.encoder.vector(model.cleaner.features(valid))
                 updates[slot] = step(F.col(slot), features, model, vectors)
             rows = rows.withColumns(updates)
-        results = F.array(*(F.struct(F.lit(key).cast("bigint"), F.col(slot).alias(output)) for key, slot in slots.items()))
-        typed = results.cast(f"array<struct<model_id: bigint, {output}: {output_type}>>")
+        results = [F.struct(F.lit(key).cast("bigint"), F.col(slot).alias(output)) for key, slot in slots.items()]
+        typed = F.array(*results).cast(f"array<struct<model_id: bigint, {output}: {output_type}>>")
         return rows.select(*valid.columns, F.inline(typed))
 
     def _shard(self, shard_no: int) -> Iterator[tuple[StoredModel, _Vectors]]:
@@ -129,8 +130,15 @@ class StoredModels:
             yield self.models[model_id], _Vectors(own["vector_id"].to_numpy(), coords, own["weight"].to_numpy())
 
 
-def _filled_columns(roles: ColumnRoles) -> list[str]:
-    return [*roles.categories, *(bins.source for bins in roles.bins)]
+def margins_of_all(valid: DataFrame, models: DataFrame, vectors: DataFrame, roles: ColumnRoles) -> DataFrame:
+    """`StoredModels.margins` for any number of models. Full pages are written out, which frees their vectors."""
+    pages, remaining = [], models
+    while True:
+        page = StoredModels(remaining.orderBy("model_id").limit(MODELS_PER_SCAN), vectors, roles)
+        if len(page.models) < MODELS_PER_SCAN:
+            return union_all([*pages, page.margins(valid)])
+        pages.append(materialize(page.margins(valid)))
+        remaining = models.where(F.col("model_id") > max(page.models))
 
 
 def _checked_model(row: Row, roles: ColumnRoles) -> StoredModel:
@@ -141,10 +149,10 @@ def _checked_model(row: Row, roles: ColumnRoles) -> StoredModel:
         raise DataError(f"Model {row.model_id} must have {len(numbers)} means and scales.")
     if 0 in row.scales:
         raise DataError(f"Model {row.model_id} has a scale of 0.")
-    indicators = [tuple(text.split("=", 1)) for text in row.indicators]
-    if any(len(indicator) < 2 or indicator[0] not in roles.features for indicator in indicators):
-        raise DataError(f"Model {row.model_id} has an indicator that names no feature column.")
-    fills = {name: row[f"{name}_fill"] for name in _filled_columns(roles)}
+    named = [text.split("=", 1) for text in row.indicators]
+    matches_nothing = (roles.features[0], None)
+    indicators = [pair if len(pair) == 2 and pair[0] in roles.features else matches_nothing for pair in named]
+    fills = {name: row[f"{name}_fill"] for name in roles.inputs if name not in roles.amounts}
     cleaner = CleanerModel(fills=fills, **Cleaner.for_roles(roles).settings())
     encoder = EncoderModel(numbers=numbers, centres=row.means, divisors=row.scales, indicators=indicators)
     return StoredModel(row.model_id, row.gamma, row.intercept, cleaner, encoder)
@@ -152,22 +160,17 @@ def _checked_model(row: Row, roles: ColumnRoles) -> StoredModel:
 
 def to_tables(fitted: PipelineModel, raw: DataFrame, roles: ColumnRoles, model_id: int) -> tuple[DataFrame, DataFrame]:
     """The models and vectors tables of a fitted `classifier_pipeline`. Fills take their types from ``raw``."""
-    spark, types = raw.sparkSession, dict(raw.dtypes)
-    cleaner, encoder, svm = fitted.stages
-    fills = [
-        F.lit(cleaner["fills"][name]).cast(types[name] if name in roles.categories else "double").alias(f"{name}_fill")
-        for name in _filled_columns(roles)
-    ]
-    indicators = [f"{name}={value}" for name, value in encoder["indicators"]]
-    model = small_table(
-        spark,
-        [(model_id, svm["c"], svm["gamma"], svm["intercept"], encoder["centres"], encoder["divisors"], indicators)],
-        "model_id bigint, c double, gamma double, intercept double, "
-        "means array<double>, scales array<double>, indicators array<string>",
-    )
-    vectors = small_table(
-        spark,
-        [(number, model_id, *vector) for number, vector in enumerate(zip(svm["weights"], svm["vectors"]), 1)],
-        "vector_id bigint, model_id bigint, weight double, coords array<double>",
+    spark, (cleaner, encoder, svm) = raw.sparkSession, fitted.stages
+    fill_types = {name: raw.schema[name].dataType for name in roles.categories}
+    fill_types |= {bins.source: "double" for bins in roles.bins}
+    model = small_table(spark, [(model_id,)], "model_id bigint").withColumns(
+        {
+            **{name: F.lit(svm[name]) for name in ("c", "gamma", "intercept")},
+            **{f"{name}_fill": F.lit(cleaner["fills"][name]).cast(kind) for name, kind in fill_types.items()},
+            "means": F.lit(encoder["centres"]).cast("array<double>"),
+            "scales": F.lit(encoder["divisors"]).cast("array<double>"),
+            "indicators": F.lit([f"{name}={value}" for name, value in encoder["indicators"]]).cast("array<string>"),
+        }
     )
-    return model.select(*model.columns[:4], *fills, *model.columns[4:]), vectors
+    vectors = [(number, model_id, *vector) for number, vector in enumerate(zip(svm["weights"], svm["vectors"]), 1)]
+    return model, small_table(spark, vectors, "vector_id bigint, model_id bigint, weight double, coords array<double>")

@@ -12,27 +12,35 @@ from marginfold.ml.landmarks import choose_landmarks
 from marginfold.ml.solver import SMOOTHING, TOLERANCE, Problem, Solution, require_two_classes, solve
 from marginfold.ml.stage import Stage, param
 from marginfold.ml.training_set import TrainingSet, scale_gamma
+from marginfold.operators.sampling import SEED
 
 SCALE = "scale"
-N_LANDMARKS = 512
+AUTO = "auto"
+FEWEST_LANDMARKS, MOST_LANDMARKS = 512, 2000
 EIGENVALUE_FLOOR = 1e-10
 
 
 class _KernelParams(Stage):
     gamma = param("gamma", "the kernel width, or 'scale' to derive it from the variance of the features")
-    n_landmarks = param("n_landmarks", "the most vectors that the kernel is expanded in")
+    n_landmarks = param("n_landmarks", "the most vectors that the kernel is expanded in, or 'auto'")
     seed = param("seed", "seed of the choice of landmarks")
-    defaults = {"gamma": SCALE, "n_landmarks": N_LANDMARKS, "seed": 42}
+    defaults = {"gamma": SCALE, "n_landmarks": AUTO, "seed": SEED}
 
-    def _gamma_for(self, training: TrainingSet) -> float:
+    def _kernel_for(self, training: TrainingSet) -> tuple[float, np.ndarray]:
+        """Gamma and the landmarks. With 'auto', a kernel narrower than the default gets more in proportion."""
         moments = training.moments()
-        return scale_gamma(moments.mean, moments.variance) if self["gamma"] == SCALE else float(self["gamma"])
+        default = scale_gamma(moments.mean, moments.variance)
+        gamma = default if self["gamma"] == SCALE else float(self["gamma"])
+        count = self["n_landmarks"]
+        if count == AUTO:
+            count = int(np.clip(FEWEST_LANDMARKS * (gamma / default), FEWEST_LANDMARKS, MOST_LANDMARKS))
+        return gamma, choose_landmarks(training, count, self["seed"])
 
 
 class KernelSVC(_KernelParams, Estimator):
     """Fits ``features`` (an array of numbers) to ``label`` (0 or 1). Every row takes part.
 
-    Time grows with rows times ``n_landmarks`` squared. The fit is exact while there are no more distinct rows
+    Time grows with rows times ``n_landmarks``. The fit is exact while there are no more distinct rows
     than landmarks; see `marginfold.ml.solver` for the method.
     """
 
@@ -42,13 +50,12 @@ class KernelSVC(_KernelParams, Estimator):
     defaults = {**_KernelParams.defaults, "c": 1.0, "smoothing": SMOOTHING, "tolerance": TOLERANCE}
 
     def _fit(self, dataset: DataFrame) -> KernelSVCModel:
-        with TrainingSet(dataset) as training:
+        with TrainingSet(dataset, self["seed"]) as training:
             return self.fit_prepared(training)
 
     def problem(self, training: TrainingSet) -> Problem:
         require_two_classes(training.moments())
-        landmarks = choose_landmarks(training, self["n_landmarks"], self["seed"])
-        return Problem(float(self["c"]), self._gamma_for(training), landmarks)
+        return Problem(float(self["c"]), *self._kernel_for(training))
 
     def fit_prepared(self, training: TrainingSet) -> KernelSVCModel:
         """Fit rows that several fits share."""
@@ -94,9 +101,9 @@ class KernelMap(_KernelParams, Estimator):
     """Learns short vectors whose dot products approximate the kernel, as input for any linear method."""
 
     def _fit(self, dataset: DataFrame) -> KernelMapModel:
-        with TrainingSet(dataset.withColumn("label", F.lit(0))) as training:
-            landmarks = choose_landmarks(training, self["n_landmarks"], self["seed"])
-            return KernelMapModel(gamma=self._gamma_for(training), vectors=landmarks.tolist())
+        with TrainingSet(dataset.withColumn("label", F.lit(0)), self["seed"]) as training:
+            gamma, landmarks = self._kernel_for(training)
+        return KernelMapModel(gamma=gamma, vectors=landmarks.tolist())
 
 
 class KernelMapModel(Stage, Model):

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marginfold.errors import DataError, NotEnoughData
+from marginfold.operators.sampling import SEED
 from marginfold.runtime import collect_at_most
 
 MIN_TASK_ROWS = 1_000
@@ -60,15 +61,19 @@ class TrainingSet:
     Copies are merged before the shuffle, so a vector that a third of all rows share is one row here, and a
     fit on the weighted rows is the same as on the originals. Use it as a context manager: the rows are cached
     within the block, and computed again from their lineage if an executor is lost.
+
+    Each row also has a seeded ``draw`` from 0 to 1. It hashes the features in single precision, so that it does
+    not hinge on the last bits of fitted means, which vary with the partitioning.
     """
 
-    def __init__(self, encoded: DataFrame, with_folds: bool = False):
+    def __init__(self, encoded: DataFrame, seed: int = SEED, with_folds: bool = False):
         fold = "fold" if with_folds else "0 AS fold"
         label = "if(label IN (0, 1), int(label), raise_error('Every label must be 0 or 1')) AS label"
+        row_hash = f"xxhash64({seed}, cast(features AS array<float>), label, fold)"
         self._distinct = (
             encoded.selectExpr("cast(features AS array<double>)", label, fold)
             .groupBy("features", "label", "fold")
-            .agg(F.expr("count(*) AS weight"))
+            .agg(F.expr("count(*) AS weight"), F.expr(f"{row_hash} / pow(2, 64) + 0.5 AS draw"))
         )
 
     def __enter__(self) -> TrainingSet:

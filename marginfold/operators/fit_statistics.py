@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marginfold.functions.values import centre_and_divisor, fill_number, log_amount, ordinal_bin
-from marginfold.operators.order_statistics import medians, modes
+from marginfold.operators.order_statistics import medians, modes, settle
 from marginfold.operators.reshape import melt, union_all
 from marginfold.roles import Bins, ColumnRoles
 from marginfold.runtime import small_table
@@ -55,13 +55,14 @@ def summarise(valid: DataFrame, roles: ColumnRoles) -> DataFrame:
 
 def statistics_from(summary: DataFrame, roles: ColumnRoles) -> DataFrame:
     """Per feature: ``n_present``, its fill as text or number, and a number's ``centre`` and ``divisor``."""
+    summary, few_values = settle(summary)
     blanks = [(name, 0, None, 0.0 if name in roles.amounts else None, None, None) for name in roles.features]
     texts = summary.where("text IS NOT NULL").selectExpr("column_name", "text AS value", "n")
     findings = [
         small_table(summary.sparkSession, blanks, STATISTICS_SCHEMA),
         _with_scaling(summary).select("column_name", "n_present", "centre", "divisor"),
         modes(texts, ["column_name"]).selectExpr("column_name", "mode_value AS fill_text"),
-        *(_binned_statistics(summary, bins) for bins in roles.bins),
+        *(_binned_statistics(summary, bins, few_values) for bins in roles.bins),
     ]
     found_once = [F.max(name).alias(name) for name in ("fill_text", "fill_number", "centre", "divisor")]
     return union_all(findings).groupBy("column_name").agg(F.sum("n_present").alias("n_present"), *found_once)
@@ -72,10 +73,10 @@ def _with_scaling(moments: DataFrame) -> DataFrame:
     return moments.withColumns({"centre": scaling["centre"], "divisor": scaling["divisor"]})
 
 
-def _binned_statistics(summary: DataFrame, bins: Bins) -> DataFrame:
+def _binned_statistics(summary: DataFrame, bins: Bins, few_values: bool) -> DataFrame:
     """The median of a binned number, and the scaling of its bin indexes once gaps hold that median."""
     counts = summary.where(F.col("column_name") == bins.output).selectExpr("column_name", "number AS value", "n")
-    median = medians(counts.where("value IS NOT NULL"), ["column_name"])
+    median = medians(counts.where("value IS NOT NULL"), ["column_name"], few_values)
     index = ordinal_bin(F.coalesce("value", "median"), bins.floor, bins.edges, bins.source).cast("double")
     mean = "sum(n * bin) / sum(n)"
     moments = (

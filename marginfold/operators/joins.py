@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marginfold.operators.reshape import union_all
+from marginfold.runtime import materialize
 
 BROADCAST_BYTES = 64 * 1024 * 1024
-SALTS = 256
+HOT_KEYS = 1000
 
 
 def lookup_join(
@@ -22,15 +23,24 @@ def lookup_join(
 ) -> DataFrame:
     """Left-join ``rows`` to a lookup table that has one row per key.
 
-    The lookup is measured first and broadcast if it fits. Otherwise it is repeated once per salt, and the
-    rows of each key are spread over the salts by the hash of their ``spread_by`` columns.
+    The lookup is measured first and broadcast if it fits. Otherwise both sides are shuffled. The rows of the
+    most frequent keys are then spread over all partitions by the hash of their ``spread_by`` columns, and
+    only those keys' lookup rows are repeated.
     """
+    keys = list(keys)
     size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
     if size <= broadcast_bytes:
-        return rows.join(F.broadcast(lookup), list(keys), "left")
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(SALTS)))
-    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return salted.join(repeated, [*keys, "_salt"], "left").drop("_salt")
+        return rows.join(F.broadcast(lookup), keys, "left")
+    n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    most_frequent = rows.groupBy(keys).count().orderBy(F.desc("count")).limit(HOT_KEYS)
+    hot = materialize(most_frequent.select(*keys, F.lit(n_partitions).alias("_salts")))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return side.join(F.broadcast(hot), keys, "left").fillna({"_salts": 1}).withColumn("_salt", salt).drop("_salts")
+
+    spread = salted(rows, F.pmod(F.hash(*spread_by), "_salts"))
+    repeated = salted(lookup, F.expr("explode(sequence(0, _salts - 1))"))
+    return spread.join(repeated, [*keys, "_salt"], "left").drop("_salt")
 
 
 def running_max(

@@ -11,10 +11,26 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marginfold.runtime import materialize
+
+FEW_VALUES = 50_000
+
+
+def settle(counts: DataFrame) -> tuple[DataFrame, bool]:
+    """Compute a table of counts that several statistics will read. Returns it, and whether it has few rows.
+
+    Few rows are held as one in-memory partition, which needs no further shuffle. More go to the shared folder.
+    """
+    gathered = counts.limit(FEW_VALUES + 1).toArrow()
+    if len(gathered) > FEW_VALUES:
+        return materialize(counts), False
+    return counts.sparkSession.createDataFrame(gathered).coalesce(1), True
+
 
 def value_counts(rows: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """How often each non-null ``value`` occurs in each group."""
-    return rows.where("value IS NOT NULL").groupBy(*groups, "value").agg(F.expr("count(*) AS n"))
+    """How often each ``value`` occurs in each group. Rows with a null value or group are left out."""
+    present = " AND ".join(f"`{name}` IS NOT NULL" for name in (*groups, "value"))
+    return rows.where(present).groupBy(*groups, "value").agg(F.expr("count(*) AS n"))
 
 
 def modes(counts: DataFrame, groups: Sequence[str]) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 from functools import reduce
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +26,14 @@ def melt(values: Mapping[str, Column], name: str = "column_name", value: str = "
     return F.stack(F.lit(len(values)), *pairs).alias(name, value)
 
 
+def melt_mixed(texts: Mapping[str, Column], numbers: Mapping[str, Column]) -> Column:
+    """Like `melt` for two kinds of columns. A row has ``column_name`` and either ``text`` or ``number``."""
+    no_text, no_number = F.lit(None).cast("string"), F.lit(None).cast("double")
+    cells = [(F.lit(name), text, no_number) for name, text in texts.items()]
+    cells += [(F.lit(name), no_text, number) for name, number in numbers.items()]
+    return F.stack(F.lit(len(cells)), *chain.from_iterable(cells)).alias("column_name", "text", "number")
+
+
 def as_text(columns: Iterable[str]) -> dict[str, Column]:
     """The columns as strings, booleans as ``true`` and ``false``."""
     return {name: F.col(name).cast("string") for name in columns}

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marginfold.errors import DataError
-from marginfold.functions.values import seeded_draw
+from marginfold.functions.values import evaluated_once, seeded_draw
 from marginfold.runtime import collect_at_most
 
 HOLDOUT_SHARE = 0.2
@@ -82,7 +82,7 @@ def with_folds(
         sizes = fold_sizes(train_quotas(class_sizes, holdout_share), n_folds)
         return {label: list(accumulate(per_fold)) for label, per_fold in sizes.items()}
 
-    drawn = rows.withColumn("_draw", seeded_draw(keys, seed))
+    drawn = rows.withColumn("_draw", evaluated_once(seeded_draw(keys, seed)))
     branches = [
         f"WHEN label = {label} AND _draw <= '{last_draw}' THEN {fold}"
         for label, last_draws in _draws_at_ranks(drawn, fold_ends).items()

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marginfold.errors import DataError
+from marginfold.functions.values import evaluated_once, missing_flags
 from marginfold.roles import ColumnRoles
 
 
@@ -52,3 +55,10 @@ def require_unique_keys(rows: DataFrame, keys: Sequence[str], table: str) -> Non
     offender = rows.groupBy(*keys).count().where(has_null | (F.col("count") > 1)).first()
     if offender is not None:
         raise DataError(f"{table} has a null or repeated key: {offender.asDict()}")
+
+
+def require_complete(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The same rows, but reading them fails at a null or NaN in these columns. It needs no scan of its own."""
+    has_gap = reduce(or_, missing_flags(rows, columns).values())
+    check = F.assert_true(~has_gap, f"A value is missing in one of {', '.join(columns)}")
+    return rows.withColumn("_complete", evaluated_once(check.isNull())).where("_complete").drop("_complete")

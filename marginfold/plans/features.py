@@ -4,21 +4,27 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marginfold.errors import DataError
 from marginfold.functions.values import missing_flags
 from marginfold.ml.cleaning import Cleaner
 from marginfold.ml.encoding import Encoder
 from marginfold.ml.svm import KernelMap
 from marginfold.ml.training_set import cell_variance, scale_gamma
-from marginfold.operators import profiling
 from marginfold.operators.reshape import stack
-from marginfold.operators.validation import require_unique_keys
-from marginfold.passengers import KEY, LABELLED, ROLES
-from marginfold.plans.inputs import clean_datasets, clean_labelled, quarantined, raw_datasets, valid_datasets
+from marginfold.operators.validation import require_complete, require_unique_keys
+from marginfold.passengers import KEY, ROLES
+from marginfold.plans.inputs import (
+    clean_datasets,
+    cleaned_with_own_fills,
+    quarantined,
+    raw_datasets,
+    training_rows,
+    valid_datasets,
+    valid_labelled,
+)
 from marginfold.runtime import in_parallel, small_table
 from marginfold.sources.outputs import Outputs
 
@@ -53,19 +59,17 @@ def impute_missing(spark: SparkSession, input_dir: str) -> DataFrame:
 def clean_passengers(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Reduce the valid passengers to ten complete features: log amounts, age group and categories.
 
-    Writes ``labelled``, ``scoring``, ``fills`` and ``quarantine``, and checks that no feature is missing.
+    Writes ``labelled``, ``scoring``, ``fills`` and ``quarantine``. A table in which a feature is still
+    missing fails before it replaces the earlier one.
     """
     raw = raw_datasets(spark, input_dir)
     cleaner, cleaned = clean_datasets(raw)
     written = Outputs(spark, output_dir).replace(
-        **{name: _kept(rows, *ROLES.features) for name, rows in cleaned.items()},
+        **{name: require_complete(_kept(rows, *ROLES.features), ROLES.features) for name, rows in cleaned.items()},
         fills=cleaner.fill_table(spark),
         quarantine=quarantined(**raw),
     )
-    result = stack("dataset", {name: written[name] for name in cleaned})
-    if gaps := profiling.missing_counts(result, ROLES.features).where("n_missing > 0").collect():
-        raise DataError(f"Cleaning left missing values in {[gap.column_name for gap in gaps]}.")
-    return result
+    return stack("dataset", {name: written[name] for name in cleaned})
 
 
 def standard_scale(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -99,7 +103,7 @@ def feature_matrix(spark: SparkSession, input_dir: str, output_dir: str | None =
 
 def feature_layout(spark: SparkSession, input_dir: str) -> DataFrame:
     """Describe each place of the feature vector: its column, its category or scaling, and its row count."""
-    return Encoder.for_roles(ROLES).fit(clean_labelled(LABELLED.read(spark, input_dir))).layout(spark)
+    return Encoder.for_roles(ROLES).fit(cleaned_with_own_fills(valid_labelled(spark, input_dir))).layout(spark)
 
 
 def gamma_scale(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -107,7 +111,7 @@ def gamma_scale(spark: SparkSession, input_dir: str) -> DataFrame:
 
     The cells' moments follow from the fitted encoding, so the matrix is never built.
     """
-    encoder = Encoder.for_roles(ROLES).fit(clean_labelled(LABELLED.read(spark, input_dir)))
+    encoder = Encoder.for_roles(ROLES).fit(cleaned_with_own_fills(valid_labelled(spark, input_dir)))
     mean, variance = encoder.fitted_moments()
     row = (encoder["n_rows"], len(mean), cell_variance(mean, variance), scale_gamma(mean, variance))
     return small_table(spark, [row], "n_rows bigint, width int, cell_variance double, gamma double")
@@ -120,9 +124,8 @@ def kernel_feature_map(
 
     Saves the ``PipelineModel`` ``kernel_map``, which maps other raw rows alike.
     """
-    cleaner, cleaned = clean_datasets({"labelled": LABELLED.read(spark, input_dir)})
-    encoder = Encoder.for_roles(ROLES).fit(cleaned["labelled"])
-    encoded = encoder.transform(cleaned["labelled"])
-    kernel_map = KernelMap(n_landmarks=map_size).fit(encoded)
-    Outputs(spark, output_dir)["kernel_map"].save(PipelineModel([cleaner, encoder, kernel_map]))
-    return _kept(kernel_map.transform(encoded), "mapped")
+    valid = training_rows(spark, input_dir)
+    stages = [Cleaner.for_roles(ROLES), Encoder.for_roles(ROLES), KernelMap(n_landmarks=map_size)]
+    fitted = Pipeline(stages=stages).fit(valid)
+    Outputs(spark, output_dir)["kernel_map"].save(fitted)
+    return _kept(fitted.transform(valid), "mapped")

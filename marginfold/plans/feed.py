@@ -45,11 +45,10 @@ def merge_feed(spark: SparkSession, input_dir: str, output_dir: str | None = Non
     is complete, readers see the one before.
     """
     outputs, feed = Outputs(spark, output_dir), FEED.read(spark, input_dir)
-    if outputs["passengers"].exists():
-        stored = outputs["passengers"].read()
-    else:
-        stored = SCORING.read(spark, input_dir).select(KEY, *ATTRIBUTES, F.lit("kept").alias("merge_action"))
-    known = stored.withColumn("original", F.expr("int(merge_action != 'inserted')")).drop("merge_action")
+    stored = outputs["passengers"]
+    if not stored.exists():
+        stored.replace(SCORING.read(spark, input_dir).select(KEY, *ATTRIBUTES, F.lit("kept").alias("merge_action")))
+    known = stored.read().withColumn("original", F.expr("int(merge_action != 'inserted')")).drop("merge_action")
     versions = union_all([known, _latest_events(feed, ATTRIBUTES)])
     action = F.expr("CASE WHEN event_id IS NULL THEN 'kept' WHEN original = 1 THEN 'updated' ELSE 'inserted' END")
     merged = latest_per_key(versions, [KEY], FEED_ORDER, summed=["original"]).withColumn("merge_action", action)
@@ -121,7 +120,7 @@ def retrain_with_outcomes(spark: SparkSession, input_dir: str, output_dir: str |
     reported = events.where("label IS NOT NULL").select(*columns)
     earlier = valid_rows(LABELLED.read(spark, input_dir), ROLES).select(*columns)
     training = outputs["training_rows"].replace(union_all([earlier.join(reported, KEY, "left_anti"), reported]))
-    fit = fit_raw(training, ROLES)
+    fit = fit_raw(spread(training, reused=True), ROLES)
     outputs.replace(model=fit.model, fit=fit.record(spark))
     n_fitted = F.lit(fit.svm["n_fitted"]).cast("bigint").alias("n_fitted")
     return fit.model.transform(events).select(KEY, "event_id", "label", n_fitted, "predicted")

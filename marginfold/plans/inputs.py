@@ -8,7 +8,7 @@ from marginfold.ml.cleaning import Cleaner, CleanerModel
 from marginfold.ml.stored import StoredModels
 from marginfold.operators.reshape import stack
 from marginfold.operators.validation import invalid_rows, valid_rows
-from marginfold.passengers import LABELLED, MANIFEST_LINES, ROLES, SAVED_MODELS, SCORING, SUPPORT_VECTORS
+from marginfold.passengers import KEY, LABELLED, MANIFEST_LINES, ROLES, SAVED_MODELS, SCORING, SUPPORT_VECTORS
 from marginfold.runtime import spread
 from marginfold.sources import files
 from marginfold.sources.csv_reader import read_lines
@@ -34,12 +34,20 @@ def clean_datasets(raw: Datasets) -> tuple[CleanerModel, Datasets]:
     """The fills of the valid labelled rows, and the valid rows of every dataset cleaned with them."""
     valid = valid_datasets(raw)
     cleaner = Cleaner.for_roles(ROLES).fit(valid["labelled"])
-    return cleaner, {name: cleaner.transform(spread(rows)) for name, rows in valid.items()}
+    return cleaner, {name: cleaner.transform(rows) for name, rows in valid.items()}
 
 
-def clean_labelled(labelled: DataFrame) -> DataFrame:
-    """The valid labelled rows, cleaned with their own fills."""
-    return clean_datasets({"labelled": labelled})[1]["labelled"]
+def valid_labelled(spark: SparkSession, input_dir: str) -> DataFrame:
+    return valid_rows(LABELLED.read(spark, input_dir), ROLES)
+
+
+def training_rows(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Id, ``label`` and model inputs of the valid labelled rows, ready for the repeated scans of a fit."""
+    return spread(valid_labelled(spark, input_dir).select(KEY, "label", *ROLES.inputs), reused=True)
+
+
+def cleaned_with_own_fills(valid: DataFrame) -> DataFrame:
+    return Cleaner.for_roles(ROLES).fit(valid).transform(valid)
 
 
 def manifest_lines(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -49,10 +57,9 @@ def manifest_lines(spark: SparkSession, input_dir: str) -> DataFrame:
     return read_lines(spark, input_dir)
 
 
-def stored_models(spark: SparkSession, input_dir: str) -> StoredModels:
-    return StoredModels(SAVED_MODELS.read(spark, input_dir), SUPPORT_VECTORS.read(spark, input_dir), ROLES)
+def model_tables(spark: SparkSession, input_dir: str) -> tuple[DataFrame, DataFrame]:
+    return SAVED_MODELS.read(spark, input_dir), SUPPORT_VECTORS.read(spark, input_dir)
 
 
 def newest_model(spark: SparkSession, input_dir: str) -> StoredModels:
-    models, vectors = SAVED_MODELS.read(spark, input_dir), SUPPORT_VECTORS.read(spark, input_dir)
-    return StoredModels.newest(models, vectors, ROLES)
+    return StoredModels.newest(*model_tables(spark, input_dir), ROLES)

@@ -35,7 +35,7 @@ def fills_of(table: str) -> str:
     return f"SELECT {each(mode + ' AS {0}_fill', CATEGORIES)}, {median} AS age_fill"
 
 
-VALID_NUMBERS = "NOT coalesce(age <= -1, false) AND " + each("NOT coalesce({0} <= -1 OR isinf({0}), false)", AMOUNTS, " AND ")
+VALID_NUMBERS = f"NOT coalesce(age <= -1 OR {each('{0} <= -1 OR isinf({0})', AMOUNTS, ' OR ')}, false)"
 
 CLEANED_COLUMNS = f"""
     {each("ln(1 + " + filled("{0}", "0") + ") AS {0}", AMOUNTS)},
@@ -61,7 +61,8 @@ fitted AS (SELECT * FROM cleaned WHERE dataset = 'labelled')"""
 
 _SCALING = """SELECT {1} AS place, '{0}' AS column_name, avg({0}) AS centre,
     CASE WHEN min({0}) = max({0}) THEN 1 ELSE stddev_pop({0}) END AS divisor, count(*) AS n_rows FROM fitted"""
-_VALUES = "SELECT {1} AS block, '{0}' AS column_name, {0}::VARCHAR AS category, count(*) AS n_rows FROM fitted GROUP BY {0}"
+_VALUES = """SELECT {1} AS block, '{0}' AS column_name, {0}::VARCHAR AS category, count(*) AS n_rows
+    FROM fitted GROUP BY {0}"""
 
 SCALINGS = f"scalings AS ({union(_SCALING, NUMERIC_FEATURES)})"
 

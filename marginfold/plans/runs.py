@@ -14,8 +14,8 @@ from marginfold.operators import metrics
 from marginfold.operators.joins import lookup_join
 from marginfold.operators.reshape import as_text, melt
 from marginfold.operators.versions import latest_per_key
-from marginfold.passengers import KEY, LABELLED, LOG_ORDER, MODEL_RUNS, PREDICTION_LOG, ROLES
-from marginfold.plans.inputs import clean_labelled
+from marginfold.passengers import KEY, LOG_ORDER, MODEL_RUNS, PREDICTION_LOG, ROLES
+from marginfold.plans.inputs import cleaned_with_own_fills, valid_labelled
 from marginfold.plans.studies import best_trials
 from marginfold.sources.outputs import Outputs
 
@@ -47,7 +47,7 @@ def accuracy_by_segment(spark: SparkSession, input_dir: str) -> DataFrame:
 
     Entries of unknown or invalid passengers are left out.
     """
-    passengers = clean_labelled(LABELLED.read(spark, input_dir)).select(KEY, *SEGMENT_COLUMNS)
+    passengers = cleaned_with_own_fills(valid_labelled(spark, input_dir)).select(KEY, *SEGMENT_COLUMNS)
     entries = _current_entries(spark, input_dir).join(passengers, KEY)
     segments = entries.select("run_id", "actual", "predicted", melt(as_text(SEGMENT_COLUMNS), value="segment"))
     return metrics.accuracy(segments, ["run_id", "column_name", "segment"])

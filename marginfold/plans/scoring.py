@@ -8,18 +8,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marginfold.ml.stored import margins_of_all
 from marginfold.operators.reshape import union_all
 from marginfold.operators.validation import valid_rows
-from marginfold.passengers import KEY, LABELLED, ROLES, SCORING, TARGET
-from marginfold.plans.inputs import newest_model, quarantined, stored_models
-from marginfold.runtime import small_table, spread
+from marginfold.passengers import KEY, ROLES, SCORING, TARGET
+from marginfold.plans.inputs import model_tables, newest_model, quarantined, valid_labelled
+from marginfold.runtime import spread
 from marginfold.sources.outputs import Outputs
 
 
 def saved_model_margins(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Score each valid scoring passenger with every stored model. Writes ``predictions`` and ``quarantine``."""
     scoring = SCORING.read(spark, input_dir)
-    margins = stored_models(spark, input_dir).margins(spread(valid_rows(scoring, ROLES)))
+    valid = spread(valid_rows(scoring, ROLES).select(KEY, *ROLES.inputs))
+    margins = margins_of_all(valid, *model_tables(spark, input_dir), ROLES)
     return Outputs(spark, output_dir).replace(
         predictions=margins.selectExpr("model_id", KEY, "margin", f"margin > 0 AS {TARGET}"),
         quarantine=quarantined(scoring=scoring),
@@ -38,11 +40,11 @@ def nearest_support_vectors(spark: SparkSession, input_dir: str, count: int = 3)
 
 def saved_model_quality(spark: SparkSession, input_dir: str) -> DataFrame:
     """Measure accuracy and mean hinge loss of every stored model on today's valid labelled passengers."""
-    models = stored_models(spark, input_dir)
-    valid = spread(valid_rows(LABELLED.read(spark, input_dir), ROLES))
-    margins = models.margins(valid).select("model_id", "label", "margin")
-    even_without_rows = small_table(spark, [[model_id] for model_id in models.models], "model_id bigint")
-    return union_all([margins, even_without_rows]).groupBy("model_id").agg(
+    models, vectors = model_tables(spark, input_dir)
+    valid = spread(valid_labelled(spark, input_dir).select("label", *ROLES.inputs))
+    margins = margins_of_all(valid, models, vectors, ROLES).select("model_id", "label", "margin")
+    every_model = union_all([margins, models.select("model_id")]).groupBy("model_id")
+    return every_model.agg(
         F.expr("count(margin) AS n_rows"),
         F.expr("count_if(int(margin > 0) = label) AS n_correct"),
         F.expr("avg(int(int(margin > 0) = label)) AS accuracy"),

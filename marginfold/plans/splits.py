@@ -7,18 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from marginfold.operators.profiling import class_shares
 from marginfold.operators.reshape import union_all
 from marginfold.operators.sampling import with_folds, with_split, with_stable_split
-from marginfold.operators.validation import valid_rows
-from marginfold.passengers import KEY, LABELLED, ROLES
+from marginfold.passengers import KEY, ROLES
+from marginfold.plans.inputs import valid_labelled
 from marginfold.sources.outputs import Outputs
 
 
-def _valid_labelled(spark: SparkSession, input_dir: str) -> DataFrame:
-    return valid_rows(LABELLED.read(spark, input_dir), ROLES)
-
-
 def stratified_split(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Hold out exactly a fifth at random, keeping the class shares. Writes ``train`` and ``holdout``."""
-    split = with_split(_valid_labelled(spark, input_dir), ROLES.keys)
+    split = with_split(valid_labelled(spark, input_dir), ROLES.keys)
     sides = {side: split.where(split.split_name == side) for side in ("train", "holdout")}
     written = Outputs(spark, output_dir).replace(**sides)
     return union_all(written.values()).select(KEY, "label", "split_name")
@@ -26,14 +22,14 @@ def stratified_split(spark: SparkSession, input_dir: str, output_dir: str | None
 
 def stratified_folds(spark: SparkSession, input_dir: str) -> DataFrame:
     """Deal the train subset into five folds of equal size and class shares; the holdout has no fold."""
-    return with_folds(_valid_labelled(spark, input_dir), ROLES.keys).select(KEY, "label", "fold")
+    return with_folds(valid_labelled(spark, input_dir), ROLES.keys).select(KEY, "label", "fold")
 
 
 def class_distribution(spark: SparkSession, input_dir: str) -> DataFrame:
     """Show each class's share of all rows, of the train subset and of the holdout."""
-    return class_shares(with_split(_valid_labelled(spark, input_dir), ROLES.keys))
+    return class_shares(with_split(valid_labelled(spark, input_dir), ROLES.keys))
 
 
 def approx_stable_split(spark: SparkSession, input_dir: str) -> DataFrame:
     """Hold out about a fifth by id alone, so that nobody changes sides when the table grows."""
-    return with_stable_split(_valid_labelled(spark, input_dir), ROLES.keys).select(KEY, "label", "split_name")
+    return with_stable_split(valid_labelled(spark, input_dir), ROLES.keys).select(KEY, "label", "split_name")

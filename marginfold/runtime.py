@@ -16,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from marginfold.errors import DataError
+from marginfold.sources import files
 
 T = TypeVar("T")
 
@@ -41,11 +42,15 @@ def new_shared_path(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Cut the lineage of ``rows`` with a table in the shared folder, which outlives any executor."""
+    """Cut the lineage of ``rows`` with a new table in the shared folder.
+
+    The table outlives any executor, and is removed when the application ends.
+    """
     spark = rows.sparkSession
     path = new_shared_path(spark, "stage")
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    files.remove_at_exit(spark, path)
+    return spark.read.schema(rows.schema).parquet(files.literal_path(path))
 
 
 @contextmanager
@@ -58,14 +63,17 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def spread(scan: DataFrame) -> DataFrame:
+def spread(scan: DataFrame, reused: bool = False) -> DataFrame:
     """Give every core an equal share of a scan that is too small to occupy them all.
 
-    A few large row groups would otherwise put costly per-row work on a few tasks. A scan of more than one
-    wave of tasks is left alone, so a large table is never shuffled for this.
+    A few large row groups would otherwise put costly per-row work on a few tasks. If the rows are ``reused``
+    by several actions, the even shares are written once. A scan of more than one wave of tasks is left alone,
+    so a large table is never shuffled or copied for this.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() > cores else scan.repartition(cores)
+    if scan.rdd.getNumPartitions() > cores:
+        return scan
+    return materialize(scan.repartition(cores)) if reused else scan.repartition(cores)
 
 
 def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:

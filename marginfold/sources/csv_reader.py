@@ -7,15 +7,19 @@ own file's header. Large files are split across tasks like any text input.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marginfold.functions.csv_text import BOOLEAN, INTEGER, NUMBER, matches, split_fields
+from marginfold.functions.values import evaluated_once
 from marginfold.operators.joins import lookup_join
-from marginfold.runtime import cached, materialize
+from marginfold.runtime import cached, collect_at_most, materialize
 from marginfold.sources.files import literal_path
 
 # Field texts that stand for a missing value.
@@ -23,7 +27,16 @@ MISSING_WORDS = ("", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None")
 
 TYPE_PATTERNS = {"boolean": BOOLEAN, "bigint": INTEGER, "double": NUMBER}
 LINE_KEY = ("file_name", "line_no")
-
+MAX_COLUMNS = 10_000
+
+# The column type for each mix of types that files show. Any other mix is text.
+_COMMON_TYPES = {
+    (): "double",
+    ("boolean",): "boolean",
+    ("integer",): "bigint",
+    ("double",): "double",
+    ("double", "integer"): "double",
+}
 _TEXT_OPTIONS = {"lineSep": "\n", "pathGlobFilter": "*.csv"}
 
 
@@ -37,11 +50,11 @@ class CsvField(NamedTuple):
 
 @dataclass(frozen=True)
 class CsvSchema:
-    """The declared columns of a family of files. ``key`` must have a value; ``target`` marks labelled files."""
+    """The columns of a family of files. A record needs a ``key``; a file with the ``target`` is labelled."""
 
     fields: tuple[CsvField, ...]
-    key: str
-    target: str
+    key: str | None = None
+    target: str | None = None
     missing_words: tuple[str, ...] = MISSING_WORDS
 
     @property
@@ -111,33 +124,36 @@ def parse_lines(lines: DataFrame, schema: CsvSchema) -> DataFrame:
     The reason is the first that applies of 'quoting', 'field_count', 'bad_value' and 'no_id'. Columns are
     found by their first exact header; absent ones are null and unknown ones are ignored.
     """
-    declared = F.lit([field.header for field in schema.fields])
+    declared = F.lit([field.header for field in schema.fields]).cast("array<string>")
     layouts = _headers(lines).select(
         "file_name",
         F.size("header").alias("n_fields"),
         F.transform(declared, lambda name: F.array_position("header", name).cast("int") - 1).alias("places"),
     )
     missing_words = F.lit(list(schema.missing_words))
-    texts, typed, mistyped = {}, {}, F.lit(False)
-    for index, field in enumerate(schema.fields):
-        written = F.expr(f"get(fields, places[{index}])")
-        texts[field.name] = F.when(~F.array_contains(missing_words, written), written)
-        if field.type != "string":
-            text = F.col(field.name)
-            typed[field.name] = text.try_cast(field.type)
-            mistyped |= ~matches(text, TYPE_PATTERNS[field.type])
+
+    def text_at(place: Column) -> Column:
+        written = F.get("fields", place)
+        return F.when(~F.array_contains(missing_words, written), written)
+
+    # One array for all declared columns keeps the generated code small enough for the JVM to compile it.
+    arranged = lookup_join(_records(lines), layouts, ["file_name"], ["line_no"]).withColumn(
+        "texts", F.transform("places", text_at)
+    )
+    texts = {field.name: F.expr(f"get(texts, {index})") for index, field in enumerate(schema.fields)}
+    well_typed = [matches(texts[name], TYPE_PATTERNS[kind]) for name, kind, _ in schema.fields if kind != "string"]
     reason = (
         F.when(F.expr("fields IS NULL"), "quoting")
         .when(F.expr("size(fields) IS DISTINCT FROM n_fields"), "field_count")
-        .when(mistyped, "bad_value")
-        .when(F.col(schema.key).isNull(), "no_id")
+        .when(~reduce(and_, well_typed, F.lit(True)), "bad_value")
+        .when(texts[schema.key].isNull() if schema.key else F.lit(False), "no_id")
     )
-    labelled = F.expr(f"places[{schema.names.index(schema.target)}] >= 0")
-    return (
-        lookup_join(_records(lines), layouts, ["file_name"], ["line_no"])
-        .withColumns(texts)
-        .withColumns({"reason": reason, "labelled": labelled, **typed})
-        .select(*LINE_KEY, "line_text", "reason", "labelled", *schema.names)
+    return arranged.select(
+        *LINE_KEY,
+        "line_text",
+        evaluated_once(reason).alias("reason"),
+        F.expr(f"places[{schema.names.index(schema.target)}] >= 0" if schema.target else "false").alias("labelled"),
+        *(texts[name].try_cast(kind).alias(name) for name, kind, _ in schema.fields),
     )
 
 
@@ -192,3 +208,24 @@ def infer_types(lines: DataFrame, missing_words: tuple[str, ...] = MISSING_WORDS
                 WHEN NOT numbers THEN 'string'
                 ELSE 'double' END AS inferred_type""",
     )
+
+
+def infer_schema(lines: DataFrame, missing_words: tuple[str, ...] = MISSING_WORDS) -> CsvSchema:
+    """A column for each header of any file, with the narrowest type that holds its values in all files.
+
+    Columns are named in snake case and stand in the order in which the files, by name, first show them.
+    """
+    kinds = "collect_set(inferred_type) FILTER (WHERE n_values > 0)"
+    per_header = (
+        infer_types(lines, missing_words)
+        .groupBy("column_name")
+        .agg(F.expr("min(struct(file_name, column_no)) AS first_seen"), F.expr(f"sort_array({kinds}) AS kinds"))
+    )
+    fields, taken = [], {*LINE_KEY, "line_text", "reason", "labelled"}
+    for column in sorted(collect_at_most(per_header, MAX_COLUMNS, "headers"), key=lambda row: row.first_seen):
+        name = re.sub(r"(?<=[a-z])(?=[A-Z])|(?<=[A-Z])(?=[A-Z][a-z])|\W+", "_", column.column_name).lower()
+        while not name or name in taken:
+            name += "_"
+        taken.add(name)
+        fields.append(CsvField(name, _COMMON_TYPES.get(tuple(column.kinds), "string"), column.column_name))
+    return CsvSchema(tuple(fields), missing_words=missing_words)

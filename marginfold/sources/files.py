@@ -28,6 +28,12 @@ def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or []]
 
 
+def remove_at_exit(spark: SparkSession, path: str) -> None:
+    """Have a scratch folder that this application made removed when the application ends."""
+    file_system, location = _locate(spark, path)
+    file_system.deleteOnExit(location)
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file; fails if it exists."""
     file_system, location = _locate(spark, path)

@@ -28,7 +28,7 @@ COMPACT_AFTER = 32
 # How a numbered version relates to those before it: it holds all rows, more rows, or changes to merge by key.
 WHOLE, APPENDED, UPSERTED = "whole", "append", "upsert"
 
-_VERSION_NAME = re.compile(rf"v(\d+)(?:-({WHOLE}|{APPENDED}|{UPSERTED})-(\d+))?")
+_VERSION_NAME = re.compile(rf"v(\d+)(?:-({WHOLE}|{APPENDED}|{UPSERTED})-(-?\d+))?")
 
 Merge = Callable[[DataFrame], DataFrame]
 

@@ -14,7 +14,7 @@ from marginfold.operators.versions import latest_per_key, sum_per_key
 from marginfold.passengers import ATTRIBUTES, FEED, FEED_ORDER, KEY, LABELLED, ROLES, TARGET
 from marginfold.plans.inputs import clean_datasets, newest_model
 from marginfold.sources.outputs import KeyedOutput, Outputs
-from marginfold.streaming.runner import FILES_PER_BATCH, run_batches, without_copies
+from marginfold.streaming.runner import FILES_PER_BATCH, run_batches, run_stateful_batches, without_copies
 
 
 def is_usable() -> Column:
@@ -48,7 +48,8 @@ def stream_encode_feed(
         outputs["features"].append(encoded.select("event_id", KEY, "features"), batch_id)
         outputs["quarantine"].append(_unusable(events), batch_id)
 
-    run_batches(without_copies(FEED.read_stream(spark, input_dir, files_per_batch), "event_id"), outputs, apply)
+    feed = FEED.read_stream(spark, input_dir, files_per_batch)
+    run_stateful_batches(without_copies(feed, "event_id"), outputs, apply)
     return outputs["features"].read()
 
 
@@ -107,7 +108,7 @@ def stream_missing_counts(
         per_column = daily.unpivot(["event_date", "n_events"], ATTRIBUTES, "column_name", "n_missing")
         counts.merge_in(per_column, batch_id, _add_missing_counts)
 
-    run_batches(without_copies(flagged, "event_id"), outputs, apply)
+    run_stateful_batches(without_copies(flagged, "event_id"), outputs, apply)
     return counts.read()
 
 
@@ -126,5 +127,5 @@ def stream_fit_statistics(
     def apply(so_far: DataFrame, batch_id: int) -> None:
         outputs["statistics"].replace(statistics_from(so_far, ROLES))
 
-    run_batches(summary, outputs, apply, mode="complete")
+    run_stateful_batches(summary, outputs, apply, mode="complete")
     return outputs["statistics"].read()

@@ -14,7 +14,7 @@ from marginfold.operators import metrics
 from marginfold.operators.validation import invalid_rows, valid_rows
 from marginfold.operators.versions import latest_per_key
 from marginfold.passengers import ATTRIBUTES, KEY, MANIFEST, ROLES, TARGET
-from marginfold.runtime import cached, small_table
+from marginfold.runtime import cached, small_table, spread
 from marginfold.sources.csv_reader import LINE_KEY, accepted, number_lines, parse_lines, rejected, stream_text
 from marginfold.sources.outputs import APPENDED, KeyedOutput, Outputs
 from marginfold.streaming.runner import FILES_PER_BATCH, run_batches
@@ -27,6 +27,10 @@ PROGRESS_SCHEMA = (
 )
 
 
+def _parsed(text: DataFrame) -> DataFrame:
+    return parse_lines(spread(number_lines(text)), MANIFEST)
+
+
 def current_records(outputs: Outputs) -> KeyedOutput:
     """The table that `stream_csv_upsert` keeps."""
     return outputs.keyed("passengers", lambda rows: latest_per_key(rows, ["labelled", KEY], LINE_KEY, ["n_records"]))
@@ -44,7 +48,7 @@ def stream_csv_upsert(
     passengers = current_records(outputs)
 
     def apply(text: DataFrame, batch_id: int) -> None:
-        with cached(parse_lines(number_lines(text), MANIFEST)) as parsed:
+        with cached(_parsed(text)) as parsed:
             records = accepted(parsed).selectExpr("labelled", KEY, *LINE_KEY, *ATTRIBUTES, TARGET, "1 AS n_records")
             passengers.upsert(records, batch_id)
             outputs["rejected_lines"].append(rejected(parsed), batch_id)
@@ -73,7 +77,7 @@ def stream_update_model(
     learner = _Learner(outputs, warmup_rows)
 
     def apply(text: DataFrame, batch_id: int) -> None:
-        with cached(parse_lines(number_lines(text), MANIFEST)) as parsed:
+        with cached(_parsed(text)) as parsed:
             labelled = accepted(parsed).where("labelled")
             outputs["rejected_lines"].append(rejected(parsed), batch_id)
             outputs["quarantine"].append(invalid_rows(labelled, ROLES), batch_id)

@@ -17,7 +17,7 @@ from marginfold.operators.versions import latest_per_key, sum_per_key
 from marginfold.passengers import FEED, KEY, LOG_ORDER, OUTCOME_REPORTS, PREDICTION_LOG, ROLES, TARGET
 from marginfold.plans.inputs import newest_model
 from marginfold.runtime import cached
-from marginfold.sources.outputs import KeyedOutput, Outputs
+from marginfold.sources.outputs import Outputs
 from marginfold.streaming.feed import is_usable
 from marginfold.streaming.runner import FILES_PER_BATCH, run_batches
 
@@ -52,17 +52,21 @@ def stream_confusion_matrix(
 
     def cells(rows: DataFrame) -> DataFrame:
         flags = [f"int(actual = {pair[0]} AND predicted = {pair[1]}) AS {name}" for name, pair in CELLS.items()]
-        return entries.merge(rows).selectExpr("run_id", *flags)
-
-    def apply(arrived: DataFrame, batch_id: int) -> None:
-        earlier, change = entries.rows_before(batch_id), cells(arrived)
-        if earlier is not None:
-            # Runs follow one another, so their range lets the scan skip most stored files.
-            first_run, last_run = arrived.agg(F.min("run_id"), F.max("run_id")).first()
-            revised = earlier.where(F.col("run_id").between(first_run, last_run)).join(arrived, key, "left_semi")
-            change = _difference(cells(union_all([revised, arrived])), cells(revised), ["run_id"])
-        counts.merge_in(change, batch_id, _add_cells)
-        entries.upsert(arrived, batch_id)
+        return rows.selectExpr("run_id", *flags)
+
+    def change_by(arrived: DataFrame, earlier: DataFrame | None) -> DataFrame:
+        if earlier is None:
+            return cells(arrived)
+        # Runs follow one another, so their range lets the scan skip most stored files.
+        first_run, last_run = arrived.agg(F.min("run_id"), F.max("run_id")).first()
+        revised = earlier.where(F.col("run_id").between(first_run, last_run)).join(arrived, key, "left_semi")
+        after, before = entries.merge(union_all([revised, arrived])), entries.merge(revised)
+        return _difference(cells(after), cells(before), ["run_id"])
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        with cached(entries.merge(batch)) as arrived:
+            counts.merge_in(change_by(arrived, entries.rows_before(batch_id)), batch_id, _add_cells)
+            entries.upsert(arrived, batch_id)
 
     log = PREDICTION_LOG.read_stream(spark, input_dir, files_per_batch)
     run_batches(log.where("actual IN (0, 1) AND predicted IN (0, 1)"), outputs, apply)

@@ -10,10 +10,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from marginfold.runtime import cached
+from marginfold.sources import files
 from marginfold.sources.outputs import Outputs
 
 FILES_PER_BATCH = 1000
 
+Apply = Callable[[DataFrame, int], None]
+
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _STATE_ON_DISK = {
     f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
@@ -21,29 +24,40 @@ _STATE_ON_DISK = {
 }
 
 
-def run_batches(
-    stream: DataFrame, outputs: Outputs, apply: Callable[[DataFrame, int], None], mode: str = "append"
-) -> None:
-    """Pass each micro-batch that has arrived, cached, to ``apply``, which must tolerate a replay of the last."""
-
-    def apply_cached(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            apply(batch, batch_id)
-            # Spark commits a stateful batch only when all of it has been read, which a replay may skip.
-            batch.count()
+def run_batches(stream: DataFrame, outputs: Outputs, apply: Apply, mode: str = "append") -> None:
+    """Pass each micro-batch that has arrived to ``apply``, which must tolerate a replay of the last one.
 
-    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", outputs.path("checkpoint"))
-    with _unless_configured(outputs.spark, _STATE_ON_DISK):
-        query = writer.foreachBatch(apply_cached).trigger(availableNow=True).start()
+    If nothing has ever arrived it gets an empty batch, so that the job's tables exist.
+    """
+    spark, checkpoint = outputs.spark, outputs.path("checkpoint")
+    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
+    query = writer.foreachBatch(apply).trigger(availableNow=True).start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
+    if not files.glob(spark, checkpoint, "commits/[0-9]*"):
+        apply(spark.createDataFrame([], stream.schema).limit(0), -1)
+
+
+def run_stateful_batches(stream: DataFrame, outputs: Outputs, apply: Apply, mode: str = "append") -> None:
+    """`run_batches` for a stream with state, which is kept in RocksDB unless the session says otherwise.
+
+    A batch is computed once and cached, since every action on it would update the state again.
+    """
+
+    def apply_computed(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            batch.count()
+            apply(batch, batch_id)
+
+    with _unless_configured(outputs.spark, _STATE_ON_DISK):
+        run_batches(stream, outputs, apply_computed, mode)
 
 
 @contextmanager
 def _unless_configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the session has no value for. A query keeps those it was started with."""
+    """Within the block, apply the settings that the session has no value for."""
     unset = [name for name in settings if spark.conf.get(name, None) is None]
     for name in unset:
         spark.conf.set(name, settings[name])

@@ -179,8 +179,8 @@ def write_awkward_tables(folder, seed: int = 7) -> None:
         ],
         passengers.SAVED_MODELS: models,
         passengers.SUPPORT_VECTORS: [
-            {"vector_id": -number, "model_id": owner, "weight": draw.uniform(-1, 1), "coords": draw.choice(places[owner])}
-            for number, owner in enumerate([5] * 20 + [-1] * 2)
+            {"vector_id": -number, "model_id": key, "weight": draw.uniform(-1, 1), "coords": draw.choice(places[key])}
+            for number, key in enumerate([5] * 20 + [-1] * 2)
         ]
         + [{"vector_id": 1, "model_id": 77, "weight": 1.0, "coords": [None]}],
     }

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from marginfold.errors import DataError, NotEnoughData, SchemaError
 from marginfold.ml.cleaning import Cleaner
 from marginfold.ml.encoding import Encoder
-from marginfold.operators import profiling
-from marginfold.operators.validation import invalid_rows, valid_rows
+from marginfold.operators import order_statistics, profiling
+from marginfold.operators.fit_statistics import statistics_from, summarise
+from marginfold.operators.validation import invalid_rows, require_complete, valid_rows
 from marginfold.passengers import LABELLED, SCORING
 from marginfold.plans import features
 from marginfold.roles import Bins, ColumnRoles
@@ -64,6 +65,16 @@ def test_tied_modes_go_to_the_smallest_and_the_median_averages(cleaner):
     assert cleaner["fills"] == {"origin": "A", "dormant": "false", "age": 25.5}
 
 
+def test_many_distinct_values_give_the_same_fills_and_statistics(rows, cleaner, encoder, monkeypatch):
+    monkeypatch.setattr(order_statistics, "FEW_VALUES", 3)
+    assert Cleaner.for_roles(ROLES).fit(rows)["fills"] == cleaner["fills"]
+
+    found = {row.column_name: row for row in statistics_from(summarise(rows, ROLES), ROLES).collect()}
+    assert (found["origin"].fill_text, found["age_group"].fill_number) == ("A", 25.5)
+    assert [found[name].centre for name in encoder["numbers"]] == pytest.approx(encoder["centres"])
+    assert [found[name].divisor for name in encoder["numbers"]] == pytest.approx(encoder["divisors"])
+
+
 def test_bins_are_closed_on_the_right(rows, cleaner):
     cleaned = cleaner.transform(rows)
     assert [group for _, group in rows_of(cleaned.select("id", "age_group"))] == [0, 0, 1, 1, 2, 2, 3, 3, 2, 2]
@@ -83,7 +94,8 @@ def test_a_constant_that_floats_cannot_sum_exactly_still_scales_to_zero(spark):
 def test_indicators_are_sorted_and_an_unseen_value_gives_zeros(spark, cleaner, encoder):
     others = [(number, origin, True, 1.0, 0.0, 0.0, None) for number, origin in enumerate(["D", "Z", None])]
     encoded = encoder.transform(cleaner.transform(small_table(spark, others, SCHEMA)))
-    assert [row.features[3:] for row in encoded.collect()] == [[0, 0, 0, 1, 0, 1], [0, 0, 0, 0, 0, 1], [1, 0, 0, 0, 0, 1]]
+    indicators = [row.features[3:] for row in encoded.collect()]
+    assert indicators == [[0, 0, 0, 1, 0, 1], [0, 0, 0, 0, 0, 1], [1, 0, 0, 0, 0, 1]]
 
 
 def test_a_long_vocabulary_encodes_alike_up_to_its_limit(spark):
@@ -109,6 +121,13 @@ def test_a_column_without_values_cannot_be_filled(rows, column, nothing):
         Cleaner.for_roles(ROLES).fit(rows.withColumn(column, F.expr(nothing)))
 
 
+@pytest.mark.parametrize("column", ["origin", "fixed"])
+def test_the_completeness_check_fails_on_null_and_nan(rows, column):
+    assert require_complete(rows, ["id", "outcome"]).count() == 10
+    with pytest.raises(Exception, match="A value is missing"):
+        require_complete(rows, ["id", column]).count()
+
+
 def test_schemas_are_checked_and_narrow_types_widened(spark):
     rows = spark.range(1).selectExpr("int(id) AS a", "'1' AS b")
     assert conform(rows, "a bigint, b string", "t").dtypes == [("a", "bigint"), ("b", "string")]

@@ -9,11 +9,12 @@ import pytest
 
 from marginfold.errors import DataError
 from marginfold.plans import manifests
+from marginfold.plans.manifests_sql import REJECTED_LINES
 from marginfold.runtime import small_table
 from marginfold.sources.csv_reader import read_lines
 from marginfold.sources.outputs import Outputs
 from tests.awkward import MANIFESTS
-from tests.helpers import assert_same_rows, csv_lines, rows_of, settings, write_manifests
+from tests.helpers import assert_same_rows, csv_lines, rows_of, run_sql, settings, write_manifests
 
 LINES = pd.DataFrame(
     [(name, number, text) for name, lines in MANIFESTS.items() for number, text in enumerate(lines, 1)],
@@ -52,10 +53,41 @@ def test_values_are_typed_by_the_declared_schema(spark, tmp_path):
 
     rejects = Outputs(spark, tmp_path / "out")["rejected_lines"].read()
     reasons = [reason for _, reason in rows_of(rejects.where("file_name LIKE 'a %'").select("line_no", "reason"))]
-    assert reasons == [*["quoting"] * 3, *["field_count"] * 2, *["bad_value"] * 12, "no_id", *["bad_value"] * 2, "field_count"]
+    assert reasons[:17] == ["quoting"] * 3 + ["field_count"] * 2 + ["bad_value"] * 12
+    assert reasons[17:] == ["no_id", "bad_value", "bad_value", "field_count"]
     assert records.count() + rejects.count() == len(LINES.query("line_no > 1 and line_text != ''"))
 
 
+def test_a_scan_infers_types_across_files(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("Id,VIPFlag,Unit Price,Blank,Reason\n1,true,2,,x\n2,NA,3,,7\ncut\n")
+    (tmp_path / "b.csv").write_text("Unit Price,Id,VIPFlag,\n2.5,003,,9\n")
+    scanned = manifests.csv_scan(spark, str(tmp_path))
+    assert scanned.dtypes[2:] == [
+        ("id", "bigint"),
+        ("vip_flag", "boolean"),
+        ("unit_price", "double"),
+        ("blank", "double"),
+        ("reason_", "string"),
+        ("_", "bigint"),
+    ]
+    assert rows_of(scanned) == [
+        ("a.csv", 2, 1, True, 2.0, None, "x", None),
+        ("a.csv", 3, 2, None, 3.0, None, "7", None),
+        ("b.csv", 2, 3, None, 2.5, None, None, 9),
+    ]
+
+
+@pytest.mark.parametrize("tables", ["small_dir", "awkward_dir"])
+def test_a_scan_keeps_every_well_formed_line(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    malformed = f"SELECT file_name, line_no FROM ({REJECTED_LINES}) WHERE reason IN ('quoting', 'field_count')"
+    records = "SELECT file_name, line_no FROM manifest_lines WHERE line_no > 1 AND line_text != ''"
+    scanned, declared = manifests.csv_scan(spark, folder), manifests.csv_ingest(spark, folder)
+    assert_same_rows(scanned.select("file_name", "line_no"), run_sql(f"{records} EXCEPT {malformed}", folder))
+    texts = ["file_name", "line_no", "passenger_id", "home_planet"]
+    assert set(rows_of(declared.select(texts))) <= set(rows_of(scanned.select(texts)))
+
+
 def test_a_rerun_writes_no_row_twice(spark, small_dir, tmp_path):
     first = manifests.csv_ingest(spark, small_dir, tmp_path)
     manifests.csv_ingest(spark, small_dir, tmp_path)

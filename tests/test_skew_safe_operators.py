@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from marginfold.operators import order_statistics
+from marginfold.operators import joins, order_statistics
 from marginfold.operators.joins import as_of_join, lookup_join, running_max
 from marginfold.operators.order_statistics import medians, value_counts
 from marginfold.operators.versions import latest_per_key
@@ -18,7 +18,10 @@ UNCOALESCED = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.
 @pytest.fixture
 def skewed(spark):
     return spark.range(3000).selectExpr(
-        "id", "if(id % 3 = 0, 0, id % 40) AS key", "pmod(hash(id), 500) - 100 AS at", "nullif(hash(id, 1) % 50, 0) AS value"
+        "id",
+        "if(id % 3 = 0, 0, id % 40) AS key",
+        "pmod(hash(id), 500) - 100 AS at",
+        "nullif(hash(id, 1) % 50, 0) AS value",
     )
 
 
@@ -52,11 +55,13 @@ def test_as_of_join_matches_all_pairs(skewed):
     assert len(found) == 600 and all(row.entry == last_entry(row) for row in found)
 
 
-def test_a_lookup_is_broadcast_only_while_it_is_small(spark, skewed):
+def test_a_lookup_is_broadcast_only_while_it_is_small(spark, skewed, monkeypatch):
+    monkeypatch.setattr(joins, "HOT_KEYS", 3)
     lookup = spark.range(30).selectExpr("id AS key", "repeat('x', id) AS text")
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", **UNCOALESCED}):
         small, large = (lookup_join(skewed, lookup, ["key"], ["id"], limit) for limit in (10_000, 100))
-        assert "Broadcast" in plan_of(small) and "Broadcast" not in plan_of(large)
+        assert "SortMergeJoin" not in plan_of(small) and "SortMergeJoin" in plan_of(large)
+        assert large.where("key = 0").select(F.spark_partition_id()).distinct().count() > 5
         for joined in (small, large):
             assert_same_rows(joined, skewed.join(lookup, "key", "left"))
 

@@ -2,7 +2,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from marginfold.errors import DataError
-from marginfold.ml.stored import StoredModels
+from marginfold.ml import stored
+from marginfold.ml.stored import StoredModels, margins_of_all
 from marginfold.operators.validation import valid_rows
 from marginfold.passengers import ROLES, SAVED_MODELS, SCORING, SUPPORT_VECTORS
 from tests.helpers import assert_same_rows, plan_of
@@ -28,6 +29,13 @@ def test_vectors_too_many_to_broadcast_at_once_give_the_same_results(tables, val
     assert_same_rows(nearest(sharded), nearest(whole))
 
 
+@pytest.mark.parametrize("page_size", [1, 2])
+def test_models_too_many_for_one_scan_give_the_same_margins(tables, valid, monkeypatch, page_size):
+    at_once = margins_of_all(valid, **tables, roles=ROLES)
+    monkeypatch.setattr(stored, "MODELS_PER_SCAN", page_size)
+    assert_same_rows(margins_of_all(valid, **tables, roles=ROLES), at_once)
+
+
 def test_all_models_score_in_one_scan_without_a_shuffle(tables, valid):
     plan = plan_of(StoredModels(**tables, roles=ROLES).margins(valid))
     assert (plan.count("FileScan"), plan.count("ArrowEvalPython"), plan.count("Exchange")) == (1, 1, 0)

@@ -113,6 +113,16 @@ def test_baseline_holdout(spark, medium_dir, cleaned, sides, tmp_path):
     assert outputs["quarantine"].read().count() == LABELLED.read(spark, medium_dir).count() - len(cleaned)
 
 
+def test_baseline_report(spark, medium_dir, sides):
+    report = training.baseline_report(spark, medium_dir).toPandas().set_index("report_row")
+    predicted, actual = exact.margins(*sides) > 0, sides[1].label == 1
+
+    assert report.support["1"] == actual.sum() and report.support["macro avg"] == len(actual)
+    assert report.precision_score["1"] == pytest.approx(actual[predicted].mean(), abs=0.01)
+    assert report.recall_score["1"] == pytest.approx(predicted[actual].mean(), abs=0.01)
+    assert report.f1_score["accuracy"] == pytest.approx((predicted == actual).mean(), abs=0.01)
+
+
 def test_tuned_holdout(spark, medium_dir, sides, recorded_best):
     result = training.tuned_holdout(spark, medium_dir).toPandas().sort_values("label")
 

@@ -141,7 +141,8 @@ def test_trials_of_other_rows_are_not_taken_over(spark, small_dir, tmp_path):
     flipped = F.col("transported") != (F.xxhash64("passenger_id") % 3 == 0)
     LABELLED.read(spark, small_dir).withColumn("transported", flipped).write.parquet(LABELLED.path(changed))
 
-    first, second = (tuning.wide_search(spark, folder, tmp_path / "out", space).first() for folder in (small_dir, changed))
+    first = tuning.wide_search(spark, small_dir, tmp_path / "out", space).first()
+    second = tuning.wide_search(spark, changed, tmp_path / "out", space).first()
     assert (first.c, first.gamma) == (second.c, second.gamma)
     assert first.fold_scores != second.fold_scores
 
