@@ -4,47 +4,42 @@ A classifier is a weighted sum of kernel values to m landmarks plus a free inter
 2001). It minimises half its squared kernel norm plus C times the hinge loss of *all* rows. If every distinct
 row is a landmark, that is the exact support vector machine.
 
-The minimum is found by Newton's method in the primal (Chapelle, 2007). In each pass the tasks sum loss,
-gradient and Hessian over their rows, a tree of shuffles adds up these sums, and one (m + 1)-square system is
-solved. The hinge max(0, u) is smoothed to (u + sqrt(u^2 + h^2)) / 2, with h shrinking from pass to pass.
-Plain Newton steps overshoot on so sharp a corner; the primal-dual curvature of Chan, Golub and Mulet (1999)
-does not, and takes about five passes where the gradient method of ``LinearSVC`` takes hundreds.
-
-That curvature needs a dual number per row. Tasks work it out again from the earlier iterates instead of
-keeping it, so a pass has no state and can be retried anywhere.
-
-Loss and gradient, which fix where the minimum lies, are exact sums over all rows. The Hessian only shapes the
-steps towards it and costs m times as much per row, so on large tables rows that bend the loss little stand in
-for one another there. That leaves the number of passes as it is.
+The minimum is found by Newton's method in the primal (Chapelle, 2007). Each pass sums loss, gradient and Hessian
+over the rows (`marginfold.ml.hinge`), after which one (m + 1)-square system is solved. The hinge is smoothed at
+first and sharpened from step to step. That takes about five passes, where the gradient method of ``LinearSVC``
+takes a hundred or more.
 """
 
 from __future__ import annotations
 
 import math
 import warnings
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import functions as F
 
 from marginfold.errors import NotEnoughData
-from marginfold.ml.kernel import exponent_weights, gram, similarities, to_matrix
+from marginfold.ml import hinge
+from marginfold.ml.kernel import exponent_weights, gram
 from marginfold.ml.training_set import Moments, TrainingSet
 
 SMOOTHING = 0.02
-SMOOTHING_DECAY = 0.25
 TOLERANCE = 1e-3
 MAX_PASSES = 60
+
+# The smoothing shrinks by this factor after the first step, and after each that promised less than this gain.
+SMOOTHING_DECAY = 0.25
+SETTLED_GAIN = 0.1
+
+# Added to the diagonals of the kernel matrix and, relatively, of the Hessian, which are all but singular.
 KERNEL_JITTER = 1e-8
 DAMPING = 1e-12
-BLOCK_ROWS = 1024
-HESSIAN_ROWS_PER_LANDMARK = 128
-MAX_BEND_FLOOR = 64.0
-FAN_IN = 32
 
-_SUMS_SCHEMA = "problem int, sums binary"
+# The Hessian takes at least this many rows per landmark, and at least as many as it costs to take all rows
+# with the second number of landmarks, which is next to nothing.
+HESSIAN_ROWS_PER_LANDMARK = 32
+CHEAP_LANDMARKS = 12
 
 
 class Prior(NamedTuple):
@@ -55,18 +50,12 @@ class Prior(NamedTuple):
 
 
 class Problem(NamedTuple):
-    """One classifier to fit.
-
-    It sees each row as ``(features - shift) * factor``. Rows of ``test_fold`` are predicted instead of fitted.
-    A ``prior`` takes the place of the kernel norm.
-    """
+    """One classifier to fit. A ``prior`` takes the place of the kernel norm."""
 
     c: float
     gamma: float
     landmarks: np.ndarray
-    shift: np.ndarray | float = 0.0
-    factor: np.ndarray | float = 1.0
-    test_fold: int | None = None
+    view: hinge.View = hinge.View()
     prior: Prior | None = None
 
 
@@ -80,50 +69,20 @@ class Solution(NamedTuple):
     n_passes: int
 
 
-class _Request(NamedTuple):
-    """What a task needs for one problem: all iterates so far as columns, and the smoothing of each."""
-
-    exponents: np.ndarray
-    shift: np.ndarray | float
-    factor: np.ndarray | float
-    test_fold: int | None
-    iterates: np.ndarray
-    smoothings: list[float]
-    bend_floor: float
-
-
-class _Rows(NamedTuple):
-    """The columns of a `TrainingSet` for some of its rows."""
-
-    features: np.ndarray
-    label: np.ndarray
-    weight: np.ndarray
-    fold: np.ndarray
-    draw: np.ndarray
-
-    def blocks(self, selected: np.ndarray) -> Iterator[_Rows]:
-        places = np.flatnonzero(selected)
-        for start in range(0, len(places), BLOCK_ROWS):
-            yield _Rows(*(column[places[start : start + BLOCK_ROWS]] for column in self))
-
-
 def require_two_classes(moments: Moments) -> None:
     if moments.n_positive in (0, moments.n_rows):
         raise NotEnoughData("The training rows have one class only.")
 
 
 def solve(
-    training: TrainingSet,
-    problems: Sequence[Problem],
-    smoothing: float = SMOOTHING,
-    tolerance: float = TOLERANCE,
+    training: TrainingSet, problems: Sequence[Problem], smoothing: float = SMOOTHING, tolerance: float = TOLERANCE
 ) -> list[Solution]:
     """Fit all problems in shared passes, until a further step would gain less than ``tolerance``, relatively."""
     n_distinct = training.moments().n_distinct
     descents = [_Descent(problem, smoothing, tolerance, n_distinct) for problem in problems]
     for n_passes in range(1, MAX_PASSES + 1):
         requests = {index: descent.request() for index, descent in enumerate(descents) if not descent.done}
-        for index, sums in _sum_over_rows(training, requests).items():
+        for index, sums in hinge.sum_over_rows(training, requests).items():
             descents[index].advance(sums, n_passes)
         if all(descent.done for descent in descents):
             break
@@ -135,130 +94,45 @@ def solve(
 class _Descent:
     """The iterates of one problem."""
 
-    def __init__(self, problem: Problem, smoothing: float, tolerance: float, n_distinct: int):
+    def __init__(self, problem: Problem, final_smoothing: float, tolerance: float, n_distinct: int):
         if not (0 < problem.c < math.inf and 0 < problem.gamma < math.inf):
             raise ValueError("c and gamma must be positive and finite.")
-        self.problem, self.smoothing, self.tolerance = problem, smoothing, tolerance
+        self.problem, self.final_smoothing, self.tolerance = problem, final_smoothing, tolerance
         self.prior = problem.prior or _kernel_norm(problem.landmarks, problem.gamma)
         # A column of zeros gives exp(0) = 1 for every row, which carries the intercept.
         self.exponents = np.pad(exponent_weights(problem.landmarks, problem.gamma), [(0, 0), (0, 1)])
-        self.bend_floor = min(MAX_BEND_FLOOR, n_distinct / (HESSIAN_ROWS_PER_LANDMARK * len(problem.landmarks)))
-        self.iterates = [self.prior.centre]
+        self.iterates, self.smoothings = [self.prior.centre], [max(final_smoothing, 1.0)]
+        self.n_distinct, self.mean_bend = n_distinct, 0.5
         self.best: Solution | None = None
         self.done = False
 
-    def _smoothings(self) -> list[float]:
-        return [max(self.smoothing, SMOOTHING_DECAY**step) for step in range(len(self.iterates))]
-
-    def request(self) -> _Request:
-        view = (self.problem.shift, self.problem.factor, self.problem.test_fold)
-        return _Request(self.exponents, *view, np.column_stack(self.iterates), self._smoothings(), self.bend_floor)
+    def request(self) -> hinge.Request:
+        n_landmarks = len(self.problem.landmarks)
+        share = max(HESSIAN_ROWS_PER_LANDMARK * n_landmarks / self.n_distinct, CHEAP_LANDMARKS / n_landmarks)
+        iterates = np.array(self.iterates)
+        return hinge.Request(self.exponents, self.problem.view, iterates, self.smoothings, share, self.mean_bend)
 
-    def advance(self, sums: np.ndarray, n_passes: int) -> None:
+    def advance(self, sums: hinge.Sums, n_passes: int) -> None:
         """Take a Newton step from the last iterate, or halve the step that led to it if that did harm."""
-        weights, c = self.iterates[-1], self.problem.c
-        loss, n_correct, slope, bend = _unpack(sums, len(weights))
+        weights, smoothing, c = self.iterates[-1], self.smoothings[-1], self.problem.c
         offset = weights - self.prior.centre
         pull = self.prior.curvature @ offset
-        objective = offset @ pull / 2 + c * loss
+        objective = offset @ pull / 2 + c * sums.loss
         if self.best and not objective <= self.best.objective:
             self.iterates[-1] = (weights + self.iterates[-2]) / 2
             return
-        gradient, curvature = pull + c * slope, self.prior.curvature + c * bend
+        gradient, curvature = pull + c * sums.gradient, self.prior.curvature + c * sums.hessian
         step = np.linalg.solve(curvature + DAMPING * np.diag(np.diag(curvature)), gradient)
-        self.best = Solution(weights, float(objective), curvature, int(n_correct), n_passes)
-        sharp = self._smoothings()[-1] <= self.smoothing
-        self.done = sharp and gradient @ step / 2 <= self.tolerance * objective
+        gain = gradient @ step / 2 / objective
+        self.done = smoothing <= self.final_smoothing and gain <= self.tolerance
+        if self.best is None or gain < SETTLED_GAIN:
+            smoothing = max(self.final_smoothing, smoothing * SMOOTHING_DECAY)
+        self.best = Solution(weights, float(objective), curvature, int(sums.n_correct), n_passes)
+        self.mean_bend = sums.total_bend / self.n_distinct
         self.iterates.append(weights - step)
+        self.smoothings.append(smoothing)
 
 
 def _kernel_norm(landmarks: np.ndarray, gamma: float) -> Prior:
     penalty = gram(landmarks, gamma) + KERNEL_JITTER * np.eye(len(landmarks))
     return Prior(np.zeros(len(landmarks) + 1), np.pad(penalty, (0, 1)))
-
-
-def _sum_over_rows(training: TrainingSet, requests: dict[int, _Request]) -> dict[int, np.ndarray]:
-    """One pass. No task, and not this process either, receives more than `FAN_IN` sums per problem."""
-
-    def sum_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = {index: _Totals(request) for index, request in requests.items()}
-        for batch in batches:
-            rows = _Rows(to_matrix(batch["features"]), *(batch[name].to_numpy() for name in _Rows._fields[1:]))
-            for total in totals.values():
-                total.add(rows)
-        yield from _sums_table({index: total.pack() for index, total in totals.items()}).to_batches()
-
-    def add_up(group: pa.Table) -> pa.Table:
-        return _sums_table(_add_by_problem(group)).append_column("part", group["part"][:1])
-
-    sums = training.rows.mapInArrow(sum_task, _SUMS_SCHEMA)
-    n_parts, part = training.n_tasks, "spark_partition_id()"
-    while n_parts > FAN_IN:
-        merged = sums.withColumn("part", F.expr(f"{part} DIV {FAN_IN}")).groupBy("problem", "part")
-        sums = merged.applyInArrow(add_up, f"{_SUMS_SCHEMA}, part bigint")
-        n_parts, part = math.ceil(n_parts / FAN_IN), "part"
-    return _add_by_problem(sums.toArrow())
-
-
-def _sums_table(sums: dict[int, np.ndarray]) -> pa.Table:
-    problems = pa.array(list(sums), pa.int32())
-    return pa.table({"problem": problems, "sums": [packed.tobytes() for packed in sums.values()]})
-
-
-def _add_by_problem(table: pa.Table) -> dict[int, np.ndarray]:
-    totals = {}
-    for index, packed in zip(table["problem"].to_pylist(), table["sums"]):
-        totals[index] = totals.get(index, 0) + np.frombuffer(packed.as_buffer())
-    return totals
-
-
-class _Totals:
-    """One task's sums of the smoothed hinge loss and its derivatives at a problem's last iterate."""
-
-    def __init__(self, request: _Request):
-        size = len(request.iterates)
-        self.request = request
-        self.loss, self.n_correct = 0.0, 0
-        self.slope, self.bend = np.zeros(size), np.zeros((size, size))
-        self._buffer = np.empty((BLOCK_ROWS, size))
-
-    def add(self, rows: _Rows) -> None:
-        tested, floor = rows.fold == self.request.test_fold, self.request.bend_floor
-        for block in rows.blocks(tested):
-            margins = self._basis(block) @ self.request.iterates[:, -1]
-            self.n_correct += block.weight @ ((margins > 0) == block.label)
-        bends = np.zeros(len(tested))
-        bends[~tested] = np.concatenate([[], *(self._add_loss(block) for block in rows.blocks(~tested))])
-        # A row below the floor counts at the floor with the chance bend / floor, which is right on average.
-        for block in rows._replace(weight=np.maximum(bends, floor)).blocks(bends > floor * rows.draw):
-            basis = self._basis(block)
-            basis *= np.sqrt(block.weight)[:, None]
-            self.bend += basis.T @ basis
-
-    def _basis(self, block: _Rows) -> np.ndarray:
-        points = (block.features - self.request.shift) * self.request.factor
-        return similarities(points, self.request.exponents, self._buffer[: len(points)])
-
-    def _add_loss(self, block: _Rows) -> np.ndarray:
-        """Add the rows' loss and slope. Returns how much each row bends the loss."""
-        basis, signs = self._basis(block), 2.0 * block.label - 1
-        shortfalls = 1 - signs * (self.request.iterates.T @ basis.T)
-        tilt = bend = previous = 0.0
-        for shortfall, smoothing in zip(shortfalls, self.request.smoothings):
-            dual = np.clip(tilt + bend * (shortfall - previous), -1, 1)
-            length = np.sqrt(shortfall * shortfall + smoothing * smoothing)
-            tilt, previous = shortfall / length, shortfall
-            bend = (1 - dual * tilt) / length
-        self.loss += block.weight @ (shortfall + length) / 2
-        self.slope -= (block.weight * signs * (1 + tilt) / 2) @ basis
-        return block.weight * bend / 2
-
-    def pack(self) -> np.ndarray:
-        lower = np.tri(len(self.slope), dtype=bool)
-        return np.concatenate([[self.loss, self.n_correct], self.slope, self.bend[lower]])
-
-
-def _unpack(sums: np.ndarray, size: int) -> tuple[float, float, np.ndarray, np.ndarray]:
-    bend, lower = np.empty((size, size)), np.tri(size, dtype=bool)
-    bend[lower] = bend.T[lower] = sums[size + 2 :]
-    return sums[0], sums[1], sums[2 : size + 2], bend

@@ -1,19 +1,20 @@
 import os
 
 import pytest
-from pyspark.sql import SparkSession
 
+from marginfold.session import session_builder
 from tests.awkward import write_awkward_tables
 
 
 @pytest.fixture(scope="session")
 def spark():
     session = (
-        SparkSession.builder.master("local[*]")
+        session_builder("tests")
+        .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.driver.memory", "4g")
         # Far from UTC, so that a result which depends on the session's zone shows up.
         .config("spark.sql.session.timeZone", "Pacific/Auckland")
         .getOrCreate()

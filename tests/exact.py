@@ -36,8 +36,10 @@ def encode(rows: pd.DataFrame, fitted: pd.DataFrame, numbers=NUMBERS, categories
 
 
 def kernel(left: np.ndarray, right: np.ndarray, gamma: float) -> np.ndarray:
-    distances = (left**2).sum(axis=1)[:, None] + (right**2).sum(axis=1) - 2 * left @ right.T
-    return np.exp(-gamma * np.maximum(distances, 0))
+    values = left @ (2 * gamma * right.T)
+    values -= gamma * (left**2).sum(axis=1)[:, None]
+    values -= gamma * (right**2).sum(axis=1)
+    return np.exp(values, out=values)
 
 
 class Machine(NamedTuple):

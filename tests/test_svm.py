@@ -9,10 +9,11 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 
 from marginfold.errors import DataError, NotEnoughData
-from marginfold.ml import solver, training_set
+from marginfold.ml import hinge, solver, training_set
 from marginfold.ml.classifier import classify
 from marginfold.ml.incremental import IncrementalSVC
 from marginfold.ml.svm import KernelSVC
+from marginfold.ml.training_set import TrainingSet
 from marginfold.roles import Bins, ColumnRoles
 from tests import exact
 
@@ -67,12 +68,38 @@ def test_the_objective_is_near_its_minimum_across_the_search_space(spark, c, gam
 def test_the_model_does_not_depend_on_partitioning_or_on_the_tree_of_sums(spark, monkeypatch):
     rows = table(spark, *rings(900))
     direct = KernelSVC(n_landmarks=40).fit(rows.coalesce(1))
-    monkeypatch.setattr(solver, "FAN_IN", 2)
+    monkeypatch.setattr(hinge, "FAN_IN", 2)
     monkeypatch.setattr(training_set, "MAX_TASK_ROWS", 120)
     by_tree = KernelSVC(n_landmarks=40).fit(rows.repartition(7))
     np.testing.assert_allclose(margins(by_tree, rows), margins(direct, rows), atol=1e-6)
 
 
+@pytest.mark.parametrize("shape", ["noisy", "separable", "rare"])
+def test_a_thinned_hessian_finds_the_same_minimum(spark, monkeypatch, shape):
+    points, noisy = rings(12_000)
+    labels = {"noisy": noisy, "separable": points[:, 0] > 0, "rare": points[:, 0] > 2.5}[shape]
+    with TrainingSet(table(spark, points, np.array(labels, int))) as training:
+        problem = KernelSVC(c=50.0, n_landmarks=24).problem(training)
+        [thinned] = solver.solve(training, [problem])
+        monkeypatch.setattr(solver, "CHEAP_LANDMARKS", 24)
+        [whole] = solver.solve(training, [problem])
+    assert not np.allclose(thinned.curvature, whole.curvature)
+    assert thinned.objective == pytest.approx(whole.objective, rel=0.005)
+    assert thinned.n_passes <= whole.n_passes + 3
+
+
+def test_losing_the_cached_rows_between_passes_changes_nothing(spark, monkeypatch):
+    rows, one_pass = table(spark, *rings(300)), hinge.sum_over_rows
+    undisturbed = KernelSVC(n_landmarks=20).fit(rows)
+
+    def pass_after_loss(*arguments):
+        spark.catalog.clearCache()
+        return one_pass(*arguments)
+
+    monkeypatch.setattr(hinge, "sum_over_rows", pass_after_loss)
+    np.testing.assert_allclose(KernelSVC(n_landmarks=20).fit(rows)["weights"], undisturbed["weights"], atol=1e-8)
+
+
 def test_identical_rows_give_the_larger_class(spark):
     rows = table(spark, [[2.0, 2.0]] * 5, [1, 1, 1, 0, 0])
     model = KernelSVC().fit(rows)
