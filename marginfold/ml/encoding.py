@@ -24,9 +24,7 @@ from marginfold.runtime import small_table
 MAX_INDICATORS = 100_000
 UNROLLED_INDICATORS = 64
 
-LAYOUT_SCHEMA = (
-    "feature_no int, column_name string, category string, centre double, divisor double, n_rows bigint"
-)
+LAYOUT_SCHEMA = "feature_no int, column_name string, category string, centre double, divisor double, n_rows bigint"
 
 
 class Encoder(Stage, Estimator):

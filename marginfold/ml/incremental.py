@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from marginfold.ml.solver import Prior, Problem, solve
 from marginfold.ml.stage import param
 from marginfold.ml.svm import KernelSVC, KernelSVCModel
-from marginfold.ml.training_set import TrainingSet
+from marginfold.ml.training_set import TrainingSet, training_set
 
 
 class IncrementalSVC(KernelSVC):
@@ -37,7 +37,7 @@ class IncrementalSVCModel(KernelSVCModel):
         """A new model that has also learned these rows. They may all be of one class."""
         prior = Prior(np.append(self["weights"], self["intercept"]), np.array(self["curvature"]))
         problem = Problem(self["c"], self["gamma"], np.array(self["vectors"]), prior=prior)
-        with TrainingSet(encoded) as training:
+        with training_set(encoded) as training:
             return _absorb(training, problem, self["smoothing"], self["n_fitted"])
 
 

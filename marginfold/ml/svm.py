@@ -11,7 +11,7 @@ from marginfold.ml.kernel import gram, kernel_projection, kernel_sum
 from marginfold.ml.landmarks import choose_landmarks
 from marginfold.ml.solver import SMOOTHING, TOLERANCE, Problem, Solution, require_two_classes, solve
 from marginfold.ml.stage import Stage, param
-from marginfold.ml.training_set import TrainingSet, scale_gamma
+from marginfold.ml.training_set import TrainingSet, scale_gamma, training_set
 from marginfold.operators.sampling import SEED
 
 SCALE = "scale"
@@ -50,7 +50,7 @@ class KernelSVC(_KernelParams, Estimator):
     defaults = {**_KernelParams.defaults, "c": 1.0, "smoothing": SMOOTHING, "tolerance": TOLERANCE}
 
     def _fit(self, dataset: DataFrame) -> KernelSVCModel:
-        with TrainingSet(dataset, self["seed"]) as training:
+        with training_set(dataset, self["seed"]) as training:
             return self.fit_prepared(training)
 
     def problem(self, training: TrainingSet) -> Problem:
@@ -101,7 +101,7 @@ class KernelMap(_KernelParams, Estimator):
     """Learns short vectors whose dot products approximate the kernel, as input for any linear method."""
 
     def _fit(self, dataset: DataFrame) -> KernelMapModel:
-        with TrainingSet(dataset.withColumn("label", F.lit(0)), self["seed"]) as training:
+        with training_set(dataset.withColumn("label", F.lit(0)), self["seed"]) as training:
             gamma, landmarks = self._kernel_for(training)
         return KernelMapModel(gamma=gamma, vectors=landmarks.tolist())
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import reduce
 from typing import NamedTuple
 
@@ -12,7 +14,7 @@ from pyspark.sql import functions as F
 
 from marginfold.errors import DataError, NotEnoughData
 from marginfold.operators.sampling import SEED
-from marginfold.runtime import collect_at_most
+from marginfold.runtime import cached, collect_at_most, materialize, spread
 
 MIN_TASK_ROWS = 1_000
 MAX_TASK_ROWS = 2_000_000
@@ -40,8 +42,8 @@ class Moments(NamedTuple):
 
     @property
     def variance(self) -> np.ndarray:
-        spread = np.maximum(self.squares / self.n_rows - np.square(self.mean), 0)
-        return np.where(self.low < self.high, spread, 0)
+        computed = np.maximum(self.squares / self.n_rows - np.square(self.mean), 0)
+        return np.where(self.low < self.high, computed, 0)
 
 
 def cell_variance(mean: np.ndarray, variance: np.ndarray) -> float:
@@ -56,64 +58,18 @@ def scale_gamma(mean: np.ndarray, variance: np.ndarray) -> float:
 
 
 class TrainingSet:
-    """The distinct (``features``, ``label``, ``fold``) rows of a table, each with its count as ``weight``.
+    """The distinct (``features``, ``label``, ``fold``) rows of a table, in ``n_tasks`` partitions at most.
 
-    Copies are merged before the shuffle, so a vector that a third of all rows share is one row here, and a
-    fit on the weighted rows is the same as on the originals. Use it as a context manager: the rows are cached
-    within the block, and computed again from their lineage if an executor is lost.
-
-    Each row also has a seeded ``draw`` from 0 to 1. It hashes the features in single precision, so that it does
-    not hinge on the last bits of fitted means, which vary with the partitioning.
+    Each row has its count as ``weight`` and a seeded ``draw`` from 0 to 1. `training_set` makes one.
     """
 
-    def __init__(self, encoded: DataFrame, seed: int = SEED, with_folds: bool = False):
-        fold = "fold" if with_folds else "0 AS fold"
-        label = "if(label IN (0, 1), int(label), raise_error('Every label must be 0 or 1')) AS label"
-        row_hash = f"xxhash64({seed}, cast(features AS array<float>), label, fold)"
-        self._distinct = (
-            encoded.selectExpr("cast(features AS array<double>)", label, fold)
-            .groupBy("features", "label", "fold")
-            .agg(F.expr("count(*) AS weight"), F.expr(f"{row_hash} / pow(2, 64) + 0.5 AS draw"))
-        )
-
-    def __enter__(self) -> TrainingSet:
-        self._distinct.persist()
-        try:
-            self._by_fold = self._summarise()
-        except BaseException:
-            self._distinct.unpersist()
-            raise
+    def __init__(self, distinct: DataFrame):
+        self._by_fold = _moments_by_fold(distinct)
         n_distinct = self.moments().n_distinct
-        cores = self._distinct.sparkSession.sparkContext.defaultParallelism
+        cores = distinct.sparkSession.sparkContext.defaultParallelism
         busy_cores = min(cores, math.ceil(n_distinct / MIN_TASK_ROWS))
         self.n_tasks = max(busy_cores, math.ceil(n_distinct / MAX_TASK_ROWS))
-        self.rows = self._distinct.coalesce(self.n_tasks)
-        return self
-
-    def __exit__(self, *error) -> None:
-        self._distinct.unpersist()
-
-    def _summarise(self) -> dict[int, Moments]:
-        per_place = (
-            self._distinct.selectExpr("fold", "label", "weight", "posexplode_outer(features) AS (place, x)")
-            .fillna({"place": 0, "x": math.nan})
-            .groupBy("fold", "place")
-            .agg(
-                F.expr("array(sum(weight), count(*), sum(weight * label)) AS counts"),
-                F.expr("array(sum(weight * x), sum(weight * x * x), min(x), max(x)) AS numbers"),
-            )
-        )
-        cells = sorted(collect_at_most(per_place, MAX_MOMENT_ROWS, "places in the folds' feature vectors"))
-        if not cells:
-            raise NotEnoughData("There are no rows to fit.")
-        by_fold = {}
-        for fold in {cell.fold for cell in cells}:
-            places = [cell for cell in cells if cell.fold == fold]
-            numbers = np.array([place.numbers for place in places], dtype=float)
-            if not np.isfinite(numbers).all() or places[0].counts != places[-1].counts:
-                raise DataError("Feature vectors must be finite and equally long.")
-            by_fold[fold] = Moments(*places[0].counts, *numbers.T)
-        return by_fold
+        self.rows = distinct.coalesce(self.n_tasks)
 
     def fold_sizes(self) -> dict[int, int]:
         return {fold: moments.n_rows for fold, moments in self._by_fold.items()}
@@ -122,3 +78,46 @@ class TrainingSet:
         """The summary of all rows, or of those outside one fold."""
         kept = [moments for fold, moments in sorted(self._by_fold.items()) if fold != without_fold]
         return reduce(Moments.merge, kept)
+
+
+@contextmanager
+def training_set(encoded: DataFrame, seed: int = SEED, for_tuning: bool = False) -> Iterator[TrainingSet]:
+    """The distinct rows of a table with ``features`` and ``label``, cached within the block.
+
+    Copies are merged before the shuffle, so a vector that a third of all rows share is one row here, and a fit on
+    the weighted rows is the same as on the originals. Rows ``for_tuning`` keep their ``fold``. They are read a
+    hundred times, so they are also written to the shared folder: a lost executor then costs only a re-read.
+    """
+    label = "if(label IN (0, 1), int(label), raise_error('Every label must be 0 or 1')) AS label"
+    # Single precision, so that a draw does not hinge on the last bits of means, which vary with the partitioning.
+    row_hash = f"xxhash64({seed}, cast(features AS array<float>), label, fold)"
+    distinct = (
+        encoded.selectExpr("cast(features AS array<double>)", label, "fold" if for_tuning else "0 AS fold")
+        .groupBy("features", "label", "fold")
+        .agg(F.expr("count(*) AS weight"), F.expr(f"{row_hash} / pow(2, 64) + 0.5 AS draw"))
+    )
+    with cached(spread(materialize(distinct), reused=True) if for_tuning else distinct) as rows:
+        yield TrainingSet(rows)
+
+
+def _moments_by_fold(distinct: DataFrame) -> dict[int, Moments]:
+    per_place = (
+        distinct.selectExpr("fold", "label", "weight", "posexplode_outer(features) AS (place, x)")
+        .fillna({"place": 0, "x": math.nan})
+        .groupBy("fold", "place")
+        .agg(
+            F.expr("array(sum(weight), count(*), sum(weight * label)) AS counts"),
+            F.expr("array(sum(weight * x), sum(weight * x * x), min(x), max(x)) AS numbers"),
+        )
+    )
+    cells = sorted(collect_at_most(per_place, MAX_MOMENT_ROWS, "places in the folds' feature vectors"))
+    if not cells:
+        raise NotEnoughData("There are no rows to fit.")
+    by_fold = {}
+    for fold in {cell.fold for cell in cells}:
+        places = [cell for cell in cells if cell.fold == fold]
+        numbers = np.array([place.numbers for place in places], dtype=float)
+        if not np.isfinite(numbers).all() or places[0].counts != places[-1].counts:
+            raise DataError("Feature vectors must be finite and equally long.")
+        by_fold[fold] = Moments(*places[0].counts, *numbers.T)
+    return by_fold

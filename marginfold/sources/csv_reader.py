@@ -79,9 +79,7 @@ def stream_text(spark: SparkSession, folder: str, files_per_batch: int) -> DataF
 
 
 def _located(text: DataFrame) -> DataFrame:
-    return text.selectExpr(
-        "_metadata.file_name AS file_name", "_metadata.file_block_start AS split_start", "value"
-    )
+    return text.selectExpr("_metadata.file_name AS file_name", "_metadata.file_block_start AS split_start", "value")
 
 
 def number_lines(text: DataFrame) -> DataFrame:

@@ -14,7 +14,6 @@ def spark():
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.driver.memory", "4g")
         # Far from UTC, so that a result which depends on the session's zone shows up.
         .config("spark.sql.session.timeZone", "Pacific/Auckland")
         .getOrCreate()

@@ -1,6 +1,7 @@
 """Building input tables and comparing results."""
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -84,6 +85,12 @@ def settings(spark, values: dict[str, str]):
             spark.conf.set(name, value)
 
 
+def run_side_by_side(spark, jobs, folder: str) -> dict:
+    """Per job, a finished future of its collected result. Small jobs mostly wait, so this is much faster."""
+    with ThreadPoolExecutor(6) as pool:
+        return {job: pool.submit(lambda job: job(spark, folder).toArrow(), job) for job in jobs}
+
+
 def plan_of(table: DataFrame) -> str:
     return table._jdf.queryExecution().executedPlan().toString()
 

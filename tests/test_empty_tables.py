@@ -10,7 +10,7 @@ from marginfold.plans import features, profiles, runs, studies
 from marginfold.sources.tables import InputTable
 from marginfold.streaming import feed as feed_streams
 from marginfold.streaming.manifests import stream_csv_upsert, stream_update_model
-from tests.helpers import assert_same_rows, rows_of, run_sql, write_table
+from tests.helpers import assert_same_rows, rows_of, run_side_by_side, run_sql, write_table
 from tests.test_jobs_match_sql import EXPECTED
 
 LEARNING = [
@@ -38,13 +38,18 @@ def empty_dir(small_dir, tmp_path_factory):
     return folder
 
 
+@pytest.fixture(scope="module")
+def results(spark, empty_dir):
+    return run_side_by_side(spark, EXPECTED, empty_dir)
+
+
 @pytest.mark.parametrize("job", EXPECTED, ids=lambda job: job.__name__)
-def test_a_job_matches_its_sql_or_says_that_it_lacks_rows(spark, empty_dir, job):
+def test_a_job_matches_its_sql_or_says_that_it_lacks_rows(results, empty_dir, job):
     if job in LEARNING:
         with pytest.raises(NotEnoughData):
-            job(spark, empty_dir)
+            results[job].result()
     else:
-        assert_same_rows(job(spark, empty_dir), run_sql(EXPECTED[job], empty_dir))
+        assert_same_rows(results[job].result(), run_sql(EXPECTED[job], empty_dir))
 
 
 def test_sketches_report_columns_without_values(spark, empty_dir):

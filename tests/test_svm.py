@@ -9,11 +9,11 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 
 from marginfold.errors import DataError, NotEnoughData
-from marginfold.ml import hinge, solver, training_set
+from marginfold.ml import hinge, solver
 from marginfold.ml.classifier import classify
 from marginfold.ml.incremental import IncrementalSVC
 from marginfold.ml.svm import KernelSVC
-from marginfold.ml.training_set import TrainingSet
+from marginfold.ml.training_set import training_set
 from marginfold.roles import Bins, ColumnRoles
 from tests import exact
 
@@ -69,7 +69,7 @@ def test_the_model_does_not_depend_on_partitioning_or_on_the_tree_of_sums(spark,
     rows = table(spark, *rings(900))
     direct = KernelSVC(n_landmarks=40).fit(rows.coalesce(1))
     monkeypatch.setattr(hinge, "FAN_IN", 2)
-    monkeypatch.setattr(training_set, "MAX_TASK_ROWS", 120)
+    monkeypatch.setattr("marginfold.ml.training_set.MAX_TASK_ROWS", 120)
     by_tree = KernelSVC(n_landmarks=40).fit(rows.repartition(7))
     np.testing.assert_allclose(margins(by_tree, rows), margins(direct, rows), atol=1e-6)
 
@@ -78,7 +78,7 @@ def test_the_model_does_not_depend_on_partitioning_or_on_the_tree_of_sums(spark,
 def test_a_thinned_hessian_finds_the_same_minimum(spark, monkeypatch, shape):
     points, noisy = rings(12_000)
     labels = {"noisy": noisy, "separable": points[:, 0] > 0, "rare": points[:, 0] > 2.5}[shape]
-    with TrainingSet(table(spark, points, np.array(labels, int))) as training:
+    with training_set(table(spark, points, np.array(labels, int))) as training:
         problem = KernelSVC(c=50.0, n_landmarks=24).problem(training)
         [thinned] = solver.solve(training, [problem])
         monkeypatch.setattr(solver, "CHEAP_LANDMARKS", 24)

@@ -1,6 +1,9 @@
 """Cross-validation, the search, and the jobs built on them."""
 
 import math
+import multiprocessing
+from concurrent.futures import ProcessPoolExecutor
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -93,8 +96,9 @@ def test_out_of_fold_predictions_match_exact_machines_with_their_own_fills(spark
 def test_every_narrow_trial_is_close_to_the_exact_machine(spark, small_dir, folded):
     trials = tuning.narrow_search(spark, small_dir).toPandas()
     check_trials(trials, NARROW)
-    for trial in trials.itertuples():
-        assert trial.cv_accuracy == pytest.approx(exact.cv_accuracy(folded, trial.c, trial.gamma), abs=0.03)
+    with ProcessPoolExecutor(4, multiprocessing.get_context("spawn")) as pool:
+        expected = list(pool.map(partial(exact.cv_accuracy, folded), trials.c, trials.gamma))
+    assert list(trials.cv_accuracy) == pytest.approx(expected, abs=0.03)
 
 
 def test_compare_baseline_tuned(spark, small_dir, folded, tmp_path):
