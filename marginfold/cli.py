@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -47,8 +48,13 @@ def _is_job(function: Callable) -> bool:
     return takes_folder and signature.return_annotation == "DataFrame" and not function.__name__.startswith("_")
 
 
+def _writes_tables(job: Callable) -> bool:
+    return "output_dir" in inspect.signature(job).parameters
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="marginfold", description="Run one job over a folder of tables.")
+    parser.add_argument("--verbose", action="store_true", help="also log each pass of a fit")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in jobs().items():
         text = inspect.getdoc(job)
@@ -56,26 +62,32 @@ def _parser() -> argparse.ArgumentParser:
             name, help=text.splitlines()[0], description=text, formatter_class=argparse.RawDescriptionHelpFormatter
         )
         command.add_argument("input_dir")
-        command.add_argument("output_dir", nargs="?", help="gets the job's tables, and its result as 'result'")
+        command.add_argument("output_dir", nargs="?", help="gets the job's tables")
+        command.add_argument(
+            "--save-result",
+            action=argparse.BooleanOptionalAction,
+            default=not _writes_tables(job),
+            help="write the job's result to OUTPUT_DIR as 'result' (default: %(default)s)",
+        )
         for option in inspect.signature(job).parameters.values():
             flag, kind = f"--{option.name.replace('_', '-')}", type(option.default)
             if kind is bool:
                 command.add_argument(flag, action=argparse.BooleanOptionalAction, default=option.default)
-            elif kind in (int, float):
+            elif kind in (int, float, str):
                 command.add_argument(flag, type=kind, default=option.default, help="default: %(default)s")
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(_parser().parse_args(arguments))
-    name, output_dir = options.pop("job"), options["output_dir"]
+    name, save_result, output_dir = options.pop("job"), options.pop("save_result"), options["output_dir"]
     job = jobs()[name]
-    if "output_dir" not in inspect.signature(job).parameters:
+    if not _writes_tables(job):
         del options["output_dir"]
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("marginfold").setLevel(logging.DEBUG if options.pop("verbose") else logging.INFO)
     spark = session_builder(f"marginfold {name}").getOrCreate()
     result = job(spark, **options)
-    if output_dir:
-        table = Outputs(spark, output_dir)["result"]
-        result = table.replace(result)
-        print(f"The result is in {table.current_path()}")
+    if output_dir and save_result:
+        result = Outputs(spark, output_dir)["result"].replace(result)
     result.show()

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import logging
 import time
 from typing import Any, NamedTuple
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marginfold.ml.cleaning import Cleaner
 from marginfold.ml.encoding import Encoder
@@ -15,6 +17,8 @@ from marginfold.operators.validation import is_valid, valid_rows
 from marginfold.roles import ColumnRoles
 from marginfold.runtime import small_table
 
+logger = logging.getLogger(__name__)
+
 
 class Fit(NamedTuple):
     """A fitted pipeline that ends in the classifier, and how long fitting took."""
@@ -42,7 +46,9 @@ def classifier_pipeline(roles: ColumnRoles, **svm_settings: Any) -> Pipeline:
 def _timed_fit(pipeline: Pipeline, rows: DataFrame) -> Fit:
     started = time.perf_counter()
     model = pipeline.fit(rows)
-    return Fit(model, time.perf_counter() - started)
+    fit = Fit(model, time.perf_counter() - started)
+    logger.info("Fitted %d rows in %d passes and %.1f s", fit.svm["n_fitted"], fit.svm["n_passes"], fit.seconds)
+    return fit
 
 
 def fit_raw(valid: DataFrame, roles: ColumnRoles, **svm_settings: Any) -> Fit:
@@ -55,7 +61,12 @@ def fit_cleaned(cleaned: DataFrame, roles: ColumnRoles, **svm_settings: Any) ->
     return _timed_fit(Pipeline(stages=[Encoder.for_roles(roles), KernelSVC(**svm_settings)]), cleaned)
 
 
+def predict(model: PipelineModel, valid: DataFrame) -> DataFrame:
+    """Valid raw rows, unchanged, with ``margin`` and ``predicted``."""
+    return model.transform(valid.withColumn("_raw", F.struct("*"))).select("_raw.*", "margin", "predicted")
+
+
 def classify(labelled: DataFrame, unlabelled: DataFrame, roles: ColumnRoles, **svm_settings: Any) -> DataFrame:
-    """Fit on the valid labelled rows; return the other table's valid rows, cleaned and with predictions."""
+    """Fit on the valid labelled rows and `predict` the other table's valid rows."""
     fit = fit_raw(valid_rows(labelled, roles), roles, **svm_settings)
-    return fit.model.transform(unlabelled.where(is_valid(roles, labelled=False))).drop("features")
+    return predict(fit.model, unlabelled.where(is_valid(roles, labelled=False)))

@@ -12,6 +12,7 @@ takes a hundred or more.
 
 from __future__ import annotations
 
+import logging
 import math
 import warnings
 from collections.abc import Sequence
@@ -24,6 +25,8 @@ from marginfold.ml import hinge
 from marginfold.ml.kernel import exponent_weights, gram
 from marginfold.ml.training_set import Moments, TrainingSet
 
+logger = logging.getLogger(__name__)
+
 SMOOTHING = 0.02
 TOLERANCE = 1e-3
 MAX_PASSES = 60
@@ -84,7 +87,9 @@ def solve(
         requests = {index: descent.request() for index, descent in enumerate(descents) if not descent.done}
         for index, sums in hinge.sum_over_rows(training, requests).items():
             descents[index].advance(sums, n_passes)
-        if all(descent.done for descent in descents):
+        n_done = sum(descent.done for descent in descents)
+        logger.debug("Pass %d over %d distinct rows: %d of %d fits done", n_passes, n_distinct, n_done, len(descents))
+        if n_done == len(descents):
             break
     else:
         warnings.warn(f"The fit had not converged after {MAX_PASSES} passes.", RuntimeWarning, stacklevel=2)

@@ -76,11 +76,11 @@ def _with_scaling(moments: DataFrame) -> DataFrame:
 def _binned_statistics(summary: DataFrame, bins: Bins, few_values: bool) -> DataFrame:
     """The median of a binned number, and the scaling of its bin indexes once gaps hold that median."""
     counts = summary.where(F.col("column_name") == bins.output).selectExpr("column_name", "number AS value", "n")
-    median = medians(counts.where("value IS NOT NULL"), ["column_name"], few_values)
+    one_median = medians(counts.where("value IS NOT NULL"), ["column_name"], few_values)
     index = ordinal_bin(F.coalesce("value", "median"), bins.floor, bins.edges, bins.source).cast("double")
     mean = "sum(n * bin) / sum(n)"
     moments = (
-        counts.join(median, "column_name")
+        counts.join(F.broadcast(one_median), "column_name")
         .withColumn("bin", index)
         .groupBy("column_name")
         .agg(

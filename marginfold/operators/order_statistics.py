@@ -59,7 +59,8 @@ def _merge_tails(counts: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Clamp each group's values to a narrow range around its middle, which leaves the median as it is.
 
     A range partitioning cuts the distinct values into even slices. The slices' totals show which one or two
-    hold the middle ranks, so what is left of a group is no more than two tasks' worth of values.
+    hold the middle ranks, so what is left of a group is no more than two tasks' worth of values. Only groups
+    that cross a slice boundary are clamped, so the broadcast ranges are fewer than the slices.
     """
     slices = (
         counts.repartitionByRange(*groups, "value")
@@ -71,8 +72,9 @@ def _merge_tails(counts: DataFrame, groups: Sequence[str]) -> DataFrame:
     ranks = {"reached": F.sum("n").over(group.orderBy("low")), "total": F.sum("n").over(group)}
     middle = (
         slices.withColumns(ranks)
-        .where("2 * reached >= total AND 2 * (reached - n) <= total")
+        .where("n < total AND 2 * reached >= total AND 2 * (reached - n) <= total")
         .groupBy(*groups)
         .agg(F.expr("min(low) AS low"), F.expr("max(high) AS high"))
     )
-    return counts.join(middle, list(groups)).withColumn("value", F.expr("greatest(low, least(high, value))"))
+    clamped = F.expr("greatest(low, least(high, value))")
+    return counts.join(F.broadcast(middle), list(groups), "left").withColumn("value", clamped)

@@ -17,6 +17,7 @@ from marginfold.operators.versions import latest_per_key
 from marginfold.passengers import KEY, LOG_ORDER, MODEL_RUNS, PREDICTION_LOG, ROLES
 from marginfold.plans.inputs import cleaned_with_own_fills, valid_labelled
 from marginfold.plans.studies import best_trials
+from marginfold.runtime import cached
 from marginfold.sources.outputs import Outputs
 
 SEGMENT_COLUMNS = (*ROLES.categories, *(bins.output for bins in ROLES.bins))
@@ -59,21 +60,21 @@ def run_comparison(spark: SparkSession, input_dir: str, output_dir: str | None =
     Only tuned runs have a cross-validated accuracy, the best of their study. Writes ``comparison``.
     """
     holdout = run_accuracy(spark, input_dir).selectExpr("run_id", "accuracy AS holdout_accuracy")
-    searched = best_trials(spark, input_dir).select("study_id", "cv_accuracy")
     gamma_text = F.col("gamma_text")
-    runs = MODEL_RUNS.read(spark, input_dir).join(searched, "study_id", "left").join(holdout, "run_id", "left")
-    comparison = runs.select(
-        "run_id",
-        "model_kind",
-        "kernel",
-        "c",
-        F.when(gamma_text == "scale", "scale").otherwise("fixed").alias("gamma_mode"),
-        F.when(matches(gamma_text, DECIMAL), gamma_text.cast("double")).alias("gamma"),
-        "holdout_accuracy",
-        F.when(F.col("model_kind") == "tuned", F.col("cv_accuracy")).alias("cv_accuracy"),
-        "fit_seconds",
-    )
-    return Outputs(spark, output_dir)["comparison"].replace(comparison)
+    with cached(best_trials(spark, input_dir).select("study_id", "cv_accuracy")) as searched:
+        runs = lookup_join(MODEL_RUNS.read(spark, input_dir), searched, ["study_id"], ["run_id"])
+        comparison = runs.join(holdout, "run_id", "left").select(
+            "run_id",
+            "model_kind",
+            "kernel",
+            "c",
+            F.when(gamma_text == "scale", "scale").otherwise("fixed").alias("gamma_mode"),
+            F.when(matches(gamma_text, DECIMAL), gamma_text.cast("double")).alias("gamma"),
+            "holdout_accuracy",
+            F.when(F.col("model_kind") == "tuned", F.col("cv_accuracy")).alias("cv_accuracy"),
+            "fit_seconds",
+        )
+        return Outputs(spark, output_dir)["comparison"].replace(comparison)
 
 
 def tuning_gain(spark: SparkSession, input_dir: str) -> DataFrame:

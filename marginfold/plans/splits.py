@@ -6,30 +6,42 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marginfold.operators.profiling import class_shares
 from marginfold.operators.reshape import union_all
-from marginfold.operators.sampling import with_folds, with_split, with_stable_split
+from marginfold.operators.sampling import HOLDOUT_SHARE, N_FOLDS, SEED, with_folds, with_split, with_stable_split
 from marginfold.passengers import KEY, ROLES
 from marginfold.plans.inputs import valid_labelled
 from marginfold.sources.outputs import Outputs
 
 
-def stratified_split(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def stratified_split(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    holdout_share: float = HOLDOUT_SHARE,
+    seed: int = SEED,
+) -> DataFrame:
     """Hold out exactly a fifth at random, keeping the class shares. Writes ``train`` and ``holdout``."""
-    split = with_split(valid_labelled(spark, input_dir), ROLES.keys)
+    split = with_split(valid_labelled(spark, input_dir), ROLES.keys, holdout_share, seed)
     sides = {side: split.where(split.split_name == side) for side in ("train", "holdout")}
     written = Outputs(spark, output_dir).replace(**sides)
     return union_all(written.values()).select(KEY, "label", "split_name")
 
 
-def stratified_folds(spark: SparkSession, input_dir: str) -> DataFrame:
+def stratified_folds(
+    spark: SparkSession, input_dir: str, n_folds: int = N_FOLDS, holdout_share: float = HOLDOUT_SHARE, seed: int = SEED
+) -> DataFrame:
     """Deal the train subset into five folds of equal size and class shares; the holdout has no fold."""
-    return with_folds(valid_labelled(spark, input_dir), ROLES.keys).select(KEY, "label", "fold")
+    folded = with_folds(valid_labelled(spark, input_dir), ROLES.keys, n_folds, holdout_share, seed)
+    return folded.select(KEY, "label", "fold")
 
 
-def class_distribution(spark: SparkSession, input_dir: str) -> DataFrame:
+def class_distribution(spark: SparkSession, input_dir: str, holdout_share: float = HOLDOUT_SHARE) -> DataFrame:
     """Show each class's share of all rows, of the train subset and of the holdout."""
-    return class_shares(with_split(valid_labelled(spark, input_dir), ROLES.keys))
+    return class_shares(with_split(valid_labelled(spark, input_dir), ROLES.keys, holdout_share))
 
 
-def approx_stable_split(spark: SparkSession, input_dir: str) -> DataFrame:
+def approx_stable_split(
+    spark: SparkSession, input_dir: str, holdout_share: float = HOLDOUT_SHARE, seed: int = SEED
+) -> DataFrame:
     """Hold out about a fifth by id alone, so that nobody changes sides when the table grows."""
-    return with_stable_split(valid_labelled(spark, input_dir), ROLES.keys).select(KEY, "label", "split_name")
+    split = with_stable_split(valid_labelled(spark, input_dir), ROLES.keys, holdout_share, seed)
+    return split.select(KEY, "label", "split_name")

@@ -117,7 +117,7 @@ def _records(lines: DataFrame) -> DataFrame:
 
 
 def parse_lines(lines: DataFrame, schema: CsvSchema) -> DataFrame:
-    """Every record line with ``labelled``, its typed columns and, if it cannot be loaded, a ``reason``.
+    """Each record line with ``labelled``, its typed columns and, if it cannot be loaded, ``line_text`` and ``reason``.
 
     The reason is the first that applies of 'quoting', 'field_count', 'bad_value' and 'no_id'. Columns are
     found by their first exact header; absent ones are null and unknown ones are ignored.
@@ -146,13 +146,14 @@ def parse_lines(lines: DataFrame, schema: CsvSchema) -> DataFrame:
         .when(~reduce(and_, well_typed, F.lit(True)), "bad_value")
         .when(texts[schema.key].isNull() if schema.key else F.lit(False), "no_id")
     )
-    return arranged.select(
+    judged = arranged.select(
         *LINE_KEY,
         "line_text",
         evaluated_once(reason).alias("reason"),
         F.expr(f"places[{schema.names.index(schema.target)}] >= 0" if schema.target else "false").alias("labelled"),
         *(texts[name].try_cast(kind).alias(name) for name, kind, _ in schema.fields),
     )
+    return judged.withColumn("line_text", F.expr("nvl2(reason, line_text, null)"))
 
 
 def accepted(parsed: DataFrame) -> DataFrame:

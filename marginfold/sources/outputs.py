@@ -10,6 +10,7 @@ nothing, which makes replays harmless. An output has one writer at a time.
 
 from __future__ import annotations
 
+import logging
 import re
 from collections.abc import Callable, Sequence
 from functools import partial
@@ -22,6 +23,8 @@ from marginfold.operators.reshape import union_all
 from marginfold.runtime import in_parallel, new_shared_path
 from marginfold.sources import files
 
+logger = logging.getLogger(__name__)
+
 MARKER = "_COMMITTED"
 COMPACT_AFTER = 32
 
@@ -91,6 +94,7 @@ class Output:
         path = f"{self.path}/v{number:06d}" + ("" if sequence is None else f"-{kind}-{sequence}")
         write(path)
         files.touch(self.spark, f"{path}/{MARKER}")
+        logger.info("Wrote %s", path)
         return path
 
     def replace(self, rows: DataFrame) -> DataFrame:
@@ -127,7 +131,8 @@ class KeyedOutput(Output):
 
     ``merge`` reduces rows to one per key, for example to the latest or to their sum. An upsert writes only
     the batch, so its cost does not grow with the table; readers merge what has been added since the table
-    was last compacted.
+    was last compacted. That happens after ``compact_after`` batches, and for a long history only when it has
+    grown by a quarter, so that each row is rewritten a few times at most on average.
     """
 
     def __init__(self, spark: SparkSession, path: str, merge: Merge, compact_after: int = COMPACT_AFTER):
@@ -144,7 +149,7 @@ class KeyedOutput(Output):
         versions = self.versions()
         if versions and versions[-1].sequence >= batch_id:
             return
-        if len(versions) >= self.compact_after:
+        if len(versions) >= max(self.compact_after, batch_id // 5):
             self.commit(self.merge(self._scan(versions)).write.parquet, WHOLE, versions[-1].sequence)
         self.commit(self.merge(rows).write.parquet, UPSERTED, batch_id)
 

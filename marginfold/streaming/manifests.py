@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +16,7 @@ from marginfold.operators import metrics
 from marginfold.operators.validation import invalid_rows, valid_rows
 from marginfold.operators.versions import latest_per_key
 from marginfold.passengers import ATTRIBUTES, KEY, MANIFEST, ROLES, TARGET
-from marginfold.runtime import cached, small_table, spread
+from marginfold.runtime import cached, in_parallel, small_table, spread
 from marginfold.sources.csv_reader import LINE_KEY, accepted, number_lines, parse_lines, rejected, stream_text
 from marginfold.sources.outputs import APPENDED, KeyedOutput, Outputs
 from marginfold.streaming.runner import FILES_PER_BATCH, run_batches
@@ -95,19 +97,23 @@ class _Learner:
         self._loaded: dict[str, PipelineModel] = {}
 
     def learn(self, valid: DataFrame, batch_id: int) -> None:
-        progress, models = self.outputs["progress"], self.outputs["model"]
+        progress = self.outputs["progress"]
         if progress.holds(batch_id):
             return
         n_files, n_rows = valid.agg(F.count_distinct("file_name"), F.count("*")).first()
         before = self._model_before(batch_id)
         action, after = self._next_model(before, valid, batch_id) if n_rows else ("wait", before)
+        steps = [partial(_accuracy, model if n_rows else None, valid) for model in (before, after)]
         if action != "wait":
-            self._loaded = {models.commit(after.save, APPENDED, batch_id): after}
+            steps.append(partial(self._save, after, batch_id))
+        accuracies = in_parallel(valid.sparkSession, steps)[:2]
         n_fitted = after.stages[-1]["n_fitted"] if after else 0
-        accuracies = [_accuracy(model, valid) if model and n_rows else None for model in (before, after)]
         row = (batch_id, action, n_files, n_rows, n_fitted, *accuracies)
         progress.append(small_table(self.outputs.spark, [row], PROGRESS_SCHEMA), batch_id)
 
+    def _save(self, model: PipelineModel, batch_id: int) -> None:
+        self._loaded = {self.outputs["model"].commit(model.save, APPENDED, batch_id): model}
+
     def _model_before(self, batch_id: int) -> PipelineModel | None:
         earlier = [version.path for version in self.outputs["model"].versions() if version.sequence < batch_id]
         return (self._loaded.get(earlier[-1]) or PipelineModel.load(earlier[-1])) if earlier else None
@@ -127,5 +133,7 @@ class _Learner:
             return "wait", before
 
 
-def _accuracy(model: PipelineModel, valid: DataFrame) -> float:
+def _accuracy(model: PipelineModel | None, valid: DataFrame) -> float | None:
+    if model is None:
+        return None
     return metrics.accuracy(model.transform(valid).withColumnRenamed("label", "actual")).first().accuracy

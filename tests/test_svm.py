@@ -164,4 +164,5 @@ def test_any_table_can_be_classified_from_its_roles(spark):
     )
     roles = ColumnRoles(("account",), "left_us", ("calls",), ("tariff",), (Bins("years", "tenure", -1, (1, 4)),))
     scored = classify(accounts.where("account < 2000"), accounts.where("account >= 2000"), roles).toPandas()
+    assert list(scored.columns) == [*accounts.columns, "margin", "predicted"] and scored.calls.max() == 300
     assert len(scored) == 1000 and (scored.predicted == scored.left_us).mean() > 0.93
