@@ -18,7 +18,7 @@ from marginfold.operators.order_statistics import medians, value_counts
 from marginfold.operators.sampling import N_FOLDS
 
 SCORE_DECIMALS = 9
-TRIALS_PER_BLOCK = 4096
+TRIALS_PER_BLOCK = 1024
 
 
 def _with_scores(log: DataFrame, n_folds: int) -> DataFrame:

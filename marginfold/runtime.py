@@ -54,10 +54,15 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` in memory and on disk within the block. Lost partitions are computed again."""
+def cached(rows: DataFrame, eager: bool = False) -> Iterator[DataFrame]:
+    """Keep ``rows`` in memory and on disk within the block. Lost partitions are computed again.
+
+    ``eager`` computes them first, so that actions which start together do not each do so.
+    """
     rows.persist()
     try:
+        if eager:
+            rows.count()
         yield rows
     finally:
         rows.unpersist()

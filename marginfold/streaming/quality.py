@@ -83,10 +83,10 @@ def daily_figures(timeline: DataFrame) -> DataFrame:
     predictions = timeline.where("NOT is_report").groupBy(KEY, "at", TARGET).count()
     deadlines = predictions.selectExpr(KEY, TARGET, "count", "at AS changed_at", f"at + {OUTCOME_WAIT} AS at")
     reports = timeline.where("is_report").select(KEY, "at", "id", TARGET)
-    minute = F.expr("timestampdiff(MINUTE, TIMESTAMP_NTZ '1970-01-01', at)")
+    quarter_hour = F.expr("timestampdiff(MINUTE, TIMESTAMP_NTZ '1970-01-01', at) DIV 15")
     matched = "report.at >= changed_at"
     return (
-        as_of_join(deadlines, reports, [KEY], "at", minute, "report")
+        as_of_join(deadlines, reports, [KEY], "at", quarter_hour, "report")
         .groupBy(F.expr("date(changed_at) AS event_date"))
         .agg(
             F.expr("sum(count) AS n_scored"),

@@ -47,8 +47,7 @@ def run_stateful_batches(stream: DataFrame, outputs: Outputs, apply: Apply, mode
     """
 
     def apply_computed(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            batch.count()
+        with cached(batch, eager=True):
             apply(batch, batch_id)
 
     with _unless_configured(outputs.spark, _STATE_ON_DISK):
