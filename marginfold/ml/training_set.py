@@ -16,7 +16,8 @@ from marginfold.errors import DataError, NotEnoughData
 from marginfold.operators.sampling import SEED
 from marginfold.runtime import cached, collect_at_most, materialize, spread
 
-MIN_TASK_ROWS = 1_000
+# A task sends a Hessian per pass, so it should not have too few rows; nor too many to repeat after a loss.
+MIN_TASK_ROWS = 3_000
 MAX_TASK_ROWS = 2_000_000
 MAX_MOMENT_ROWS = 2_000_000
 
@@ -67,7 +68,7 @@ class TrainingSet:
         self._by_fold = _moments_by_fold(distinct)
         n_distinct = self.moments().n_distinct
         cores = distinct.sparkSession.sparkContext.defaultParallelism
-        busy_cores = min(cores, math.ceil(n_distinct / MIN_TASK_ROWS))
+        busy_cores = min(cores, max(2, math.ceil(n_distinct / MIN_TASK_ROWS)))
         self.n_tasks = max(busy_cores, math.ceil(n_distinct / MAX_TASK_ROWS))
         self.rows = distinct.coalesce(self.n_tasks)
 

@@ -86,7 +86,7 @@ def stream_update_model(
             learner.learn(valid_rows(labelled, ROLES), batch_id)
 
     run_batches(stream_text(spark, input_dir, files_per_batch), outputs, apply)
-    return outputs["progress"].read()
+    return outputs["progress"].read().orderBy("batch_id")
 
 
 class _Learner:
