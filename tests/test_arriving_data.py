@@ -20,6 +20,8 @@ from marginfold.streaming.manifests import stream_csv_upsert, stream_update_mode
 from tests import exact
 from tests.helpers import assert_same_rows, run_sql, write_manifests
 
+pytestmark = pytest.mark.slow
+
 N_PARTS = 4
 LOGS = (FEED, OUTCOME_REPORTS, PREDICTION_LOG)
 

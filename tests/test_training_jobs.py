@@ -14,6 +14,8 @@ from marginfold.sources.outputs import Outputs
 from tests import exact
 from tests.helpers import assert_same_rows, csv_lines, run_sql, write_table
 
+pytestmark = pytest.mark.slow
+
 
 def by_id(table) -> pd.DataFrame:
     return table.toPandas().set_index("passenger_id", verify_integrity=True)

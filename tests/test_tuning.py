@@ -20,6 +20,8 @@ from marginfold.sources.outputs import Outputs
 from tests import exact
 from tests.helpers import assert_same_rows, run_sql
 
+pytestmark = pytest.mark.slow
+
 SHORT = WIDE._replace(n_trials=5, n_random=3)
 
 
