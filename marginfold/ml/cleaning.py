@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml import Estimator, Model
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,24 +35,28 @@ class Cleaner(_CleanerParams, Estimator):
         return cls(amounts=roles.amounts, categories=roles.categories, bins=roles.bins)
 
     def _fit(self, dataset: DataFrame) -> CleanerModel:
-        texts = as_text(self["categories"])
-        numbers = {bins.source: fill_number(F.col(bins.source), None) for bins in self._bins()}
-        cells = dataset.select(melt_mixed(texts, numbers))
-        counts, few_values = settle(cells.groupBy("column_name", "text", "number").count())
-
-        def of(kind: str) -> DataFrame:
-            return counts.selectExpr("column_name", f"{kind} AS value", "count AS n").where("value IS NOT NULL")
-
-        found = [modes(of("text"), ["column_name"]), medians(of("number"), ["column_name"], few_values)]
-        fills = {
-            row.column_name: row.mode_value if row.column_name in texts else row.median
-            for row in union_all(found).collect()
-        }
-        if empty := [name for name in (*texts, *numbers) if name not in fills]:
+        categories, numbers = self["categories"], [bins.source for bins in self._bins()]
+        fills = _modes_and_medians(dataset, categories, numbers) if categories or numbers else {}
+        if empty := [name for name in (*categories, *numbers) if name not in fills]:
             raise NotEnoughData(f"There are no values to learn a fill from in: {', '.join(empty)}.")
         return CleanerModel(fills=fills, **self.settings())
 
 
+def _modes_and_medians(rows: DataFrame, categories: Sequence[str], numbers: Sequence[str]) -> dict[str, str | float]:
+    """The mode of each category and the median of each number that has values, from one table of counts."""
+    cells = rows.select(melt_mixed(as_text(categories), {name: fill_number(F.col(name), None) for name in numbers}))
+    counts, few_values = settle(cells.groupBy("column_name", "text", "number").count())
+
+    def counts_of(kind: str) -> DataFrame:
+        return counts.selectExpr("column_name", f"{kind} AS value", "count AS n").where("value IS NOT NULL")
+
+    found = [modes(counts_of("text"), ["column_name"]), medians(counts_of("number"), ["column_name"], few_values)]
+    return {
+        row.column_name: row.mode_value if row.column_name in categories else row.median
+        for row in union_all(found).collect()
+    }
+
+
 class CleanerModel(_CleanerParams, Model):
     """Fills, log-transforms and bins in one projection. It fails on a value that validation would reject."""
 

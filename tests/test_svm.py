@@ -166,3 +166,19 @@ def test_any_table_can_be_classified_from_its_roles(spark):
     scored = classify(accounts.where("account < 2000"), accounts.where("account >= 2000"), roles).toPandas()
     assert list(scored.columns) == [*accounts.columns, "margin", "predicted"] and scored.calls.max() == 300
     assert len(scored) == 1000 and (scored.predicted == scored.left_us).mean() > 0.93
+
+
+@pytest.mark.parametrize(
+    "role", [{"amounts": ("x",)}, {"categories": ("x",)}, {"bins": (Bins("x", "x", -1, (0, 1)),)}], ids=str
+)
+def test_one_kind_of_feature_is_enough(spark, role):
+    rows = spark.range(60).selectExpr("id", "id % 3 AS x", "id % 3 = 1 AS middle")
+    scored = classify(rows, rows, ColumnRoles(("id",), "middle", **role), c=10.0).toPandas()
+    assert len(scored) == 60 and (scored.predicted == scored.middle).all()
+
+
+def test_column_names_may_hold_spaces(spark):
+    rows = spark.range(60).selectExpr("id % 3 AS `unit price`", "id % 2 AS `sales area`", "id % 3 = 1 AS `is due`")
+    roles = ColumnRoles((), "is due", amounts=("unit price",), categories=("sales area",))
+    scored = classify(rows, rows, roles, c=10.0).toPandas()
+    assert (scored.predicted == scored["is due"]).all()
