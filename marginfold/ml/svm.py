@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 from pyspark.ml import Estimator, Model
 from pyspark.sql import Column, DataFrame
@@ -17,6 +19,7 @@ from marginfold.operators.sampling import SEED
 SCALE = "scale"
 AUTO = "auto"
 FEWEST_LANDMARKS, MOST_LANDMARKS = 512, 2000
+SHARPEST_AT_C = 100
 EIGENVALUE_FLOOR = 1e-10
 
 
@@ -40,12 +43,12 @@ class _KernelParams(Stage):
 class KernelSVC(_KernelParams, Estimator):
     """Fits ``features`` (an array of numbers) to ``label`` (0 or 1). Every row takes part.
 
-    Time grows with rows times ``n_landmarks``. The fit is exact while there are no more distinct rows
-    than landmarks; see `marginfold.ml.solver` for the method.
+    Time grows with rows times ``n_landmarks``. While there are no more distinct rows than landmarks, the fit is
+    exact up to ``smoothing`` and ``tolerance``; see `marginfold.ml.solver` for the method.
     """
 
     c = param("c", "the penalty on hinge loss")
-    smoothing = param("smoothing", "how far around its corner the hinge is smoothed in the last passes")
+    smoothing = param("smoothing", "how far around its corner the hinge is smoothed at most in the end")
     tolerance = param("tolerance", "stop when a step would lower the objective by less than this share")
     defaults = {**_KernelParams.defaults, "c": 1.0, "smoothing": SMOOTHING, "tolerance": TOLERANCE}
 
@@ -60,7 +63,9 @@ class KernelSVC(_KernelParams, Estimator):
     def fit_prepared(self, training: TrainingSet) -> KernelSVCModel:
         """Fit rows that several fits share."""
         problem = self.problem(training)
-        [solution] = solve(training, [problem], self["smoothing"], self["tolerance"])
+        # The pull of the smoothed hinge on rows outside the margin grows with C times the smoothing squared.
+        smoothing = self["smoothing"] / math.sqrt(np.clip(problem.c, 1, SHARPEST_AT_C))
+        [solution] = solve(training, [problem], smoothing, self["tolerance"])
         return KernelSVCModel.of(problem, solution, training.moments().n_rows)
 
 
