@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import tempfile
+import os
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -11,7 +11,8 @@ from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -24,16 +25,16 @@ T = TypeVar("T")
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a single-machine session may leave the setting out; it then gets a temporary folder.
+    Only a single-machine session may leave the setting out. It then uses the folder in the environment variable
+    ``MARGINFOLD_SCRATCH_DIR``, or else its warehouse.
     """
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="marginfold-"))
-    return context.getCheckpointDir()
+    return (os.environ.get("MARGINFOLD_SCRATCH_DIR") or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
 
 
 def new_shared_path(spark: SparkSession, purpose: str) -> str:
@@ -53,6 +54,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(files.literal_path(path))
 
 
+def materialize_counting(rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
+    """`materialize`, and count the rows, or those that meet ``condition``, while they are written."""
+    written = Observation()
+    counted = F.count_if(F.lit(True) if condition is None else condition).alias("rows")
+    return materialize(rows.observe(written, counted)), written.get["rows"]
+
+
 @contextmanager
 def cached(rows: DataFrame, eager: bool = False) -> Iterator[DataFrame]:
     """Keep ``rows`` in memory and on disk within the block. Lost partitions are computed again.
