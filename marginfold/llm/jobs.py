@@ -2,19 +2,40 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marginfold.llm import bpe, packing, quality, simhash
+from marginfold.llm import bpe, embeddings, licenses, lines, packing, pii, quality, simhash, warc
 from marginfold.llm import text_measures as measures
 from marginfold.llm.columns import text_of
-from marginfold.runtime import spread
+from marginfold.llm.license_templates import BASE_PHRASES, TEMPLATES
+from marginfold.llm.toxicity import with_toxicity
+from marginfold.llm.toxicity_training import fit_toxicity
+from marginfold.runtime import new_shared_path, spread
+from marginfold.sources.outputs import Outputs
 from marginfold.sources.tables import InputTable
 
+log = logging.getLogger(__name__)
+
 DOCUMENTS = InputTable("documents", "doc_id bigint, text string")
+LABELS = InputTable("labels", "doc_id bigint, toxic int")
+EMBEDDINGS = InputTable("embeddings", "vec_id bigint")
+PAGES = InputTable("pages", "page_id bigint, url string, html string")
 
 VOCABULARY_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT_ID = 1
+SECRET_SETTING = "spark.marginfold.pseudonym.secret"
+TRIAL_SECRET = "for trial runs only"
+
+
+def pseudonym_secret(spark: SparkSession) -> bytes:
+    """The session's ``spark.marginfold.pseudonym.secret``, or with a warning one that everybody can read here."""
+    secret = spark.conf.get(SECRET_SETTING, None)
+    if not secret:
+        log.warning("%s is not set, so anyone can undo these pseudonyms.", SECRET_SETTING)
+    return (secret or TRIAL_SECRET).encode()
 
 
 def _texts(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -60,6 +81,36 @@ def simhash_near_dedup(spark: SparkSession, input_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def pii_pseudonyms(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every document's text with pseudonyms for its personal data, their number and their spans."""
+    rewritten = pii.pseudonymize(_texts(spark, input_dir), pseudonym_secret(spark))
+    return rewritten.select("doc_id", "text", F.size("pii_spans").cast("long").alias("n_pii"), "pii_spans")
+
+
+def license_scan(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every document's licence labels and the score of its best notice, 0 without any.
+
+    ``n_base``, ``first_word``, ``last_word`` and ``base_labels`` describe the places at which one of the three
+    base phrases starts: "cc by", "general public license" and "all rights reserved".
+    """
+
+    def labels(notices: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(notices.label)), ",")
+
+    notices = F.col("licenses")
+    base = F.filter(notices, lambda notice: notice.template.isin([*map(TEMPLATES.index, BASE_PHRASES)]))
+    return licenses.with_licenses(_texts(spark, input_dir)).select(
+        "doc_id",
+        "n_words",
+        F.size(base).cast("long").alias("n_base"),
+        F.array_min(base.first_word).alias("first_word"),
+        F.array_max(base.first_word).alias("last_word"),
+        labels(base).alias("base_labels"),
+        labels(notices).alias("labels"),
+        F.zeroifnull(F.array_max(notices.score)).alias("score"),
+    )
+
+
 def sequence_layout(docs: DataFrame, vocabulary_file: str = VOCABULARY_FILE) -> DataFrame:
     """Tokenize ``doc_id, text`` and pack it into sequences of 4,096; give each piece's place and CRC-32."""
     encoded = bpe.with_token_ids(docs.select("doc_id", "text"), bpe.Vocabulary.load(vocabulary_file))
@@ -71,3 +122,39 @@ def sequence_layout(docs: DataFrame, vocabulary_file: str = VOCABULARY_FILE) ->
 def best_fit_packing(spark: SparkSession, input_dir: str, vocabulary_file: str = VOCABULARY_FILE) -> DataFrame:
     """The `sequence_layout` of all documents."""
     return sequence_layout(_texts(spark, input_dir), vocabulary_file)
+
+
+def embedding_near_dedup(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every vector's number of links at a cosine of 0.9 or more, its group, and whether it represents the group."""
+    return embeddings.near_duplicate_vectors(EMBEDDINGS.read(spark, input_dir))
+
+
+def line_dedup(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every document's text without the lines that repeat or nearly repeat an earlier one, and how many went."""
+    return lines.drop_repeated_lines(_texts(spark, input_dir))
+
+
+def toxicity_scores(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Score every document with a model that saw no label of the fifth of the ids marked ``held_out``."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    docs = _texts(spark, input_dir)
+    model = fit_toxicity(docs, LABELS.read(spark, input_dir).where(~held_out))
+    predicted = (F.col("score") >= 0.5).cast("int")
+    return with_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def warc_round_trip(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Archive every page, storing equal payloads once, and describe each page as read back from the archives.
+
+    Writes the files to ``warc/`` in the output folder, and their list as the table ``archives``.
+    """
+    output_dir = output_dir or new_shared_path(spark, "archives")
+    written = warc.write_archives(warc.page_records(PAGES.read(spark, input_dir)), f"{output_dir}/warc")
+    archives = Outputs(spark, output_dir)["archives"].replace(written)
+    return warc.record_summaries(warc.read_archives(archives)).select(
+        F.col("source_id").cast("long").alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        F.col("original_source_id").cast("long").alias("refers_to"),
+    )
