@@ -33,31 +33,58 @@ class Cells:
 
     @classmethod
     def fit(cls, sample: np.ndarray, n_cells: int, threshold: float, recall: float) -> Cells:
-        """``sample`` holds unit vectors in random order. Of pairs just at ``threshold``, ``recall`` share a cell."""
-        centres = sample[:n_cells].copy()
-        for _ in range(ITERATIONS):
-            nearest = np.concatenate([block.argmax(axis=1) for block in _cosines(sample, centres)])
-            sums = np.zeros_like(centres)
-            np.add.at(sums, nearest, sample)
-            filled = sums.any(axis=1)
-            centres[filled] = unit(sums[filled])
-        return cls(centres, _probes_needed(sample[-CALIBRATION_ROWS:], centres, threshold, recall))
+        """Fit on unit vectors in random order, with as many probes as it takes to reach ``recall`` twice over.
+
+        Vectors that the centres were not fitted on must meet both their true partners in the sample, found by
+        brute force, and made-up partners that lie right at ``threshold``.
+        """
+        n_held = min(CALIBRATION_ROWS, len(sample) // 4)
+        centres = _k_means(sample[n_held:], n_cells, threshold)
+        if not n_held or sample.shape[1] == 1:
+            return cls(centres, len(centres))
+        held, generator = sample[:n_held], np.random.default_rng(0)
+        trials = [(held, _turned(held, threshold, generator)), _true_pairs(held, sample[n_held:], threshold, generator)]
+        return cls(centres, max(_probes_needed(*pairs, centres, recall) for pairs in trials if len(pairs[0])))
 
     def assign(self, vectors: np.ndarray) -> np.ndarray:
         """The cells of each unit vector, one row each."""
-        last = self.n_probes - 1
-        return np.vstack([np.argpartition(-block, last)[:, : last + 1].copy() for block in _cosines(vectors, self.centres)])
+        ranked = (np.argpartition(-block, self.n_probes - 1) for block in _cosines(vectors, self.centres))
+        return np.vstack([block[:, : self.n_probes].copy() for block in ranked])
+
 
+def _k_means(vectors: np.ndarray, n_cells: int, threshold: float) -> np.ndarray:
+    """Centres that would link are merged. Many of them in one group of near copies would cut its links apart."""
+    centres = vectors[:n_cells].copy()
+    for _ in range(ITERATIONS):
+        nearest = np.concatenate([block.argmax(axis=1) for block in _cosines(vectors, centres)])
+        sums = np.zeros_like(centres)
+        np.add.at(sums, nearest, vectors)
+        filled = sums.any(axis=1)
+        centres[filled] = unit(sums[filled])
+        first_alike = np.concatenate([(block >= threshold - 1e-9).argmax(axis=1) for block in _cosines(centres, centres)])
+        centres = centres[first_alike == np.arange(len(centres))]
+    return centres
 
-def _probes_needed(vectors: np.ndarray, centres: np.ndarray, threshold: float, recall: float) -> int:
-    """Turn each vector by the largest angle that still links, and see how many cells it takes to meet it again."""
-    if vectors.shape[1] == 1:
-        return len(centres)
-    noise = np.random.default_rng(0).standard_normal(vectors.shape)
+
+def _turned(vectors: np.ndarray, cosine: float, generator: np.random.Generator) -> np.ndarray:
+    noise = generator.standard_normal(vectors.shape)
     sideways = unit(noise - vectors * (noise * vectors).sum(axis=1, keepdims=True))
-    partners = threshold * vectors + np.sqrt(1 - threshold**2) * sideways
+    return cosine * vectors + np.sqrt(1 - cosine**2) * sideways
+
+
+def _true_pairs(
+    ones: np.ndarray, others: np.ndarray, threshold: float, generator: np.random.Generator
+) -> tuple[np.ndarray, np.ndarray]:
+    """A uniform draw from all linked pairs of one vector of each side."""
+    n_links = np.concatenate([(block >= threshold).sum(axis=1) for block in _cosines(ones, others)])
+    drawn = generator.choice(ones, CALIBRATION_ROWS, p=n_links / n_links.sum()) if n_links.any() else ones[:0]
+    partners = [((block >= threshold) * generator.random(block.shape)).argmax(axis=1) for block in _cosines(drawn, others)]
+    return drawn, others[np.concatenate(partners)]
+
+
+def _probes_needed(ones: np.ndarray, others: np.ndarray, centres: np.ndarray, recall: float) -> int:
     needed = [
         np.maximum((-own).argsort().argsort(), (-other).argsort().argsort()).min(axis=1) + 1
-        for own, other in zip(_cosines(vectors, centres), _cosines(partners, centres))
+        for own, other in zip(_cosines(ones, centres), _cosines(others, centres))
     ]
     return int(np.quantile(np.concatenate(needed), recall, method="higher"))

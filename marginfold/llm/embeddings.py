@@ -66,8 +66,11 @@ def _cells_of(distinct: DataFrame, threshold: float, settings: IndexSettings) ->
     width, n_rows = commonest
     most_rows = max(1, settings.sample_values // width)
     n_cells = min(math.ceil(settings.cells_per_root * math.sqrt(n_rows)), math.ceil(most_rows / 2))
-    sample = distinct.orderBy("digest").limit(min(most_rows, n_cells * settings.sample_rows_per_cell))
-    fitted = Cells.fit(_matrix(sample.select("vector").toArrow()["vector"]), n_cells, threshold, settings.recall)
+    wanted = min(most_rows, n_cells * settings.sample_rows_per_cell)
+    # The digest is a random draw. Thinning by it first keeps every task from offering a whole sample.
+    likely = distinct.where((length == width) & (F.pmod("digest.low", F.lit(n_rows)) < 2 * wanted + 50))
+    sample = likely.orderBy("digest").limit(wanted).select("vector").toArrow()["vector"]
+    fitted = Cells.fit(_matrix(sample), n_cells, threshold, settings.recall)
     cells = per_worker(distinct.sparkSession, fitted)
 
     @F.arrow_udf("array<int>")
