@@ -15,7 +15,7 @@ WORD_CHARS = 32
 
 SPACED_OUT = re.compile(r"(?<!\w)(?:\w ){3,}\w(?!\w)")
 OVERLONG = re.compile(rf"\S{{{WORD_CHARS}}}(?=\S)")
-NEEDS_MENDING = rf"(\S ){{2}}\S \S \S|^(\S ){{3}}|\S{{{WORD_CHARS + 1}}}"
+NEEDS_MENDING = rf"(^|\W)(\S ){{3}}\S|\S{{{WORD_CHARS + 1}}}"
 
 
 @dataclass(frozen=True)

@@ -2,7 +2,7 @@
 
 A word stands for all its subsequences of three characters, each weighted by ``DECAY`` to the power of the stretch
 that it spans. An inserted character only widens some spans, so ``idxiot`` remains close to ``idiot``. The kernel is
-the squared cosine of two such vectors; squaring keeps the faint likeness of many harmless words from adding up.
+the fourth power of the cosine of two such vectors, which keeps the faint likeness of harmless words from adding up.
 """
 
 from __future__ import annotations
@@ -73,7 +73,8 @@ class LandmarkKernel:
             entries = np.repeat(starts - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
             targets = np.repeat(np.nonzero(shared)[0] * width, counts) + self.owners[entries]
             products = np.repeat(weights[shared], counts) * self.weights[entries]
-            yield block, np.bincount(targets, products, len(block) * width).reshape(len(block), width) ** 2
+            cosines = np.bincount(targets, products, len(block) * width).reshape(len(block), width)
+            yield block, np.square(np.square(cosines))
 
     def matrix(self, words: Sequence[str]) -> np.ndarray:
         values = np.zeros((len(words), len(self.landmarks)), np.float32)

@@ -2,7 +2,7 @@
 
 Every sentence of a clean text is clean. A toxic text may have a single toxic sentence, so it contributes those
 whose words occur almost only in toxic texts. The most telling words, and the harmless words most like them, are
-the landmarks. After a first fit, the clean sentences that it likes least are added for a second one.
+the landmarks. After each fit but the last, the clean sentences that it suspects most are added for the next.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marginfold.llm.columns import named, text_of
@@ -21,8 +21,10 @@ from marginfold.llm.toxicity import ToxicityModel, with_toxicity
 from marginfold.llm.workers import use_small_batches
 from marginfold.runtime import materialize
 
-COMMON_WORDS = 20_000
+COMMON_WORDS = 50_000
 CONFIDENCE_Z = 3.0
+# A word is telling if its share of toxic texts lies surely this far on the way from the base rate to 1.
+TELLING_LIFT = 0.2
 FEATURE_BLOCK_ROWS = 1000
 NEWTON_STEPS = 100
 
@@ -31,14 +33,15 @@ NEWTON_STEPS = 100
 class TrainingSettings:
     """The fit uses a seeded sample of at most ``max_documents`` labelled ids, half of them for each label.
 
-    From it come at most ``max_sentences`` of each kind: toxic, toxic with an inserted character, clean, and
-    clean but suspected by the first fit. ``c`` is the penalty on margin violations.
+    From it come at most ``max_sentences`` of each kind: toxic, toxic with an inserted character, clean, and for
+    each of ``n_refits`` clean but suspected. ``c`` is the penalty on margin violations.
     """
 
     max_documents: int = 8000
-    max_sentences: int = 6000
-    telling_landmarks: int = 192
-    harmless_landmarks: int = 128
+    max_sentences: int = 4000
+    telling_landmarks: int = 256
+    harmless_landmarks: int = 256
+    n_refits: int = 2
     c: float = 1.0
 
 
@@ -56,13 +59,13 @@ def fit_toxicity(
     Unless both labels have a text with words, the model is constant: toxic if only toxic ones were seen.
     """
     use_small_batches(docs.sparkSession)
-    sample = materialize(_labelled_texts(docs, labels, id_column, text_column, label_column, settings.max_documents))
+    sample = _labelled_texts(docs, labels, id_column, text_column, label_column, settings.max_documents)
 
     @F.arrow_udf("array<array<string>>")
     def split(texts: pa.Array) -> pa.Array:
         return Sentences.of(texts).by_text()
 
-    split_texts = materialize(sample.select("text_no", "toxic", split("text").alias("sentences")))
+    split_texts = materialize(sample.select("toxic", split("text").alias("sentences")))
     counts = materialize(
         split_texts.select("toxic", F.explode(F.array_distinct(F.flatten("sentences"))).alias("word"))
         .groupBy("word")
@@ -72,61 +75,54 @@ def fit_toxicity(
     if base_rate in (None, 0, 1):
         return ToxicityModel([], [], 1.0 if base_rate else -1.0)
 
-    evidence = counts.select("word", _surely_toxic_share().alias("evidence")).where(F.col("evidence") > 1e-9)
-    telling = dict(evidence.orderBy(F.desc("evidence"), "word").limit(settings.telling_landmarks).collect())
-    kernel = LandmarkKernel([*telling, *_harmless_look_alikes(counts, list(telling), settings.harmless_landmarks)])
-    sentences = split_texts.select("text_no", "toxic", F.explode("sentences").alias("words"))
-    toxic = materialize(_some(_toxic_sentences(sentences, telling, (1 + base_rate) / 2), settings.max_sentences))
+    telling = _telling_words(counts, base_rate, settings.telling_landmarks)
+    kernel = LandmarkKernel([*telling, *_harmless_look_alikes(counts, telling, settings.harmless_landmarks)])
+    sentences = split_texts.select("toxic", F.explode("sentences").alias("words"))
+    told = sentences.withColumn("telling", F.get(F.filter("words", lambda word: word.isin(telling)), 0))
+    toxic = materialize(_some(told.where("toxic AND telling IS NOT NULL"), settings.max_sentences))
+    clean = sentences.where("NOT toxic").withColumn("text", F.concat_ws(" ", "words"))
     positives = _features(toxic.select("words").union(toxic.select(_with_inserted_character())), kernel)
-    negatives = _features(_some(sentences.where(~F.col("toxic")), settings.max_sentences), kernel)
-
-    first_fit = _fit(positives, negatives, kernel, settings.c)
-    suspected = with_toxicity(sample.where(~F.col("toxic")), first_fit).dropna(subset="worst_sentence")
-    hardest = suspected.orderBy(F.desc("score"), "worst_sentence").limit(settings.max_sentences)
-    hard = _features(hardest.select(F.split("worst_sentence", " ").alias("words")), kernel)
-    return _fit(positives, np.vstack([negatives, hard]), kernel, settings.c)
+    negatives = _features(_some(clean, settings.max_sentences), kernel)
+    for _ in range(settings.n_refits):
+        suspected = with_toxicity(clean, _fit(positives, negatives, kernel, settings.c)).select("score", "words")
+        hardest = suspected.orderBy(F.desc("score"), "words").limit(settings.max_sentences)
+        negatives = np.vstack([negatives, _features(hardest, kernel)])
+    return _fit(positives, negatives, kernel, settings.c)
 
 
 def _labelled_texts(
     docs: DataFrame, labels: DataFrame, id_column: str, text_column: str, label_column: str, limit: int
 ) -> DataFrame:
     labels = labels.select(named(id_column).alias("id"), named(label_column).cast("int").alias("label")).dropna()
-    clean, toxic = (labels.where(F.col("label") == n).distinct().orderBy(F.xxhash64("id")).limit(limit // 2) for n in (0, 1))
+    by_label = (labels.where(F.col("label") == label).distinct() for label in (0, 1))
+    clean, toxic = (own.orderBy(F.xxhash64("id")).limit(limit // 2) for own in by_label)
     return (
         docs.select(named(id_column).alias("id"), text_of(text_column).alias("text"))
         .join(F.broadcast(clean.union(toxic)), "id")
         .groupBy("text")
         .agg((F.max("label") == 1).alias("toxic"))
-        .withColumn("text_no", F.xxhash64("text"))
     )
 
 
-def _surely_toxic_share() -> Column:
-    """Wilson's lower confidence bound on the share of toxic texts among those that hold a word."""
+def _telling_words(counts: DataFrame, base_rate: float, limit: int) -> list[str]:
+    """Words by Wilson's lower bound on their share of toxic texts. With few labels, the best ones have to do."""
     n, hits, z = F.col("n"), F.col("n_toxic"), CONFIDENCE_Z
-    return (hits + z * z / 2 - z * F.sqrt(hits * (n - hits) / n + z * z / 4)) / (n + z * z)
+    bound = (hits + z * z / 2 - z * F.sqrt(hits * (n - hits) / n + z * z / 4)) / (n + z * z)
+    ranked = counts.where(hits > 0).select("word", bound.alias("share")).orderBy(F.desc("share"), "word").take(limit)
+    best = ranked[0].share
+    enough = min(base_rate + TELLING_LIFT * (1 - base_rate), (base_rate + best) / 2, best)
+    return [word for word, share in ranked if share >= enough]
 
 
 def _harmless_look_alikes(counts: DataFrame, telling: list[str], limit: int) -> list[str]:
     """Common words that resemble telling ones. As landmarks they let the model cancel that resemblance."""
     common = counts.where(~F.col("word").isin(telling)).orderBy(F.desc("n"), "word").limit(COMMON_WORDS).toArrow()
     words = common["word"].to_pylist()
-    likeness = LandmarkKernel(telling).matrix(words).sum(axis=1) * np.log1p(common["n"].to_numpy())
+    n_clean = common["n"].to_numpy() - common["n_toxic"].to_numpy()
+    likeness = LandmarkKernel(telling).matrix(words).sum(axis=1) * np.log1p(n_clean)
     return [words[place] for place in np.argsort(-likeness, kind="stable")[:limit]]
 
 
-def _toxic_sentences(sentences: DataFrame, telling: dict[str, float], sure: float) -> DataFrame:
-    """``words`` and the most ``telling`` one, of each toxic text's likeliest sentence and of all ``sure`` ones."""
-    evidence = F.map_from_arrays(F.lit(list(telling)), F.lit(list(telling.values())))
-    known = F.array_intersect("words", F.lit(list(telling)))
-    best = F.array_max(F.transform(known, lambda word: F.struct(evidence[word].alias("evidence"), word.alias("word"))))
-    has_any = F.exists("words", lambda word: word.isin(list(telling)))
-    rated = sentences.where(F.col("toxic") & has_any).withColumn("best", best)
-    bar = F.least(F.lit(sure), F.max("best.evidence").over(Window.partitionBy("text_no")))
-    chosen = rated.withColumn("bar", bar).where(F.col("best.evidence") >= F.col("bar"))
-    return chosen.select("words", F.col("best.word").alias("telling"))
-
-
 def _with_inserted_character() -> Column:
     """The words, with a stray character in the middle of the telling one, so that the margin must allow for it."""
     disguised = F.overlay(F.col("telling"), F.lit("_"), (F.length("telling") / 2 + 1).cast("int"), F.lit(0))
