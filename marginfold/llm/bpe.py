@@ -22,7 +22,7 @@ from tokenizers import Tokenizer
 from tokenizers.normalizers import Normalizer, Sequence
 from tokenizers.pre_tokenizers import PreTokenizer
 
-from marginfold.llm.columns import named, text_of
+from marginfold.llm.columns import named, restored, set_aside, text_of
 from marginfold.llm.merges import MergeTable
 from marginfold.llm.workers import per_worker, use_small_batches
 
