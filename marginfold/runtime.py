@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 import pyarrow as pa
@@ -21,6 +22,8 @@ from marginfold.sources import files
 
 T = TypeVar("T")
 
+_scoped_tables: ContextVar[list[str] | None] = ContextVar("scoped_tables", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
@@ -45,12 +48,15 @@ def new_shared_path(spark: SparkSession, purpose: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Cut the lineage of ``rows`` with a new table in the shared folder.
 
-    The table outlives any executor, and is removed when the application ends.
+    The table outlives any executor, and is removed when its `scratch_scope`, or else the application, ends.
     """
     spark = rows.sparkSession
     path = new_shared_path(spark, "stage")
     rows.write.parquet(path)
-    files.remove_at_exit(spark, path)
+    if (scoped := _scoped_tables.get()) is None:
+        files.remove_at_exit(spark, path)
+    else:
+        scoped.append(path)
     return spark.read.schema(rows.schema).parquet(files.literal_path(path))
 
 
@@ -61,6 +67,19 @@ def materialize_counting(rows: DataFrame, condition: Column | None = None) -> tu
     return materialize(rows.observe(written, counted)), written.get["rows"]
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that `materialize` makes within the block when it ends, so a long job does not pile them up."""
+    made: list[str] = []
+    token = _scoped_tables.set(made)
+    try:
+        yield
+    finally:
+        _scoped_tables.reset(token)
+        for path in made:
+            files.remove_scratch(spark, path)
+
+
 @contextmanager
 def cached(rows: DataFrame, eager: bool = False) -> Iterator[DataFrame]:
     """Keep ``rows`` in memory and on disk within the block. Lost partitions are computed again.
@@ -108,7 +127,7 @@ def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], T]], threads
     """Submit independent Spark actions together and return their results in order."""
     pool = ThreadPoolExecutor(threads)
     try:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
     finally:
         pool.shutdown(cancel_futures=True)

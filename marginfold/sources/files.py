@@ -34,6 +34,18 @@ def remove_at_exit(spark: SparkSession, path: str) -> None:
     file_system.deleteOnExit(location)
 
 
+def remove_scratch(spark: SparkSession, path: str) -> None:
+    """Remove a scratch folder that this application made."""
+    file_system, location = _locate(spark, path)
+    file_system.delete(location, True)
+
+
+def folder_depth(spark: SparkSession, path: str) -> int:
+    """How many folders lie between the root and the files at ``path``."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).depth() - file_system.isFile(location)
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file; fails if it exists."""
     file_system, location = _locate(spark, path)

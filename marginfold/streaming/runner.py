@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from marginfold.runtime import cached
+from marginfold.runtime import cached, scratch_scope
 from marginfold.sources import files
 from marginfold.sources.outputs import Outputs
 
@@ -24,14 +24,20 @@ _STATE_ON_DISK = {
 }
 
 
-def run_batches(stream: DataFrame, outputs: Outputs, apply: Apply, mode: str = "append") -> None:
+def run_batches(stream: DataFrame, outputs: Outputs, apply: Apply) -> None:
     """Pass each micro-batch that has arrived to ``apply``, which must tolerate a replay of the last one.
 
-    If nothing has ever arrived it gets an empty batch, so that the job's tables exist.
+    If nothing has ever arrived it gets an empty batch, so that the job's tables exist. A batch's scratch tables
+    go when it ends.
     """
     spark, checkpoint = outputs.spark, outputs.path("checkpoint")
-    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
-    query = writer.foreachBatch(apply).trigger(availableNow=True).start()
+
+    def apply_in_scope(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(spark):
+            apply(batch, batch_id)
+
+    writer = stream.writeStream.option("checkpointLocation", checkpoint)
+    query = writer.foreachBatch(apply_in_scope).trigger(availableNow=True).start()
     try:
         query.awaitTermination()
     finally:
@@ -40,7 +46,7 @@ def run_batches(stream: DataFrame, outputs: Outputs, apply: Apply, mode: str = "
         apply(spark.createDataFrame([], stream.schema).limit(0), -1)
 
 
-def run_stateful_batches(stream: DataFrame, outputs: Outputs, apply: Apply, mode: str = "append") -> None:
+def run_stateful_batches(stream: DataFrame, outputs: Outputs, apply: Apply) -> None:
     """`run_batches` for a stream with state, which is kept in RocksDB unless the session says otherwise.
 
     A batch is computed once and cached, since every action on it would update the state again.
@@ -51,7 +57,7 @@ def run_stateful_batches(stream: DataFrame, outputs: Outputs, apply: Apply, mode
             apply(batch, batch_id)
 
     with _unless_configured(outputs.spark, _STATE_ON_DISK):
-        run_batches(stream, outputs, apply_computed, mode)
+        run_batches(stream, outputs, apply_computed)
 
 
 @contextmanager
