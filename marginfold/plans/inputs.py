@@ -9,9 +9,9 @@ from marginfold.ml.stored import StoredModels
 from marginfold.operators.reshape import stack
 from marginfold.operators.validation import invalid_rows, valid_rows
 from marginfold.passengers import KEY, LABELLED, MANIFEST_LINES, ROLES, SAVED_MODELS, SCORING, SUPPORT_VECTORS
-from marginfold.runtime import spread
+from marginfold.runtime import small_table, spread
 from marginfold.sources import files
-from marginfold.sources.csv_reader import read_lines
+from marginfold.sources.line_reader import CSV_FILES, FileSelection, read_lines, unread_files
 
 Datasets = dict[str, DataFrame]
 
@@ -50,11 +50,19 @@ def cleaned_with_own_fills(valid: DataFrame) -> DataFrame:
     return Cleaner.for_roles(ROLES).fit(valid).transform(valid)
 
 
-def manifest_lines(spark: SparkSession, input_dir: str) -> DataFrame:
+def manifest_lines(spark: SparkSession, input_dir: str, selection: FileSelection = CSV_FILES) -> DataFrame:
     """The numbered lines of the manifests: from the folder's line archive if it has one, else its CSV files."""
     if files.exists(spark, MANIFEST_LINES.path(input_dir)):
         return MANIFEST_LINES.read(spark, input_dir)
-    return read_lines(spark, input_dir)
+    return read_lines(spark, input_dir, selection)
+
+
+def skipped_manifests(input_dir: str, selection: FileSelection, lines: DataFrame) -> DataFrame:
+    """The files of the folder that gave none of its `manifest_lines`. A line archive skips none."""
+    spark = lines.sparkSession
+    if files.exists(spark, MANIFEST_LINES.path(input_dir)):
+        return small_table(spark, [], "file_name string, reason string")
+    return unread_files(spark, input_dir, selection, lines)
 
 
 def model_tables(spark: SparkSession, input_dir: str) -> tuple[DataFrame, DataFrame]:

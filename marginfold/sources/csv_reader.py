@@ -1,8 +1,8 @@
 """Typed records from CSV files whose headers differ, with file and line number for every line.
 
 Spark's CSV reader applies one column order to all files and cannot tell where a bad line stood. Here files
-are read as numbered *lines* (``file_name``, ``line_no``, ``line_text``), and each line is matched with its
-own file's header. Large files are split across tasks like any text input.
+are read as numbered *lines* (``file_name``, ``line_no``, ``line_text``; see `marginfold.sources.line_reader`), and
+each line is matched with its own file's header.
 """
 
 from __future__ import annotations
@@ -13,31 +13,24 @@ from functools import reduce
 from operator import and_
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marginfold.functions.csv_text import BOOLEAN, INTEGER, NUMBER, matches, split_fields
 from marginfold.functions.values import evaluated_once
 from marginfold.operators.joins import lookup_join
-from marginfold.runtime import cached, collect_at_most, materialize
-from marginfold.sources.files import literal_path
+from marginfold.runtime import collect_at_most
 
 # Field texts that stand for a missing value.
 MISSING_WORDS = ("", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None")
 
 TYPE_PATTERNS = {"boolean": BOOLEAN, "bigint": INTEGER, "double": NUMBER}
+INFERRED_TYPES = {"boolean": "boolean", "integer": "bigint", "double": "double", "string": "string"}
 LINE_KEY = ("file_name", "line_no")
 MAX_COLUMNS = 10_000
 
-# The column type for each mix of types that files show. Any other mix is text.
-_COMMON_TYPES = {
-    (): "double",
-    ("boolean",): "boolean",
-    ("integer",): "bigint",
-    ("double",): "double",
-    ("double", "integer"): "double",
-}
-_TEXT_OPTIONS = {"lineSep": "\n", "pathGlobFilter": "*.csv"}
+# A scan gives a column the narrowest type that at least this share of its values fit.
+MIN_FITTING_SHARE = 0.99
 
 
 class CsvField(NamedTuple):
@@ -66,54 +59,24 @@ class CsvSchema:
         return {field.name: field.header for field in self.fields}
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The numbered lines of the ``*.csv`` files in a folder."""
-    return number_lines(_located(spark.read.options(**_TEXT_OPTIONS).text(literal_path(folder))))
-
-
-def stream_text(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """The text of ``*.csv`` files as they land in a folder. Pass each batch to `number_lines`."""
-    # By default Spark skips files that are a week older than the newest one it has seen.
-    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d", **_TEXT_OPTIONS)
-    return _located(reader.text(literal_path(folder)))
-
-
-def _located(text: DataFrame) -> DataFrame:
-    return text.selectExpr("_metadata.file_name AS file_name", "_metadata.file_block_start AS split_start", "value")
-
-
-def number_lines(text: DataFrame) -> DataFrame:
-    """Number the lines of each file from 1, without a shuffle, and keep them as a table in the shared folder.
-
-    A task reads a file split in order, so consecutive row ids number its lines, and a counting pass gives how
-    many lie in the file's earlier splits. Both passes use one cached scan, since a second scan could split
-    the files differently if the cluster has grown in between.
-    """
-    split = ["file_name", "split_start"]
-    lines_so_far = F.sum("n_lines").over(Window.partitionBy("file_name").orderBy("split_start"))
-    with cached(text.withColumn("row_id", F.monotonically_increasing_id())) as placed:
-        shifts = (
-            placed.groupBy(*split)
-            .agg(F.expr("count(*) AS n_lines"), F.expr("max(row_id) AS last_row_id"))
-            .select(*split, (lines_so_far - F.col("last_row_id")).alias("shift"))
-        )
-        numbered = lookup_join(placed, shifts, split, ["row_id"]).selectExpr(
-            "url_decode(replace(file_name, '+', '%2B')) AS file_name",
-            "row_id + shift AS line_no",
-            r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line_text",
-        )
-        return materialize(numbered)
-
-
 def _headers(lines: DataFrame) -> DataFrame:
     """The ``header`` fields of each file; null, or no row, if its first line is broken, empty or absent."""
     first_lines = lines.where("line_no = 1 AND line_text != ''")
     return first_lines.select("file_name", split_fields(F.col("line_text")).alias("header"))
 
 
+def record_lines(lines: DataFrame) -> DataFrame:
+    """The lines that are neither a header nor empty."""
+    return lines.where("line_no != 1 AND line_text != ''")
+
+
 def _records(lines: DataFrame) -> DataFrame:
-    body = lines.where("line_no != 1 AND line_text != ''")
-    return body.withColumn("fields", split_fields(F.col("line_text")))
+    return record_lines(lines).withColumn("fields", split_fields(F.col("line_text")))
+
+
+def _malformed() -> Column:
+    wrong_count = F.expr("size(fields) IS DISTINCT FROM n_fields")
+    return F.when(F.col("fields").isNull(), "quoting").when(wrong_count, "field_count")
 
 
 def parse_lines(lines: DataFrame, schema: CsvSchema) -> DataFrame:
@@ -135,14 +98,13 @@ def parse_lines(lines: DataFrame, schema: CsvSchema) -> DataFrame:
         return F.when(~F.array_contains(missing_words, written), written)
 
     # One array for all declared columns keeps the generated code small enough for the JVM to compile it.
-    arranged = lookup_join(_records(lines), layouts, ["file_name"], ["line_no"]).withColumn(
+    arranged = _records(lookup_join(lines, layouts, ["file_name"], ["line_no"])).withColumn(
         "texts", F.transform("places", text_at)
     )
     texts = {field.name: F.expr(f"get(texts, {index})") for index, field in enumerate(schema.fields)}
     well_typed = [matches(texts[name], TYPE_PATTERNS[kind]) for name, kind, _ in schema.fields if kind != "string"]
     reason = (
-        F.when(F.expr("fields IS NULL"), "quoting")
-        .when(F.expr("size(fields) IS DISTINCT FROM n_fields"), "field_count")
+        _malformed()
         .when(~reduce(and_, well_typed, F.lit(True)), "bad_value")
         .when(texts[schema.key].isNull() if schema.key else F.lit(False), "no_id")
     )
@@ -166,65 +128,100 @@ def rejected(parsed: DataFrame) -> DataFrame:
     return parsed.where("reason IS NOT NULL").select(*LINE_KEY, "line_text", "reason")
 
 
-def infer_types(lines: DataFrame, missing_words: tuple[str, ...] = MISSING_WORDS) -> DataFrame:
-    """Per file and header field: ``n_values``, ``n_missing`` and the narrowest type that holds the values.
+def _tally_columns(lines: DataFrame, missing_words: tuple[str, ...]) -> DataFrame:
+    """Per file and header field: ``n_values``, ``n_missing``, and for each type how many values fit it.
 
-    Whole numbers with gaps are 'double', as is a column without values. Lines with broken quoting or another
-    field count than the header are left out. Fields are tallied before they meet their header, so the join
-    sees a few rows per file however long the file is.
+    Fields are tallied before they meet their header, so the join sees a few rows per file however long it is.
     """
     value = F.col("value")
 
-    def all_match(pattern: str) -> Column:
-        return F.bool_and(matches(value, pattern))
-
     def by_place(fields: str, name: str) -> list[Column | str]:
         return ["file_name", F.size(fields).alias("n_fields"), F.posexplode_outer(fields).alias("place", name)]
 
     column = ["file_name", "n_fields", "place"]
+    counts = {"n_values": F.count(value), "n_missing": F.count_if(value.isNull())}
+    counts |= {f"n_{kind}": F.count_if(matches(value, pattern)) for kind, pattern in TYPE_PATTERNS.items()}
     tallies = (
         _records(lines)
         .select(*by_place("fields", "value"))
         .withColumn("value", F.when(~value.isin(*missing_words), value))
         .groupBy(*column)
-        .agg(
-            F.expr("count(value) AS n_values"),
-            F.expr("count_if(value IS NULL) AS n_missing"),
-            all_match(BOOLEAN).alias("booleans"),
-            all_match(INTEGER).alias("integers"),
-            all_match(NUMBER).alias("numbers"),
-        )
+        .agg(*(count.alias(name) for name, count in counts.items()))
     )
     named = _headers(lines).select(*by_place("header", "column_name")).where("place IS NOT NULL")
-    return named.join(tallies, column, "left").selectExpr(
+    return named.join(tallies, column, "left").fillna(0, list(counts))
+
+
+def infer_types(lines: DataFrame, missing_words: tuple[str, ...] = MISSING_WORDS) -> DataFrame:
+    """Per file and header field: ``n_values``, ``n_missing`` and the narrowest type that holds the values.
+
+    Whole numbers with gaps are 'double', as is a column without values. Lines with broken quoting or another
+    field count than the header are left out.
+    """
+    return _tally_columns(lines, missing_words).selectExpr(
         "file_name",
         "place + 1 AS column_no",
         "column_name",
-        "coalesce(n_values, 0) AS n_values",
-        "coalesce(n_missing, 0) AS n_missing",
-        """CASE WHEN booleans THEN 'boolean'
-                WHEN integers AND n_missing = 0 THEN 'integer'
-                WHEN NOT numbers THEN 'string'
-                ELSE 'double' END AS inferred_type""",
+        "n_values",
+        "n_missing",
+        """CASE WHEN n_values = 0 THEN 'double'
+                WHEN n_boolean = n_values THEN 'boolean'
+                WHEN n_bigint = n_values AND n_missing = 0 THEN 'integer'
+                WHEN n_double = n_values THEN 'double'
+                ELSE 'string' END AS inferred_type""",
     )
 
 
-def infer_schema(lines: DataFrame, missing_words: tuple[str, ...] = MISSING_WORDS) -> CsvSchema:
-    """A column for each header of any file, with the narrowest type that holds its values in all files.
+def infer_schema(
+    lines: DataFrame, missing_words: tuple[str, ...] = MISSING_WORDS, min_share: float = MIN_FITTING_SHARE
+) -> CsvSchema:
+    """A column for each header of any file, with the narrowest type that ``min_share`` of its values fit.
 
-    Columns are named in snake case and stand in the order in which the files, by name, first show them.
+    Whole numbers are chosen only if there is no other number. Columns are named in snake case and stand in the
+    order in which the files, by name, first show them.
     """
-    kinds = "collect_set(inferred_type) FILTER (WHERE n_values > 0)"
-    per_header = (
-        infer_types(lines, missing_words)
-        .groupBy("column_name")
-        .agg(F.expr("min(struct(file_name, column_no)) AS first_seen"), F.expr(f"sort_array({kinds}) AS kinds"))
-    )
+    totals = [F.sum(f"n_{kind}").alias(kind) for kind in ("values", *TYPE_PATTERNS)]
+    first_seen = F.expr("min(struct(file_name, place)) AS first_seen")
+    per_header = _tally_columns(lines, missing_words).groupBy("column_name").agg(first_seen, *totals)
     fields, taken = [], {*LINE_KEY, "line_text", "reason", "labelled"}
     for column in sorted(collect_at_most(per_header, MAX_COLUMNS, "headers"), key=lambda row: row.first_seen):
         name = re.sub(r"(?<=[a-z])(?=[A-Z])|(?<=[A-Z])(?=[A-Z][a-z])|\W+", "_", column.column_name).lower()
         while not name or name in taken:
             name += "_"
         taken.add(name)
-        fields.append(CsvField(name, _COMMON_TYPES.get(tuple(column.kinds), "string"), column.column_name))
+        if column["double"] >= min_share * column["values"]:
+            kind = "bigint" if column["bigint"] == column["double"] > 0 else "double"
+        else:
+            kind = "boolean" if column["boolean"] >= min_share * column["values"] else "string"
+        fields.append(CsvField(name, kind, column.column_name))
     return CsvSchema(tuple(fields), missing_words=missing_words)
+
+
+def typed_fields(
+    lines: DataFrame, types: DataFrame, missing_words: tuple[str, ...] = MISSING_WORDS
+) -> tuple[DataFrame, DataFrame]:
+    """A row per field of each well-formed line, and the other record lines with their reasons.
+
+    ``types`` is the result of `infer_types`. A field stands in the one of ``boolean_value``, ``integer_value``,
+    ``double_value`` and ``string_value`` that its column's type in its own file names.
+    """
+    described = F.sort_array(F.collect_list(F.struct("column_no", "column_name", "inferred_type")))
+    layouts = types.groupBy("file_name").agg(described.alias("layout"), F.count("*").alias("n_fields"))
+    judged = _records(lookup_join(lines, layouts, ["file_name"], ["line_no"])).withColumn("reason", _malformed())
+    cells = judged.select(*LINE_KEY, F.inline(F.when(F.col("reason").isNull(), F.arrays_zip("layout", "fields"))))
+    text = F.when(~F.col("fields").isin(*missing_words), F.col("fields"))
+    values = [
+        F.when(F.col("layout.inferred_type") == name, text.try_cast(kind)).alias(f"{name}_value")
+        for name, kind in INFERRED_TYPES.items()
+    ]
+    return cells.select(*LINE_KEY, "layout.*", *values), rejected(judged)
+
+
+def file_table(fields: DataFrame, types: DataFrame, file_name: str) -> DataFrame:
+    """One file of `typed_fields` as a table: ``line_no``, then the file's own columns with their own types."""
+    own = F.col("file_name") == file_name
+    columns = sorted(collect_at_most(types.where(own), MAX_COLUMNS, "columns"), key=lambda column: column.column_no)
+    values = [F.max(F.when(F.col("column_no") == c.column_no, F.col(f"{c.inferred_type}_value"))) for c in columns]
+    if not values:
+        raise FileNotFoundError(f"{file_name} was not loaded.")
+    return fields.where(own).groupBy("line_no").agg(*values).toDF("line_no", *(c.column_name for c in columns))

@@ -75,14 +75,17 @@ def rows_of(table: DataFrame) -> list[tuple]:
 @contextmanager
 def settings(spark, values: dict[str, str]):
     """Change session settings within the block."""
-    before = {name: spark.conf.get(name) for name in values}
+    before = {name: spark.conf.get(name, None) for name in values}
     try:
         for name, value in values.items():
             spark.conf.set(name, value)
         yield
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def run_side_by_side(spark, jobs, folder: str) -> dict:

@@ -1,6 +1,7 @@
 """Reading and writing real CSV files."""
 
 import csv
+import gzip
 import math
 from pathlib import Path
 
@@ -10,9 +11,11 @@ import pytest
 from marginfold.errors import DataError
 from marginfold.plans import manifests
 from marginfold.plans.manifests_sql import REJECTED_LINES
-from marginfold.runtime import small_table
-from marginfold.sources.csv_reader import read_lines
+from marginfold.runtime import shared_folder, small_table
+from marginfold.sources.csv_reader import file_table
+from marginfold.sources.line_reader import FileSelection, read_lines
 from marginfold.sources.outputs import Outputs
+from marginfold.streaming.manifests import stream_csv_upsert
 from tests.awkward import MANIFESTS
 from tests.helpers import assert_same_rows, csv_lines, rows_of, run_sql, settings, write_manifests
 
@@ -32,6 +35,67 @@ def test_lines_keep_their_numbers_when_files_are_split_across_tasks(spark, tmp_p
         assert rows_of(read_lines(spark, str(tmp_path))) == sorted(lines.itertuples(index=False, name=None))
 
 
+@pytest.mark.parametrize("job", [manifests.csv_ingest, stream_csv_upsert], ids=["batch", "stream"])
+@pytest.mark.parametrize("split_bytes", ["20", "1g"], ids=["several_tasks", "one_task"])
+def test_files_of_one_name_in_two_folders_stay_apart(spark, tmp_path, job, split_bytes):
+    inbox = tmp_path / "in 100%"
+    for day, text in {1: "PassengerId,Age,Spa\n1,10,500\n", 2: "PassengerId,Spa,Age\n2,700,30\n3,800,40\n"}.items():
+        (inbox / f"day={day}").mkdir(parents=True)
+        (inbox / f"day={day}" / "train.csv").write_text(text)
+    splitting = {"maxPartitionBytes": split_bytes, "openCostInBytes": "1", "minPartitionNum": "1"}
+    with settings(spark, {f"spark.sql.files.{name}": value for name, value in splitting.items()}):
+        found = rows_of(job(spark, str(inbox)).select("file_name", "line_no", "age", "spa"))
+    assert found == [("day=1/train.csv", 2, 10, 500), ("day=2/train.csv", 2, 30, 700), ("day=2/train.csv", 3, 40, 800)]
+
+
+def test_every_file_is_read_or_reported(spark, tmp_path):
+    inbox, text = tmp_path / "in", b"PassengerId\n1\n"
+    (inbox / "sub").mkdir(parents=True)
+    contents = dict.fromkeys(["Y.CSV", "sub/w.csv", "notes.txt", "_x.csv"], text)
+    for name, content in (contents | {"z.csv.gz": gzip.compress(text), "void.csv": b""}).items():
+        (inbox / name).write_bytes(content)
+
+    def read(*selection):
+        records = manifests.csv_ingest(spark, str(inbox), tmp_path / "out", *selection)
+        return [name for (name,) in rows_of(records.select("file_name"))]
+
+    assert read(FileSelection("*.txt")) == ["notes.txt"]
+    assert read() == ["Y.CSV", "sub/w.csv", "z.csv.gz"]
+    skipped = rows_of(Outputs(spark, tmp_path / "out")["skipped_files"].read())
+    assert skipped == [("_x.csv", "hidden"), ("notes.txt", "not_selected"), ("void.csv", "empty")]
+
+
+def test_a_stream_leaves_no_scratch_tables(spark, tmp_path):
+    write_manifests(tmp_path / "in", LINES)
+    before = set(Path(shared_folder(spark)).glob("*/stage-*"))
+    stream_csv_upsert(spark, str(tmp_path / "in"), tmp_path / "out")
+    assert set(Path(shared_folder(spark)).glob("*/stage-*")) == before
+
+
+def test_each_file_is_loaded_with_its_own_types(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    texts = {"a": 'Id,X,X\n007,TRUE,-inf\n\n8,NA,2\ncut\n"open', "b": 'Id\n7\n" x,"', "c": '"broken\n1', "d": "Id"}
+    for name, text in texts.items():
+        (tmp_path / "in" / f"{name}.csv").write_text(text)
+    fields = manifests.csv_load_per_file(spark, str(tmp_path / "in"), tmp_path / "out")
+    assert rows_of(fields) == [
+        ("a.csv", 2, 1, "Id", "integer", None, 7, None, None),
+        ("a.csv", 2, 2, "X", "boolean", True, None, None, None),
+        ("a.csv", 2, 3, "X", "double", None, None, -math.inf, None),
+        ("a.csv", 4, 1, "Id", "integer", None, 8, None, None),
+        ("a.csv", 4, 2, "X", "boolean", None, None, None, None),
+        ("a.csv", 4, 3, "X", "double", None, None, 2.0, None),
+        ("b.csv", 2, 1, "Id", "string", None, None, None, "7"),
+        ("b.csv", 3, 1, "Id", "string", None, None, None, " x,"),
+    ]
+    outputs = Outputs(spark, tmp_path / "out")
+    table = file_table(fields, outputs["columns"].read(), "a.csv")
+    assert table.dtypes[1:] == [("Id", "bigint"), ("X", "boolean"), ("X", "double")]
+    assert rows_of(table) == [(2, 7, True, -math.inf), (4, 8, None, 2.0)]
+    counts = rows_of(outputs["line_counts"].read())
+    assert counts == [("a.csv", 4, 2, 2), ("b.csv", 2, 2, 0), ("c.csv", 1, 0, 1), ("d.csv", 0, 0, 0)]
+
+
 def test_a_byte_order_mark_is_not_part_of_the_header(spark, tmp_path):
     (tmp_path / "a.csv").write_text("PassengerId\n007", "utf-8-sig")
     assert rows_of(manifests.csv_ingest(spark, str(tmp_path)).select("passenger_id")) == [("007",)]
@@ -62,6 +126,8 @@ def test_a_scan_infers_types_across_files(spark, tmp_path):
     (tmp_path / "a.csv").write_text("Id,VIPFlag,Unit Price,Blank,Reason\n1,true,2,,x\n2,NA,3,,7\ncut\n")
     (tmp_path / "b.csv").write_text("Unit Price,Id,VIPFlag,\n2.5,003,,9\n")
     scanned = manifests.csv_scan(spark, str(tmp_path))
+    assert rows_of(scanned.dropna(subset="reason").select(scanned.columns[:4])) == [("a.csv", 4, "cut", "field_count")]
+    scanned = scanned.where("reason IS NULL").drop("line_text", "reason")
     assert scanned.dtypes[2:] == [
         ("id", "bigint"),
         ("vip_flag", "boolean"),
@@ -77,13 +143,22 @@ def test_a_scan_infers_types_across_files(spark, tmp_path):
     ]
 
 
-@pytest.mark.parametrize("tables", ["small_dir", "awkward_dir"])
-def test_a_scan_keeps_every_well_formed_line(spark, request, tables):
+def test_a_few_mistyped_values_do_not_make_a_column_text(spark, medium_dir):
+    scanned = manifests.csv_scan(spark, medium_dir)
+    types = dict(scanned.dtypes)
+    assert [types[name] for name in ("passenger_id", "age", "transported")] == ["string", "double", "boolean"]
+    assert not scanned.where("reason = 'bad_value' AND line_text IS NOT NULL").isEmpty()
+
+
+@pytest.mark.parametrize("tables", ["medium_dir", "awkward_dir"])
+def test_a_scan_accounts_for_every_line(spark, request, tables):
     folder = request.getfixturevalue(tables)
-    malformed = f"SELECT file_name, line_no FROM ({REJECTED_LINES}) WHERE reason IN ('quoting', 'field_count')"
+    is_malformed = "reason IN ('quoting', 'field_count')"
     records = "SELECT file_name, line_no FROM manifest_lines WHERE line_no > 1 AND line_text != ''"
     scanned, declared = manifests.csv_scan(spark, folder), manifests.csv_ingest(spark, folder)
-    assert_same_rows(scanned.select("file_name", "line_no"), run_sql(f"{records} EXCEPT {malformed}", folder))
+    assert_same_rows(scanned.select("file_name", "line_no"), run_sql(records, folder))
+    malformed = run_sql(f"SELECT * FROM ({REJECTED_LINES}) WHERE {is_malformed}", folder)
+    assert_same_rows(scanned.where(is_malformed).select(malformed.column_names), malformed)
     texts = ["file_name", "line_no", "passenger_id", "home_planet"]
     assert set(rows_of(declared.select(texts))) <= set(rows_of(scanned.select(texts)))
 
