@@ -11,3 +11,7 @@ class SchemaError(DataError):
 
 class NotEnoughData(DataError):
     """The rows cannot support a fit: a column has no values, or a class has no rows."""
+
+
+class NotConverged(DataError):
+    """A fit had not reached its minimum within the allowed passes, so it has no model to give."""

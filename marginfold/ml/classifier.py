@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import logging
 import time
 from typing import Any, NamedTuple
@@ -19,6 +20,11 @@ from marginfold.runtime import small_table
 
 logger = logging.getLogger(__name__)
 
+FIT_SCHEMA = (
+    "c double, gamma double, n_fitted bigint, n_vectors int, n_passes int, fit_seconds double, "
+    "kernel_error double, at_ceiling boolean"
+)
+
 
 class Fit(NamedTuple):
     """A fitted pipeline that ends in the classifier, and how long fitting took."""
@@ -34,8 +40,7 @@ class Fit(NamedTuple):
         """One row that describes the fit."""
         svm = self.svm
         row = (svm["c"], svm["gamma"], svm["n_fitted"], len(svm["vectors"]), svm["n_passes"], self.seconds)
-        schema = "c double, gamma double, n_fitted bigint, n_vectors int, n_passes int, fit_seconds double"
-        return small_table(spark, [row], schema)
+        return small_table(spark, [(*row, svm["kernel_error"], svm["at_ceiling"])], FIT_SCHEMA)
 
 
 def classifier_pipeline(roles: ColumnRoles, **svm_settings: Any) -> Pipeline:
@@ -61,6 +66,12 @@ def fit_cleaned(cleaned: DataFrame, roles: ColumnRoles, **svm_settings: Any) ->
     return _timed_fit(Pipeline(stages=[Encoder.for_roles(roles), KernelSVC(**svm_settings)]), cleaned)
 
 
+def fit_digest(rows: DataFrame, settings: object) -> str:
+    """A name that is the same for the same rows, in any order, and the same settings."""
+    content = rows.agg(F.count("*"), F.sum(F.xxhash64(*rows.columns).cast("decimal(20)"))).first()
+    return hashlib.sha256(repr((tuple(content), rows.columns, settings)).encode()).hexdigest()[:16]
+
+
 def predict(model: PipelineModel, valid: DataFrame) -> DataFrame:
     """Valid raw rows, unchanged, with ``margin`` and ``predicted``."""
     return model.transform(valid.withColumn("_raw", F.struct("*"))).select("_raw.*", "margin", "predicted")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml import Estimator, Model
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from marginfold.errors import NotEnoughData
@@ -35,26 +35,37 @@ class Cleaner(_CleanerParams, Estimator):
         return cls(amounts=roles.amounts, categories=roles.categories, bins=roles.bins)
 
     def _fit(self, dataset: DataFrame) -> CleanerModel:
+        return self._fit_each(dataset, F.lit(-1), 1)[0]
+
+    def fit_without_each_fold(self, dataset: DataFrame, n_folds: int) -> list[CleanerModel]:
+        """For each ``fold`` in order, the fills of all other folds. One scan serves them all."""
+        return self._fit_each(dataset, F.col("fold"), n_folds)
+
+    def _fit_each(self, rows: DataFrame, fold: Column, n_folds: int) -> list[CleanerModel]:
         categories, numbers = self["categories"], [bins.source for bins in self._bins()]
-        fills = _modes_and_medians(dataset, categories, numbers) if categories or numbers else {}
-        if empty := [name for name in (*categories, *numbers) if name not in fills]:
+        fills = [{} for _ in range(n_folds)]
+        for row in _modes_and_medians(rows, categories, numbers, fold, n_folds) if categories or numbers else []:
+            fills[row.without][row.column_name] = row.mode_value if row.column_name in categories else row.median
+        if empty := [name for name in (*categories, *numbers) if any(name not in own for own in fills)]:
             raise NotEnoughData(f"There are no values to learn a fill from in: {', '.join(empty)}.")
-        return CleanerModel(fills=fills, **self.settings())
+        return [CleanerModel(fills=own, **self.settings()) for own in fills]
 
 
-def _modes_and_medians(rows: DataFrame, categories: Sequence[str], numbers: Sequence[str]) -> dict[str, str | float]:
-    """The mode of each category and the median of each number that has values, from one table of counts."""
-    cells = rows.select(melt_mixed(as_text(categories), {name: fill_number(F.col(name), None) for name in numbers}))
-    counts, few_values = settle(cells.groupBy("column_name", "text", "number").count())
+def _modes_and_medians(
+    rows: DataFrame, categories: Sequence[str], numbers: Sequence[str], fold: Column, n_folds: int
+) -> list[Row]:
+    """The mode of each category and the median of each number ``without`` each fold, from one table of counts."""
+    cells = melt_mixed(as_text(categories), {name: fill_number(F.col(name), None) for name in numbers})
+    outside = F.array(*(F.count_if(F.col("fold") != left_out) for left_out in range(n_folds))).alias("outside")
+    counted = rows.select(fold.alias("fold"), cells).groupBy("column_name", "text", "number").agg(outside)
+    counts, few_values = settle(counted)
 
     def counts_of(kind: str) -> DataFrame:
-        return counts.selectExpr("column_name", f"{kind} AS value", "count AS n").where("value IS NOT NULL")
+        each = counts.selectExpr("column_name", f"{kind} AS value", "posexplode(outside) AS (without, n)")
+        return each.where("value IS NOT NULL AND n > 0")
 
-    found = [modes(counts_of("text"), ["column_name"]), medians(counts_of("number"), ["column_name"], few_values)]
-    return {
-        row.column_name: row.mode_value if row.column_name in categories else row.median
-        for row in union_all(found).collect()
-    }
+    groups = ["without", "column_name"]
+    return union_all([modes(counts_of("text"), groups), medians(counts_of("number"), groups, few_values)]).collect()
 
 
 class CleanerModel(_CleanerParams, Model):

@@ -6,8 +6,8 @@ Chan, Golub and Mulet (1999), called a row's *bend* here, they do not. It needs
 tasks work out again from the earlier iterates instead of keeping it. So a pass has no state and can be retried
 anywhere.
 
-Loss and gradient, which fix where the minimum lies, are exact sums over all rows. The Hessian only shapes the
-steps towards it and costs far more per row. On large tables it is therefore an unbiased estimate, from the rows
+Loss and gradient, which fix where the minimum lies, are exact sums over all rows. The Hessian shapes the
+steps towards it and costs far more per row. A request may therefore ask for an unbiased estimate, from the rows
 that bend the loss most and a seeded share of the others.
 """
 
@@ -26,6 +26,7 @@ from marginfold.ml.training_set import TrainingSet
 
 BLOCK_ROWS = 512
 FAN_IN = 32
+COLLECTED_BYTES = 64 * 1024 * 1024
 
 _PACKED_SCHEMA = "request int, packed binary"
 
@@ -60,7 +61,7 @@ class Sums(NamedTuple):
 
 
 def sum_over_rows(training: TrainingSet, requests: dict[int, Request]) -> dict[int, Sums]:
-    """Answer all requests in one pass. The tasks' sums are added in a tree, `FAN_IN` at a time."""
+    """Answer all requests in one pass. The tasks' sums are added in a tree until they are few and small."""
 
     def sum_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scratch = np.empty(BLOCK_ROWS * max(request.exponents.shape[1] for request in requests.values()))
@@ -76,7 +77,8 @@ def sum_over_rows(training: TrainingSet, requests: dict[int, Request]) -> dict[i
 
     sums = training.rows.mapInArrow(sum_task, _PACKED_SCHEMA)
     n_parts, part = training.n_tasks, "spark_partition_id()"
-    while n_parts > FAN_IN:
+    part_bytes = sum(4 * request.exponents.shape[1] ** 2 for request in requests.values())
+    while n_parts > np.clip(COLLECTED_BYTES // part_bytes, 1, FAN_IN):
         merged = sums.withColumn("part", F.expr(f"{part} DIV {FAN_IN}")).groupBy("request", "part")
         sums = merged.applyInArrow(add_up, f"{_PACKED_SCHEMA}, part bigint")
         n_parts, part = math.ceil(n_parts / FAN_IN), "part"

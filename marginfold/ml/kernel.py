@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 TILE_ROWS = 384
 RANKING_DECIMALS = 9
 
+# Added to the diagonal of a kernel matrix, which is all but singular.
+KERNEL_JITTER = 1e-8
+
 NEIGHBOURS_TYPE = "array<struct<order: double, vector_id: bigint, similarity: double, contribution: double>>"
 
 

@@ -2,41 +2,122 @@
 
 They are k-means centres, which approximate a kernel far better than as many random rows (Zhang, Tsang and
 Kwok, 2008). Only their placing rests on a sample, of a fixed size; the fit that follows uses every row.
+
+How many there are follows from the *kernel error*: the share of a row's squared length in the kernel's feature space
+that the landmarks cannot express, on average. Folds, searches and final fits all use this one rule.
 """
 
 from __future__ import annotations
 
+import logging
+import math
+import threading
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import functions as F
 
-from marginfold.ml.kernel import to_matrix
+from marginfold.errors import DataError
+from marginfold.ml.kernel import KERNEL_JITTER, exponent_weights, gram, similarities, to_matrix
 from marginfold.ml.training_set import TrainingSet
+from marginfold.operators.sampling import SEED
+
+logger = logging.getLogger(__name__)
 
-CANDIDATES_PER_LANDMARK = 8
+AUTO = "auto"
+FEWEST_LANDMARKS = 256
 LLOYD_STEPS = 4
+PROBE_ROWS = 256
+MAX_CANDIDATE_BYTES = 512 * 1024 * 1024
+
+
+class LandmarkRule(NamedTuple):
+    """With 'auto', the count doubles until the kernel error is at most ``kernel_error``, up to ``max_landmarks``."""
+
+    n_landmarks: int | str = AUTO
+    max_landmarks: int = 2000
+    kernel_error: float = 0.15
+    candidates_per_landmark: int = 8
+    seed: int = SEED
+
+    @property
+    def counts(self) -> list[int]:
+        if self.n_landmarks != AUTO:
+            return [int(self.n_landmarks)]
+        n_doublings = math.ceil(math.log2(self.max_landmarks / FEWEST_LANDMARKS))
+        return [*(FEWEST_LANDMARKS << step for step in range(n_doublings)), self.max_landmarks]
+
+    @property
+    def n_candidates(self) -> int:
+        return self.counts[-1] * self.candidates_per_landmark
 
 
 class Candidates(NamedTuple):
-    """Sampled feature vectors, how many training rows each stands for, and the fold it came from."""
+    """Sampled distinct rows by ascending draw: their vectors, their copies and the folds that they came from."""
 
     points: np.ndarray
     weights: np.ndarray
     folds: np.ndarray
+    draws: np.ndarray
+
+
+class Landmarks(NamedTuple):
+    """``at_ceiling`` says that ``max_landmarks``, not the aim for the kernel error, settled their number."""
+
+    points: np.ndarray
+    kernel_error: float
+    at_ceiling: bool
 
 
 def draw_candidates(training: TrainingSet, count: int) -> Candidates:
     """A priority sample (Duffield, Lund and Thorup, 2007) of at most ``count`` distinct rows.
 
-    A threshold that about twice as many rows pass keeps the tasks from each offering ``count`` of them.
+    A threshold that about twice as many rows pass keeps the tasks from each offering ``count`` of them. The sample
+    is checked in bytes, which also bounds the landmarks that tasks are sent.
     """
-    threshold = (2 * count + 50) / training.moments().n_distinct
+    moments = training.moments()
+    if min(count, moments.n_distinct) * moments.total.nbytes > MAX_CANDIDATE_BYTES:
+        raise DataError(f"{count:,} vectors of {len(moments.total):,} numbers are too many; lower max_landmarks.")
+    threshold = (2 * count + 50) / moments.n_distinct
     rows = training.rows.selectExpr("cast(features AS array<float>)", "weight", "fold", "draw / weight AS draw")
     chosen = rows.where(F.col("draw") <= threshold).orderBy("draw").limit(count).toArrow()
-    rarest = 1 / chosen["draw"][-1].as_py() if len(chosen) == count else 1
-    weights = np.maximum(chosen["weight"].to_numpy(), rarest)
-    return Candidates(to_matrix(chosen["features"].combine_chunks()), weights, chosen["fold"].to_numpy())
+    others = (chosen[name].to_numpy() for name in ("weight", "fold", "draw"))
+    return Candidates(to_matrix(chosen["features"].combine_chunks()), *others)
+
+
+class LandmarkLadder:
+    """The landmarks of each count of a rule, placed once when first needed. Threads may share it."""
+
+    def __init__(self, candidates: Candidates, rule: LandmarkRule):
+        self.candidates, self.rule = candidates, rule
+        self._placed: dict[int, np.ndarray] = {}
+        self._locks = {count: threading.Lock() for count in rule.counts}
+
+    def choose(self, gamma: float) -> Landmarks:
+        """The error is measured on the last candidates, the least frequent rows, which only the top count uses."""
+        for count in self.rule.counts:
+            points = self._of_count(count)
+            error = float(unexplained(self.candidates.points[-PROBE_ROWS:].astype(float), points, gamma).mean())
+            if error <= self.rule.kernel_error or self.rule.n_landmarks != AUTO:
+                return Landmarks(points, error, at_ceiling=False)
+        logger.info("With gamma %.3g, the ceiling of %d landmarks leaves a kernel error of %.2f", gamma, count, error)
+        return Landmarks(points, error, at_ceiling=True)
+
+    def _of_count(self, count: int) -> np.ndarray:
+        points, weights, _, draws = self.candidates
+        size = count * self.rule.candidates_per_landmark
+        with self._locks[count]:
+            if count not in self._placed:
+                stands_for = np.maximum(weights[:size], 1 / draws[size - 1] if len(draws) >= size else 1)
+                self._placed[count] = place_landmarks(points[:size], stands_for, count, self.rule.seed)
+            return self._placed[count]
+
+
+def unexplained(points: np.ndarray, landmarks: np.ndarray, gamma: float) -> np.ndarray:
+    """Each point's kernel error, from 0 at a landmark to 1 far from all of them."""
+    values = similarities(points, exponent_weights(landmarks, gamma)).T
+    shares = np.linalg.solve(gram(landmarks, gamma) + KERNEL_JITTER * np.eye(len(landmarks)), values)
+    return np.clip(1 - (values * shares).sum(axis=0), 0, 1)
 
 
 def place_landmarks(points: np.ndarray, weights: np.ndarray, count: int, seed: int) -> np.ndarray:
@@ -65,9 +146,3 @@ def _spread_seeds(points: np.ndarray, weights: np.ndarray, count: int, generator
         chances = np.minimum(chances, pull) if seeds else pull
         seeds.append(chosen)
     return points[seeds]
-
-
-def choose_landmarks(training: TrainingSet, count: int, seed: int) -> np.ndarray:
-    """At most ``count`` points that cover all rows."""
-    candidates = draw_candidates(training, count * CANDIDATES_PER_LANDMARK)
-    return place_landmarks(candidates.points, candidates.weights, count, seed)

@@ -14,37 +14,46 @@ from __future__ import annotations
 
 import logging
 import math
-import warnings
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from itertools import repeat
 from typing import NamedTuple
 
 import numpy as np
 
-from marginfold.errors import NotEnoughData
+from marginfold.errors import NotConverged, NotEnoughData
 from marginfold.ml import hinge
-from marginfold.ml.kernel import exponent_weights, gram
+from marginfold.ml.kernel import KERNEL_JITTER, exponent_weights, gram
 from marginfold.ml.training_set import Moments, TrainingSet
 
 logger = logging.getLogger(__name__)
 
-SMOOTHING = 0.02
-TOLERANCE = 1e-3
-MAX_PASSES = 60
+ALL_ROWS = 0
 
 # The smoothing shrinks by this factor after the first step, and after each that promised less than this gain.
 SMOOTHING_DECAY = 0.25
 SETTLED_GAIN = 0.1
 
-# Added to the diagonals of the kernel matrix and, relatively, of the Hessian, which are all but singular.
-KERNEL_JITTER = 1e-8
+# Added, relatively, to the diagonal of the Hessian, which is all but singular.
 DAMPING = 1e-12
 
-# The Hessian takes at least this many rows per landmark, and at least as many as it costs to take all rows
-# with the second number of landmarks, which is next to nothing.
-HESSIAN_ROWS_PER_LANDMARK = 32
+# A Hessian of all rows with this many landmarks costs next to nothing, so a sample is never cheaper than that.
 CHEAP_LANDMARKS = 12
 
 
+class SolverSettings(NamedTuple):
+    """A fit ends when a further step would gain less than ``tolerance``, relatively, or fails after ``max_passes``.
+
+    Loss and gradient always come from all rows. The Hessian, which shapes the steps and estimates that gain, comes
+    from at least ``hessian_rows`` distinct rows per landmark, or from all of them with `ALL_ROWS`.
+    """
+
+    smoothing: float = 0.02
+    tolerance: float = 1e-3
+    max_passes: int = 60
+    hessian_rows: int = 32
+
+
 class Prior(NamedTuple):
     """The quadratic term of the objective: half of (w - centre)' curvature (w - centre)."""
 
@@ -78,42 +87,44 @@ def require_two_classes(moments: Moments) -> None:
 
 
 def solve(
-    training: TrainingSet, problems: Sequence[Problem], smoothing: float = SMOOTHING, tolerance: float = TOLERANCE
+    training: TrainingSet, problems: Sequence[Problem], settings: SolverSettings = SolverSettings()
 ) -> list[Solution]:
-    """Fit all problems in shared passes, until a further step would gain less than ``tolerance``, relatively."""
+    """Fit all problems in shared passes. Raises `NotConverged` rather than return an unfinished one."""
     n_distinct = training.moments().n_distinct
-    descents = [_Descent(problem, smoothing, tolerance, n_distinct) for problem in problems]
-    for n_passes in range(1, MAX_PASSES + 1):
+    descents = [_Descent(problem, settings, n_distinct) for problem in problems]
+    for n_passes in range(1, settings.max_passes + 1):
         requests = {index: descent.request() for index, descent in enumerate(descents) if not descent.done}
-        for index, sums in hinge.sum_over_rows(training, requests).items():
-            descents[index].advance(sums, n_passes)
+        sums = hinge.sum_over_rows(training, requests)
+        with ThreadPoolExecutor() as pool:
+            list(pool.map(_Descent.advance, [descents[index] for index in sums], sums.values(), repeat(n_passes)))
         n_done = sum(descent.done for descent in descents)
         logger.debug("Pass %d over %d distinct rows: %d of %d fits done", n_passes, n_distinct, n_done, len(descents))
         if n_done == len(descents):
-            break
-    else:
-        warnings.warn(f"The fit had not converged after {MAX_PASSES} passes.", RuntimeWarning, stacklevel=2)
-    return [descent.best for descent in descents]
+            return [descent.best for descent in descents]
+    raise NotConverged(f"The fit had not converged after {settings.max_passes} passes; raise max_passes.")
+
+
+def require_positive(**settings: float) -> None:
+    if not all(0 < value < math.inf for value in settings.values()):
+        raise ValueError(f"{' and '.join(settings)} must be positive and finite.")
 
 
 class _Descent:
     """The iterates of one problem."""
 
-    def __init__(self, problem: Problem, final_smoothing: float, tolerance: float, n_distinct: int):
-        if not (0 < problem.c < math.inf and 0 < problem.gamma < math.inf):
-            raise ValueError("c and gamma must be positive and finite.")
-        self.problem, self.final_smoothing, self.tolerance = problem, final_smoothing, tolerance
-        self.prior = problem.prior or _kernel_norm(problem.landmarks, problem.gamma)
+    def __init__(self, problem: Problem, settings: SolverSettings, n_distinct: int):
+        self.problem, self.settings = problem, settings
+        self.prior = problem.prior or kernel_norm(problem.landmarks, problem.gamma)
         # A column of zeros gives exp(0) = 1 for every row, which carries the intercept.
         self.exponents = np.pad(exponent_weights(problem.landmarks, problem.gamma), [(0, 0), (0, 1)])
-        self.iterates, self.smoothings = [self.prior.centre], [max(final_smoothing, 1.0)]
+        self.iterates, self.smoothings = [self.prior.centre], [max(settings.smoothing, 1.0)]
         self.n_distinct, self.mean_bend = n_distinct, 0.5
         self.best: Solution | None = None
         self.done = False
 
     def request(self) -> hinge.Request:
-        n_landmarks = len(self.problem.landmarks)
-        share = max(HESSIAN_ROWS_PER_LANDMARK * n_landmarks / self.n_distinct, CHEAP_LANDMARKS / n_landmarks)
+        n_landmarks, n_rows = len(self.problem.landmarks), self.settings.hessian_rows
+        share = 1 if n_rows == ALL_ROWS else max(n_rows * n_landmarks / self.n_distinct, CHEAP_LANDMARKS / n_landmarks)
         iterates = np.array(self.iterates)
         return hinge.Request(self.exponents, self.problem.view, iterates, self.smoothings, share, self.mean_bend)
 
@@ -129,15 +140,15 @@ class _Descent:
         gradient, curvature = pull + c * sums.gradient, self.prior.curvature + c * sums.hessian
         step = np.linalg.solve(curvature + DAMPING * np.diag(np.diag(curvature)), gradient)
         gain = gradient @ step / 2 / objective
-        self.done = smoothing <= self.final_smoothing and gain <= self.tolerance
+        self.done = smoothing <= self.settings.smoothing and gain <= self.settings.tolerance
         if self.best is None or gain < SETTLED_GAIN:
-            smoothing = max(self.final_smoothing, smoothing * SMOOTHING_DECAY)
+            smoothing = max(self.settings.smoothing, smoothing * SMOOTHING_DECAY)
         self.best = Solution(weights, float(objective), curvature, int(sums.n_correct), n_passes)
         self.mean_bend = sums.total_bend / self.n_distinct
         self.iterates.append(weights - step)
         self.smoothings.append(smoothing)
 
 
-def _kernel_norm(landmarks: np.ndarray, gamma: float) -> Prior:
+def kernel_norm(landmarks: np.ndarray, gamma: float) -> Prior:
     penalty = gram(landmarks, gamma) + KERNEL_JITTER * np.eye(len(landmarks))
     return Prior(np.zeros(len(landmarks) + 1), np.pad(penalty, (0, 1)))

@@ -10,15 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marginfold.ml.kernel import gram, kernel_projection, kernel_sum
-from marginfold.ml.landmarks import choose_landmarks
-from marginfold.ml.solver import SMOOTHING, TOLERANCE, Problem, Solution, require_two_classes, solve
+from marginfold.ml.landmarks import LandmarkLadder, LandmarkRule, Landmarks, draw_candidates
+from marginfold.ml.solver import Problem, Solution, SolverSettings, require_positive, require_two_classes, solve
 from marginfold.ml.stage import Stage, param
 from marginfold.ml.training_set import TrainingSet, scale_gamma, training_set
-from marginfold.operators.sampling import SEED
 
 SCALE = "scale"
-AUTO = "auto"
-FEWEST_LANDMARKS, MOST_LANDMARKS = 512, 2000
 SHARPEST_AT_C = 100
 EIGENVALUE_FLOOR = 1e-10
 
@@ -26,47 +23,70 @@ EIGENVALUE_FLOOR = 1e-10
 class _KernelParams(Stage):
     gamma = param("gamma", "the kernel width, or 'scale' to derive it from the variance of the features")
     n_landmarks = param("n_landmarks", "the most vectors that the kernel is expanded in, or 'auto'")
+    max_landmarks = param("max_landmarks", "the ceiling for 'auto'")
+    kernel_error = param("kernel_error", "the mean share of the kernel that 'auto' may leave unexplained")
+    candidates_per_landmark = param("candidates_per_landmark", "how many sampled rows place each landmark")
     seed = param("seed", "seed of the choice of landmarks")
-    defaults = {"gamma": SCALE, "n_landmarks": AUTO, "seed": SEED}
+    defaults = {"gamma": SCALE, **LandmarkRule()._asdict()}
 
-    def _kernel_for(self, training: TrainingSet) -> tuple[float, np.ndarray]:
-        """Gamma and the landmarks. With 'auto', a kernel narrower than the default gets more in proportion."""
-        moments = training.moments()
-        default = scale_gamma(moments.mean, moments.variance)
+    def landmark_rule(self) -> LandmarkRule:
+        return LandmarkRule(*(self[name] for name in LandmarkRule._fields))
+
+    def gamma_or(self, default: float) -> float:
         gamma = default if self["gamma"] == SCALE else float(self["gamma"])
-        count = self["n_landmarks"]
-        if count == AUTO:
-            count = int(np.clip(FEWEST_LANDMARKS * (gamma / default), FEWEST_LANDMARKS, MOST_LANDMARKS))
-        return gamma, choose_landmarks(training, count, self["seed"])
+        require_positive(gamma=gamma)
+        return gamma
+
+    def kernel_for(self, training: TrainingSet) -> tuple[float, Landmarks]:
+        moments, rule = training.moments(), self.landmark_rule()
+        gamma = self.gamma_or(scale_gamma(moments.mean, moments.variance))
+        return gamma, LandmarkLadder(draw_candidates(training, rule.n_candidates), rule).choose(gamma)
 
 
 class KernelSVC(_KernelParams, Estimator):
     """Fits ``features`` (an array of numbers) to ``label`` (0 or 1). Every row takes part.
 
-    Time grows with rows times ``n_landmarks``. While there are no more distinct rows than landmarks, the fit is
-    exact up to ``smoothing`` and ``tolerance``; see `marginfold.ml.solver` for the method.
+    Time grows with rows times landmarks; see `marginfold.ml.landmarks` for their number. While there are no more
+    distinct rows than landmarks, the fit is exact up to ``smoothing`` and ``tolerance``; see `marginfold.ml.solver`.
     """
 
     c = param("c", "the penalty on hinge loss")
     smoothing = param("smoothing", "how far around its corner the hinge is smoothed at most in the end")
     tolerance = param("tolerance", "stop when a step would lower the objective by less than this share")
-    defaults = {**_KernelParams.defaults, "c": 1.0, "smoothing": SMOOTHING, "tolerance": TOLERANCE}
+    max_passes = param("max_passes", "fail if the fit needs more passes over the rows")
+    hessian_rows = param("hessian_rows", "distinct rows per landmark that shape each step, or 0 for all rows")
+    defaults = {**_KernelParams.defaults, "c": 1.0, **SolverSettings()._asdict()}
 
     def _fit(self, dataset: DataFrame) -> KernelSVCModel:
         with training_set(dataset, self["seed"]) as training:
             return self.fit_prepared(training)
 
-    def problem(self, training: TrainingSet) -> Problem:
-        require_two_classes(training.moments())
-        return Problem(float(self["c"]), *self._kernel_for(training))
+    def solver_settings(self) -> SolverSettings:
+        require_positive(c=float(self["c"]))
+        # The pull of the smoothed hinge on rows outside the margin grows with C times the smoothing squared.
+        smoothing = self["smoothing"] / math.sqrt(np.clip(float(self["c"]), 1, SHARPEST_AT_C))
+        return SolverSettings(smoothing, self["tolerance"], self["max_passes"], self["hessian_rows"])
 
     def fit_prepared(self, training: TrainingSet) -> KernelSVCModel:
         """Fit rows that several fits share."""
-        problem = self.problem(training)
-        # The pull of the smoothed hinge on rows outside the margin grows with C times the smoothing squared.
-        smoothing = self["smoothing"] / math.sqrt(np.clip(problem.c, 1, SHARPEST_AT_C))
-        [solution] = solve(training, [problem], smoothing, self["tolerance"])
-        return KernelSVCModel.of(problem, solution, training.moments().n_rows)
+        require_two_classes(training.moments())
+        gamma, landmarks = self.kernel_for(training)
+        problem = Problem(float(self["c"]), gamma, landmarks.points)
+        [solution] = solve(training, [problem], self.solver_settings())
+        return self.model_of(problem, solution, landmarks, training.moments().n_rows)
+
+    def model_of(self, problem: Problem, solution: Solution, landmarks: Landmarks, n_fitted: int) -> KernelSVCModel:
+        return KernelSVCModel(
+            c=problem.c,
+            gamma=problem.gamma,
+            vectors=problem.landmarks.tolist(),
+            weights=solution.weights[:-1].tolist(),
+            intercept=float(solution.weights[-1]),
+            n_fitted=n_fitted,
+            n_passes=solution.n_passes,
+            kernel_error=landmarks.kernel_error,
+            at_ceiling=landmarks.at_ceiling,
+        )
 
 
 class KernelSVCModel(Stage, Model):
@@ -79,19 +99,8 @@ class KernelSVCModel(Stage, Model):
     intercept = param("intercept", "the margin far from all vectors")
     n_fitted = param("n_fitted", "the number of training rows")
     n_passes = param("n_passes", "how many passes over them the fit took")
-
-    @classmethod
-    def of(cls, problem: Problem, solution: Solution, n_fitted: int, **more) -> KernelSVCModel:
-        return cls(
-            c=problem.c,
-            gamma=problem.gamma,
-            vectors=problem.landmarks.tolist(),
-            weights=solution.weights[:-1].tolist(),
-            intercept=float(solution.weights[-1]),
-            n_fitted=n_fitted,
-            n_passes=solution.n_passes,
-            **more,
-        )
+    kernel_error = param("kernel_error", "the mean share of the kernel that the vectors leave unexplained")
+    at_ceiling = param("at_ceiling", "whether max_landmarks kept that error above the aim")
 
     def margin(self) -> Column:
         """The margin of the row's ``features``."""
@@ -105,10 +114,12 @@ class KernelSVCModel(Stage, Model):
 class KernelMap(_KernelParams, Estimator):
     """Learns short vectors whose dot products approximate the kernel, as input for any linear method."""
 
+    defaults = {**_KernelParams.defaults, "kernel_error": 0.06}
+
     def _fit(self, dataset: DataFrame) -> KernelMapModel:
         with training_set(dataset.withColumn("label", F.lit(0)), self["seed"]) as training:
-            gamma, landmarks = self._kernel_for(training)
-        return KernelMapModel(gamma=gamma, vectors=landmarks.tolist())
+            gamma, landmarks = self.kernel_for(training)
+        return KernelMapModel(gamma=gamma, vectors=landmarks.points.tolist())
 
 
 class KernelMapModel(Stage, Model):

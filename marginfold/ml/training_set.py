@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from functools import reduce
 from typing import NamedTuple
 
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marginfold.errors import DataError, NotEnoughData
+from marginfold.ml import blas
 from marginfold.operators.sampling import SEED
 from marginfold.runtime import cached, collect_at_most, materialize, spread
 
@@ -64,13 +65,18 @@ class TrainingSet:
     Each row has its count as ``weight`` and a seeded ``draw`` from 0 to 1. `training_set` makes one.
     """
 
-    def __init__(self, distinct: DataFrame):
+    def __init__(self, distinct: DataFrame, caches: ExitStack):
         self._by_fold = _moments_by_fold(distinct)
         n_distinct = self.moments().n_distinct
         cores = distinct.sparkSession.sparkContext.defaultParallelism
         busy_cores = min(cores, max(2, math.ceil(n_distinct / MIN_TASK_ROWS)))
-        self.n_tasks = max(busy_cores, math.ceil(n_distinct / MAX_TASK_ROWS))
-        self.rows = distinct.coalesce(self.n_tasks)
+        fewest_tasks = math.ceil(n_distinct / MAX_TASK_ROWS)
+        self.n_tasks = max(busy_cores, fewest_tasks)
+        if fewest_tasks > 1 and fewest_tasks > distinct.rdd.getNumPartitions():
+            self.rows = caches.enter_context(cached(distinct.repartition(self.n_tasks, "draw"), eager=True))
+            distinct.unpersist()
+        else:
+            self.rows = distinct.coalesce(self.n_tasks)
 
     def fold_sizes(self) -> dict[int, int]:
         return {fold: moments.n_rows for fold, moments in self._by_fold.items()}
@@ -97,8 +103,9 @@ def training_set(encoded: DataFrame, seed: int = SEED, for_tuning: bool = False)
         .groupBy("features", "label", "fold")
         .agg(F.expr("count(*) AS weight"), F.expr(f"{row_hash} / pow(2, 64) + 0.5 AS draw"))
     )
-    with cached(spread(materialize(distinct), reused=True) if for_tuning else distinct) as rows:
-        yield TrainingSet(rows)
+    with blas.single_threaded(), ExitStack() as caches:
+        rows = caches.enter_context(cached(spread(materialize(distinct), reused=True) if for_tuning else distinct))
+        yield TrainingSet(rows, caches)
 
 
 def _moments_by_fold(distinct: DataFrame) -> dict[int, Moments]:

@@ -2,6 +2,7 @@ import os
 
 import pytest
 
+from marginfold.ml import blas
 from marginfold.session import session_builder
 from tests.awkward import write_awkward_tables
 
@@ -25,6 +26,12 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(scope="session", autouse=True)
+def single_threaded_brute_force():
+    with blas.single_threaded():
+        yield
+
+
 def sample_dir(name):
     if "TEST_DATA_DIR" not in os.environ:
         pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)

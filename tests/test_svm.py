@@ -8,7 +8,7 @@ import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 
-from marginfold.errors import DataError, NotEnoughData
+from marginfold.errors import DataError, NotConverged, NotEnoughData
 from marginfold.ml import hinge, solver
 from marginfold.ml.classifier import classify
 from marginfold.ml.incremental import IncrementalSVC
@@ -75,14 +75,14 @@ def test_the_model_does_not_depend_on_partitioning_or_on_the_tree_of_sums(spark,
 
 
 @pytest.mark.parametrize("shape", ["noisy", "separable", "rare"])
-def test_a_thinned_hessian_finds_the_same_minimum(spark, monkeypatch, shape):
+def test_a_thinned_hessian_finds_the_same_minimum(spark, shape):
     points, noisy = rings(12_000)
     labels = {"noisy": noisy, "separable": points[:, 0] > 0, "rare": points[:, 0] > 2.5}[shape]
     with training_set(table(spark, points, np.array(labels, int))) as training:
-        problem = KernelSVC(c=50.0, n_landmarks=24).problem(training)
+        gamma, landmarks = KernelSVC(n_landmarks=24).kernel_for(training)
+        problem = solver.Problem(50.0, gamma, landmarks.points)
         [thinned] = solver.solve(training, [problem])
-        monkeypatch.setattr(solver, "CHEAP_LANDMARKS", 24)
-        [whole] = solver.solve(training, [problem])
+        [whole] = solver.solve(training, [problem], solver.SolverSettings(hessian_rows=solver.ALL_ROWS))
     assert not np.allclose(thinned.curvature, whole.curvature)
     assert thinned.objective == pytest.approx(whole.objective, rel=0.005)
     assert thinned.n_passes <= whole.n_passes + 3
@@ -100,6 +100,35 @@ def test_losing_the_cached_rows_between_passes_changes_nothing(spark, monkeypatc
     np.testing.assert_allclose(KernelSVC(n_landmarks=20).fit(rows)["weights"], undisturbed["weights"], atol=1e-8)
 
 
+def test_the_kernel_error_decides_the_landmarks_and_the_ceiling_is_recorded(spark):
+    with training_set(table(spark, *rings(3000))) as training:
+        smooth, narrow, capped = (
+            KernelSVC(gamma=gamma, max_landmarks=most).kernel_for(training)[1]
+            for gamma, most in [(0.3, 2000), (5.0, 2000), (5.0, 300)]
+        )
+    assert len(smooth.points) < len(capped.points) < len(narrow.points)
+    assert narrow.kernel_error <= 0.15 < capped.kernel_error
+    assert [chosen.at_ceiling for chosen in (smooth, narrow, capped)] == [False, False, True]
+
+
+def test_an_unconverged_fit_gives_no_model(spark):
+    with pytest.raises(NotConverged, match="2 passes"):
+        KernelSVC(max_passes=2).fit(table(spark, *rings(200)))
+
+
+def test_a_large_table_gets_more_tasks_than_it_has_partitions(spark, monkeypatch):
+    monkeypatch.setattr("marginfold.ml.training_set.MAX_TASK_ROWS", 100)
+    with training_set(table(spark, *rings(3000))) as training:
+        sizes = training.rows.selectExpr("spark_partition_id() AS task").groupBy("task").count().toPandas()["count"]
+    assert len(sizes) == training.n_tasks == 30 and sizes.max() < 150
+
+
+def test_candidates_are_checked_in_bytes_before_they_are_collected(spark, monkeypatch):
+    monkeypatch.setattr("marginfold.ml.landmarks.MAX_CANDIDATE_BYTES", 1000)
+    with pytest.raises(DataError, match="lower max_landmarks"):
+        KernelSVC().fit(table(spark, *rings(100)))
+
+
 def test_identical_rows_give_the_larger_class(spark):
     rows = table(spark, [[2.0, 2.0]] * 5, [1, 1, 1, 0, 0])
     model = KernelSVC().fit(rows)
@@ -143,7 +172,7 @@ def test_updates_approach_a_fit_on_all_rows(spark):
     estimator = IncrementalSVC(n_landmarks=80, gamma=0.3)
     first = model = estimator.fit(table(spark, *parts[0]))
     for part in parts[1:]:
-        model = model.updated(table(spark, *part))
+        model = estimator.update(model, table(spark, *part))
     whole = estimator.fit(table(spark, *(np.concatenate(side) for side in zip(*parts))))
 
     def distance(candidate) -> float:
