@@ -62,6 +62,9 @@ SEARCH_TRIALS = InputTable(
     "search_trials",
     "study_id bigint, trial_no int, c double, gamma double, fold_scores array<double>, trial_seconds double",
 )
+SEARCH_BOUNDS = InputTable(
+    "search_bounds", "study_id bigint, c_low double, c_high double, gamma_low double, gamma_high double"
+)
 MODEL_RUNS = InputTable(
     "model_runs",
     "run_id bigint, study_id bigint, model_kind string, kernel string, c double, gamma_text string, "

@@ -5,12 +5,15 @@ Copies count once. A trial is complete if it has five fold scores from 0 to 1, a
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from marginfold.ml.parzen import WIDE, SearchSpace
+from marginfold.ml.parzen import NARROW, WIDE, SearchSpace
 from marginfold.ml.proposals import next_trials
 from marginfold.operators import trials
-from marginfold.passengers import SEARCH_TRIALS
+from marginfold.passengers import SEARCH_BOUNDS, SEARCH_TRIALS
+from marginfold.sources import files
 
 C_BAND_EDGES = (1.0, 10.0, 100.0)
 GAMMA_BAND_EDGES = (0.01, 0.1, 1.0)
@@ -35,6 +38,13 @@ def search_landscape(spark: SparkSession, input_dir: str) -> DataFrame:
     return trials.landscape(_scored(spark, input_dir), C_BAND_EDGES, GAMMA_BAND_EDGES)
 
 
-def propose_next_trials(spark: SparkSession, input_dir: str, space: SearchSpace = WIDE) -> DataFrame:
-    """Propose the next C and gamma for every study with fewer than 20 trials, as the live search would."""
-    return next_trials(_scored(spark, input_dir), space)
+def propose_next_trials(
+    spark: SparkSession, input_dir: str, spaces: Sequence[SearchSpace] = (NARROW, WIDE)
+) -> DataFrame:
+    """Propose the next C and gamma for every study with fewer than 20 trials, within that study's own bounds.
+
+    These come from the table ``search_bounds`` if the folder has one. Otherwise a study whose trials all lie in the
+    narrow region goes on there, and any other in the wide one, enlarged to hold its trials.
+    """
+    has_bounds = files.exists(spark, SEARCH_BOUNDS.path(input_dir))
+    return next_trials(_scored(spark, input_dir), spaces, SEARCH_BOUNDS.read(spark, input_dir) if has_bounds else None)

@@ -11,14 +11,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from marginfold.errors import NotEnoughData
+from marginfold.ml.classifier import fit_cleaned
 from marginfold.ml.cross_validation import CrossValidation, cross_validation
 from marginfold.ml.parzen import NARROW, WIDE, propose
-from marginfold.passengers import LABELLED
+from marginfold.passengers import LABELLED, SEARCH_BOUNDS, SEARCH_TRIALS
 from marginfold.plans import splits, studies, tuning
 from marginfold.roles import ColumnRoles
 from marginfold.sources.outputs import Outputs
 from tests import exact
-from tests.helpers import assert_same_rows, run_sql
+from tests.helpers import assert_same_rows, run_sql, write_table
 
 pytestmark = pytest.mark.slow
 
@@ -65,9 +66,9 @@ def test_each_fold_sees_the_encoding_of_the_other_folds_alone(spark):
     roles = ColumnRoles(keys=(), target="label", amounts=("x", "flat"), categories=("kind",))
 
     with cross_validation(spark.createDataFrame(rows), roles, n_folds=3) as folds:
-        scores = folds.score(c=2.0)
+        scores, fits = folds.score(c=2.0), folds.fit(range(3), c=2.0)
 
-    for score, problem in zip(scores, folds.problems):
+    for score, (problem, _, _) in zip(scores, fits):
         train, tested = rows[rows.fold != score.fold], rows[rows.fold == score.fold]
         points, unseen = (exact.encode(part, train, ["x", "flat"], ["kind"]) for part in (train, tested))
         machine = exact.fit_machine(points, train.label, c=2.0)
@@ -76,6 +77,28 @@ def test_each_fold_sees_the_encoding_of_the_other_folds_alone(spark):
         np.testing.assert_allclose(np.sort(problem.landmarks[:, 0]), np.sort(points[:, 0]), atol=1e-6)
 
 
+def test_a_fold_gets_as_many_landmarks_as_a_refit(spark):
+    rows = spark.range(4000).selectExpr(*(f"randn({n}) AS x{n}" for n in range(2)), "int(id % 2) AS fold")
+    rows, roles = rows.withColumn("label", F.expr("int(x0 > x1)")), ColumnRoles((), "label", ("x0", "x1"))
+    with cross_validation(rows, roles, n_folds=2) as folds:
+        counts = [folds.score(gamma=gamma)[0].n_landmarks for gamma in (0.5, 25.0)]
+    refits = [fit_cleaned(rows.where("fold = 1"), roles, gamma=gamma).svm for gamma in (0.5, 25.0)]
+    assert counts == [len(svm["vectors"]) for svm in refits] and counts[0] < counts[1]
+
+
+@pytest.mark.parametrize(
+    "job, accuracy",
+    [
+        (tuning.narrow_search, "max(cv_accuracy)"),
+        (tuning.compare_baseline_tuned, "least(min(holdout_accuracy), min(cv_accuracy))"),
+        (tuning.out_of_fold_predictions, "avg(int(label = predicted))"),
+    ],
+    ids=["narrow_search", "wide_search_and_comparison", "out_of_fold"],
+)
+def test_ten_thousand_passengers_are_predicted_well(spark, medium_dir, job, accuracy):
+    assert job(spark, medium_dir).selectExpr(accuracy).first()[0] >= 0.8
+
+
 def test_an_empty_fold_fails(spark):
     rows = spark.range(8).selectExpr("double(id) AS x", "int(id % 2) AS label", "int(id DIV 2) AS fold")
     with pytest.raises(NotEnoughData, match="each of 5 folds"):
@@ -187,20 +210,35 @@ def test_adaptive_proposals_beat_random_ones():
 
 
 @pytest.mark.parametrize("tables", ["medium_dir", "awkward_dir"])
-def test_every_stopped_study_gets_the_proposal_of_a_live_search(spark, request, tables):
+def test_every_stopped_study_goes_on_in_its_own_region(spark, request, tables):
     folder = request.getfixturevalue(tables)
     log = run_sql("SELECT DISTINCT * FROM search_trials ORDER BY trial_no", folder).to_pandas()
-    expected = {}
-    for study_id, trials in log.groupby("study_id"):
-        history = [
-            (trial.c, trial.gamma, round(sum(trial.fold_scores) / 5, 9))
-            for trial in trials.dropna(subset="fold_scores").itertuples()
-            if len(trial.fold_scores) == 5 and all(0 <= score <= 1 for score in trial.fold_scores)
-            if 0 < trial.c < math.inf and 0 < trial.gamma < math.inf
-        ]
-        if len(trials) < 20:
-            expected[study_id] = (len(trials), len(history), *propose(WIDE, len(trials), history, int(study_id)))
-
+    stopped = {study_id: trials for study_id, trials in log.groupby("study_id") if len(trials) < 20}
     found = studies.propose_next_trials(spark, folder).collect()
-    assert {row.study_id: (row.trial_no, row.n_scored, row.c, row.gamma) for row in found} == expected
-    assert {row.method for row in found} == {"random", "parzen"}
+    assert {row.study_id for row in found} == set(stopped) and {row.method for row in found} == {"random", "parzen"}
+
+    narrow = set()
+    for row in found:
+        tried = stopped[row.study_id].query("0 < c < inf and 0 < gamma < inf")
+        complete = [len(scores) == 5 and all(0 <= s <= 1 for s in scores) for scores in tried.fold_scores.dropna()]
+        assert (row.trial_no, row.n_scored) == (len(stopped[row.study_id]), sum(complete))
+        if len(tried) and tried.c.between(20, 200).all() and tried.gamma.between(0.005, 0.08).all():
+            narrow.add(row.study_id)
+            assert 20 <= row.c <= 200 and 0.005 <= row.gamma <= 0.08
+        else:
+            assert min([0.1, *tried.c]) <= row.c <= max([100, *tried.c])
+            assert min([0.001, *tried.gamma]) <= row.gamma <= max([1, *tried.gamma])
+    assert tables != "medium_dir" or narrow >= {20, 41, 62, 83}
+
+
+def test_proposals_follow_the_best_trials_within_given_bounds(spark, tmp_path):
+    trials = [
+        {"study_id": study, "trial_no": n, "c": 10.0 ** (n / 2), "gamma": 0.5, "fold_scores": [0.5 + n / 100] * 5}
+        for study in range(40)
+        for n in range(12)
+    ]
+    bounds = {"c_low": 1.0, "c_high": 1e6, "gamma_low": 0.5, "gamma_high": 0.5}
+    write_table(tmp_path, SEARCH_TRIALS, trials)
+    write_table(tmp_path, SEARCH_BOUNDS, [{"study_id": study, **bounds} for study in range(40)])
+    found = studies.propose_next_trials(spark, str(tmp_path)).toPandas()
+    assert set(found.gamma) == {0.5} and found.c.between(3e4, 1e6).all() and found.c.nunique() == 40
