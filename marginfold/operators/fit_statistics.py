@@ -6,7 +6,7 @@ back, so it keeps a summary from which both follow.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marginfold.functions.values import centre_and_divisor, fill_number, log_amount, ordinal_bin
@@ -15,6 +15,9 @@ from marginfold.operators.reshape import melt, union_all
 from marginfold.roles import Bins, ColumnRoles
 from marginfold.runtime import small_table
 
+RANGES_PER_LOG_UNIT = 1024
+SCALING = ("centre", "divisor", "varies")
+
 STATISTICS_SCHEMA = (
     "column_name string, n_present bigint, fill_text string, fill_number double, centre double, divisor double"
 )
@@ -53,24 +56,51 @@ def summarise(valid: DataFrame, roles: ColumnRoles) -> DataFrame:
     )
 
 
+def merge_summaries(summaries: DataFrame, roles: ColumnRoles) -> DataFrame:
+    """Add up stacked summaries, and pool each binned number's values into narrow ranges within its bins.
+
+    The result's size therefore does not grow with the distinct numbers. A range has its smallest value as
+    ``number`` and its largest as ``last_number``.
+    """
+    number, edges = F.col("number"), [edge for bins in roles.bins for edge in bins.edges]
+    narrow = F.signum(number) * F.rint(F.log1p(F.abs(number)) * RANGES_PER_LOG_UNIT)
+    ranged = summaries.withColumn("range", F.struct(narrow, *(number <= edge for edge in edges)))
+    if "last_number" not in summaries.columns:
+        ranged = ranged.withColumn("last_number", number)
+    same = ["column_name", "text", "range"]
+    # Deviations are pooled around the joint mean, which a window over an amount's few rows provides.
+    own = Window.partitionBy("column_name", "text", "number")
+    pooled = ranged.withColumn("joint", F.sum(F.col("n") * F.col("mean")).over(own) / F.sum("n").over(own))
+    return pooled.groupBy(same).agg(
+        F.expr("min(number) AS number"),
+        F.expr("max(coalesce(last_number, number)) AS last_number"),
+        F.expr("sum(n) AS n"),
+        F.expr("sum(n_present) AS n_present"),
+        F.expr("max(joint) AS mean"),
+        F.expr("sqrt(sum(n * (pow(deviation, 2) + pow(mean - joint, 2))) / sum(n)) AS deviation"),
+        F.expr("min(low) AS low"),
+        F.expr("max(high) AS high"),
+    ).drop("range")
+
+
 def statistics_from(summary: DataFrame, roles: ColumnRoles) -> DataFrame:
-    """Per feature: ``n_present``, its fill as text or number, and a number's ``centre`` and ``divisor``."""
+    """Per feature: ``n_present``, its fill, and a number's ``centre``, ``divisor`` and whether it ``varies``."""
     summary, few_values = settle(summary)
     blanks = [(name, 0, None, 0.0 if name in roles.amounts else None, None, None) for name in roles.features]
     texts = summary.where("text IS NOT NULL").selectExpr("column_name", "text AS value", "n")
     findings = [
         small_table(summary.sparkSession, blanks, STATISTICS_SCHEMA),
-        _with_scaling(summary).select("column_name", "n_present", "centre", "divisor"),
+        _with_scaling(summary).select("column_name", "n_present", *SCALING),
         modes(texts, ["column_name"]).selectExpr("column_name", "mode_value AS fill_text"),
         *(_binned_statistics(summary, bins, few_values) for bins in roles.bins),
     ]
-    found_once = [F.max(name).alias(name) for name in ("fill_text", "fill_number", "centre", "divisor")]
+    found_once = [F.max(name).alias(name) for name in ("fill_text", "fill_number", *SCALING)]
     return union_all(findings).groupBy("column_name").agg(F.sum("n_present").alias("n_present"), *found_once)
 
 
 def _with_scaling(moments: DataFrame) -> DataFrame:
     scaling = centre_and_divisor(*(F.col(name) for name in ("mean", "deviation", "low", "high")))
-    return moments.withColumns({"centre": scaling["centre"], "divisor": scaling["divisor"]})
+    return moments.withColumns({name: scaling[name] for name in SCALING})
 
 
 def _binned_statistics(summary: DataFrame, bins: Bins, few_values: bool) -> DataFrame:
@@ -91,4 +121,4 @@ def _binned_statistics(summary: DataFrame, bins: Bins, few_values: bool) -> Data
             F.expr("max(bin) AS high"),
         )
     )
-    return _with_scaling(moments).select("column_name", "fill_number", "centre", "divisor")
+    return _with_scaling(moments).select("column_name", "fill_number", *SCALING)

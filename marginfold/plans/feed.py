@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from marginfold.ml.classifier import fit_raw
 from marginfold.ml.stored import StoredModels
 from marginfold.operators.reshape import union_all
-from marginfold.operators.validation import valid_rows
+from marginfold.operators.validation import is_valid, valid_rows
 from marginfold.operators.versions import latest_per_key
 from marginfold.passengers import (
     ATTRIBUTES,
@@ -28,8 +28,8 @@ from marginfold.passengers import (
     TARGET,
 )
 from marginfold.plans.inputs import newest_model
-from marginfold.runtime import materialize, spread
-from marginfold.sources.outputs import Outputs
+from marginfold.runtime import materialize, materialize_counting, spread
+from marginfold.sources.outputs import KeyedOutput, Outputs
 
 
 def _latest_events(feed: DataFrame, columns: list[str]) -> DataFrame:
@@ -37,29 +37,41 @@ def _latest_events(feed: DataFrame, columns: list[str]) -> DataFrame:
     return latest_per_key(identified, [KEY], FEED_ORDER)
 
 
+def _latest_rows(outputs: Outputs, name: str, summed: tuple[str, ...] = ()) -> KeyedOutput:
+    return outputs.keyed(name, lambda rows: latest_per_key(rows, [KEY], FEED_ORDER, summed), keys=[KEY])
+
+
+def merged_passengers(outputs: Outputs) -> KeyedOutput:
+    """The ``passengers`` of `merge_feed`. ``original`` is 1 for those of the scoring table."""
+    return _latest_rows(outputs, "passengers", summed=("original",))
+
+
+def unidentified_events(outputs: Outputs) -> KeyedOutput:
+    """The ``quarantine`` of `merge_feed`."""
+    return outputs.keyed("quarantine", lambda rows: rows.dropDuplicates(["event_id"]))
+
+
 def merge_feed(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert the feed into ``passengers``, a stored copy of the scoring table that the first run makes.
 
     An event replaces all attributes, unchecked. ``merge_action`` tells how a row relates to the scoring table:
-    'kept', 'updated' or 'inserted'. Events without an id are gathered in ``quarantine``. Until the merged table
-    is complete, readers see the one before.
+    'kept', 'updated' or 'inserted'. Events without an id are gathered in ``quarantine``. A run writes only the
+    feed's own passengers, and until that is complete, readers see the table as it was.
     """
     outputs, feed = Outputs(spark, output_dir), FEED.read(spark, input_dir)
-    stored = outputs["passengers"]
+    stored, events = merged_passengers(outputs), _latest_events(feed, ATTRIBUTES).selectExpr("*", "0L AS original")
     if not stored.exists():
-        stored.replace(SCORING.read(spark, input_dir).select(KEY, *ATTRIBUTES, F.lit("kept").alias("merge_action")))
-    known = stored.read().withColumn("original", F.expr("int(merge_action != 'inserted')")).drop("merge_action")
-    versions = union_all([known, _latest_events(feed, ATTRIBUTES)])
-    action = F.expr("CASE WHEN event_id IS NULL THEN 'kept' WHEN original = 1 THEN 'updated' ELSE 'inserted' END")
-    merged = latest_per_key(versions, [KEY], FEED_ORDER, summed=["original"]).withColumn("merge_action", action)
+        scoring = SCORING.read(spark, input_dir).selectExpr(KEY, *ATTRIBUTES, "1L AS original")
+        stored.upsert(union_all([events.limit(0), scoring]), merged=True)
+    unidentified_events(outputs).upsert(feed.where(F.col(KEY).isNull()))
+    stored.upsert(events, merged=True)
+    action = "CASE WHEN event_id IS NULL THEN 'kept' WHEN original = 1 THEN 'updated' ELSE 'inserted' END"
+    return stored.read().selectExpr(KEY, *ATTRIBUTES, "event_id", f"{action} AS merge_action")
+
 
-    unidentified = [feed.where(F.col(KEY).isNull())]
-    if outputs["quarantine"].exists():
-        unidentified.append(outputs["quarantine"].read())
-    written = outputs.replace(
-        passengers=merged.drop("original"), quarantine=union_all(unidentified).dropDuplicates(["event_id"])
-    )
-    return written["passengers"].select(KEY, *ATTRIBUTES, "event_id", "merge_action")
+def rescored_predictions(outputs: Outputs, model_id: int) -> DataFrame:
+    """The current ``predictions`` of `rescore_changed` for a model."""
+    return _latest_rows(outputs, f"model_{model_id}/predictions").read().select(KEY, TARGET).dropna()
 
 
 def _predict(model: StoredModels, rows: DataFrame, kept: list[str]) -> DataFrame:
@@ -73,31 +85,35 @@ def rescore_changed(spark: SparkSession, input_dir: str, output_dir: str | None
     invalid. The tables lie below ``model_<id>``, so a newer model starts afresh. The first run scores the
     scoring table into ``first_predictions``. ``applied_events`` records each passenger's event so far; only
     newer events are scored and upserted into ``predictions``, or delete the prediction if they are invalid.
-    Without newer events nothing is written.
+    Only their rows are written, and without newer events nothing is.
     """
-    model = newest_model(spark, input_dir)
-    outputs = Outputs(spark, output_dir).below(f"model_{max(model.models)}")
-    first, current, applied = (outputs[name] for name in ("first_predictions", "predictions", "applied_events"))
+    model, root = newest_model(spark, input_dir), Outputs(spark, output_dir)
+    outputs = root.below(f"model_{max(model.models)}")
+    first = outputs["first_predictions"]
+    current, applied = (_latest_rows(outputs, name) for name in ("predictions", "applied_events"))
     scoring = SCORING.read(spark, input_dir)
     before = first.read() if first.exists() else first.replace(_predict(model, scoring, [KEY]))
 
-    resumed = applied.exists()
-    events = _latest_events(FEED.read(spark, input_dir), ROLES.inputs).withColumn("applied", F.lit(False))
-    if resumed:
-        versions = union_all([events, applied.read().withColumn("applied", F.lit(True))])
-        events = latest_per_key(versions, [KEY], [*FEED_ORDER, "applied"])
-    events = materialize(events)
-    pending = events.where("NOT applied")
-    if not resumed or not pending.isEmpty():
-        untouched = (current.read() if resumed else before).join(pending, KEY, "left_anti")
-        current.replace(union_all([untouched, _predict(model, pending, [KEY])]))
-        applied.replace(events.select(KEY, *FEED_ORDER))
+    events = _latest_events(FEED.read(spark, input_dir), ROLES.inputs)
+    if resumed := applied.exists():
+        known = applied.read().select(KEY, F.struct(*FEED_ORDER).alias("known"))
+        is_newer = F.col("known").isNull() | (F.struct(*FEED_ORDER) > F.col("known"))
+        events = events.join(known, KEY, "left").where(is_newer).drop("known")
+    pending, n_pending = materialize_counting(events)
+    if n_pending or not resumed:
+        stamp = [KEY, *FEED_ORDER]
+        deletions = pending.where(~is_valid(ROLES, labelled=False)).select(stamp)
+        changes = union_all([_predict(model, pending, stamp), deletions])
+        if not current.exists():
+            current.upsert(union_all([changes.limit(0), before]), merged=True)
+        current.upsert(changes, merged=True)
+        applied.upsert(pending.select(stamp), merged=True)
 
     facts = [
         scoring.selectExpr(KEY, "false AS touched"),
-        events.selectExpr(KEY, "true AS touched"),
+        applied.read().selectExpr(KEY, "true AS touched"),
         before.selectExpr(KEY, f"{TARGET} AS old_transported"),
-        current.read().selectExpr(KEY, f"{TARGET} AS new_transported"),
+        rescored_predictions(root, max(model.models)).selectExpr(KEY, f"{TARGET} AS new_transported"),
     ]
     known = [F.max(name).alias(name) for name in ("touched", "old_transported", "new_transported")]
     return union_all(facts).groupBy(KEY).agg(*known)

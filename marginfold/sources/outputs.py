@@ -14,10 +14,10 @@ import logging
 import re
 from collections.abc import Callable, Sequence
 from functools import partial
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark.ml.util import MLWritable
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from marginfold.operators.reshape import union_all
 from marginfold.runtime import in_parallel, new_shared_path
@@ -27,6 +27,8 @@ logger = logging.getLogger(__name__)
 
 MARKER = "_COMMITTED"
 COMPACT_AFTER = 32
+PARTITION = "part"
+LISTED_PARTITIONS = 2000
 
 # How a numbered version relates to those before it: it holds all rows, more rows, or changes to merge by key.
 WHOLE, APPENDED, UPSERTED = "whole", "append", "upsert"
@@ -127,38 +129,74 @@ class Output:
 
 
 class KeyedOutput(Output):
-    """A large table with one row per key that a stream keeps current.
+    """A large table with one row per key that a stream or a repeated job keeps current.
 
     ``merge`` reduces rows to one per key, for example to the latest or to their sum. An upsert writes only
     the batch, so its cost does not grow with the table; readers merge what has been added since the table
     was last compacted. That happens after ``compact_after`` batches, and for a long history only when it has
     grown by a quarter, so that each row is rewritten a few times at most on average.
+
+    If the ``keys`` are named, only rows with a changed key go through ``merge``. A ``partition``, a whole number
+    that is the same for all rows of a key, stores the rows in folders, of which a batch can read just a few.
     """
 
-    def __init__(self, spark: SparkSession, path: str, merge: Merge, compact_after: int = COMPACT_AFTER):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        merge: Merge,
+        compact_after: int = COMPACT_AFTER,
+        keys: Sequence[str] = (),
+        partition: Column | None = None,
+    ):
         super().__init__(spark, path)
-        self.merge = merge
-        self.compact_after = compact_after
+        self.merge, self.compact_after, self.keys, self.partition = merge, compact_after, list(keys), partition
 
     def read(self) -> DataFrame:
-        versions = self._required_versions()
-        return self._scan(versions) if len(versions) == 1 else self.merge(self._scan(versions))
+        first, *later = self._required_versions()
+        if not later:
+            return self._scan([first])
+        if not self.keys:
+            return self.merge(self._scan([first, *later]))
+        base, changes = self._scan([first]), self._scan(later)
+        changed, unchanged = (base.join(changes.select(self.keys), self.keys, how) for how in ("semi", "anti"))
+        return union_all([self.merge(union_all([changes, changed])), unchanged])
+
+    def _write(self, rows: DataFrame, path: str) -> None:
+        if self.partition is None:
+            rows.write.parquet(path)
+            return
+        placed = rows.withColumn(PARTITION, self.partition).hint("rebalance", PARTITION)
+        placed.write.parquet(path, partitionBy=PARTITION)
+        if not files.glob(self.spark, path, f"{PARTITION}=*"):
+            rows.limit(0).write.parquet(f"{path}/schema")
 
-    def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        """Merge a batch into the table, once. Batch ids must rise."""
+    def upsert(self, rows: DataFrame, batch_id: int | None = None, merged: bool = False) -> None:
+        """Merge a batch into the table, once. Batch ids must rise; without one, the next is taken.
+
+        Rows that are ``merged`` already are written as they are.
+        """
         versions = self.versions()
+        if batch_id is None:
+            batch_id = versions[-1].sequence + 1 if versions else 0
         if versions and versions[-1].sequence >= batch_id:
             return
         if len(versions) >= max(self.compact_after, batch_id // 5):
-            self.commit(self.merge(self._scan(versions)).write.parquet, WHOLE, versions[-1].sequence)
-        self.commit(self.merge(rows).write.parquet, UPSERTED, batch_id)
+            self.commit(partial(self._write, self.read()), WHOLE, versions[-1].sequence)
+        self.commit(partial(self._write, rows if merged else self.merge(rows)), UPSERTED, batch_id)
 
-    def rows_before(self, batch_id: int) -> DataFrame | None:
+    def rows_before(self, batch_id: int, partitions: DataFrame | None = None) -> DataFrame | None:
         """The unmerged rows of earlier batches, so a caller can filter before merging; None if there are none.
 
-        A replayed batch sees the same rows as on its first attempt.
+        With ``partitions``, a column of partition numbers, the rows of other partitions may be left out. A replayed
+        batch sees the same rows as on its first attempt.
         """
         earlier = [version for version in self.versions() if version.sequence < batch_id]
+        if earlier and partitions is not None:
+            wanted = [str(number) for (number,) in partitions.distinct().take(LISTED_PARTITIONS + 1)]
+            if len(wanted) <= LISTED_PARTITIONS:
+                folders = partial(files.glob, self.spark, pattern=f"{PARTITION}={{{','.join(wanted)}}}")
+                earlier = [version._replace(path=path) for version in earlier for path in folders(version.path)]
         return self._scan(earlier) if earlier else None
 
 
@@ -179,8 +217,8 @@ class Outputs:
         """The outputs of a step of this job."""
         return Outputs(self.spark, self.path(name))
 
-    def keyed(self, name: str, merge: Merge) -> KeyedOutput:
-        return KeyedOutput(self.spark, self.path(name), merge)
+    def keyed(self, name: str, merge: Merge, **layout: Any) -> KeyedOutput:
+        return KeyedOutput(self.spark, self.path(name), merge, **layout)
 
     def replace(self, **results: DataFrame | MLWritable) -> dict[str, DataFrame]:
         """Write several tables and models at the same time. Returns the tables as written."""

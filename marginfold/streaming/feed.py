@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 
 from marginfold.functions.values import missing_flags
 from marginfold.ml.encoding import Encoder
-from marginfold.operators.fit_statistics import statistics_from, summarise
+from marginfold.operators.fit_statistics import statistics_from
 from marginfold.operators.validation import is_valid
 from marginfold.operators.versions import latest_per_key, sum_per_key
 from marginfold.passengers import ATTRIBUTES, FEED, FEED_ORDER, KEY, LABELLED, ROLES, TARGET
 from marginfold.plans.inputs import clean_datasets, newest_model
 from marginfold.sources.outputs import KeyedOutput, Outputs
 from marginfold.streaming.runner import FILES_PER_BATCH, run_batches, run_stateful_batches, without_copies
+from marginfold.streaming.statistics import RunningSummary
 
 
 def is_usable() -> Column:
@@ -117,15 +118,15 @@ def stream_fit_statistics(
 ) -> DataFrame:
     """Keep in ``statistics`` the fills, means and deviations that a fit on all usable events so far would give.
 
-    The stream's state is a mergeable summary, so no event is read twice although a new median age refills
+    Each batch is merged into a `RunningSummary`, so no event is read twice although a new median age refills
     all earlier gaps.
     """
     outputs = Outputs(spark, output_dir)
     usable = FEED.read_stream(spark, input_dir, files_per_batch).where(is_usable())
-    summary = summarise(without_copies(usable.select("event_id", *ROLES.inputs), "event_id"), ROLES)
+    summary = RunningSummary(outputs, ROLES)
 
-    def apply(so_far: DataFrame, batch_id: int) -> None:
-        outputs["statistics"].replace(statistics_from(so_far, ROLES))
+    def apply(events: DataFrame, batch_id: int) -> None:
+        outputs["statistics"].replace(statistics_from(summary.add(events, batch_id), ROLES).drop("varies"))
 
-    run_stateful_batches(summary, outputs, apply, mode="complete")
+    run_stateful_batches(without_copies(usable.select("event_id", *ROLES.inputs), "event_id"), outputs, apply)
     return outputs["statistics"].read()

@@ -1,7 +1,7 @@
 """Streams that keep quality figures current when later records revise earlier ones.
 
-Both jobs store the records they have counted. For the records that a batch touches they work out the figures
-before and after it, and add the difference to the totals.
+Both jobs store the records they have counted, partitioned so that a batch reads only the part of the history that
+it touches. They work out that part's figures before and after the batch, and add the difference to the totals.
 """
 
 from __future__ import annotations
@@ -17,14 +17,16 @@ from marginfold.operators.versions import latest_per_key, sum_per_key
 from marginfold.passengers import FEED, KEY, LOG_ORDER, OUTCOME_REPORTS, PREDICTION_LOG, ROLES, TARGET
 from marginfold.plans.inputs import newest_model
 from marginfold.runtime import cached
-from marginfold.sources.outputs import Outputs
+from marginfold.sources.outputs import KeyedOutput, Outputs
 from marginfold.streaming.feed import is_usable
 from marginfold.streaming.runner import FILES_PER_BATCH, run_batches
 
 # Each cell of the confusion matrix with its actual and predicted class.
 CELLS = {"true_negatives": (0, 0), "false_positives": (0, 1), "false_negatives": (1, 0), "true_positives": (1, 1)}
 
-OUTCOME_WAIT = "INTERVAL 168 HOURS"
+WAIT_DAYS = 7
+OUTCOME_WAIT = f"INTERVAL {24 * WAIT_DAYS} HOURS"
+RUNS_PER_PARTITION = 16
 
 
 def _difference(after: DataFrame, before: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -34,21 +36,31 @@ def _difference(after: DataFrame, before: DataFrame, keys: Sequence[str]) -> Dat
 
 
 def _add_cells(rows: DataFrame) -> DataFrame:
-    accuracy = F.expr(f"(true_negatives + true_positives) / ({' + '.join(CELLS)})")
+    accuracy = F.expr(f"try_divide(true_negatives + true_positives, {' + '.join(CELLS)})")
     return sum_per_key(rows.drop("accuracy"), ["run_id"]).withColumn("accuracy", accuracy)
 
 
+def current_counts(outputs: Outputs) -> KeyedOutput:
+    """The ``counts`` of `stream_confusion_matrix`. A batch writes the changes of its own runs only."""
+    return outputs.keyed("counts", _add_cells)
+
+
 def stream_confusion_matrix(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+    runs_per_partition: int = RUNS_PER_PARTITION,
 ) -> DataFrame:
     """Keep each run's confusion counts and accuracy in ``counts`` while ``prediction_log`` grows.
 
     Only the latest entry per run and passenger counts, and ``entries`` holds it: a retry takes back what the
-    entry before it added, while copies and late, older entries change nothing.
+    entry before it added, while copies and late, older entries change nothing. Entries are stored in partitions of
+    ``runs_per_partition`` consecutive run ids, which must stay the same for an output folder.
     """
     outputs, key = Outputs(spark, output_dir), ["run_id", KEY]
-    counts = outputs["counts"]
-    entries = outputs.keyed("entries", lambda rows: latest_per_key(rows, key, LOG_ORDER))
+    counts, run_block = current_counts(outputs), F.expr(f"run_id DIV {runs_per_partition}")
+    entries = outputs.keyed("entries", lambda rows: latest_per_key(rows, key, LOG_ORDER), partition=run_block)
 
     def cells(rows: DataFrame) -> DataFrame:
         flags = [f"int(actual = {pair[0]} AND predicted = {pair[1]}) AS {name}" for name, pair in CELLS.items()]
@@ -57,16 +69,14 @@ def stream_confusion_matrix(
     def change_by(arrived: DataFrame, earlier: DataFrame | None) -> DataFrame:
         if earlier is None:
             return cells(arrived)
-        # Runs follow one another, so their range lets the scan skip most stored files.
-        first_run, last_run = arrived.agg(F.min("run_id"), F.max("run_id")).first()
-        revised = earlier.where(F.col("run_id").between(first_run, last_run)).join(arrived, key, "left_semi")
+        revised = earlier.join(arrived, key, "left_semi")
         after, before = entries.merge(union_all([revised, arrived])), entries.merge(revised)
         return _difference(cells(after), cells(before), ["run_id"])
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         with cached(entries.merge(batch)) as arrived:
-            counts.merge_in(change_by(arrived, entries.rows_before(batch_id)), batch_id, _add_cells)
-            entries.upsert(arrived, batch_id)
+            counts.upsert(change_by(arrived, entries.rows_before(batch_id, arrived.select(run_block))), batch_id)
+            entries.upsert(arrived, batch_id, merged=True)
 
     log = PREDICTION_LOG.read_stream(spark, input_dir, files_per_batch)
     run_batches(log.where("actual IN (0, 1) AND predicted IN (0, 1)"), outputs, apply)
@@ -100,15 +110,13 @@ def _affected(earlier: DataFrame, arrived: DataFrame) -> DataFrame:
     """The earlier rows that lie within one wait of the span of their passenger's new rows.
 
     These are all predictions that a new report can reach, and all reports that bear on them or on a new
-    prediction. A prediction at the span's far end may lose a report, but no new report reaches it, so it
-    counts the same before and after.
+    prediction; ``earlier`` need only hold the days within one wait of a new row. A prediction further off may
+    lose a report, but no new report reaches it, so it counts the same before and after.
     """
     spans = arrived.groupBy(KEY).agg(
         F.expr(f"min(at) - {OUTCOME_WAIT} AS since"), F.expr(f"max(at) + {OUTCOME_WAIT} AS until")
     )
-    since, until = (spans.agg(bound).scalar() for bound in (F.min("since"), F.max("until")))
-    nearby = lookup_join(earlier.where(F.col("at").between(since, until)), spans, [KEY], ["id"])
-    return nearby.where("at BETWEEN since AND until").select(*earlier.columns)
+    return lookup_join(earlier, spans, [KEY], ["id"]).where("at BETWEEN since AND until").select(*earlier.columns)
 
 
 def _add_days(rows: DataFrame) -> DataFrame:
@@ -123,26 +131,28 @@ def stream_delayed_accuracy(
 
     Every usable event with a ``changed_at`` is scored, and of its passenger's reports in the 168 hours from
     then the last counts. Either stream may run ahead. A stream-to-stream join would need a watermark and would
-    pair every event with every report, so both are kept in ``timeline`` instead.
+    pair every event with every report, so both are kept in ``timeline`` instead, partitioned by day.
     """
     outputs, model = Outputs(spark, output_dir), newest_model(spark, input_dir)
     daily = outputs["daily_accuracy"]
-    timeline = outputs.keyed("timeline", lambda rows: rows.dropDuplicates(["is_report", "id"]))
+    day = F.expr("unix_date(date(at))")
+    timeline = outputs.keyed("timeline", lambda rows: rows.dropDuplicates(["is_report", "id"]), partition=day)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         scored = model.margins(batch.where("NOT is_report")).withColumn(TARGET, F.col("margin") > 0)
         both = union_all([scored, batch.where("is_report")]).select("is_report", "id", KEY, "at", TARGET)
-        earlier = timeline.rows_before(batch_id)
         with cached(timeline.merge(both)) as arrived:
+            days_in_reach = arrived.select(F.explode(F.sequence(day - WAIT_DAYS, day + WAIT_DAYS)))
+            earlier = timeline.rows_before(batch_id, days_in_reach)
             if earlier is None:
                 daily.merge_in(daily_figures(arrived), batch_id, _add_days)
-                timeline.upsert(arrived, batch_id)
+                timeline.upsert(arrived, batch_id, merged=True)
                 return
             with cached(_affected(earlier, arrived)) as before:
                 fresh = arrived.join(before, ["is_report", "id"], "left_anti")
                 after = daily_figures(union_all([before, fresh]))
                 daily.merge_in(_difference(after, daily_figures(before), ["event_date"]), batch_id, _add_days)
-                timeline.upsert(fresh, batch_id)
+                timeline.upsert(fresh, batch_id, merged=True)
 
     events = FEED.read_stream(spark, input_dir, files_per_batch).where(is_usable()).where("changed_at IS NOT NULL")
     reports = OUTCOME_REPORTS.read_stream(spark, input_dir, files_per_batch).dropna(subset=[KEY, TARGET])
