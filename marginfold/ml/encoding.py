@@ -115,6 +115,16 @@ class EncoderModel(Stage, Model):
         shares = np.array(self["indicator_rows"]) / self["n_rows"]
         return np.append(np.zeros(len(self["numbers"])), shares), np.append(self["varying"], shares * (1 - shares))
 
+    def moved_from(self, earlier: EncoderModel, vectors: np.ndarray) -> np.ndarray:
+        """Vectors of an ``earlier`` encoding of the same columns, whose category values this one all has."""
+        n_numbers = len(self["numbers"])
+        places = {tuple(indicator): place for place, indicator in enumerate(self["indicators"], n_numbers)}
+        moved = np.zeros((len(vectors), n_numbers + len(places)))
+        own_units = vectors[:, :n_numbers] * earlier["divisors"] + earlier["centres"]
+        moved[:, :n_numbers] = (own_units - self["centres"]) / self["divisors"]
+        moved[:, [places[tuple(indicator)] for indicator in earlier["indicators"]]] = vectors[:, n_numbers:]
+        return moved
+
 
 def _equals_each(text: Column, values: list[str]) -> Column:
     return F.transform(F.lit(values), lambda value: text.eqNullSafe(value))

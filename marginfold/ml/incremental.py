@@ -1,19 +1,29 @@
 """A kernel classifier that learns from new rows without reading the earlier ones again.
 
-After a fit, the objective of all rows so far is summed up by its minimum and its curvature there. An update
-minimises that quadratic plus the hinge loss of the new rows, like recursive least squares. The summary has a
-fixed size. Encoding, kernel width and landmarks stay as the first fit chose them.
+After a fit, the objective of all rows so far is summed up by its minimum and its curvature there, which comes from
+every row. An update minimises that quadratic plus the hinge loss of the new rows, like recursive least squares.
+
+Nothing is frozen. New rows may bring another encoding, another kernel width and landmarks of their own. The summary
+is carried over through the margins at the earlier landmarks: a new model counts, for the earlier rows, as the
+earlier kind of model that has the same margins there.
 """
 
 from __future__ import annotations
 
+import base64
+
 import numpy as np
 from pyspark.sql import DataFrame
 
-from marginfold.ml.solver import Prior, Problem, solve
+from marginfold.ml.kernel import exponent_weights, gram, similarities
+from marginfold.ml.landmarks import Landmarks
+from marginfold.ml.solver import ALL_ROWS, Prior, Problem, Solution, kernel_norm, solve
 from marginfold.ml.stage import param
 from marginfold.ml.svm import KernelSVC, KernelSVCModel
-from marginfold.ml.training_set import TrainingSet, training_set
+from marginfold.ml.training_set import training_set
+
+# A point becomes a further landmark if the others leave more than this share of the allowed kernel error there.
+NOVELTY = 0.25
 
 
 class IncrementalSVC(KernelSVC):
@@ -23,27 +33,71 @@ class IncrementalSVC(KernelSVC):
     have moved.
     """
 
-    defaults = {**KernelSVC.defaults, "smoothing": 0.5, "n_landmarks": 256}
+    defaults = {**KernelSVC.defaults, "smoothing": 0.5, "hessian_rows": ALL_ROWS}
+
+    def model_of(
+        self, problem: Problem, solution: Solution, landmarks: Landmarks, n_fitted: int
+    ) -> IncrementalSVCModel:
+        plain = super().model_of(problem, solution, landmarks, n_fitted).settings()
+        return IncrementalSVCModel(curvature=base64.b64encode(solution.curvature.astype("<f8")).decode(), **plain)
+
+    def update(
+        self, model: IncrementalSVCModel, encoded: DataFrame, moved_vectors: np.ndarray | None = None
+    ) -> IncrementalSVCModel:
+        """A new model that has also learned these rows. They may all be of one class.
 
-    def fit_prepared(self, training: TrainingSet) -> IncrementalSVCModel:
-        return _absorb(training, self.problem(training), self["smoothing"], n_earlier=0)
+        If their encoding is not the model's, ``moved_vectors`` must give the model's vectors in theirs. With the
+        ``gamma`` 'scale', the model's own is kept.
+        """
+        known = np.array(model["vectors"]) if moved_vectors is None else moved_vectors
+        gamma = self.gamma_or(model["gamma"])
+        with training_set(encoded, self["seed"]) as training:
+            _, offered = self.copy({self.gamma: gamma}).kernel_for(training)
+            landmarks = self._joined(known, offered, gamma)
+            prior = _carried_prior(model, known, landmarks.points, gamma)
+            problem = Problem(model["c"], gamma, landmarks.points, prior=prior)
+            [solution] = solve(training, [problem], self.solver_settings())
+            return self.model_of(problem, solution, landmarks, model["n_fitted"] + training.moments().n_rows)
+
+    def _joined(self, known: np.ndarray, offered: Landmarks, gamma: float) -> Landmarks:
+        """The known landmarks and the novel ones. Above the ceiling they all compete for their places."""
+        pool, enough = np.vstack([known, offered.points]), NOVELTY * self["kernel_error"]
+        chosen = _pivots(gram(pool, gamma), len(known), enough)
+        crowded = len(chosen) > self["max_landmarks"]
+        if crowded:
+            chosen = _pivots(gram(pool, gamma), 0, enough)[: self["max_landmarks"]]
+        return Landmarks(pool[chosen], offered.kernel_error, offered.at_ceiling or crowded)
 
 
 class IncrementalSVCModel(KernelSVCModel):
-    curvature = param("curvature", "the objective's second derivatives in the weights and the intercept")
-    smoothing = param("smoothing", "how far around its corner the hinge is smoothed")
-
-    def updated(self, encoded: DataFrame) -> IncrementalSVCModel:
-        """A new model that has also learned these rows. They may all be of one class."""
-        prior = Prior(np.append(self["weights"], self["intercept"]), np.array(self["curvature"]))
-        problem = Problem(self["c"], self["gamma"], np.array(self["vectors"]), prior=prior)
-        with training_set(encoded) as training:
-            return _absorb(training, problem, self["smoothing"], self["n_fitted"])
-
-
-def _absorb(training: TrainingSet, problem: Problem, smoothing: float, n_earlier: int) -> IncrementalSVCModel:
-    [solution] = solve(training, [problem], smoothing)
-    n_fitted = n_earlier + training.moments().n_rows
-    return IncrementalSVCModel.of(
-        problem, solution, n_fitted, curvature=solution.curvature.tolist(), smoothing=smoothing
-    )
+    curvature = param("curvature", "the objective's second derivatives in weights and intercept, as base64 doubles")
+
+
+def _pivots(kernel: np.ndarray, n_kept: int, enough: float) -> list[int]:
+    """The first ``n_kept`` points, then always the worst explained one, until all are explained well ``enough``."""
+    factors, errors, chosen = np.zeros(kernel.shape), np.ones(len(kernel)), []
+    while len(chosen) < n_kept or errors.max() > enough:
+        place = len(chosen) if len(chosen) < n_kept else int(errors.argmax())
+        if errors[place] > 1e-6:
+            earlier = factors[: len(chosen)]
+            factors[len(chosen)] = (kernel[place] - earlier[:, place] @ earlier) / np.sqrt(errors[place])
+            errors -= np.square(factors[len(chosen)])
+        errors[place] = 0
+        chosen.append(place)
+    return chosen
+
+
+def _carried_prior(model: IncrementalSVCModel, known: np.ndarray, landmarks: np.ndarray, gamma: float) -> Prior:
+    """The earlier rows' quadratic loss in the weights of the new landmarks, plus these landmarks' kernel norm."""
+    weights = np.append(model["weights"], model["intercept"])
+    curvature = np.frombuffer(base64.b64decode(model["curvature"]), "<f8").reshape(len(weights), -1)
+    earlier_norm = kernel_norm(np.array(model["vectors"]), model["gamma"]).curvature
+    to_earlier = np.zeros((len(weights), len(landmarks) + 1))
+    at_known = similarities(known, exponent_weights(landmarks, gamma))
+    to_earlier[:-1, :-1] = np.linalg.solve(earlier_norm[:-1, :-1], at_known)
+    to_earlier[-1, -1] = 1
+    # Through its root the loss stays convex, however badly the map is conditioned.
+    strengths, axes = np.linalg.eigh(curvature - earlier_norm)
+    root = (axes * np.sqrt(np.maximum(strengths, 0))).T @ to_earlier
+    carried = kernel_norm(landmarks, gamma).curvature + root.T @ root
+    return Prior(np.linalg.solve(carried, to_earlier.T @ (curvature @ weights)), carried)

@@ -1,27 +1,32 @@
-"""Streams over a folder that CSV manifests land in. A file must appear whole, for example by a rename."""
+"""Streams over a folder that CSV manifests land in. A file must appear whole, for example by a rename.
+
+Lines that cannot be loaded go to ``rejected_lines``, and files that were not read are listed in ``skipped_files``.
+"""
 
 from __future__ import annotations
 
 from functools import partial
+from typing import Any
 
-from pyspark.ml import Pipeline, PipelineModel
+import numpy as np
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marginfold.errors import NotEnoughData
-from marginfold.ml.cleaning import Cleaner
-from marginfold.ml.encoding import Encoder
 from marginfold.ml.incremental import IncrementalSVC
+from marginfold.ml.training_set import scale_gamma
 from marginfold.operators import metrics
+from marginfold.operators.reshape import union_all
 from marginfold.operators.validation import invalid_rows, valid_rows
 from marginfold.operators.versions import latest_per_key
 from marginfold.passengers import ATTRIBUTES, KEY, MANIFEST, ROLES, TARGET
 from marginfold.runtime import cached, in_parallel, small_table, spread
-from marginfold.sources.csv_reader import LINE_KEY, accepted, number_lines, parse_lines, rejected, stream_text
+from marginfold.sources.csv_reader import LINE_KEY, accepted, parse_lines, rejected
+from marginfold.sources.line_reader import CSV_FILES, FileSelection, number_lines, stream_text, unread_files
 from marginfold.sources.outputs import APPENDED, KeyedOutput, Outputs
-from marginfold.streaming.runner import FILES_PER_BATCH, run_batches
-
-WARMUP_ROWS = 1000
+from marginfold.streaming.runner import FILES_PER_BATCH, Apply, run_batches
+from marginfold.streaming.statistics import RunningSummary, preprocessing_from
 
 PROGRESS_SCHEMA = (
     "batch_id bigint, action string, n_files bigint, n_rows bigint, n_fitted bigint, "
@@ -29,8 +34,16 @@ PROGRESS_SCHEMA = (
 )
 
 
-def _parsed(text: DataFrame) -> DataFrame:
-    return parse_lines(spread(number_lines(text)), MANIFEST)
+def _for_each_batch(
+    input_dir: str, outputs: Outputs, files_per_batch: int, selection: FileSelection, take_records: Apply
+) -> None:
+    def apply(text: DataFrame, batch_id: int) -> None:
+        parsed = parse_lines(spread(number_lines(text)), MANIFEST)
+        outputs["rejected_lines"].append(rejected(parsed), batch_id)
+        take_records(accepted(parsed), batch_id)
+
+    run_batches(stream_text(outputs.spark, input_dir, files_per_batch, selection), outputs, apply)
+    outputs["skipped_files"].replace(unread_files(outputs.spark, input_dir, selection))
 
 
 def current_records(outputs: Outputs) -> KeyedOutput:
@@ -39,23 +52,25 @@ def current_records(outputs: Outputs) -> KeyedOutput:
 
 
 def stream_csv_upsert(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+    selection: FileSelection = CSV_FILES,
 ) -> DataFrame:
     """Keep in ``passengers`` one record per id, separately for labelled and unlabelled files.
 
     The record from the last file by name, and there from the last line, wins; ``n_records`` counts all that
-    were sent. Lines that cannot be loaded go to ``rejected_lines``.
+    were sent.
     """
     outputs = Outputs(spark, output_dir)
     passengers = current_records(outputs)
 
-    def apply(text: DataFrame, batch_id: int) -> None:
-        with cached(_parsed(text)) as parsed:
-            records = accepted(parsed).selectExpr("labelled", KEY, *LINE_KEY, *ATTRIBUTES, TARGET, "1 AS n_records")
-            passengers.upsert(records, batch_id)
-            outputs["rejected_lines"].append(rejected(parsed), batch_id)
+    def upsert(records: DataFrame, batch_id: int) -> None:
+        counted = records.selectExpr("labelled", KEY, *LINE_KEY, *ATTRIBUTES, TARGET, "1 AS n_records")
+        passengers.upsert(counted, batch_id)
 
-    run_batches(stream_text(spark, input_dir, files_per_batch), outputs, apply)
+    _for_each_batch(input_dir, outputs, files_per_batch, selection, upsert)
     return passengers.read()
 
 
@@ -64,36 +79,37 @@ def stream_update_model(
     input_dir: str,
     output_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
-    warmup_rows: int = WARMUP_ROWS,
+    selection: FileSelection = CSV_FILES,
+    **svm_settings: Any,
 ) -> DataFrame:
-    """Keep the ``PipelineModel`` in ``model`` current as labelled manifests arrive, reading each row once.
+    """Keep the ``PipelineModel`` in ``model`` current as labelled manifests arrive, without rereading earlier ones.
 
-    Fills, encoding and landmarks should not rest on a handful of rows, so the first ``warmup_rows`` are kept
-    and refitted as they come in. From then on each batch only updates the classifier's weights.
+    After every batch, fills, scaling, category values and kernel width are those of all rows so far, and the
+    classifier has new landmarks where the batch lies apart from earlier ones; see `marginfold.ml.incremental`. Rows
+    are only held back, in ``waiting_rows``, while they lack a class or a value that a first fit needs.
 
-    Returns ``progress``, one row per batch. ``action`` is 'wait', 'refit' or 'update'. ``accuracy_before`` is
-    the earlier model's on the batch's rows, which it had not seen; ``accuracy_after`` is the new model's. Bad
-    input goes to ``rejected_lines`` and ``quarantine``.
+    Returns ``progress``, one row per batch. ``action`` is 'wait', 'fit' or 'update'. ``accuracy_before`` is
+    the earlier model's on the batch's rows, which it had not seen; ``accuracy_after`` is the new model's. Invalid
+    records go to ``quarantine``.
     """
     outputs = Outputs(spark, output_dir)
-    learner = _Learner(outputs, warmup_rows)
+    learner = _Learner(outputs, IncrementalSVC(**svm_settings))
 
-    def apply(text: DataFrame, batch_id: int) -> None:
-        with cached(_parsed(text)) as parsed:
-            labelled = accepted(parsed).where("labelled")
-            outputs["rejected_lines"].append(rejected(parsed), batch_id)
-            outputs["quarantine"].append(invalid_rows(labelled, ROLES), batch_id)
-            learner.learn(valid_rows(labelled, ROLES), batch_id)
+    def learn(records: DataFrame, batch_id: int) -> None:
+        labelled = records.where("labelled")
+        outputs["quarantine"].append(invalid_rows(labelled, ROLES), batch_id)
+        with cached(valid_rows(labelled, ROLES).select("file_name", "label", *ROLES.inputs)) as valid:
+            learner.learn(valid, batch_id)
 
-    run_batches(stream_text(spark, input_dir, files_per_batch), outputs, apply)
+    _for_each_batch(input_dir, outputs, files_per_batch, selection, learn)
     return outputs["progress"].read().orderBy("batch_id")
 
 
 class _Learner:
     """Takes the model from one batch to the next. Each model is saved under the id of its batch."""
 
-    def __init__(self, outputs: Outputs, warmup_rows: int):
-        self.outputs, self.warmup_rows = outputs, warmup_rows
+    def __init__(self, outputs: Outputs, svc: IncrementalSVC):
+        self.outputs, self.svc = outputs, svc
         self._loaded: dict[str, PipelineModel] = {}
 
     def learn(self, valid: DataFrame, batch_id: int) -> None:
@@ -121,16 +137,22 @@ class _Learner:
     def _next_model(
         self, before: PipelineModel | None, valid: DataFrame, batch_id: int
     ) -> tuple[str, PipelineModel | None]:
-        if before and before.stages[-1]["n_fitted"] >= self.warmup_rows:
-            *encoding, svm = before.stages
-            return "update", PipelineModel([*encoding, svm.updated(PipelineModel(encoding).transform(valid))])
-        kept = self.outputs["warmup_rows"]
-        kept.append(valid.select(*ROLES.inputs, "label"), batch_id)
-        stages = [Cleaner.for_roles(ROLES), Encoder.for_roles(ROLES), IncrementalSVC()]
+        summary = RunningSummary(self.outputs, ROLES).add(valid, batch_id)
+        if before:
+            cleaner, encoder = preprocessing_from(summary, ROLES)
+            _, earlier_encoder, svm = before.stages
+            svc = self.svc.copy({self.svc.gamma: self.svc.gamma_or(scale_gamma(*encoder.fitted_moments()))})
+            moved = encoder.moved_from(earlier_encoder, np.array(svm["vectors"]))
+            svm = svc.update(svm, encoder.transform(cleaner.transform(valid)), moved)
+            return "update", PipelineModel([cleaner, encoder, svm])
+        waiting = self.outputs.keyed("waiting_rows", merge=lambda rows: rows)
+        rows = union_all(rows for rows in (valid, waiting.rows_before(batch_id)) if rows is not None)
         try:
-            return "refit", Pipeline(stages=stages).fit(kept.read())
+            cleaner, encoder = preprocessing_from(summary, ROLES)
+            return "fit", PipelineModel([cleaner, encoder, self.svc.fit(encoder.transform(cleaner.transform(rows)))])
         except NotEnoughData:
-            return "wait", before
+            waiting.upsert(valid, batch_id)
+            return "wait", None
 
 
 def _accuracy(model: PipelineModel | None, valid: DataFrame) -> float | None:

@@ -3,14 +3,17 @@
 import shutil
 from pathlib import Path
 
+import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.sql import functions as F
 
+from marginfold.ml.classifier import fit_raw
 from marginfold.operators.validation import valid_rows
 from marginfold.passengers import FEED, LABELLED, OUTCOME_REPORTS, PREDICTION_LOG, ROLES
-from marginfold.plans import feed, feed_sql, manifests_sql
+from marginfold.plans import feed, feed_sql, manifests, manifests_sql
 from marginfold.sources import files
 from marginfold.sources.outputs import Outputs
 from marginfold.streaming import feed as feed_streams
@@ -139,7 +142,7 @@ def test_the_feed_may_be_applied_in_portions_and_twice(
 
 def test_rescoring_deletes_invalid_passengers_and_a_rerun_writes_nothing(spark, awkward_dir, tmp_path):
     result = feed.rescore_changed(spark, awkward_dir, tmp_path)
-    stored = Outputs(spark, tmp_path)["model_5/predictions"].read()
+    stored = feed.rescored_predictions(Outputs(spark, tmp_path), 5)
     assert not result.where("old_transported IS NOT NULL AND new_transported IS NULL").isEmpty()
     assert_same_rows(stored, result.selectExpr("passenger_id", "new_transported AS transported").dropna())
 
@@ -173,7 +176,7 @@ def test_csv_files_are_upserted_in_any_order(spark, small_dir, tmp_path, crash_b
 
 def test_an_updated_model_is_as_good_as_a_fit_on_all_files(spark, medium_dir, tmp_path, crash_before_commit):
     def run():
-        return stream_update_model(spark, str(tmp_path / "in"), tmp_path / "out", files_per_batch=3, warmup_rows=400)
+        return stream_update_model(spark, str(tmp_path / "in"), tmp_path / "out", files_per_batch=3)
 
     (tmp_path / "in").mkdir()
     (tmp_path / "in" / "one_class.csv").write_text("PassengerId,Transported\nx,True\n")
@@ -198,3 +201,37 @@ def test_an_updated_model_is_as_good_as_a_fit_on_all_files(spark, medium_dir, tm
     scored = model.transform(valid_rows(LABELLED.read(spark, medium_dir), ROLES)).toPandas()
     refitted = exact.accuracy(exact.clean(train, train), exact.clean(tested, train))
     assert (scored.predicted == scored.label).mean() > refitted - 0.015
+
+
+def voyage(n_rows: int, planets: str, spending: float, seed: int) -> pd.DataFrame:
+    """Made-up passengers, whose outcome follows from their planet and from how their spending lies to the usual."""
+    generator = np.random.default_rng(seed)
+    planet, lean = generator.integers(2, size=n_rows), generator.normal(size=n_rows)
+    columns = {"PassengerId": np.arange(n_rows), "HomePlanet": np.array([*planets])[planet]}
+    columns |= {"Spa": np.exp(spending + lean), "Age": generator.uniform(0, 80, n_rows), "Destination": "X"}
+    outcome = (planet == 1) ^ (lean > 0.5) ^ (generator.random(n_rows) < 0.05)
+    return pd.DataFrame(columns | {"VIP": False, "CryoSleep": False, "Transported": outcome})
+
+
+@pytest.mark.parametrize("order", [1, -1], ids=["small_first", "large_first"])
+def test_new_categories_and_shifted_amounts_are_learned_however_late(spark, tmp_path, order):
+    inbox, unseen = tmp_path / "in", tmp_path / "unseen"
+    for folder in (inbox, unseen):
+        folder.mkdir()
+    for n_rows, planets, spending in [(1100, "CD", 3), (4000, "AE", 8)][::order]:
+        voyage(n_rows, planets, spending, seed=0).to_csv(inbox / f"{planets}.csv", index=False)
+        voyage(1500, planets, spending, seed=1).to_csv(unseen / f"{planets}.csv", index=False)
+        progress = stream_update_model(spark, str(inbox), tmp_path / "out")
+    assert [row.action for row in progress.collect()] == ["fit", "update"]
+
+    train, tested = (valid_rows(manifests.csv_ingest(spark, str(folder)), ROLES) for folder in (inbox, unseen))
+    updated = PipelineModel.load(Outputs(spark, tmp_path / "out")["model"].current_path())
+    refitted = fit_raw(train, ROLES).model
+    assert updated.stages[0]["fills"] == refitted.stages[0]["fills"]
+    assert updated.stages[1]["divisors"] == pytest.approx(refitted.stages[1]["divisors"])
+    assert updated.stages[2]["gamma"] == pytest.approx(refitted.stages[2]["gamma"])
+    own, best = (
+        dict(model.transform(tested).groupBy("file_name").agg(F.expr("avg(int(predicted = label))")).collect())
+        for model in (updated, refitted)
+    )
+    assert all(own[name] > best[name] - 0.02 > 0.8 for name in best), (own, best)
