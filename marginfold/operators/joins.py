@@ -12,6 +12,7 @@ from marginfold.runtime import materialize
 
 BROADCAST_BYTES = 64 * 1024 * 1024
 HOT_KEYS = 1000
+BLOCK_ROWS = 1000
 
 
 def lookup_join(
@@ -45,6 +46,28 @@ def lookup_join(
     return spread.join(repeated, [*keys, "_salt"], "left").drop("_salt")
 
 
+def grid_join(left: DataFrame, right: DataFrame, keys: Sequence[str], block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Inner-join two tables in which a key may have very many rows on either side or on both.
+
+    Such a key's rows are dealt into blocks of about ``block_rows`` by their hash, and each block of one side meets
+    each block of the other in a task of its own. Other keys are joined as usual.
+    """
+    keys, sides = list(keys), {"_left": left, "_right": right}
+    marks = union_all(rows.select(*keys, F.lit(1).alias(side)) for side, rows in sides.items())
+    n_blocks = marks.groupBy(keys).agg(*(F.ceil(F.count(side) / block_rows).alias(f"{side}_blocks") for side in sides))
+    hot = materialize(n_blocks.where("greatest(_left_blocks, _right_blocks) > 1"))
+
+    def on_grid(own: str, other: str) -> DataFrame:
+        columns = sides[own].columns
+        return lookup_join(sides[own], hot, keys, columns).select(
+            *columns,
+            F.pmod(F.xxhash64(*columns), F.expr(f"greatest({own}_blocks, 1)")).alias(own),
+            F.expr(f"explode(sequence(0, greatest({other}_blocks, 1) - 1)) AS {other}"),
+        )
+
+    return on_grid("_left", "_right").join(on_grid("_right", "_left"), [*keys, *sides]).drop(*sides)
+
+
 def running_max(
     rows: DataFrame, groups: Sequence[str], order: str, value: Column, block: Column, output: str
 ) -> DataFrame:

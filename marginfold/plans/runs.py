@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 
 from marginfold.functions.csv_text import DECIMAL, matches
 from marginfold.operators import metrics
-from marginfold.operators.joins import lookup_join
+from marginfold.operators.joins import grid_join, lookup_join
 from marginfold.operators.reshape import as_text, melt
 from marginfold.operators.versions import latest_per_key
 from marginfold.passengers import KEY, LOG_ORDER, MODEL_RUNS, PREDICTION_LOG, ROLES
 from marginfold.plans.inputs import cleaned_with_own_fills, valid_labelled
 from marginfold.plans.studies import best_trials
-from marginfold.runtime import cached
+from marginfold.runtime import cached, materialize
 from marginfold.sources.outputs import Outputs
 
 SEGMENT_COLUMNS = (*ROLES.categories, *(bins.output for bins in ROLES.bins))
@@ -49,7 +49,8 @@ def accuracy_by_segment(spark: SparkSession, input_dir: str) -> DataFrame:
     Entries of unknown or invalid passengers are left out.
     """
     passengers = cleaned_with_own_fills(valid_labelled(spark, input_dir)).select(KEY, *SEGMENT_COLUMNS)
-    entries = _current_entries(spark, input_dir).join(passengers, KEY)
+    known = passengers.withColumn("known", F.lit(True))
+    entries = lookup_join(materialize(_current_entries(spark, input_dir)), known, [KEY], ["run_id"]).where("known")
     segments = entries.select("run_id", "actual", "predicted", melt(as_text(SEGMENT_COLUMNS), value="segment"))
     return metrics.accuracy(segments, ["run_id", "column_name", "segment"])
 
@@ -81,18 +82,18 @@ def tuning_gain(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count, for each baseline and tuned run of a study, the errors that tuning mended and those it caused.
 
     Runs meet through the passengers they both predicted, so a large run is spread over all tasks and runs
-    without a common passenger are never paired.
+    without a common passenger are never paired. A passenger that very many runs share is split up as well.
     """
     runs = MODEL_RUNS.read(spark, input_dir).where("study_id IS NOT NULL").select("run_id", "study_id", "model_kind")
-    entries = lookup_join(_current_entries(spark, input_dir), runs, ["run_id"], [KEY])
+    outcomes = _current_entries(spark, input_dir).selectExpr("run_id", KEY, "actual = predicted AS is_right")
+    entries = materialize(lookup_join(outcomes, runs, ["run_id"], [KEY]))
 
     def side(kind: str) -> DataFrame:
         own = entries.where(F.col("model_kind") == kind)
-        return own.selectExpr("study_id", KEY, f"run_id AS {kind}_run_id", f"actual = predicted AS {kind}_right")
+        return own.selectExpr("study_id", KEY, f"run_id AS {kind}_run_id", f"is_right AS {kind}_right")
 
     return (
-        side("baseline")
-        .join(side("tuned"), ["study_id", KEY])
+        grid_join(side("baseline"), side("tuned"), ["study_id", KEY])
         .groupBy("baseline_run_id", "tuned_run_id", "study_id")
         .agg(
             F.expr("count_if(baseline_right AND tuned_right) AS n_both_right"),

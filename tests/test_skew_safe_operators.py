@@ -1,16 +1,22 @@
 """The operators that split large groups give what their plain, single-task versions give."""
 
+from datetime import datetime
+from functools import partial
+
 import numpy as np
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from marginfold.operators import joins, order_statistics
-from marginfold.operators.joins import as_of_join, lookup_join, running_max
+from marginfold.operators.cumulative import running_sums
+from marginfold.operators.joins import as_of_join, grid_join, lookup_join, running_max
 from marginfold.operators.order_statistics import medians, value_counts
 from marginfold.operators.versions import latest_per_key
+from marginfold.passengers import LABELLED, MODEL_RUNS, PREDICTION_LOG
+from marginfold.plans import runs, runs_sql
 from marginfold.runtime import small_table
-from tests.helpers import assert_same_rows, plan_of, rows_of, settings
+from tests.helpers import assert_same_rows, plan_of, rows_of, run_sql, settings, write_table
 
 UNCOALESCED = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "24"}
 
@@ -70,3 +76,47 @@ def test_latest_per_key_takes_null_as_oldest_and_keeps_null_values(spark):
     versions = [("a", None, 9, "old", 1), ("a", 1, 1, "tied", 1), ("a", 1, 2, None, 1), ("b", None, 1, "only", 1)]
     rows = small_table(spark, versions, "key string, at int, id int, text string, n bigint")
     assert rows_of(latest_per_key(rows, ["key"], ["at", "id"], ["n"])) == [("a", 1, 2, None, 3), versions[-1]]
+
+
+def test_running_sums_carry_on_across_slices(spark, skewed):
+    rows, group = skewed.fillna(0), Window.partitionBy("key")
+    plain = {"value_so_far": F.sum("value").over(group.orderBy("id")), "value_total": F.sum("value").over(group)}
+    expected = rows.withColumns(plain)
+    with settings(spark, UNCOALESCED):
+        assert_same_rows(running_sums(rows, ["key"], ["id"], ["value"]).select(expected.columns), expected)
+
+
+def test_a_grid_join_gives_every_pair_once(spark, skewed):
+    left, right = skewed.select("key", "id").where("id < 300"), skewed.select("key", "at").where("id > 2900")
+    assert_same_rows(grid_join(left, right, ["key"], block_rows=7), left.join(right, "key"))
+
+
+@pytest.mark.parametrize(
+    "job, sql, name, join",
+    [
+        (runs.tuning_gain, runs_sql.TUNING_GAIN, "grid_join", partial(grid_join, block_rows=20)),
+        (runs.accuracy_by_segment, runs_sql.SEGMENT_ACCURACY, "lookup_join", partial(lookup_join, broadcast_bytes=0)),
+    ],
+    ids=["tuning_gain", "accuracy_by_segment"],
+)
+def test_a_passenger_in_every_run_is_spread_without_adaptive_help(spark, tmp_path, monkeypatch, job, sql, name, join):
+    keys = [(run, own) for n in range(1, 1000) for run, own in [(n, "hot"), (n, str(n)), (0, str(n))]] + [(0, "hot")]
+    entry = {"actual": 1, "predicted": 1, "scored_at": datetime(2025, 3, 1)}
+    passenger = {"home_planet": "A", "destination": "B", "vip": True, "cryo_sleep": True, "age": 1, "transported": True}
+    entries = [entry | {"entry_id": n, "run_id": run, "passenger_id": own} for n, (run, own) in enumerate(keys)]
+    kinds = enumerate(["baseline"] + ["tuned"] * 999)
+    write_table(tmp_path, PREDICTION_LOG, entries)
+    write_table(tmp_path, LABELLED, [passenger | {"passenger_id": own} for run, own in keys if run == 0])
+    write_table(tmp_path, MODEL_RUNS, [{"run_id": run, "study_id": 1, "model_kind": kind} for run, kind in kinds])
+    task_rows = []
+
+    def measured(*arguments):
+        joined = join(*arguments)
+        task_rows.extend(count for _, count in joined.groupBy(F.spark_partition_id()).count().collect())
+        return joined
+
+    monkeypatch.setattr(runs, name, measured)
+    unaided = {"spark.sql.adaptive.skewJoin.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with settings(spark, UNCOALESCED | unaided):
+        assert_same_rows(job(spark, str(tmp_path)), run_sql(sql, tmp_path))
+    assert max(task_rows) < 0.12 * sum(task_rows)
