@@ -9,11 +9,14 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
+from marginfold.ml.svm import KernelSVC
 from marginfold.plans import (
+    diagnostics,
     features,
     feed,
     manifests,
     profiles,
+    promotion,
     runs,
     scoring,
     splits,
@@ -23,12 +26,14 @@ from marginfold.plans import (
     workflow,
 )
 from marginfold.session import session_builder
+from marginfold.sources.line_reader import FileSelection
 from marginfold.sources.outputs import Outputs
 from marginfold.streaming import feed as feed_streams
 from marginfold.streaming import manifests as manifest_streams
 from marginfold.streaming import quality
 
-BATCH_MODULES = (workflow, manifests, profiles, features, splits, training, tuning, scoring, studies, runs, feed)
+TRAINING_MODULES = (workflow, manifests, profiles, features, splits, training, tuning, promotion)
+REPORT_MODULES = (scoring, diagnostics, studies, runs, feed)
 STREAM_MODULES = (manifest_streams, feed_streams, quality)
 
 
@@ -36,7 +41,7 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     """The job modules' public functions that turn a session and an input folder into a table."""
     return {
         name: function
-        for module in (*BATCH_MODULES, *STREAM_MODULES)
+        for module in (*TRAINING_MODULES, *REPORT_MODULES, *STREAM_MODULES)
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and _is_job(function)
     }
@@ -75,6 +80,12 @@ def _parser() -> argparse.ArgumentParser:
                 command.add_argument(flag, action=argparse.BooleanOptionalAction, default=option.default)
             elif kind in (int, float, str):
                 command.add_argument(flag, type=kind, default=option.default, help="default: %(default)s")
+            elif kind is FileSelection:
+                command.add_argument("--file-pattern", dest=option.name, type=FileSelection, default=option.default)
+            elif option.name == "svm_settings":
+                for setting, default in KernelSVC.defaults.items():
+                    flag, text = f"--{setting.replace('_', '-')}", f"{getattr(KernelSVC, setting).doc} ({default})"
+                    command.add_argument(flag, type=type(default), default=argparse.SUPPRESS, help=text)
     return parser
 
 

@@ -1,15 +1,18 @@
 """The training jobs against the exact support vector machine."""
 
+import shutil
+
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml import PipelineModel
 
 from marginfold.errors import NotEnoughData
+from marginfold.ml.classifier import fit_raw
 from marginfold.ml.stored import StoredModels
 from marginfold.operators.validation import valid_rows
-from marginfold.passengers import LABELLED, ROLES, SCORING, SEARCH_TRIALS
-from marginfold.plans import features, feed, feed_sql, splits, studies_sql, training
+from marginfold.passengers import LABELLED, ROLES, SAVED_MODELS, SCORING, SEARCH_TRIALS, SUPPORT_VECTORS
+from marginfold.plans import features, feed, feed_sql, promotion, splits, studies_sql, training
 from marginfold.sources.outputs import Outputs
 from tests import exact
 from tests.helpers import assert_same_rows, csv_lines, run_sql, write_table
@@ -142,6 +145,46 @@ def test_refit_and_submit(spark, medium_dir, cleaned, scoring, recorded_best, tm
     assert csv_lines(Outputs(spark, tmp_path)["submission"]) == [["PassengerId,Transported", *expected]]
 
 
+def test_a_narrow_kernel_with_a_high_penalty_stays_near_the_exact_machine(spark, medium_dir, cleaned, scoring):
+    fit = fit_raw(valid_rows(LABELLED.read(spark, medium_dir), ROLES), ROLES, c=100.0, gamma=1.0)
+    predicted = by_id(fit.model.transform(valid_rows(SCORING.read(spark, medium_dir), ROLES))).predicted
+    assert exact.agreement(predicted, exact.margins(cleaned, scoring, 100.0, 1.0)) >= 0.9
+    assert fit.record(spark).select("n_vectors", "at_ceiling").first() == (2000, True)
+
+
+def test_inspect_submission_shows_the_features_and_the_written_file(spark, small_dir, tmp_path):
+    found = training.inspect_submission(spark, small_dir, tmp_path, single_file=True).toPandas()
+    shown, sent = (own.set_index("passenger_id").sort_index() for _, own in found.groupby("stage"))
+    raw = exact.read_valid(small_dir, "labelled_passengers")
+    first = exact.clean(raw, raw).sort_index().head()[exact.NUMBERS + exact.CATEGORIES]
+    pd.testing.assert_frame_equal(shown[found.columns[4:-1]], first, check_dtype=False)
+    [[_, *lines]] = csv_lines(Outputs(spark, tmp_path)["submission"])
+    assert [f"{own},{outcome}" for own, outcome in sent.transported.items()] == lines[:5]
+    assert set(zip(found.n_rows, found.n_columns)) == {(len(raw), 10), (len(lines), 2)}
+    assert shown.transported.isna().all() and sent[first.columns].isna().all(axis=None)
+
+
+def test_a_better_model_is_stored_once_and_an_equal_one_never(spark, small_dir, tmp_path):
+    for table in (LABELLED, SCORING, SEARCH_TRIALS, SAVED_MODELS):
+        shutil.copyfile(table.path(small_dir), table.path(tmp_path))
+    vectors = pd.read_parquet(SUPPORT_VECTORS.path(small_dir))
+    vectors.assign(weight=-vectors.weight).to_parquet(SUPPORT_VECTORS.path(tmp_path))
+    for _ in range(2):
+        first = by_id(promotion.promote_model(spark, str(tmp_path), tmp_path / "out"))
+    outputs = Outputs(spark, tmp_path / "out")
+    stored = {table: outputs[table.name].read().toPandas() for table in (SAVED_MODELS, SUPPORT_VECTORS)}
+    assert first.promoted.all() and (first.predicted == first.new_predicted).all()
+    assert sorted(stored[SAVED_MODELS].model_id) == [*sorted(set(vectors.model_id)), vectors.model_id.max() + 1]
+    assert stored[SUPPORT_VECTORS].vector_id.is_unique
+    assert outputs["predictions"].read().count() == (first.dataset == "scoring").sum() == first.label.isna().sum()
+
+    for table, rows in stored.items():
+        rows.to_parquet(table.path(tmp_path))
+    second = by_id(promotion.promote_model(spark, str(tmp_path), tmp_path / "next")).loc[first.index]
+    assert not second.promoted.any() and (second.old_predicted == first.new_predicted).all()
+    assert Outputs(spark, tmp_path / "next")["saved_models"].read().count() == len(stored[SAVED_MODELS])
+
+
 def test_kernel_size_sweep(spark, medium_dir, sides, tmp_path):
     result = training.kernel_size_sweep(spark, medium_dir, tmp_path).toPandas().set_index("map_size")
 
