@@ -69,7 +69,8 @@ class Vocabulary:
             or any(model.get(option) for option in ("dropout", "continuing_subword_prefix", "ignore_merges"))
             or any(step not in normal_forms for step in _steps(definition["normalizer"]))
             or (to_bytes.get("type"), to_bytes.get("add_prefix_space")) != ("ByteLevel", False)
-            or [(s.get("behavior"), s.get("invert")) for s in splits] != [("Removed", True)] * (not to_bytes["use_regex"])
+            or len(splits) + to_bytes["use_regex"] != 1
+            or any((split.get("behavior"), split.get("invert")) != ("Removed", True) for split in splits)
             or any(step["type"] != "ByteLevel" for step in _steps(definition["decoder"]))
             or any(token[flag] for token in specials for flag in ("single_word", "lstrip", "rstrip", "normalized"))
         ):

@@ -61,8 +61,8 @@ def _k_means(vectors: np.ndarray, n_cells: int, threshold: float) -> np.ndarray:
         np.add.at(sums, nearest, vectors)
         filled = sums.any(axis=1)
         centres[filled] = unit(sums[filled])
-        first_alike = np.concatenate([(block >= threshold - 1e-9).argmax(axis=1) for block in _cosines(centres, centres)])
-        centres = centres[first_alike == np.arange(len(centres))]
+        first_alike = [(block >= threshold - 1e-9).argmax(axis=1) for block in _cosines(centres, centres)]
+        centres = centres[np.concatenate(first_alike) == np.arange(len(centres))]
     return centres
 
 
@@ -78,8 +78,8 @@ def _true_pairs(
     """A uniform draw from all linked pairs of one vector of each side."""
     n_links = np.concatenate([(block >= threshold).sum(axis=1) for block in _cosines(ones, others)])
     drawn = generator.choice(ones, CALIBRATION_ROWS, p=n_links / n_links.sum()) if n_links.any() else ones[:0]
-    partners = [((block >= threshold) * generator.random(block.shape)).argmax(axis=1) for block in _cosines(drawn, others)]
-    return drawn, others[np.concatenate(partners)]
+    lots = ((block >= threshold) * generator.random(block.shape) for block in _cosines(drawn, others))
+    return drawn, others[np.concatenate([block.argmax(axis=1) for block in lots])]
 
 
 def _probes_needed(ones: np.ndarray, others: np.ndarray, centres: np.ndarray, recall: float) -> int:

@@ -139,8 +139,8 @@ def toxicity_scores(spark: SparkSession, input_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     docs = _texts(spark, input_dir)
     model = fit_toxicity(docs, LABELS.read(spark, input_dir).where(~held_out))
-    predicted = (F.col("score") >= 0.5).cast("int")
-    return with_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return with_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
 def warc_round_trip(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -12,7 +12,6 @@ import math
 from bisect import bisect_left, insort
 from collections import defaultdict
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +20,7 @@ from pyspark.sql import functions as F
 
 from marginfold.llm.bpe import ID_BYTES
 from marginfold.llm.columns import named, restored, set_aside
+from marginfold.operators.reshape import union_all
 from marginfold.runtime import materialize, materialize_counting
 
 CAPACITY = 4096
@@ -168,8 +168,8 @@ def pack(
             break
         offered = placed.where(is_open).select("item", "length", "sequence_id")
 
-    settled = reduce(DataFrame.union, [*(deal.where(~is_open) for deal in deals[:-1]), deals[-1]])
+    settled = union_all([*(deal.where(~is_open) for deal in deals[:-1]), deals[-1]])
     located = numbered.join(settled.select("item", "sequence_id", "offset"), "item")
-    certificates = reduce(DataFrame.union, deals).select("exchange", "partition", "n_sequences", "lower_bound", "n_saved")
+    certificates = union_all(deals).select("exchange", "partition", "n_sequences", "lower_bound", "n_saved")
     outputs = {name: F.col(name) for name in ("sequence_id", "offset")}
     return Packing(restored(located, pieces, outputs), certificates.distinct())

@@ -35,7 +35,8 @@ class Sentences:
         """
         odd = pc.match_substring_regex(texts, NEEDS_MENDING)
         mended = pa.array([_mend(text) for text in texts.filter(odd).to_pylist()], texts.type)
-        stretches = pc.utf8_split_whitespace(pc.replace_substring(pc.replace_with_mask(texts, odd, mended), "\n", " . "))
+        texts = pc.replace_with_mask(texts, odd, mended)
+        stretches = pc.utf8_split_whitespace(pc.replace_substring(texts, "\n", " . "))
         raw = stretches.flatten().dictionary_encode()
         bare = pc.replace_substring_regex(pc.utf8_lower(raw.dictionary), r"[^\pL\pM\pN]+", "")
         plain = pc.if_else(pc.equal(bare, ""), None, bare).dictionary_encode()

@@ -19,6 +19,7 @@ from marginfold.llm.sentences import Sentences
 from marginfold.llm.string_kernel import LandmarkKernel
 from marginfold.llm.toxicity import ToxicityModel, with_toxicity
 from marginfold.llm.workers import use_small_batches
+from marginfold.ml import blas
 from marginfold.runtime import materialize
 
 COMMON_WORDS = 50_000
@@ -45,6 +46,7 @@ class TrainingSettings:
     c: float = 1.0
 
 
+@blas.single_threaded()
 def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
