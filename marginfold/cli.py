@@ -6,6 +6,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -35,13 +36,14 @@ from marginfold.streaming import quality
 TRAINING_MODULES = (workflow, manifests, profiles, features, splits, training, tuning, promotion)
 REPORT_MODULES = (scoring, diagnostics, studies, runs, feed)
 STREAM_MODULES = (manifest_streams, feed_streams, quality)
+MODULES = (*TRAINING_MODULES, *REPORT_MODULES, *STREAM_MODULES)
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = MODULES) -> dict[str, Callable[..., DataFrame]]:
     """The job modules' public functions that turn a session and an input folder into a table."""
     return {
         name: function
-        for module in (*TRAINING_MODULES, *REPORT_MODULES, *STREAM_MODULES)
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and _is_job(function)
     }
@@ -57,11 +59,11 @@ def _writes_tables(job: Callable) -> bool:
     return "output_dir" in inspect.signature(job).parameters
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(modules: Sequence[ModuleType]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="marginfold", description="Run one job over a folder of tables.")
     parser.add_argument("--verbose", action="store_true", help="also log each pass of a fit")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         text = inspect.getdoc(job)
         command = commands.add_parser(
             name, help=text.splitlines()[0], description=text, formatter_class=argparse.RawDescriptionHelpFormatter
@@ -89,10 +91,10 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = MODULES) -> None:
+    options = vars(_parser(modules).parse_args(arguments))
     name, save_result, output_dir = options.pop("job"), options.pop("save_result"), options["output_dir"]
-    job = jobs()[name]
+    job = jobs(modules)[name]
     if not _writes_tables(job):
         del options["output_dir"]
     logging.basicConfig(format="%(asctime)s %(message)s")

@@ -20,20 +20,23 @@ def lookup_join(
     lookup: DataFrame,
     keys: Sequence[str],
     spread_by: Sequence[str],
-    broadcast_bytes: int = BROADCAST_BYTES,
+    broadcast_bytes: int | None = None,
     lookup_bytes: int | None = None,
 ) -> DataFrame:
     """Left-join ``rows`` to a lookup table that has one row per key.
 
     The lookup is measured first, unless the caller knows its ``lookup_bytes``, and broadcast if it fits.
     Otherwise both sides are shuffled. The rows of the most frequent keys are then spread over all partitions by
-    the hash of their ``spread_by`` columns, and only those keys' lookup rows are repeated.
+    the hash of their ``spread_by`` columns, and only those keys' lookup rows are repeated. Rows that the keys
+    alone tell apart have no frequent key, so none is looked for.
     """
     keys = list(keys)
     if lookup_bytes is None:
         lookup_bytes = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    if lookup_bytes <= broadcast_bytes:
+    if lookup_bytes <= (BROADCAST_BYTES if broadcast_bytes is None else broadcast_bytes):
         return rows.join(F.broadcast(lookup), keys, "left")
+    if set(spread_by) <= set(keys):
+        return rows.join(lookup, keys, "left")
     n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     most_frequent = rows.groupBy(keys).count().orderBy(F.desc("count")).limit(HOT_KEYS)
     hot = materialize(most_frequent.select(*keys, F.lit(n_partitions).alias("_salts")))
