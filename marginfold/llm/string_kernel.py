@@ -2,7 +2,10 @@
 
 A word stands for all its subsequences of three characters, each weighted by ``DECAY`` to the power of the stretch
 that it spans. An inserted character only widens some spans, so ``idxiot`` remains close to ``idiot``. The kernel is
-the fourth power of the cosine of two such vectors, which keeps the faint likeness of harmless words from adding up.
+the cube of the cosine of two such vectors, which keeps the faint likeness of harmless words from adding up.
+
+Subsequences with more than ``MAX_GAPS`` skipped characters weigh little but are most of the work, so the kernel is
+defined without them (the lambda pruning of Seewald and Kleedorfer, 2007).
 """
 
 from __future__ import annotations
@@ -15,8 +18,9 @@ import numpy as np
 
 ORDER = 3
 DECAY = 0.8
+MAX_GAPS = 3
 CODE_POINT_BITS = 21
-BLOCK_SUBSEQUENCES = 100_000
+BLOCK_SUBSEQUENCES = 10_000
 
 
 def _by_length(words: Sequence[str]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -29,22 +33,23 @@ def _by_length(words: Sequence[str]) -> Iterator[tuple[np.ndarray, np.ndarray, n
         places[len(word) + 2].append(place)
     for length, own in places.items():
         picks = np.array(list(combinations(range(length), ORDER)))
+        picks = picks[picks[:, -1] - picks[:, 0] < ORDER + MAX_GAPS]
         weights = DECAY ** (picks[:, -1] - picks[:, 0])
         for block in np.array_split(own, min(len(own), 1 + len(own) * len(picks) // BLOCK_SUBSEQUENCES)):
             spelled = "".join([f" {words[place]} " for place in block.tolist()]).encode("utf-32-le")
             codes = np.frombuffer(spelled, "<u4").reshape(-1, length).astype(np.int64)
             keys = sum((codes << CODE_POINT_BITS * part)[:, picks[:, part]] for part in range(ORDER))
-            yield block, keys, weights / np.sqrt(_self_products(codes))[:, None]
+            order = keys.argsort(axis=1)
+            keys = np.take_along_axis(keys, order, axis=1)
+            yield block, keys, weights[order] / _lengths(keys, weights[order])[:, None]
 
 
-def _self_products(codes: np.ndarray) -> np.ndarray:
-    """Each word's product with itself, by extending all pairs of equal subsequences one character at a time."""
-    gaps = np.subtract.outer(np.arange(codes.shape[1]), np.arange(codes.shape[1]))
-    reach = np.tril(DECAY ** np.abs(gaps), -1)
-    equal = ending = (codes[:, :, None] == codes[:, None, :]).astype(np.float64)
-    for _ in range(ORDER - 1):
-        ending = equal * (reach @ ending @ reach.T)
-    return ending.sum(axis=(1, 2))
+def _lengths(keys: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The length of each word's vector. Its keys are sorted, and the weights of equal ones add up."""
+    is_new = np.diff(keys, prepend=-1) > 0
+    totals = np.add.reduceat(weights.ravel(), np.flatnonzero(is_new))
+    n_distinct = is_new.sum(axis=1)
+    return np.sqrt(np.add.reduceat(np.square(totals), np.cumsum(n_distinct) - n_distinct))
 
 
 class LandmarkKernel:
@@ -74,7 +79,7 @@ class LandmarkKernel:
             targets = np.repeat(np.nonzero(shared)[0] * width, counts) + self.owners[entries]
             products = np.repeat(weights[shared], counts) * self.weights[entries]
             cosines = np.bincount(targets, products, len(block) * width).reshape(len(block), width)
-            yield block, np.square(np.square(cosines))
+            yield block, cosines * np.square(cosines)
 
     def matrix(self, words: Sequence[str]) -> np.ndarray:
         values = np.zeros((len(words), len(self.landmarks)), np.float32)

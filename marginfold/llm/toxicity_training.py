@@ -2,12 +2,13 @@
 
 Every sentence of a clean text is clean. A toxic text may have a single toxic sentence, so it contributes those
 whose words occur almost only in toxic texts. The most telling words, and the harmless words most like them, are
-the landmarks. After each fit but the last, the clean sentences that it suspects most are added for the next.
+the landmarks. After each fit but the last, the clean sentences that it suspects most are added for the next. Lastly
+the boundary is moved to where it suits whole texts, which have many chances to hold one unlucky sentence.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from marginfold.llm.columns import named, text_of
 from marginfold.llm.sentences import Sentences
 from marginfold.llm.string_kernel import LandmarkKernel
-from marginfold.llm.toxicity import ToxicityModel, with_toxicity
+from marginfold.llm.toxicity import SCORE_SLOPE, ToxicityModel, with_toxicity
 from marginfold.llm.workers import use_small_batches
 from marginfold.ml import blas
 from marginfold.runtime import materialize
@@ -26,6 +27,8 @@ COMMON_WORDS = 50_000
 CONFIDENCE_Z = 3.0
 # A word is telling if its share of toxic texts lies surely this far on the way from the base rate to 1.
 TELLING_LIFT = 0.2
+# At most half of the margin is given up; the rest is what disguised insults need.
+BOUNDARY_SHIFTS = (0.0, 0.1, 0.2, 0.3, 0.4, 0.5)
 FEATURE_BLOCK_ROWS = 1000
 NEWTON_STEPS = 100
 
@@ -61,7 +64,7 @@ def fit_toxicity(
     Unless both labels have a text with words, the model is constant: toxic if only toxic ones were seen.
     """
     use_small_batches(docs.sparkSession)
-    sample = _labelled_texts(docs, labels, id_column, text_column, label_column, settings.max_documents)
+    sample = materialize(_labelled_texts(docs, labels, id_column, text_column, label_column, settings.max_documents))
 
     @F.arrow_udf("array<array<string>>")
     def split(texts: pa.Array) -> pa.Array:
@@ -89,7 +92,15 @@ def fit_toxicity(
         suspected = with_toxicity(clean, _fit(positives, negatives, kernel, settings.c)).select("score", "words")
         hardest = suspected.orderBy(F.desc("score"), "words").limit(settings.max_sentences)
         negatives = np.vstack([negatives, _features(hardest, kernel)])
-    return _fit(positives, negatives, kernel, settings.c)
+    return _for_whole_texts(_fit(positives, negatives, kernel, settings.c), sample)
+
+
+def _for_whole_texts(model: ToxicityModel, sample: DataFrame) -> ToxicityModel:
+    """Lower the intercept by the smallest of the `BOUNDARY_SHIFTS` that gets the fewest sampled texts wrong."""
+    cuts = 1 / (1 + np.exp(-SCORE_SLOPE * np.array(BOUNDARY_SHIFTS)))
+    wrong = [F.count_if((F.col("score") >= cut) != F.col("toxic")) for cut in cuts.tolist()]
+    shift = BOUNDARY_SHIFTS[np.argmin(tuple(with_toxicity(sample, model).agg(*wrong).first()))]
+    return replace(model, intercept=model.intercept - shift)
 
 
 def _labelled_texts(
