@@ -158,7 +158,7 @@ def _alone(*patterns: str, then: str = r"(?!\w|[.-][0-9])") -> str:
 FORMATS = (
     Format("email", r"(?<![\w.%+-])[\w.%+-]+@(?:[\w-]+\.)+[^\W\d_]{2,}", _email),
     Format("access_key", _alone("A[KS]IA[0-9A-Z]{16}"), _access_key),
-    Format("credential", ASSIGNMENT + r"""[^\s"']{6,}""", _credential),
+    Format("credential", ASSIGNMENT + r"""[^\s"']{6,}(?<![.,;])""", _credential),
     Format("iban", _alone(r"[A-Z]{2}\d{2}(?:[0-9A-Z]{11,30}|(?: [0-9A-Z]{4}){2,7}(?: \d{1,3})?)"), _iban),
     Format("card", _alone(r"[2-6]\d{12,18}", r"[2-6]\d{3}(?:[ -]\d{4}){3}", r"3\d{3}[ -]\d{6}[ -]\d{4,5}"), _card),
     Format("ssn", _alone(r"\d{3}-\d{2}-\d{4}"), _ssn),
