@@ -58,7 +58,7 @@ def quality_rules(spark: SparkSession, input_dir: str) -> DataFrame:
     }
     failed = quality.is_too_short(F.col("n_words")) | quality.is_repetitive(F.col("n_repeat_words"), F.col("n_words"))
     return (
-        quality.with_verdicts(_texts(spark, input_dir), quality.STYLE_RULES)
+        quality.with_verdicts(DOCUMENTS.read(spark, input_dir), quality.STYLE_RULES)
         .withColumn("words", measures.words(text))
         .withColumns(counts)
         .select("doc_id", *counts, failed.alias("base_failed"), (~failed & F.col("kept")).alias("kept"))
@@ -131,7 +131,7 @@ def embedding_near_dedup(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def line_dedup(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every document's text without the lines that repeat or nearly repeat an earlier one, and how many went."""
-    return lines.drop_repeated_lines(_texts(spark, input_dir))
+    return lines.drop_repeated_lines(DOCUMENTS.read(spark, input_dir).select("doc_id", "text"))
 
 
 def toxicity_scores(spark: SparkSession, input_dir: str) -> DataFrame:
