@@ -14,15 +14,19 @@ that bend the loss most and a seeded share of the others.
 from __future__ import annotations
 
 import math
+from collections import ChainMap
 from collections.abc import Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marginfold.ml.kernel import similarities, to_matrix
 from marginfold.ml.training_set import TrainingSet
+from marginfold.runtime import in_parallel
 
 BLOCK_ROWS = 512
 FAN_IN = 32
@@ -61,10 +65,32 @@ class Sums(NamedTuple):
 
 
 def sum_over_rows(training: TrainingSet, requests: dict[int, Request]) -> dict[int, Sums]:
-    """Answer all requests in one pass. The tasks' sums are added in a tree until they are few and small."""
+    """Answer all requests in one pass.
+
+    Each task normally answers all of them for its rows. Where the Hessians that it would send outweigh those rows,
+    the tasks are shared out among the requests instead, and each reads more rows and sends one Hessian.
+    """
+    moments = training.moments()
+    task_bytes = moments.n_distinct * moments.total.nbytes / training.n_tasks
+    if _bytes_of(requests) <= max(task_bytes * len(requests), COLLECTED_BYTES / training.n_tasks):
+        return _sum_in_tree(training.rows, training.n_tasks, requests)
+    n_tasks = max(1, training.n_tasks // len(requests))
+    rows = training.rows.coalesce(n_tasks)
+    passes = [partial(_sum_in_tree, rows, n_tasks, {key: request}) for key, request in requests.items()]
+    return dict(ChainMap(*in_parallel(rows.sparkSession, passes)))
+
+
+def _bytes_of(requests: dict[int, Request]) -> int:
+    return sum(4 * request.exponents.shape[1] ** 2 for request in requests.values())
+
+
+def _sum_in_tree(table: DataFrame, n_tasks: int, requests: dict[int, Request]) -> dict[int, Sums]:
+    """The tasks' sums are added, `FAN_IN` at a time, until they are few and small enough to collect."""
 
     def sum_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scratch = np.empty(BLOCK_ROWS * max(request.exponents.shape[1] for request in requests.values()))
+        # With fewer rows at a time than landmarks, adding to a Hessian would cost more than computing what to add.
+        size = max(request.exponents.shape[1] for request in requests.values())
+        scratch = np.empty(max(BLOCK_ROWS, 2 * size) * size)
         totals = {key: _Totals(request, scratch) for key, request in requests.items()}
         for batch in batches:
             rows = _Rows(to_matrix(batch["features"]), *(batch[name].to_numpy() for name in _Rows._fields[1:]))
@@ -75,10 +101,9 @@ def sum_over_rows(training: TrainingSet, requests: dict[int, Request]) -> dict[i
     def add_up(group: pa.Table) -> pa.Table:
         return _as_table(_added(group)).append_column("part", group["part"][:1])
 
-    sums = training.rows.mapInArrow(sum_task, _PACKED_SCHEMA)
-    n_parts, part = training.n_tasks, "spark_partition_id()"
-    part_bytes = sum(4 * request.exponents.shape[1] ** 2 for request in requests.values())
-    while n_parts > np.clip(COLLECTED_BYTES // part_bytes, 1, FAN_IN):
+    sums = table.mapInArrow(sum_task, _PACKED_SCHEMA)
+    n_parts, part = n_tasks, "spark_partition_id()"
+    while n_parts > np.clip(COLLECTED_BYTES // _bytes_of(requests), 1, FAN_IN):
         merged = sums.withColumn("part", F.expr(f"{part} DIV {FAN_IN}")).groupBy("request", "part")
         sums = merged.applyInArrow(add_up, f"{_PACKED_SCHEMA}, part bigint")
         n_parts, part = math.ceil(n_parts / FAN_IN), "part"
@@ -113,10 +138,10 @@ class _Rows(NamedTuple):
     fold: np.ndarray
     draw: np.ndarray
 
-    def blocks(self, selected: np.ndarray) -> Iterator[_Rows]:
+    def blocks(self, selected: np.ndarray, n_rows: int = BLOCK_ROWS) -> Iterator[_Rows]:
         places = np.flatnonzero(selected)
-        for start in range(0, len(places), BLOCK_ROWS):
-            yield _Rows(*(column[places[start : start + BLOCK_ROWS]] for column in self))
+        for start in range(0, len(places), n_rows):
+            yield _Rows(*(column[places[start : start + n_rows]] for column in self))
 
 
 class _Totals:
@@ -127,7 +152,7 @@ class _Totals:
         self.request = request
         self.n_correct, self.loss, self.total_bend = 0, 0.0, 0.0
         self.gradient, self.hessian = np.zeros(size), np.zeros((size, size))
-        self._scratch = scratch[: BLOCK_ROWS * size].reshape(BLOCK_ROWS, size)
+        self._scratch = scratch[: len(scratch) // size * size].reshape(-1, size)
 
     def add(self, rows: _Rows) -> None:
         request = self.request
@@ -140,7 +165,8 @@ class _Totals:
         bends[~tested] = np.concatenate([[], *(self._add_loss(block) for block in rows.blocks(~tested))])
 
         chances = np.minimum(1, request.hessian_share * np.maximum(1, bends / request.mean_bend))
-        for block in rows._replace(weight=bends / chances).blocks(~tested & (rows.draw <= chances)):
+        drawn = ~tested & (rows.draw <= chances)
+        for block in rows._replace(weight=bends / chances).blocks(drawn, len(self._scratch)):
             basis = self._basis(block)
             basis *= np.sqrt(block.weight)[:, None]
             self.hessian += basis.T @ basis

@@ -36,7 +36,7 @@ class LandmarkRule(NamedTuple):
 
     n_landmarks: int | str = AUTO
     max_landmarks: int = 2000
-    kernel_error: float = 0.15
+    kernel_error: float = 0.07
     candidates_per_landmark: int = 8
     seed: int = SEED
 

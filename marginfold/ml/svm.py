@@ -114,8 +114,6 @@ class KernelSVCModel(Stage, Model):
 class KernelMap(_KernelParams, Estimator):
     """Learns short vectors whose dot products approximate the kernel, as input for any linear method."""
 
-    defaults = {**_KernelParams.defaults, "kernel_error": 0.06}
-
     def _fit(self, dataset: DataFrame) -> KernelMapModel:
         with training_set(dataset.withColumn("label", F.lit(0)), self["seed"]) as training:
             gamma, landmarks = self.kernel_for(training)

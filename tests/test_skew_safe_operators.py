@@ -13,7 +13,7 @@ from marginfold.operators.cumulative import running_sums
 from marginfold.operators.joins import as_of_join, grid_join, lookup_join, running_max
 from marginfold.operators.order_statistics import medians, value_counts
 from marginfold.operators.versions import latest_per_key
-from marginfold.passengers import LABELLED, MODEL_RUNS, PREDICTION_LOG
+from marginfold.passengers import LABELLED, MODEL_RUNS, PREDICTION_LOG, SCORING
 from marginfold.plans import runs, runs_sql
 from marginfold.runtime import small_table
 from tests.helpers import assert_same_rows, plan_of, rows_of, run_sql, settings, write_table
@@ -106,6 +106,7 @@ def test_a_passenger_in_every_run_is_spread_without_adaptive_help(spark, tmp_pat
     entries = [entry | {"entry_id": n, "run_id": run, "passenger_id": own} for n, (run, own) in enumerate(keys)]
     kinds = enumerate(["baseline"] + ["tuned"] * 999)
     write_table(tmp_path, PREDICTION_LOG, entries)
+    write_table(tmp_path, SCORING, [])
     write_table(tmp_path, LABELLED, [passenger | {"passenger_id": own} for run, own in keys if run == 0])
     write_table(tmp_path, MODEL_RUNS, [{"run_id": run, "study_id": 1, "model_kind": kind} for run, kind in kinds])
     task_rows = []

@@ -107,10 +107,20 @@ def test_the_kernel_error_decides_the_landmarks_and_the_ceiling_is_recorded(spar
             for gamma, most in [(0.3, 2000), (5.0, 2000), (5.0, 300)]
         )
     assert len(smooth.points) < len(capped.points) < len(narrow.points)
-    assert narrow.kernel_error <= 0.15 < capped.kernel_error
+    assert narrow.kernel_error <= 0.07 < capped.kernel_error
     assert [chosen.at_ceiling for chosen in (smooth, narrow, capped)] == [False, False, True]
 
 
+def test_large_hessians_take_tasks_of_their_own_and_give_the_same_fits(spark, monkeypatch):
+    with training_set(table(spark, *rings(500))) as training:
+        gamma, landmarks = KernelSVC(n_landmarks=60).kernel_for(training)
+        problems = [solver.Problem(c, gamma, landmarks.points) for c in (1.0, 5.0)]
+        together = solver.solve(training, problems)
+        monkeypatch.setattr(hinge, "COLLECTED_BYTES", 1)
+        apart = solver.solve(training, problems)
+    assert [fit.objective for fit in apart] == pytest.approx([fit.objective for fit in together])
+
+
 def test_an_unconverged_fit_gives_no_model(spark):
     with pytest.raises(NotConverged, match="2 passes"):
         KernelSVC(max_passes=2).fit(table(spark, *rings(200)))
