@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +22,7 @@ from marginfold.llm.columns import named
 from marginfold.llm.components import connected_components
 from marginfold.llm.tiles import in_tiles, merge_trees
 from marginfold.llm.workers import per_worker, use_small_batches
+from marginfold.ml import blas
 from marginfold.operators.joins import lookup_join
 from marginfold.runtime import materialize
 
@@ -44,7 +46,7 @@ class IndexSettings:
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Vectors of one length as unit rows in double precision."""
-    values = pa.chunked_array([vectors]).combine_chunks().flatten().to_numpy().astype(np.float64)
+    values = pc.list_flatten(vectors).to_numpy().astype(np.float64)
     return unit(values.reshape(len(vectors), -1))
 
 
@@ -70,7 +72,8 @@ def _cells_of(distinct: DataFrame, threshold: float, settings: IndexSettings) ->
     # The digest is a random draw. Thinning by it first keeps every task from offering a whole sample.
     likely = distinct.where((length == width) & (F.pmod("digest.low", F.lit(n_rows)) < 2 * wanted + 50))
     sample = likely.orderBy("digest").limit(wanted).select("vector").toArrow()["vector"]
-    fitted = Cells.fit(_matrix(sample), n_cells, threshold, settings.recall)
+    with blas.single_threaded():
+        fitted = Cells.fit(_matrix(sample), n_cells, threshold, settings.recall)
     cells = per_worker(distinct.sparkSession, fitted)
 
     @F.arrow_udf("array<int>")
@@ -92,7 +95,7 @@ def _compare(tile: pa.Table, threshold: float) -> pa.Table:
     once = (sides[ones] != 0) | (ones < others)
     ones, others = ones[once], others[once]
     if len(ones):
-        cells = tile["cells"].combine_chunks().flatten().to_numpy().reshape(len(nodes), -1)
+        cells = pc.list_flatten(tile["cells"]).to_numpy().reshape(len(nodes), -1)
         own = ~_share_a_lower_cell(cells, tile["bucket"][0].as_py(), ones, others)
         ones, others = ones[own], others[own]
     weights = np.bincount(ones, copies[others], len(nodes)) + np.bincount(others, copies[ones], len(nodes))
