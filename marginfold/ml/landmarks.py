@@ -49,7 +49,7 @@ class LandmarkRule(NamedTuple):
 
     @property
     def n_candidates(self) -> int:
-        return self.counts[-1] * self.candidates_per_landmark
+        return self.counts[-1] * self.candidates_per_landmark + PROBE_ROWS
 
 
 class Candidates(NamedTuple):
@@ -90,27 +90,35 @@ class LandmarkLadder:
 
     def __init__(self, candidates: Candidates, rule: LandmarkRule):
         self.candidates, self.rule = candidates, rule
-        self._placed: dict[int, np.ndarray] = {}
+        self._placed: dict[tuple[int, int], np.ndarray] = {}
         self._locks = {count: threading.Lock() for count in rule.counts}
 
     def choose(self, gamma: float) -> Landmarks:
-        """The error is measured on the last candidates, the least frequent rows, which only the top count uses."""
+        """The first count that is good enough for this kernel width."""
         for count in self.rule.counts:
-            points = self._of_count(count)
-            error = float(unexplained(self.candidates.points[-PROBE_ROWS:].astype(float), points, gamma).mean())
-            if error <= self.rule.kernel_error or self.rule.n_landmarks != AUTO:
-                return Landmarks(points, error, at_ceiling=False)
-        logger.info("With gamma %.3g, the ceiling of %d landmarks leaves a kernel error of %.2f", gamma, count, error)
-        return Landmarks(points, error, at_ceiling=True)
-
-    def _of_count(self, count: int) -> np.ndarray:
+            error = self._error(count, gamma)
+            if not (too_few := error > self.rule.kernel_error and self.rule.n_landmarks == AUTO):
+                break
+        else:
+            logger.info("With gamma %.3g, the most landmarks, %d, leave a kernel error of %.2f", gamma, count, error)
+        return Landmarks(self._placed_on(len(self.candidates.points), count), error, too_few)
+
+    def _error(self, count: int, gamma: float) -> float:
+        """It is measured on the last candidates, the least frequent rows, with landmarks placed without them."""
+        points = self.candidates.points
+        if len(points) <= count:
+            return 0.0
+        n_others = len(points) - min(PROBE_ROWS, math.ceil(len(points) / 4))
+        return float(unexplained(points[n_others:].astype(float), self._placed_on(n_others, count), gamma).mean())
+
+    def _placed_on(self, n_available: int, count: int) -> np.ndarray:
         points, weights, _, draws = self.candidates
-        size = count * self.rule.candidates_per_landmark
+        size = min(n_available, count * self.rule.candidates_per_landmark)
         with self._locks[count]:
-            if count not in self._placed:
-                stands_for = np.maximum(weights[:size], 1 / draws[size - 1] if len(draws) >= size else 1)
-                self._placed[count] = place_landmarks(points[:size], stands_for, count, self.rule.seed)
-            return self._placed[count]
+            if (size, count) not in self._placed:
+                stands_for = np.maximum(weights[:size], 1 / draws[size - 1] if len(draws) > size else 1)
+                self._placed[size, count] = place_landmarks(points[:size], stands_for, count, self.rule.seed)
+            return self._placed[size, count]
 
 
 def unexplained(points: np.ndarray, landmarks: np.ndarray, gamma: float) -> np.ndarray:
