@@ -8,7 +8,7 @@ anywhere.
 
 Loss and gradient, which fix where the minimum lies, are exact sums over all rows. The Hessian shapes the
 steps towards it and costs far more per row. A request may therefore ask for an unbiased estimate, from the rows
-that bend the loss most and a seeded share of the others.
+that bend the loss most and a seeded share of the others; see `Thinning`.
 """
 
 from __future__ import annotations
@@ -31,8 +31,9 @@ from marginfold.runtime import in_parallel
 BLOCK_ROWS = 512
 FAN_IN = 32
 COLLECTED_BYTES = 64 * 1024 * 1024
+WAITING_BYTES = 128 * 1024 * 1024
 
-_PACKED_SCHEMA = "request int, packed binary"
+_PACKED_SCHEMA = "request int, totals binary, triangle binary"
 
 
 class View(NamedTuple):
@@ -43,15 +44,38 @@ class View(NamedTuple):
     test_fold: int | None = None
 
 
+class Thinning(NamedTuple):
+    """Each row's chance to enter the Hessian, where it counts with the inverse of that chance.
+
+    It is ``share``, and more for a row that bends the loss more than ``mean_bend``. But beside the kernel norm, a
+    row's leverage is at most C times its bend (Alaoui and Mahoney, 2015). So a chance of ``per_bend`` times the bend
+    is enough where that is less, down to ``least_share``. Rows far from the margin are then seldom needed.
+    """
+
+    share: float
+    mean_bend: float
+    per_bend: float
+    least_share: float
+
+    def chances(self, bends: np.ndarray) -> np.ndarray:
+        enough = np.clip(self.per_bend * bends, self.least_share, 1)
+        return np.minimum(enough, self.share * np.maximum(1, bends / self.mean_bend))
+
+
 class Request(NamedTuple):
-    """Asks for the sums at the last of a classifier's ``iterates``, each of which has its own smoothing."""
+    """Asks for the sums at the last of a classifier's ``iterates``, each of which has its own smoothing.
+
+    The Hessian is summed as ``hessian_type``, and over all rows if there is no ``thinning``. The test fold is
+    predicted only if the fit ``may_end`` here.
+    """
 
     exponents: np.ndarray
     view: View
     iterates: np.ndarray
     smoothings: list[float]
-    hessian_share: float
-    mean_bend: float
+    thinning: Thinning | None
+    hessian_type: type
+    may_end: bool
 
 
 class Sums(NamedTuple):
@@ -64,6 +88,13 @@ class Sums(NamedTuple):
     hessian: np.ndarray
 
 
+class _Packed(NamedTuple):
+    """`Sums` as they travel: the lower ``triangle`` of the Hessian, and all others in a row."""
+
+    totals: np.ndarray
+    triangle: np.ndarray
+
+
 def sum_over_rows(training: TrainingSet, requests: dict[int, Request]) -> dict[int, Sums]:
     """Answer all requests in one pass.
 
@@ -88,10 +119,7 @@ def _sum_in_tree(table: DataFrame, n_tasks: int, requests: dict[int, Request]) -
     """The tasks' sums are added, `FAN_IN` at a time, until they are few and small enough to collect."""
 
     def sum_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # With fewer rows at a time than landmarks, adding to a Hessian would cost more than computing what to add.
-        size = max(request.exponents.shape[1] for request in requests.values())
-        scratch = np.empty(max(BLOCK_ROWS, 2 * size) * size)
-        totals = {key: _Totals(request, scratch) for key, request in requests.items()}
+        totals = {key: _Totals(request, WAITING_BYTES // len(requests)) for key, request in requests.items()}
         for batch in batches:
             rows = _Rows(to_matrix(batch["features"]), *(batch[name].to_numpy() for name in _Rows._fields[1:]))
             for total in totals.values():
@@ -99,7 +127,7 @@ def _sum_in_tree(table: DataFrame, n_tasks: int, requests: dict[int, Request]) -
         yield from _as_table({key: total.packed() for key, total in totals.items()}).to_batches()
 
     def add_up(group: pa.Table) -> pa.Table:
-        return _as_table(_added(group)).append_column("part", group["part"][:1])
+        return _as_table(_added(group, requests)).append_column("part", group["part"][:1])
 
     sums = table.mapInArrow(sum_task, _PACKED_SCHEMA)
     n_parts, part = n_tasks, "spark_partition_id()"
@@ -107,25 +135,32 @@ def _sum_in_tree(table: DataFrame, n_tasks: int, requests: dict[int, Request]) -
         merged = sums.withColumn("part", F.expr(f"{part} DIV {FAN_IN}")).groupBy("request", "part")
         sums = merged.applyInArrow(add_up, f"{_PACKED_SCHEMA}, part bigint")
         n_parts, part = math.ceil(n_parts / FAN_IN), "part"
-    return {key: _unpack(packed, requests[key].exponents.shape[1]) for key, packed in _added(sums.toArrow()).items()}
+    return {key: _unpack(packed) for key, packed in _added(sums.toArrow(), requests).items()}
+
 
+def _as_table(sums: dict[int, _Packed]) -> pa.Table:
+    columns = {name: [getattr(packed, name).tobytes() for packed in sums.values()] for name in _Packed._fields}
+    return pa.table({"request": pa.array(list(sums), pa.int32()), **columns})
 
-def _as_table(sums: dict[int, np.ndarray]) -> pa.Table:
-    keys = pa.array(list(sums), pa.int32())
-    return pa.table({"request": keys, "packed": [packed.tobytes() for packed in sums.values()]})
 
+def _added(table: pa.Table, requests: dict[int, Request]) -> dict[int, _Packed]:
+    keys = table["request"].to_pylist()
 
-def _added(table: pa.Table) -> dict[int, np.ndarray]:
-    totals = {}
-    for key, packed in zip(table["request"].to_pylist(), table["packed"]):
-        totals[key] = totals.get(key, 0) + np.frombuffer(packed.as_buffer())
-    return totals
+    def total(key: int, column: str, number_type: type) -> np.ndarray:
+        parts = [np.frombuffer(part.as_buffer(), number_type) for own, part in zip(keys, table[column]) if own == key]
+        return sum(parts, np.zeros(len(parts[0]))).astype(number_type, copy=False)
 
+    return {
+        key: _Packed(total(key, "totals", np.float64), total(key, "triangle", requests[key].hessian_type))
+        for key in dict.fromkeys(keys)
+    }
 
-def _unpack(packed: np.ndarray, size: int) -> Sums:
-    scalars, gradient, triangle = np.split(packed, [3, 3 + size])
-    hessian, lower = np.empty((size, size)), np.tri(size, dtype=bool)
-    hessian[lower] = hessian.T[lower] = triangle
+
+def _unpack(packed: _Packed) -> Sums:
+    scalars, gradient = np.split(packed.totals, [3])
+    lower = np.tri(len(gradient), dtype=bool)
+    hessian = np.empty(lower.shape)
+    hessian[lower] = hessian.T[lower] = packed.triangle
     return Sums(*scalars, gradient, hessian)
 
 
@@ -138,51 +173,70 @@ class _Rows(NamedTuple):
     fold: np.ndarray
     draw: np.ndarray
 
-    def blocks(self, selected: np.ndarray, n_rows: int = BLOCK_ROWS) -> Iterator[_Rows]:
+    def blocks(self, selected: np.ndarray) -> Iterator[_Rows]:
         places = np.flatnonzero(selected)
-        for start in range(0, len(places), n_rows):
-            yield _Rows(*(column[places[start : start + n_rows]] for column in self))
+        for start in range(0, len(places), BLOCK_ROWS):
+            yield _Rows(*(column[places[start : start + BLOCK_ROWS]] for column in self))
+
+
+class _OuterProducts:
+    """A sum of weighted outer products. Rows wait, since adding a few at a time costs more than multiplying them."""
+
+    def __init__(self, size: int, number_type: type, waiting_bytes: int):
+        n_rows = min(4 * size, waiting_bytes // (size * np.dtype(number_type).itemsize))
+        self._sum, self._n_waiting = np.zeros((size, size)), 0
+        self._waiting = np.empty((max(BLOCK_ROWS, n_rows), size), number_type)
+
+    def add(self, rows: np.ndarray, weights: np.ndarray) -> None:
+        if self._n_waiting + len(rows) > len(self._waiting):
+            self.total()
+        np.multiply(rows, np.sqrt(weights)[:, None], out=self._waiting[self._n_waiting :][: len(rows)])
+        self._n_waiting += len(rows)
+
+    def total(self) -> np.ndarray:
+        waiting, self._n_waiting = self._waiting[: self._n_waiting], 0
+        self._sum += waiting.T @ waiting
+        return self._sum
 
 
 class _Totals:
-    """One task's running sums for one request."""
+    """One task's running sums for one request. A row's kernel values are computed once and serve all of them."""
 
-    def __init__(self, request: Request, scratch: np.ndarray):
+    def __init__(self, request: Request, waiting_bytes: int):
         size = request.exponents.shape[1]
         self.request = request
         self.n_correct, self.loss, self.total_bend = 0, 0.0, 0.0
-        self.gradient, self.hessian = np.zeros(size), np.zeros((size, size))
-        self._scratch = scratch[: len(scratch) // size * size].reshape(-1, size)
+        self.gradient, self.hessian = np.zeros(size), _OuterProducts(size, request.hessian_type, waiting_bytes)
+        self._scratch = np.empty((BLOCK_ROWS, size))
 
     def add(self, rows: _Rows) -> None:
         request = self.request
         tested = rows.fold == request.view.test_fold
-        for block in rows.blocks(tested):
+        for block in rows.blocks(tested & request.may_end):
             margins = self._basis(block) @ request.iterates[-1]
             self.n_correct += block.weight @ ((margins > 0) == block.label)
 
-        bends = np.zeros(len(tested))
-        bends[~tested] = np.concatenate([[], *(self._add_loss(block) for block in rows.blocks(~tested))])
-
-        chances = np.minimum(1, request.hessian_share * np.maximum(1, bends / request.mean_bend))
-        drawn = ~tested & (rows.draw <= chances)
-        for block in rows._replace(weight=bends / chances).blocks(drawn, len(self._scratch)):
+        for block in rows.blocks(~tested):
             basis = self._basis(block)
-            basis *= np.sqrt(block.weight)[:, None]
-            self.hessian += basis.T @ basis
+            bends = self._add_loss(block, basis)
+            if request.thinning:
+                chances = request.thinning.chances(bends)
+                drawn = block.draw <= chances
+                basis, bends = basis[drawn], (bends / chances)[drawn]
+            self.hessian.add(basis, bends)
 
-    def packed(self) -> np.ndarray:
-        triangle = self.hessian[np.tri(len(self.hessian), dtype=bool)]
-        return np.concatenate([[self.n_correct, self.loss, self.total_bend], self.gradient, triangle])
+    def packed(self) -> _Packed:
+        triangle = self.hessian.total()[np.tri(len(self.gradient), dtype=bool)].astype(self.request.hessian_type)
+        return _Packed(np.concatenate([[self.n_correct, self.loss, self.total_bend], self.gradient]), triangle)
 
     def _basis(self, block: _Rows) -> np.ndarray:
         view = self.request.view
         points = (block.features - view.shift) * view.factor
         return similarities(points, self.request.exponents, self._scratch[: len(points)])
 
-    def _add_loss(self, block: _Rows) -> np.ndarray:
+    def _add_loss(self, block: _Rows, basis: np.ndarray) -> np.ndarray:
         """Add the rows' loss and gradient. Returns their bends times their weights."""
-        basis, signs = self._basis(block), 2.0 * block.label - 1
+        signs = 2.0 * block.label - 1
         shortfalls = 1 - signs * (self.request.iterates @ basis.T)
         tilt = bend = previous = 0.0
         for shortfall, smoothing in zip(shortfalls, self.request.smoothings):

@@ -18,7 +18,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from marginfold.errors import DataError
-from marginfold.ml.kernel import KERNEL_JITTER, exponent_weights, gram, similarities, to_matrix
+from marginfold.ml.kernel import KERNEL_JITTER, TILE_ROWS, exponent_weights, gram, similarities, to_matrix
 from marginfold.ml.training_set import TrainingSet
 from marginfold.operators.sampling import SEED
 
@@ -136,13 +136,20 @@ def place_landmarks(points: np.ndarray, weights: np.ndarray, count: int, seed: i
         return points
     centres = _spread_seeds(points, weights, count, np.random.default_rng(seed))
     for _ in range(LLOYD_STEPS):
-        nearest = (points @ centres.T - np.square(centres).sum(axis=1) / 2).argmax(axis=1)
+        nearest = _nearest(points, centres)
         masses = np.bincount(nearest, weights)
         sums = np.column_stack([np.bincount(nearest, weights * coordinate) for coordinate in points.T])
         centres = sums[masses > 0] / masses[masses > 0, None]
     return centres
 
 
+def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Each point's nearest centre, found in tiles so that the distances of all pairs are never held at once."""
+    half_norms = np.square(centres).sum(axis=1) / 2
+    tiles = np.split(points, range(TILE_ROWS, len(points), TILE_ROWS))
+    return np.concatenate([(tile @ centres.T - half_norms).argmax(axis=1) for tile in tiles])
+
+
 def _spread_seeds(points: np.ndarray, weights: np.ndarray, count: int, generator: np.random.Generator) -> np.ndarray:
     """Points drawn by weight times squared distance to those drawn before (Arthur and Vassilvitskii, 2007)."""
     norms = np.square(points).sum(axis=1)

@@ -34,24 +34,34 @@ ALL_ROWS = 0
 SMOOTHING_DECAY = 0.25
 SETTLED_GAIN = 0.1
 
-# Added, relatively, to the diagonal of the Hessian, which is all but singular.
-DAMPING = 1e-12
+# Added, relatively, to the diagonal of the Hessian, which is all but singular, to outweigh its rounding errors.
+DAMPING = {np.float64: 1e-12, np.float32: 2e-6}
+
+# Single precision halves the cost of a Hessian. That matters above so many landmarks, and is precise enough if their
+# kernel matrix has no eigenvalue below this one.
+MANY_LANDMARKS = 512
+DISTINCT_EIGENVALUE = 3e-4
 
 # A Hessian of all rows with this many landmarks costs next to nothing, so a sample is never cheaper than that.
 CHEAP_LANDMARKS = 12
 
+# Rows without leverage keep this part of their chance, for the sake of the intercept, which no norm holds in place.
+IDLE_SHARE = 1 / 16
+
 
 class SolverSettings(NamedTuple):
     """A fit ends when a further step would gain less than ``tolerance``, relatively, or fails after ``max_passes``.
 
     Loss and gradient always come from all rows. The Hessian, which shapes the steps and estimates that gain, comes
-    from at least ``hessian_rows`` distinct rows per landmark, or from all of them with `ALL_ROWS`.
+    from ``hessian_rows`` distinct rows per landmark, thinned out where a row's leverage times ``oversampling`` is less
+    than its chance. With `ALL_ROWS` it comes from all of them.
     """
 
     smoothing: float = 0.02
     tolerance: float = 1e-3
     max_passes: int = 60
     hessian_rows: int = 32
+    oversampling: float = 2.0
 
 
 class Prior(NamedTuple):
@@ -119,14 +129,25 @@ class _Descent:
         self.exponents = np.pad(exponent_weights(problem.landmarks, problem.gamma), [(0, 0), (0, 1)])
         self.iterates, self.smoothings = [self.prior.centre], [max(settings.smoothing, 1.0)]
         self.n_distinct, self.mean_bend = n_distinct, 0.5
+        self.hessian_type = _hessian_type(self.prior, settings)
         self.best: Solution | None = None
         self.done = False
 
     def request(self) -> hinge.Request:
-        n_landmarks, n_rows = len(self.problem.landmarks), self.settings.hessian_rows
-        share = 1 if n_rows == ALL_ROWS else max(n_rows * n_landmarks / self.n_distinct, CHEAP_LANDMARKS / n_landmarks)
-        iterates = np.array(self.iterates)
-        return hinge.Request(self.exponents, self.problem.view, iterates, self.smoothings, share, self.mean_bend)
+        path = np.array(self.iterates), self.smoothings
+        return hinge.Request(self.exponents, self.problem.view, *path, self.thinning(), self.hessian_type, self.sharp)
+
+    @property
+    def sharp(self) -> bool:
+        return self.smoothings[-1] <= self.settings.smoothing
+
+    def thinning(self) -> hinge.Thinning | None:
+        if self.settings.hessian_rows == ALL_ROWS:
+            return None
+        n_landmarks = len(self.problem.landmarks)
+        wanted, cheap = self.settings.hessian_rows * n_landmarks / self.n_distinct, CHEAP_LANDMARKS / n_landmarks
+        per_bend = self.settings.oversampling * self.problem.c
+        return hinge.Thinning(max(wanted, cheap), self.mean_bend, per_bend, min(1, max(IDLE_SHARE * wanted, cheap)))
 
     def advance(self, sums: hinge.Sums, n_passes: int) -> None:
         """Take a Newton step from the last iterate, or halve the step that led to it if that did harm."""
@@ -138,9 +159,10 @@ class _Descent:
             self.iterates[-1] = (weights + self.iterates[-2]) / 2
             return
         gradient, curvature = pull + c * sums.gradient, self.prior.curvature + c * sums.hessian
-        step = np.linalg.solve(curvature + DAMPING * np.diag(np.diag(curvature)), gradient)
+        curvature[np.diag_indices_from(curvature)] *= 1 + DAMPING[self.hessian_type]
+        step = np.linalg.solve(curvature, gradient)
         gain = gradient @ step / 2 / objective
-        self.done = smoothing <= self.settings.smoothing and gain <= self.settings.tolerance
+        self.done = self.sharp and gain <= self.settings.tolerance
         if self.best is None or gain < SETTLED_GAIN:
             smoothing = max(self.settings.smoothing, smoothing * SMOOTHING_DECAY)
         self.best = Solution(weights, float(objective), curvature, int(sums.n_correct), n_passes)
@@ -149,6 +171,17 @@ class _Descent:
         self.smoothings.append(smoothing)
 
 
+def _hessian_type(prior: Prior, settings: SolverSettings) -> type:
+    norm = prior.curvature[:-1, :-1]
+    if settings.hessian_rows == ALL_ROWS or len(norm) <= MANY_LANDMARKS:
+        return np.float64
+    try:
+        np.linalg.cholesky(norm - DISTINCT_EIGENVALUE * np.eye(len(norm)))
+    except np.linalg.LinAlgError:
+        return np.float64
+    return np.float32
+
+
 def kernel_norm(landmarks: np.ndarray, gamma: float) -> Prior:
     penalty = gram(landmarks, gamma) + KERNEL_JITTER * np.eye(len(landmarks))
     return Prior(np.zeros(len(landmarks) + 1), np.pad(penalty, (0, 1)))

@@ -55,6 +55,7 @@ class KernelSVC(_KernelParams, Estimator):
     tolerance = param("tolerance", "stop when a step would lower the objective by less than this share")
     max_passes = param("max_passes", "fail if the fit needs more passes over the rows")
     hessian_rows = param("hessian_rows", "distinct rows per landmark that shape each step, or 0 for all rows")
+    oversampling = param("oversampling", "a row's chance to shape a step need not exceed its leverage times this")
     defaults = {**_KernelParams.defaults, "c": 1.0, **SolverSettings()._asdict()}
 
     def _fit(self, dataset: DataFrame) -> KernelSVCModel:
@@ -65,7 +66,7 @@ class KernelSVC(_KernelParams, Estimator):
         require_positive(c=float(self["c"]))
         # The pull of the smoothed hinge on rows outside the margin grows with C times the smoothing squared.
         smoothing = self["smoothing"] / math.sqrt(np.clip(float(self["c"]), 1, SHARPEST_AT_C))
-        return SolverSettings(smoothing, self["tolerance"], self["max_passes"], self["hessian_rows"])
+        return SolverSettings(*(self[name] for name in SolverSettings._fields))._replace(smoothing=smoothing)
 
     def fit_prepared(self, training: TrainingSet) -> KernelSVCModel:
         """Fit rows that several fits share."""

@@ -88,6 +88,23 @@ def test_a_thinned_hessian_finds_the_same_minimum(spark, shape):
     assert thinned.n_passes <= whole.n_passes + 3
 
 
+@pytest.mark.parametrize("c, gamma, kind", [(0.1, 4.0, np.float32), (100.0, 4.0, np.float32), (1.0, 0.05, np.float64)])
+def test_single_precision_is_used_only_for_distinct_landmarks_and_finds_the_same_minimum(spark, c, gamma, kind):
+    with training_set(table(spark, *rings(6000))) as training:
+        landmarks = KernelSVC(n_landmarks=600, gamma=gamma).kernel_for(training)[1].points
+        problem = solver.Problem(c, gamma, landmarks)
+        [quick] = solver.solve(training, [problem])
+        [whole] = solver.solve(training, [problem], solver.SolverSettings(hessian_rows=solver.ALL_ROWS))
+    assert solver._hessian_type(solver.kernel_norm(landmarks, gamma), solver.SolverSettings()) is kind
+    assert quick.objective == pytest.approx(whole.objective, rel=0.002)
+    assert quick.n_passes <= whole.n_passes + 2
+
+
+def test_rows_without_leverage_keep_a_least_chance():
+    thinning = hinge.Thinning(share=0.5, mean_bend=1.0, per_bend=2.0, least_share=0.05)
+    np.testing.assert_allclose(thinning.chances(np.array([0, 0.1, 0.9, 1.5, 40])), [0.05, 0.2, 0.5, 0.75, 1])
+
+
 def test_losing_the_cached_rows_between_passes_changes_nothing(spark, monkeypatch):
     rows, one_pass = table(spark, *rings(300)), hinge.sum_over_rows
     undisturbed = KernelSVC(n_landmarks=20).fit(rows)
