@@ -9,6 +9,8 @@ high. The first occurrence in each connected group stays. The work narrows step
 3. In crowded blocks each line is verified against its neighbour alone, which connects most of a large family of
    near copies with a linear number of checks.
 4. Every close pair that is still not connected is verified, so the groups are those of checking all pairs.
+
+No step gives a hot block to one task: it skips the semi-join, is chained in stretches and is paired in tiles.
 """
 
 from __future__ import annotations
@@ -27,6 +29,9 @@ MAX_DISTANCE = 3
 MIN_SIMILARITY = 0.8
 CROWD_ROWS = 16
 CHAIN_ROWS = 256
+TILE_ROWS = 2048
+# A block counts as hot if it holds more than `CROWD_ROWS` of a draw of one in so many fingerprints.
+HOT_BLOCK_DRAW = 128
 
 
 def drop_repeated_lines(
@@ -104,13 +109,25 @@ def _distance() -> Column:
 
 
 def _with_close_partner(distinct: DataFrame, segmentation: Segmentation) -> DataFrame:
-    """The fingerprints that several lines share or that lie close to another. The join stops at a first partner."""
+    """At least the fingerprints that several lines share or that lie close to another.
+
+    The join stops at a first partner. Those of a hot block are all returned instead. The later steps sort them out,
+    so which blocks count as hot changes the work but never the result.
+    """
     counted = materialize(distinct.groupBy("fingerprint").count())
     members = _with_block_numbers(counted.select("fingerprint"), segmentation)
+    members = members.withColumn("block", _block("fingerprint", "block_no", segmentation))
+    drawn = members.where(F.pmod(F.xxhash64("fingerprint"), F.lit(HOT_BLOCK_DRAW)) == 0)
+    hot, n_hot = materialize_counting(drawn.groupBy("block").count().where(F.col("count") > CROWD_ROWS))
+    unchecked = counted.where(F.col("count") > 1).select("fingerprint")
+    if n_hot:
+        members = lookup_join(members, hot, ["block"], ["fingerprint"])
+        unchecked = unchecked.union(members.where(F.col("count").isNotNull()).select("fingerprint"))
+        members = members.where(F.col("count").isNull())
     one, other = (_block(f"{side}.fingerprint", f"{side}.block_no", segmentation) for side in ("one", "other"))
     is_close = (one == other) & _distance().between(1, segmentation.max_distance)
     close = members.alias("one").join(members.alias("other").hint("merge"), is_close, "left_semi")
-    return close.select("fingerprint").union(counted.where(F.col("count") > 1).select("fingerprint"))
+    return close.select("fingerprint").union(unchecked)
 
 
 def _with_texts(suspects: DataFrame, docs: DataFrame) -> DataFrame:
@@ -170,12 +187,24 @@ def _neighbours_in_crowds(members: DataFrame) -> DataFrame:
 
 
 def _pairs_across_groups(members: DataFrame) -> DataFrame:
-    """Members ``one, other`` of one block and two groups. A block's largest group is not even scanned for itself."""
-    sizes = members.groupBy("block", "root").count()
-    blocks = sizes.groupBy("block").agg(F.max(F.struct("count", "root")).root.alias("largest"), F.count("*").alias("n"))
-    mixed = materialize(blocks.where(F.col("n") > 1).drop("n"))
+    """Members ``one, other`` of one block and two groups. A block's largest group is not even scanned for itself.
+
+    Both sides of a block are dealt into strips of about `TILE_ROWS`, and each two strips have a join key of their own.
+    """
+    blocks = members.groupBy("block", "root").count().groupBy("block").agg(
+        F.max(F.struct("count", "root")).root.alias("largest"),
+        F.ceil((F.sum("count") - F.max("count")) / TILE_ROWS).alias("n_across"),
+        F.ceil(F.sum("count") / TILE_ROWS).alias("n_down"),
+    )
+    mixed = materialize(blocks.where(F.col("n_across") > 0))
     members = lookup_join(members, mixed, ["block"], ["node"]).where(F.col("largest").isNotNull())
-    outsiders = members.where(F.col("root") != F.col("largest"))
+
+    def tiled(side: DataFrame, own: str, other: str) -> DataFrame:
+        dealt = side.withColumn(own, F.pmod(F.xxhash64("node"), f"n_{own}"))
+        return dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"n_{other}") - 1)))
+
+    ones = tiled(members.where(F.col("root") != F.col("largest")), "across", "down").alias("one")
+    others = tiled(members, "down", "across").alias("other")
     once = (F.col("other.root") == F.col("other.largest")) | (F.col("one.root") < F.col("other.root"))
-    same_block = F.col("one.block") == F.col("other.block")
-    return outsiders.alias("one").join(members.alias("other").hint("merge"), same_block & once)
+    same_tile = [F.col(f"one.{name}") == F.col(f"other.{name}") for name in ("block", "across", "down")]
+    return ones.join(others.hint("merge"), [*same_tile, once])

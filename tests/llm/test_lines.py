@@ -6,6 +6,7 @@ from itertools import combinations
 
 import duckdb
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from marginfold.llm import lines
@@ -58,8 +59,18 @@ def test_the_shortcuts_never_change_what_is_similar(spark):
     assert rows_of(found) == sorted(similar(pairs)) and 30 < found.count() < 270
 
 
-def test_groups_match_a_brute_force(spark, monkeypatch):
-    monkeypatch.setattr(lines, "CHAIN_ROWS", 20)
+def test_a_block_of_many_groups_is_paired_once_and_in_bounded_tiles(spark, monkeypatch):
+    monkeypatch.setattr(lines, "TILE_ROWS", 50)
+    members = spark.range(500).selectExpr("id AS node", "7L AS block", "if(id < 200, 0, id) AS root")
+    tiles = lines._pairs_across_groups(members).groupBy("one.across", "one.down").count().toPandas()["count"]
+    assert tiles.sum() == 300 * 200 + 300 * 299 // 2
+    assert len(tiles) == 6 * 10 and tiles.max() < 2 * 50 * 50
+
+
+@pytest.mark.parametrize("sizes", [{}, {"HOT_BLOCK_DRAW": 1, "CROWD_ROWS": 4, "TILE_ROWS": 7}], ids=["cool", "hot"])
+def test_groups_match_a_brute_force(spark, monkeypatch, sizes):
+    for name, size in {"CHAIN_ROWS": 20, **sizes}.items():
+        monkeypatch.setattr(lines, name, size)
     generator, words = random.Random(0), prose(12, 1).split()
     pool = [with_changed_words(prose(45, 0), 1 + seed % 2, seed) for seed in range(150)]
     pool += [" ".join(generator.sample(words, 12)) for _ in range(30)] + [" ".join(words), " ".join(words + words[:1])]
