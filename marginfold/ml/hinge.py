@@ -6,7 +6,7 @@ Chan, Golub and Mulet (1999), called a row's *bend* here, they do not. It needs
 tasks work out again from the earlier iterates instead of keeping it. So a pass has no state and can be retried
 anywhere.
 
-Loss and gradient, which fix where the minimum lies, are exact sums over all rows. The Hessian shapes the
+Loss and gradient, which fix where the minimum lies, are sums over all rows. The Hessian shapes the
 steps towards it and costs far more per row. A request may therefore ask for an unbiased estimate, from the rows
 that bend the loss most and a seeded share of the others; see `Thinning`.
 """
@@ -65,8 +65,8 @@ class Thinning(NamedTuple):
 class Request(NamedTuple):
     """Asks for the sums at the last of a classifier's ``iterates``, each of which has its own smoothing.
 
-    The Hessian is summed as ``hessian_type``, and over all rows if there is no ``thinning``. The test fold is
-    predicted only if the fit ``may_end`` here.
+    Kernel values and their products are of ``number_type``; distances and running sums are always doubles. The
+    Hessian is of all rows if there is no ``thinning``. The test fold is predicted only if the fit ``may_end`` here.
     """
 
     exponents: np.ndarray
@@ -74,7 +74,7 @@ class Request(NamedTuple):
     iterates: np.ndarray
     smoothings: list[float]
     thinning: Thinning | None
-    hessian_type: type
+    number_type: type
     may_end: bool
 
 
@@ -151,7 +151,7 @@ def _added(table: pa.Table, requests: dict[int, Request]) -> dict[int, _Packed]:
         return sum(parts, np.zeros(len(parts[0]))).astype(number_type, copy=False)
 
     return {
-        key: _Packed(total(key, "totals", np.float64), total(key, "triangle", requests[key].hessian_type))
+        key: _Packed(total(key, "totals", np.float64), total(key, "triangle", requests[key].number_type))
         for key in dict.fromkeys(keys)
     }
 
@@ -190,7 +190,8 @@ class _OuterProducts:
     def add(self, rows: np.ndarray, weights: np.ndarray) -> None:
         if self._n_waiting + len(rows) > len(self._waiting):
             self.total()
-        np.multiply(rows, np.sqrt(weights)[:, None], out=self._waiting[self._n_waiting :][: len(rows)])
+        roots = np.sqrt(weights).astype(rows.dtype)
+        np.multiply(rows, roots[:, None], out=self._waiting[self._n_waiting :][: len(rows)])
         self._n_waiting += len(rows)
 
     def total(self) -> np.ndarray:
@@ -206,14 +207,15 @@ class _Totals:
         size = request.exponents.shape[1]
         self.request = request
         self.n_correct, self.loss, self.total_bend = 0, 0.0, 0.0
-        self.gradient, self.hessian = np.zeros(size), _OuterProducts(size, request.hessian_type, waiting_bytes)
-        self._scratch = np.empty((BLOCK_ROWS, size))
+        self.gradient, self.hessian = np.zeros(size), _OuterProducts(size, request.number_type, waiting_bytes)
+        self._scratch = np.empty((BLOCK_ROWS, size), request.number_type)
+        self._iterates = request.iterates.astype(request.number_type)
 
     def add(self, rows: _Rows) -> None:
         request = self.request
         tested = rows.fold == request.view.test_fold
         for block in rows.blocks(tested & request.may_end):
-            margins = self._basis(block) @ request.iterates[-1]
+            margins = self._basis(block) @ self._iterates[-1]
             self.n_correct += block.weight @ ((margins > 0) == block.label)
 
         for block in rows.blocks(~tested):
@@ -226,7 +228,7 @@ class _Totals:
             self.hessian.add(basis, bends)
 
     def packed(self) -> _Packed:
-        triangle = self.hessian.total()[np.tri(len(self.gradient), dtype=bool)].astype(self.request.hessian_type)
+        triangle = self.hessian.total()[np.tri(len(self.gradient), dtype=bool)].astype(self.request.number_type)
         return _Packed(np.concatenate([[self.n_correct, self.loss, self.total_bend], self.gradient]), triangle)
 
     def _basis(self, block: _Rows) -> np.ndarray:
@@ -237,7 +239,7 @@ class _Totals:
     def _add_loss(self, block: _Rows, basis: np.ndarray) -> np.ndarray:
         """Add the rows' loss and gradient. Returns their bends times their weights."""
         signs = 2.0 * block.label - 1
-        shortfalls = 1 - signs * (self.request.iterates @ basis.T)
+        shortfalls = 1 - signs * (self._iterates @ basis.T)
         tilt = bend = previous = 0.0
         for shortfall, smoothing in zip(shortfalls, self.request.smoothings):
             dual = np.clip(tilt + 2 * bend * (shortfall - previous), -1, 1)
@@ -245,6 +247,6 @@ class _Totals:
             tilt, previous = shortfall / length, shortfall
             bend = (1 - dual * tilt) / (2 * length)
         self.loss += block.weight @ (shortfall + length) / 2
-        self.gradient -= (block.weight * signs * (1 + tilt) / 2) @ basis
+        self.gradient -= (block.weight * signs * (1 + tilt) / 2).astype(basis.dtype) @ basis
         self.total_bend += bend.sum()
         return block.weight * bend

@@ -37,7 +37,7 @@ SETTLED_GAIN = 0.1
 # Added, relatively, to the diagonal of the Hessian, which is all but singular, to outweigh its rounding errors.
 DAMPING = {np.float64: 1e-12, np.float32: 2e-6}
 
-# Single precision halves the cost of a Hessian. That matters above so many landmarks, and is precise enough if their
+# Single precision halves the cost of a pass. That matters above so many landmarks, and is precise enough if their
 # kernel matrix has no eigenvalue below this one.
 MANY_LANDMARKS = 512
 DISTINCT_EIGENVALUE = 3e-4
@@ -129,13 +129,13 @@ class _Descent:
         self.exponents = np.pad(exponent_weights(problem.landmarks, problem.gamma), [(0, 0), (0, 1)])
         self.iterates, self.smoothings = [self.prior.centre], [max(settings.smoothing, 1.0)]
         self.n_distinct, self.mean_bend = n_distinct, 0.5
-        self.hessian_type = _hessian_type(self.prior, settings)
+        self.number_type = _number_type(self.prior, settings)
         self.best: Solution | None = None
         self.done = False
 
     def request(self) -> hinge.Request:
         path = np.array(self.iterates), self.smoothings
-        return hinge.Request(self.exponents, self.problem.view, *path, self.thinning(), self.hessian_type, self.sharp)
+        return hinge.Request(self.exponents, self.problem.view, *path, self.thinning(), self.number_type, self.sharp)
 
     @property
     def sharp(self) -> bool:
@@ -159,7 +159,7 @@ class _Descent:
             self.iterates[-1] = (weights + self.iterates[-2]) / 2
             return
         gradient, curvature = pull + c * sums.gradient, self.prior.curvature + c * sums.hessian
-        curvature[np.diag_indices_from(curvature)] *= 1 + DAMPING[self.hessian_type]
+        curvature[np.diag_indices_from(curvature)] *= 1 + DAMPING[self.number_type]
         step = np.linalg.solve(curvature, gradient)
         gain = gradient @ step / 2 / objective
         self.done = self.sharp and gain <= self.settings.tolerance
@@ -171,7 +171,7 @@ class _Descent:
         self.smoothings.append(smoothing)
 
 
-def _hessian_type(prior: Prior, settings: SolverSettings) -> type:
+def _number_type(prior: Prior, settings: SolverSettings) -> type:
     norm = prior.curvature[:-1, :-1]
     if settings.hessian_rows == ALL_ROWS or len(norm) <= MANY_LANDMARKS:
         return np.float64

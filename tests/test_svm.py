@@ -95,7 +95,7 @@ def test_single_precision_is_used_only_for_distinct_landmarks_and_finds_the_same
         problem = solver.Problem(c, gamma, landmarks)
         [quick] = solver.solve(training, [problem])
         [whole] = solver.solve(training, [problem], solver.SolverSettings(hessian_rows=solver.ALL_ROWS))
-    assert solver._hessian_type(solver.kernel_norm(landmarks, gamma), solver.SolverSettings()) is kind
+    assert solver._number_type(solver.kernel_norm(landmarks, gamma), solver.SolverSettings()) is kind
     assert quick.objective == pytest.approx(whole.objective, rel=0.002)
     assert quick.n_passes <= whole.n_passes + 2
 
