@@ -6,6 +6,7 @@ value, not its spelling, so ``4111 1111 1111 1111`` and ``4111-1111-1111-1111``
 
 from __future__ import annotations
 
+import ipaddress
 import re
 import string
 import unicodedata
@@ -20,8 +21,10 @@ DAYS = range(date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal())
 # Octets by their number of digits, and the issued areas, groups and serials of US social security numbers.
 OCTETS = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 SSN_PARTS = ([*range(1, 666), *range(667, 900)], range(1, 100), range(1, 10_000))
+IPV6_PER_GROUP = 1 << 112
 RUN_CHARS = 128
 
+IPV6_START, IPV6_GROUP = "(?i:[23][0-9a-f]{3}|fe80)", "(?::[0-9A-Fa-f]{1,4})"
 MONTH = "(?:" + "|".join(f"{name[:3]}(?:{name[3:]})?" for name in MONTHS) + ")"
 ASSIGNMENT = r"""(?i:password|passwd|secret|token|api[_-]?key)["']?[ \t]*(?:=|:(?=[ \t]*\S{0,64}?[0-9]))[ \t]*["']?"""
 
@@ -85,6 +88,18 @@ def _ipv4(text: str, cipher: Feistel) -> str | None:
     return _numbers(text, [OCTETS[len(octet)] for octet in text.split(".")], cipher)
 
 
+def _ipv6(text: str, cipher: Feistel) -> str | None:
+    """The first group, which tells the kind of address, stays. Short and full spellings are one value."""
+    try:
+        address = ipaddress.IPv6Address(text)
+    except ValueError:
+        return None
+    rest = int(address) % IPV6_PER_GROUP
+    new = address - rest + cipher.substitute(rest, IPV6_PER_GROUP)
+    spelled = new.exploded if text.lower() == address.exploded else new.compressed
+    return spelled.upper() if text.isupper() else spelled
+
+
 def _phone(text: str, cipher: Feistel) -> str | None:
     """The country code stays. Where a North American number needs a digit from 2 to 9, it gets one again."""
     digits = re.sub("[^0-9]", "", text)
@@ -163,6 +178,7 @@ FORMATS = (
     Format("card", _alone(r"[2-6]\d{12,18}", r"[2-6]\d{3}(?:[ -]\d{4}){3}", r"3\d{3}[ -]\d{6}[ -]\d{4,5}"), _card),
     Format("ssn", _alone(r"\d{3}-\d{2}-\d{4}"), _ssn),
     Format("ipv4", _alone(r"\d{1,3}(?:\.\d{1,3}){3}"), _ipv4),
+    Format("ipv6", _alone(f"{IPV6_START}(?:{IPV6_GROUP}{{7}}|{IPV6_GROUP}{{0,5}}:{IPV6_GROUP}{{1,6}})"), _ipv6),
     Format(
         "phone",
         _alone(
