@@ -17,6 +17,11 @@ LANE_MAX = (1 << LANE_BITS) - 1
 LANE_ONES = sum(1 << lane * LANE_BITS for lane in range(LANES))
 FINGERPRINT_BITS = LANES * LANE_BITS
 
+# Before that, the words of a bundle are counted in the octal digits of three sums, seven digits to a lane.
+DIGIT_BITS = 3
+BUNDLE_WORDS = (1 << DIGIT_BITS) - 1
+DIGIT_ONES = sum(1 << bit for bit in range(0, FINGERPRINT_BITS, DIGIT_BITS))
+
 STRETCH_WORDS = 64
 
 
@@ -28,22 +33,46 @@ def normal_words(line: Column) -> Column:
 def simhash_by(lines: DataFrame, keys: Sequence[str], words: str) -> DataFrame:
     """``keys`` and the ``fingerprint`` of the distinct words of each line that has any. ``keys`` identify a line.
 
-    The votes are summed by an aggregate, which unlike the array functions is compiled. It combines within the
-    task, so one row per line is shuffled.
+    The votes are summed by an aggregate, which unlike the array functions is compiled. It takes one row per bundle
+    of words and combines within the task, so one row per line is shuffled.
     """
-    slots = F.array_distinct(F.transform(words, lambda word: F.pmod(F.hash(word), F.lit(LANE_MAX))))
-    hashes = lines.select(*keys, F.explode(slots).alias("slot")).withColumn("hash", F.xxhash64("slot"))
-    sums = [F.sum(F.shiftright("hash", bit).bitwiseAND(LANE_ONES)).alias(f"votes_{bit}") for bit in range(LANE_BITS)]
+
+    def votes(bit: int) -> Column:
+        digits = F.shiftright(f"digits_{bit % DIGIT_BITS}", bit - bit % DIGIT_BITS)
+        return F.sum(digits.bitwiseAND(BUNDLE_WORDS * LANE_ONES)).alias(f"votes_{bit}")
+
     # With this head start in every lane, a lane's top bit is set exactly if its count is a majority.
-    head_start = ((1 << LANE_BITS - 1) - 1 - F.shiftright(F.count("*"), 1)) * LANE_ONES
+    head_start = ((1 << LANE_BITS - 1) - 1 - F.shiftright(F.sum("n_words"), 1)) * LANE_ONES
     majorities = [
         F.shiftleft(F.shiftright(F.col(f"votes_{bit}") + F.col("head_start"), LANE_BITS - 1).bitwiseAND(LANE_ONES), bit)
         for bit in range(LANE_BITS)
     ]
-    counted = hashes.groupBy(*keys).agg(head_start.alias("head_start"), *sums)
+    bundles = _counted_bundles(lines, keys, words)
+    counted = bundles.groupBy(*keys).agg(head_start.alias("head_start"), *map(votes, range(LANE_BITS)))
     return counted.select(*keys, reduce(operator.add, majorities).alias("fingerprint"))
 
 
+def _counted_bundles(lines: DataFrame, keys: Sequence[str], words: str) -> DataFrame:
+    """A row per bundle of ``n_words`` distinct words. Digit d of ``digits_r`` counts their hashes with bit 3d + r."""
+    slots = F.array_distinct(F.transform(words, lambda word: F.pmod(F.hash(word), F.lit(LANE_MAX))))
+    n_slots, start = F.size("slots"), F.col("start")
+    hashes = {
+        f"hash_{place}": F.when(start + place < n_slots, F.xxhash64(F.get("slots", start + place))).otherwise(0)
+        for place in range(BUNDLE_WORDS)
+    }
+    digits = {
+        f"digits_{bit}": reduce(operator.add, [F.shiftright(name, bit).bitwiseAND(DIGIT_ONES) for name in hashes])
+        for bit in range(DIGIT_BITS)
+    }
+    return (
+        lines.select(*keys, slots.alias("slots"))
+        .withColumn("start", F.explode(F.when(n_slots > 0, F.sequence(F.lit(0), n_slots - 1, F.lit(BUNDLE_WORDS)))))
+        .withColumns(hashes)
+        .withColumns(digits)
+        .select(*keys, F.least(n_slots - start, F.lit(BUNDLE_WORDS)).alias("n_words"), *digits)
+    )
+
+
 def allowed_edits(length: Column, other_length: Column, min_similarity: float) -> Column:
     """The most edits at which one minus edits over the greater length is still ``min_similarity``."""
     return F.floor(F.greatest(length, other_length) * (1 - min_similarity) + 1e-9).cast("int")

@@ -37,7 +37,7 @@ def similar(pairs: list[tuple[str, str]]) -> list[tuple[str, str]]:
 
 
 def test_a_fingerprint_bit_is_the_majority_of_the_distinct_words(spark):
-    table = with_words(spark, [prose(n_words, 0) for n_words in (1, 2, 7, 64, 20_000)])
+    table = with_words(spark, [prose(n_words, 0) for n_words in (1, 2, 6, 7, 8, 14, 15, 64, 20_000)])
     hashes = F.expr(f"array_distinct(transform(words, w -> xxhash64(pmod(hash(w), {LANE_MAX}))))")
     expected = {
         line: sum(1 << bit for bit in range(63) if 2 * sum(value >> bit & 1 for value in own) > len(own))
