@@ -27,6 +27,8 @@ from marginfold.runtime import materialize, materialize_counting
 
 MAX_DISTANCE = 3
 MIN_SIMILARITY = 0.8
+# Comparing a block's fingerprints costs far less than sorting them once more, so blocks may hold this many on average.
+BLOCK_ROWS = 64
 CROWD_ROWS = 16
 CHAIN_ROWS = 256
 TILE_ROWS = 2048
@@ -71,7 +73,7 @@ def _surplus_places(docs: DataFrame, max_distance: int, min_similarity: float) -
     )
     copies = lookup_join(occurrences, distinct.where("repeats").drop("repeats"), identity, ["place"])
 
-    segmentation = Segmentation.for_buckets(FINGERPRINT_BITS, max_distance, n_distinct)
+    segmentation = Segmentation.for_buckets(FINGERPRINT_BITS, max_distance, n_distinct / BLOCK_ROWS)
     suspects = distinct.join(_with_close_partner(distinct, segmentation), "fingerprint", "left_semi")
     # The node numbers are written before anything depends on them, so a retried task cannot change them.
     suspects = materialize(_with_texts(suspects, docs).withColumn("node", F.monotonically_increasing_id()))
