@@ -30,8 +30,13 @@ def normal_words(line: Column) -> Column:
     return F.regexp_extract_all(F.lower(line), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
 
 
-def simhash_by(lines: DataFrame, keys: Sequence[str], words: str) -> DataFrame:
-    """``keys`` and the ``fingerprint`` of the distinct words of each line that has any. ``keys`` identify a line.
+def word_slots(words: Column) -> Column:
+    """The distinct slots into which a line's words are hashed."""
+    return F.array_distinct(F.transform(words, lambda word: F.pmod(F.hash(word), F.lit(LANE_MAX))))
+
+
+def simhash_by(lines: DataFrame, keys: Sequence[str], slots: Column) -> DataFrame:
+    """``keys`` and the ``fingerprint`` of the `word_slots` of each line that has any. ``keys`` identify a line.
 
     The votes are summed by an aggregate, which unlike the array functions is compiled. It takes one row per bundle
     of words and combines within the task, so one row per line is shuffled.
@@ -47,14 +52,13 @@ def simhash_by(lines: DataFrame, keys: Sequence[str], words: str) -> DataFrame:
         F.shiftleft(F.shiftright(F.col(f"votes_{bit}") + F.col("head_start"), LANE_BITS - 1).bitwiseAND(LANE_ONES), bit)
         for bit in range(LANE_BITS)
     ]
-    bundles = _counted_bundles(lines, keys, words)
+    bundles = _counted_bundles(lines, keys, slots)
     counted = bundles.groupBy(*keys).agg(head_start.alias("head_start"), *map(votes, range(LANE_BITS)))
     return counted.select(*keys, reduce(operator.add, majorities).alias("fingerprint"))
 
 
-def _counted_bundles(lines: DataFrame, keys: Sequence[str], words: str) -> DataFrame:
+def _counted_bundles(lines: DataFrame, keys: Sequence[str], slots: Column) -> DataFrame:
     """A row per bundle of ``n_words`` distinct words. Digit d of ``digits_r`` counts their hashes with bit 3d + r."""
-    slots = F.array_distinct(F.transform(words, lambda word: F.pmod(F.hash(word), F.lit(LANE_MAX))))
     n_slots, start = F.size("slots"), F.col("start")
     hashes = {
         f"hash_{place}": F.when(start + place < n_slots, F.xxhash64(F.get("slots", start + place))).otherwise(0)

@@ -20,7 +20,14 @@ from pyspark.sql import functions as F
 
 from marginfold.llm.columns import document_key, named, restored, set_aside, without_repeats
 from marginfold.llm.components import connected_components
-from marginfold.llm.line_similarity import FINGERPRINT_BITS, allowed_edits, are_similar, normal_words, simhash_by
+from marginfold.llm.line_similarity import (
+    FINGERPRINT_BITS,
+    allowed_edits,
+    are_similar,
+    normal_words,
+    simhash_by,
+    word_slots,
+)
 from marginfold.llm.segments import Segmentation
 from marginfold.operators.joins import lookup_join
 from marginfold.runtime import materialize, materialize_counting
@@ -86,15 +93,18 @@ def _surplus_places(docs: DataFrame, max_distance: int, min_similarity: float) -
 
 def _occurrences(docs: DataFrame) -> DataFrame:
     """``place, digest, fingerprint`` of each line. The last two, 127 bits together, stand for its normal form."""
+
+    def hashed(words: Column) -> Column:
+        return F.struct(F.xxhash64(F.concat_ws(" ", words)).alias("digest"), word_slots(words).alias("slots"))
+
     doc_fields = docs.schema["doc"].dataType.names
     lines = (
         docs.select("doc.*", "text")
         .select(*doc_fields, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-        .withColumn("words", normal_words(F.col("line")))
-        .withColumn("digest", F.xxhash64(F.concat_ws(" ", "words")))
+        .select(*doc_fields, "line_no", F.inline(F.transform(F.array(normal_words(F.col("line"))), hashed)))
     )
     place = F.struct(F.struct(*doc_fields).alias("doc"), "line_no").alias("place")
-    return simhash_by(lines, [*doc_fields, "line_no", "digest"], "words").select(place, "digest", "fingerprint")
+    return simhash_by(lines, [*doc_fields, "line_no", "digest"], F.col("slots")).select(place, "digest", "fingerprint")
 
 
 def _with_block_numbers(rows: DataFrame, segmentation: Segmentation) -> DataFrame:

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marginfold.llm import lines
-from marginfold.llm.line_similarity import LANE_MAX, are_similar, simhash_by
+from marginfold.llm.line_similarity import LANE_MAX, are_similar, simhash_by, word_slots
 from marginfold.runtime import small_table
 from tests.helpers import plan_of, rows_of
 from tests.llm.helpers import (
@@ -43,7 +43,7 @@ def test_a_fingerprint_bit_is_the_majority_of_the_distinct_words(spark):
         line: sum(1 << bit for bit in range(63) if 2 * sum(value >> bit & 1 for value in own) > len(own))
         for line, own in table.select("line", hashes).collect()
     }
-    assert dict(simhash_by(table, ["line"], "words").collect()) == expected
+    assert dict(simhash_by(table, ["line"], word_slots(table.words)).collect()) == expected
 
 
 def test_the_shortcuts_never_change_what_is_similar(spark):
@@ -79,7 +79,8 @@ def test_groups_match_a_brute_force(spark, monkeypatch, sizes):
     generator.shuffle(pool)
     docs = {doc_id: pool[doc_id::60] for doc_id in range(60)}
 
-    prints = dict(simhash_by(with_words(spark, {*map(normal, pool)}), ["line"], "words").collect())
+    table = with_words(spark, {*map(normal, pool)})
+    prints = dict(simhash_by(table, ["line"], word_slots(table.words)).collect())
     close = [(a, b) for a, b in combinations(prints, 2) if (prints[a] ^ prints[b]).bit_count() <= 3]
     links = similar(close)
     assert 100 < len(links) < len(close) - 100
