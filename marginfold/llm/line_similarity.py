@@ -1,28 +1,43 @@
-"""What makes two lines alike, as DataFrame expressions: their normal form, their SimHash and their edit distance."""
+"""What makes two lines alike, as DataFrame expressions: their normal form, their MinHash and their edit distance."""
 
 from __future__ import annotations
 
 import operator
-from collections.abc import Sequence
+import random
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# One 64-bit sum counts three bits of a hash at once, in lanes of 21 bits. Words are hashed into fewer slots than a
-# lane can count, so no line is long enough to overflow one.
-LANE_BITS = 21
-LANES = 3
-LANE_MAX = (1 << LANE_BITS) - 1
-LANE_ONES = sum(1 << lane * LANE_BITS for lane in range(LANES))
-FINGERPRINT_BITS = LANES * LANE_BITS
-
-# Before that, the words of a bundle are counted in the octal digits of three sums, seven digits to a lane.
-DIGIT_BITS = 3
-BUNDLE_WORDS = (1 << DIGIT_BITS) - 1
-DIGIT_ONES = sum(1 << bit for bit in range(0, FINGERPRINT_BITS, DIGIT_BITS))
+# Grams have two characters, and one more from each of these line lengths on. Short grams survive more edits, but
+# long lines share them by chance.
+GRAM_STEPS = (16, 64, 192, 576, 1728, 5184)
+CHAR_BYTES = 4
+CHUNK_GRAMS = 128
+
+GRID_SIDE = 8
+N_MINIMA = GRID_SIDE * GRID_SIDE
+MULTIPLIERS = [2 * half + 1 for half in random.Random(0).sample(range(1 << 28, 1 << 30), N_MINIMA)]
+# A band is four minima on a straight line through their grid, so that no two bands share more than one.
+BAND_MINIMA = 4
+BAND_SLOPES = 3
+BANDS = [
+    [GRID_SIDE * (row + step) + (column + slope * step) % GRID_SIDE for step in range(BAND_MINIMA)]
+    for slope in range(BAND_SLOPES)
+    for row in range(0, GRID_SIDE, BAND_MINIMA)
+    for column in range(GRID_SIDE)
+]
+
+# A sketch holds one hexadecimal digit of each minimum. Replacing a fifth of the words leaves about 40 of them equal.
+DIGIT_BITS = 4
+WORD_DIGITS = 64 // DIGIT_BITS
+DIGIT_ONES = sum(1 << bit for bit in range(0, 64, DIGIT_BITS))
+SKETCH = [f"sketch_{no}" for no in range(N_MINIMA // WORD_DIGITS)]
+MIN_EQUAL_DIGITS = 19
 
 STRETCH_WORDS = 64
+# Lines that allow no more edits than this are short enough to be compared directly.
+DIRECT_EDITS = 16
 
 
 def normal_words(line: Column) -> Column:
@@ -30,53 +45,68 @@ def normal_words(line: Column) -> Column:
     return F.regexp_extract_all(F.lower(line), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
 
 
-def word_slots(words: Column) -> Column:
-    """The distinct slots into which a line's words are hashed."""
-    return F.array_distinct(F.transform(words, lambda word: F.pmod(F.hash(word), F.lit(LANE_MAX))))
-
-
-def simhash_by(lines: DataFrame, keys: Sequence[str], slots: Column) -> DataFrame:
-    """``keys`` and the ``fingerprint`` of the `word_slots` of each line that has any. ``keys`` identify a line.
+def gram_hashes(lines: DataFrame, min_similarity: float) -> DataFrame:
+    """``node, length, gram_size, hash`` for every character gram of each ``node, normal``, padded with spaces.
 
-    The votes are summed by an aggregate, which unlike the array functions is compiled. It takes one row per bundle
-    of words and combines within the task, so one row per line is shuffled.
+    A line is cut into grams of its own size and of that of every longer line to which it could be similar.
     """
+    length, size, start = F.col("length"), F.col("gram_size"), F.col("start")
 
-    def votes(bit: int) -> Column:
-        digits = F.shiftright(f"digits_{bit % DIGIT_BITS}", bit - bit % DIGIT_BITS)
-        return F.sum(digits.bitwiseAND(BUNDLE_WORDS * LANE_ONES)).alias(f"votes_{bit}")
+    def size_at(n_chars: Column) -> Column:
+        return sum(((n_chars >= step).cast("int") for step in GRAM_STEPS), F.lit(2))
 
-    # With this head start in every lane, a lane's top bit is set exactly if its count is a majority.
-    head_start = ((1 << LANE_BITS - 1) - 1 - F.shiftright(F.sum("n_words"), 1)) * LANE_ONES
-    majorities = [
-        F.shiftleft(F.shiftright(F.col(f"votes_{bit}") + F.col("head_start"), LANE_BITS - 1).bitwiseAND(LANE_ONES), bit)
-        for bit in range(LANE_BITS)
-    ]
-    bundles = _counted_bundles(lines, keys, slots)
-    counted = bundles.groupBy(*keys).agg(head_start.alias("head_start"), *map(votes, range(LANE_BITS)))
-    return counted.select(*keys, reduce(operator.add, majorities).alias("fingerprint"))
-
-
-def _counted_bundles(lines: DataFrame, keys: Sequence[str], slots: Column) -> DataFrame:
-    """A row per bundle of ``n_words`` distinct words. Digit d of ``digits_r`` counts their hashes with bit 3d + r."""
-    n_slots, start = F.size("slots"), F.col("start")
-    hashes = {
-        f"hash_{place}": F.when(start + place < n_slots, F.xxhash64(F.get("slots", start + place))).otherwise(0)
-        for place in range(BUNDLE_WORDS)
-    }
-    digits = {
-        f"digits_{bit}": reduce(operator.add, [F.shiftright(name, bit).bitwiseAND(DIGIT_ONES) for name in hashes])
-        for bit in range(DIGIT_BITS)
-    }
+    def chunk(first: Column) -> Column:
+        return F.substring("chars", first * CHAR_BYTES + 1, (CHUNK_GRAMS + size - 1) * CHAR_BYTES)
+
+    longest = F.coalesce(F.try_divide(length + 1e-6, F.lit(min_similarity)), F.lit(GRAM_STEPS[-1]))
+    padding = F.repeat(F.lit(" "), size - 1)
+    # Characters of one width are found without a scan, and chunks keep a long line from being copied for each gram.
     return (
-        lines.select(*keys, slots.alias("slots"))
-        .withColumn("start", F.explode(F.when(n_slots > 0, F.sequence(F.lit(0), n_slots - 1, F.lit(BUNDLE_WORDS)))))
-        .withColumns(hashes)
-        .withColumns(digits)
-        .select(*keys, F.least(n_slots - start, F.lit(BUNDLE_WORDS)).alias("n_words"), *digits)
+        lines.select("node", "normal", F.length("normal").alias("length"))
+        .withColumn("gram_size", F.explode(F.sequence(size_at(length), size_at(longest))))
+        .withColumn("chars", F.explode(F.array(F.encode(F.concat(padding, "normal", padding), "UTF-32"))))
+        .withColumn("chunk", F.explode(F.transform(F.sequence(F.lit(0), length + size - 2, F.lit(CHUNK_GRAMS)), chunk)))
+        .withColumn("start", F.explode(F.sequence(F.lit(0), (F.octet_length("chunk") / CHAR_BYTES).cast("int") - size)))
+        .withColumn("hash", F.hash(F.substring("chunk", start * CHAR_BYTES + 1, size * CHAR_BYTES)).cast("long"))
+        .select("node", "length", "gram_size", "hash")
     )
 
 
+def minhashes(grams: DataFrame) -> DataFrame:
+    """``node, length, gram_size``, the ``minima`` as 12 bits each, and the `SKETCH` of some `gram_hashes`.
+
+    The minima come from an aggregate, which unlike the array functions is compiled. It combines within the task,
+    so one row per line and gram size is shuffled.
+    """
+    keys = ["node", "length", "gram_size"]
+    permuted = [(F.col("hash") * multiplier).bitwiseAND(0xFFFFFFFF) for multiplier in MULTIPLIERS]
+    least = grams.groupBy(keys).agg(F.array(*[F.min(value).bitwiseAND(0xFFF) for value in permuted]).alias("minima"))
+    digits = [
+        F.shiftleft(F.col("minima")[no].bitwiseAND(0xF), no % WORD_DIGITS * DIGIT_BITS) for no in range(N_MINIMA)
+    ]
+    words = [reduce(Column.bitwiseOR, digits[no : no + WORD_DIGITS]) for no in range(0, N_MINIMA, WORD_DIGITS)]
+    return least.withColumns(dict(zip(SKETCH, words)))
+
+
+def band_blocks(hashed: DataFrame, bands: range) -> DataFrame:
+    """``node, gram_size, block`` of `minhashes` for some `BANDS`. Lines share a block if they agree in its band."""
+    places = F.lit([place for band in BANDS for place in band])
+    values = [F.col("minima")[places[F.col("band") * BAND_MINIMA + step]] for step in range(BAND_MINIMA)]
+    banded = hashed.withColumn("band", F.explode(F.lit(list(bands))))
+    return banded.select("node", "gram_size", F.xxhash64("band", "gram_size", *values).alias("block"))
+
+
+def sketches_agree(one: str, other: str) -> Column:
+    """Whether the sketches in two structs or aliased tables have `MIN_EQUAL_DIGITS`, as unrelated lines rarely do."""
+
+    def n_unequal(word: str) -> Column:
+        bits = F.col(f"{one}.{word}").bitwiseXOR(F.col(f"{other}.{word}"))
+        in_digit = reduce(Column.bitwiseOR, [F.shiftright(bits, shift) for shift in range(DIGIT_BITS)])
+        return F.bit_count(in_digit.bitwiseAND(DIGIT_ONES))
+
+    return reduce(operator.add, map(n_unequal, SKETCH)) <= N_MINIMA - MIN_EQUAL_DIGITS
+
+
 def allowed_edits(length: Column, other_length: Column, min_similarity: float) -> Column:
     """The most edits at which one minus edits over the greater length is still ``min_similarity``."""
     return F.floor(F.greatest(length, other_length) * (1 - min_similarity) + 1e-9).cast("int")
@@ -86,7 +116,7 @@ def are_similar(one: Column, other: Column, min_similarity: float) -> Column:
     """Whether two normal forms have an edit similarity of ``min_similarity`` or more, exactly.
 
     The distance takes quadratic time. Editing word by word, or stretch by stretch, takes linear time and can only
-    overstate it, so most near copies are accepted without the full computation.
+    overstate it, so most long near copies are accepted without the full computation. That ends once it is over budget.
     """
     budget = allowed_edits(F.length(one), F.length(other), min_similarity)
 
@@ -95,8 +125,5 @@ def are_similar(one: Column, other: Column, min_similarity: float) -> Column:
         edits = F.zip_with(ones, others, lambda a, b: F.levenshtein(F.nvl(a, F.lit("")), F.nvl(b, F.lit(""))))
         return F.aggregate(edits, F.lit(0), lambda total, more: total + more)
 
-    return (
-        (piecewise(r"[^ ]+ ?") <= budget)
-        | (piecewise(rf"(?:[^ ]{{1,32}}+ ?){{1,{STRETCH_WORDS}}}") <= budget)
-        | (F.levenshtein(one, other) <= budget)
-    )
+    by_pieces = (piecewise(r"[^ ]+ ?") <= budget) | (piecewise(rf"(?:[^ ]{{1,32}}+ ?){{1,{STRETCH_WORDS}}}") <= budget)
+    return ((budget > DIRECT_EDITS) & by_pieces) | (F.call_function("levenshtein", one, other, budget) >= 0)

@@ -1,16 +1,17 @@
 """Removing lines that repeat or nearly repeat an earlier line of the corpus, with DataFrame operations only.
 
-Two lines are linked if their normal forms are equal, or if their SimHashes are close and their edit similarity is
-high. The first occurrence in each connected group stays. The work narrows step by step:
+Two lines are linked if their normal forms are equal or have a high edit similarity. The first occurrence in each
+connected group stays. The work narrows step by step:
 
-1. Every line becomes a few numbers, and equal lines collapse into their first occurrence.
-2. A semi-join on pigeonhole blocks finds the fingerprints that have any close partner. Only those lines' texts are
-   fetched.
+1. Equal lines collapse into their first occurrence.
+2. Lines that agree in a band of MinHashes of their character grams meet in a block. Two of a block are candidates
+   if their lengths and sketches allow it.
 3. In crowded blocks each line is verified against its neighbour alone, which connects most of a large family of
    near copies with a linear number of checks.
-4. Every close pair that is still not connected is verified, so the groups are those of checking all pairs.
+4. All candidates that are still not connected are verified, so the groups are those of checking all candidates.
 
-No step gives a hot block to one task: it skips the semi-join, is chained in stretches and is paired in tiles.
+No link is false, but step 2 can miss one, mostly where edits are strewn so densely that few grams survive.
+No step gives a hot block to one task: it is chained in stretches and paired in tiles.
 """
 
 from __future__ import annotations
@@ -21,33 +22,34 @@ from pyspark.sql import functions as F
 from marginfold.llm.columns import document_key, named, restored, set_aside, without_repeats
 from marginfold.llm.components import connected_components
 from marginfold.llm.line_similarity import (
-    FINGERPRINT_BITS,
+    BANDS,
+    SKETCH,
     allowed_edits,
     are_similar,
+    band_blocks,
+    gram_hashes,
+    minhashes,
     normal_words,
-    simhash_by,
-    word_slots,
+    sketches_agree,
 )
-from marginfold.llm.segments import Segmentation
 from marginfold.operators.joins import lookup_join
-from marginfold.runtime import materialize, materialize_counting
+from marginfold.operators.reshape import union_all
+from marginfold.runtime import materialize, materialize_counting, short_lived_shuffles, spread
 
-MAX_DISTANCE = 3
 MIN_SIMILARITY = 0.8
-# Comparing a block's fingerprints costs far less than sorting them once more, so blocks may hold this many on average.
-BLOCK_ROWS = 64
+# The bands are dealt over this many passes, so that only a share of their keys is on disk at a time.
+BAND_PASSES = 3
 CROWD_ROWS = 16
 CHAIN_ROWS = 256
 TILE_ROWS = 2048
-# A block counts as hot if it holds more than `CROWD_ROWS` of a draw of one in so many fingerprints.
-HOT_BLOCK_DRAW = 128
+# An upper bound on what a block takes in a broadcast table.
+BLOCK_BYTES = 64
 
 
 def drop_repeated_lines(
     docs: DataFrame,
     id_column: str = "doc_id",
     text_column: str = "text",
-    max_distance: int = MAX_DISTANCE,
     min_similarity: float = MIN_SIMILARITY,
 ) -> DataFrame:
     """Keep one occurrence of each group of lines: that in the smallest id, and there the first.
@@ -59,7 +61,8 @@ def drop_repeated_lines(
     """
     docs = without_repeats(docs, id_column, text_column)
     keyed = set_aside(docs, doc=document_key(id_column, text_column), text=named(text_column))
-    surplus = _surplus_places(keyed.select("doc", "text"), max_distance, min_similarity)
+    with short_lived_shuffles(docs.sparkSession):
+        surplus = _surplus_places(keyed.select("doc", "text"), min_similarity)
     removals = materialize(surplus.groupBy("place.doc").agg(F.collect_list("place.line_no").alias("removed")))
     lines = F.col("lines")
     staying = F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "removed"), lambda no: lines[no])
@@ -71,129 +74,87 @@ def drop_repeated_lines(
     return restored(marked, docs, outputs)
 
 
-def _surplus_places(docs: DataFrame, max_distance: int, min_similarity: float) -> DataFrame:
+def _surplus_places(docs: DataFrame, min_similarity: float) -> DataFrame:
     """The ``place``, a struct of ``doc`` and ``line_no``, of every line that is not the first of its group."""
-    occurrences = materialize(_occurrences(docs))
-    identity = ["digest", "fingerprint"]
-    distinct, n_distinct = materialize_counting(
-        occurrences.groupBy(identity).agg(F.min("place").alias("first"), (F.count("*") > 1).alias("repeats"))
-    )
-    copies = lookup_join(occurrences, distinct.where("repeats").drop("repeats"), identity, ["place"])
-
-    segmentation = Segmentation.for_buckets(FINGERPRINT_BITS, max_distance, n_distinct / BLOCK_ROWS)
-    suspects = distinct.join(_with_close_partner(distinct, segmentation), "fingerprint", "left_semi")
     # The node numbers are written before anything depends on them, so a retried task cannot change them.
-    suspects = materialize(_with_texts(suspects, docs).withColumn("node", F.monotonically_increasing_id()))
-    grouped = _with_root(suspects.select("node", "place"), _groups(suspects, segmentation, min_similarity))
-    firsts = materialize(grouped.groupBy("root").agg(F.min("place").alias("first")))
-    near_copies = lookup_join(grouped, firsts, ["root"], ["node"])
-    later = F.col("place") != F.col("first")
-    return copies.where(later).select("place").union(near_copies.where(later).select("place"))
+    occurrences = materialize(_occurrences(spread(docs)).withColumn("node", F.monotonically_increasing_id()))
+    marked = _with_later(occurrences, ["digest", "second_digest"])
+    distinct = marked.where(~F.col("later"))
+    roots = _groups(_members(distinct, min_similarity), occurrences.select("node", "normal"), min_similarity)
+    grouped = _with_later(_with_root(distinct.select("node", "place"), roots), ["root"])
+    return marked.where("later").select("place").union(grouped.where("later").select("place"))
 
 
 def _occurrences(docs: DataFrame) -> DataFrame:
-    """``place, digest, fingerprint`` of each line. The last two, 127 bits together, stand for its normal form."""
-
-    def hashed(words: Column) -> Column:
-        return F.struct(F.xxhash64(F.concat_ws(" ", words)).alias("digest"), word_slots(words).alias("slots"))
-
-    doc_fields = docs.schema["doc"].dataType.names
-    lines = (
-        docs.select("doc.*", "text")
-        .select(*doc_fields, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-        .select(*doc_fields, "line_no", F.inline(F.transform(F.array(normal_words(F.col("line"))), hashed)))
+    """``place, normal, digest, second_digest`` of each line with words. The digests stand for its normal form."""
+    normal = F.concat_ws(" ", normal_words(F.col("line")))
+    return (
+        docs.select("doc", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+        .select(F.struct("doc", "line_no").alias("place"), F.explode(F.array(normal)).alias("normal"))
+        .where(F.col("normal") != "")
+        .withColumns({"digest": F.xxhash64("normal"), "second_digest": F.xxhash64(F.lit(1), "normal")})
     )
-    place = F.struct(F.struct(*doc_fields).alias("doc"), "line_no").alias("place")
-    return simhash_by(lines, [*doc_fields, "line_no", "digest"], F.col("slots")).select(place, "digest", "fingerprint")
-
 
-def _with_block_numbers(rows: DataFrame, segmentation: Segmentation) -> DataFrame:
-    return rows.withColumn("block_no", F.explode(F.lit(list(range(len(segmentation.keys))))))
 
+def _with_later(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Add ``later``: whether a row with the same ``keys`` has a smaller ``place``."""
+    sets = rows.groupBy(keys).agg(F.min("place").alias("first"), F.count("*").alias("size"))
+    firsts = materialize(sets.where(F.col("size") > 1).drop("size"))
+    later = F.col("first").isNotNull() & (F.col("place") != F.col("first"))
+    return lookup_join(rows, firsts, keys, ["node"]).withColumn("later", later)
 
-def _block(fingerprint: str, block_no: str, segmentation: Segmentation) -> Column:
-    masks = F.array(*[F.lit(mask).cast("long") for mask in segmentation.key_masks])
-    return F.xxhash64(block_no, F.col(fingerprint).bitwiseAND(masks[F.col(block_no)]))
 
+def _members(distinct: DataFrame, min_similarity: float) -> list[DataFrame]:
+    """A table per pass with ``node, length, block`` and the sketch of a line, for each block that it shares."""
+    hashed, line = materialize(minhashes(gram_hashes(distinct, min_similarity))), ["node", "gram_size"]
 
-def _distance() -> Column:
-    return F.bit_count(F.col("one.fingerprint").bitwiseXOR(F.col("other.fingerprint")))
+    def sharing(blocks: DataFrame) -> DataFrame:
+        shared, n_shared = materialize_counting(blocks.groupBy("block").count().where(F.col("count") > 1))
+        counted = lookup_join(blocks, shared, ["block"], ["node"], lookup_bytes=n_shared * BLOCK_BYTES)
+        own = counted.where(F.col("count").isNotNull()).groupBy(line).agg(F.collect_list("block").alias("blocks"))
+        return materialize(own.join(hashed, line).select("node", "length", *SKETCH, F.explode("blocks").alias("block")))
 
-
-def _with_close_partner(distinct: DataFrame, segmentation: Segmentation) -> DataFrame:
-    """At least the fingerprints that several lines share or that lie close to another.
-
-    The join stops at a first partner. Those of a hot block are all returned instead. The later steps sort them out,
-    so which blocks count as hot changes the work but never the result.
-    """
-    counted = materialize(distinct.groupBy("fingerprint").count())
-    members = _with_block_numbers(counted.select("fingerprint"), segmentation)
-    members = members.withColumn("block", _block("fingerprint", "block_no", segmentation))
-    drawn = members.where(F.pmod(F.xxhash64("fingerprint"), F.lit(HOT_BLOCK_DRAW)) == 0)
-    hot, n_hot = materialize_counting(drawn.groupBy("block").count().where(F.col("count") > CROWD_ROWS))
-    unchecked = counted.where(F.col("count") > 1).select("fingerprint")
-    if n_hot:
-        members = lookup_join(members, hot, ["block"], ["fingerprint"])
-        unchecked = unchecked.union(members.where(F.col("count").isNotNull()).select("fingerprint"))
-        members = members.where(F.col("count").isNull())
-    one, other = (_block(f"{side}.fingerprint", f"{side}.block_no", segmentation) for side in ("one", "other"))
-    is_close = (one == other) & _distance().between(1, segmentation.max_distance)
-    close = members.alias("one").join(members.alias("other").hint("merge"), is_close, "left_semi")
-    return close.select("fingerprint").union(unchecked)
-
-
-def _with_texts(suspects: DataFrame, docs: DataFrame) -> DataFrame:
-    """``place, fingerprint, normal`` of each suspect, with its normal form read from its document."""
-    wanted = suspects.groupBy("first.doc").agg(F.collect_list(F.struct("first", "fingerprint")).alias("wanted"))
-
-    def fetched(line: Column) -> Column:
-        normal = F.concat_ws(" ", normal_words(F.col("lines")[line.first.line_no]))
-        return F.struct(line.first.alias("place"), line.fingerprint.alias("fingerprint"), normal.alias("normal"))
-
-    return (
-        lookup_join(docs, materialize(wanted), ["doc"], ["doc"])
-        .where(F.col("wanted").isNotNull())
-        .select("wanted", F.explode(F.array(F.split("text", "\n"))).alias("lines"))
-        .select(F.inline(F.transform("wanted", fetched)))
-        .withColumn("length", F.length("normal"))
-    )
+    return [sharing(band_blocks(hashed, range(first, len(BANDS), BAND_PASSES))) for first in range(BAND_PASSES)]
 
 
 def _with_root(rows: DataFrame, roots: DataFrame) -> DataFrame:
     return lookup_join(rows, roots, ["node"], ["node"]).withColumn("root", F.coalesce("root", "node"))
 
 
-def _groups(suspects: DataFrame, segmentation: Segmentation, min_similarity: float) -> DataFrame:
-    """The `connected_components` of all pairs of suspects that are both close and similar."""
-    members = _with_block_numbers(suspects, segmentation).select(
-        "node", "fingerprint", "length", _block("fingerprint", "block_no", segmentation).alias("block")
-    )
+def _candidates(pairs: DataFrame, min_similarity: float) -> DataFrame:
+    """The nodes ``high, low`` of those members ``one, other`` whose lengths and sketches allow a link."""
+    lengths = F.col("one.length"), F.col("other.length")
+    possible = F.abs(lengths[0] - lengths[1]) <= allowed_edits(*lengths, min_similarity)
+    nodes = F.col("one.node"), F.col("other.node")
+    close = pairs.where(possible & sketches_agree("one", "other"))
+    return close.select(F.greatest(*nodes).alias("high"), F.least(*nodes).alias("low")).distinct()
+
+
+def _groups(passes: list[DataFrame], texts: DataFrame, min_similarity: float) -> DataFrame:
+    """The `connected_components` of all candidates whose ``node, normal`` in ``texts`` are similar."""
 
-    def verified(pairs: DataFrame) -> DataFrame:
-        lengths = F.col("one.length"), F.col("other.length")
-        possible = F.abs(lengths[0] - lengths[1]) <= allowed_edits(*lengths, min_similarity)
-        nodes = F.col("one.node"), F.col("other.node")
-        texts = suspects.select("node", "normal")
+    def verified(pairs: list[DataFrame]) -> DataFrame:
+        candidates = union_all(materialize(_candidates(own, min_similarity)) for own in pairs).distinct()
+        wanted = materialize(candidates.select(F.explode(F.array("high", "low")).alias("node")).groupBy("node").count())
+        suspects = lookup_join(texts, wanted, ["node"], ["node"]).where(F.col("count").isNotNull()).drop("count")
         return (
-            pairs.where((_distance() <= segmentation.max_distance) & possible)
-            .select(F.greatest(*nodes).alias("high"), F.least(*nodes).alias("low"))
-            .distinct()
-            .join(texts.toDF("high", "high_text"), "high")
-            .join(texts.toDF("low", "low_text"), "low")
+            candidates.join(suspects.toDF("high", "high_text").hint("merge"), "high")
+            .join(suspects.toDF("low", "low_text").hint("merge"), "low")
             .where(are_similar(F.col("high_text"), F.col("low_text"), min_similarity))
             .select("high", "low")
         )
 
-    roots = connected_components(verified(_neighbours_in_crowds(members)))
-    return connected_components(verified(_pairs_across_groups(_with_root(members, roots))).union(roots))
+    roots = connected_components(verified([_neighbours_in_crowds(union_all(passes))]))
+    links = verified([_pairs_across_groups(_with_root(members, roots)) for members in passes])
+    return connected_components(links.union(roots))
 
 
 def _neighbours_in_crowds(members: DataFrame) -> DataFrame:
     """Structs ``one, other`` that chain up each crowded block, a very large one as several chains."""
     crowds = materialize(members.groupBy("block").count().where(F.col("count") > CROWD_ROWS))
     chain_no = F.pmod(F.xxhash64("node", "block"), F.ceil(F.col("count") / CHAIN_ROWS))
-    chain = Window.partitionBy("block", chain_no).orderBy("fingerprint", "length", "node")
-    line = F.struct("node", "fingerprint", "length")
+    chain = Window.partitionBy("block", chain_no).orderBy(*SKETCH, "length", "node")
+    line = F.struct("node", "length", *SKETCH)
     crowded = lookup_join(members, crowds, ["block"], ["node"]).where(F.col("count").isNotNull())
     return crowded.select(line.alias("one"), F.lag(line).over(chain).alias("other"))
 

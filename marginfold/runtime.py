@@ -22,6 +22,8 @@ from marginfold.sources import files
 
 T = TypeVar("T")
 
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _scoped_tables: ContextVar[list[str] | None] = ContextVar("scoped_tables", default=None)
 
 
@@ -80,6 +82,22 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             files.remove_scratch(spark, path)
 
 
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark release an action's shuffle files when it ends, unless the session has chosen for itself.
+
+    Otherwise they wait for a garbage collection, and those of many steps lie on disk together.
+    """
+    if spark.conf.get(SHUFFLE_CLEANUP_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, True)
+    try:
+        yield
+    finally:
+        spark.conf.unset(SHUFFLE_CLEANUP_SETTING)
+
+
 @contextmanager
 def cached(rows: DataFrame, eager: bool = False) -> Iterator[DataFrame]:
     """Keep ``rows`` in memory and on disk within the block. Lost partitions are computed again.

@@ -2,7 +2,7 @@
 
 import random
 import re
-from itertools import combinations
+from itertools import combinations, islice
 
 import duckdb
 import pandas as pd
@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marginfold.llm import lines
-from marginfold.llm.line_similarity import LANE_MAX, are_similar, simhash_by, word_slots
+from marginfold.llm.line_similarity import MULTIPLIERS, are_similar, gram_hashes, minhashes
 from marginfold.runtime import small_table
 from tests.helpers import plan_of, rows_of
 from tests.llm.helpers import (
@@ -27,23 +27,51 @@ def normal(line: str) -> str:
     return " ".join(re.findall(r"[^\W_]+", line.lower()))
 
 
-def with_words(spark, texts):
-    return small_table(spark, [(text, text.split()) for text in texts], "line string, words array<string>")
-
-
 def similar(pairs: list[tuple[str, str]]) -> list[tuple[str, str]]:
     table = duckdb.from_df(pd.DataFrame(pairs, columns=["a", "b"]))
     return table.filter("5 * levenshtein(a, b) <= greatest(length(a), length(b))").fetchall()
 
 
-def test_a_fingerprint_bit_is_the_majority_of_the_distinct_words(spark):
-    table = with_words(spark, [prose(n_words, 0) for n_words in (1, 2, 6, 7, 8, 14, 15, 64, 20_000)])
-    hashes = F.expr(f"array_distinct(transform(words, w -> xxhash64(pmod(hash(w), {LANE_MAX}))))")
+def test_the_minima_are_those_of_all_grams_of_a_line(spark):
+    texts = ["a", "größe \U00020000b", *(prose(2000, 0)[:length] for length in (12, 13, 16, 125, 126, 9000))]
+    sizes = [[2], [2], [2], [2, 3], [3], [4], [4], [8]]
+    grams = [
+        (node, size, f"{' ' * (size - 1)}{text}{' ' * (size - 1)}"[start : start + size].encode("utf-32-be"))
+        for node, text in enumerate(texts)
+        for size in sizes[node]
+        for start in range(len(text) + size - 1)
+    ]
+    listed = small_table(spark, grams, "node long, size int, gram binary").groupBy("node", "size")
     expected = {
-        line: sum(1 << bit for bit in range(63) if 2 * sum(value >> bit & 1 for value in own) > len(own))
-        for line, own in table.select("line", hashes).collect()
+        (node, size): [min(value * multiplier % 2**32 for value in own) % 2**12 for multiplier in MULTIPLIERS]
+        for node, size, own in listed.agg(F.collect_list(F.hash("gram"))).collect()
     }
-    assert dict(simhash_by(table, ["line"], word_slots(table.words)).collect()) == expected
+    found = minhashes(gram_hashes(small_table(spark, enumerate(texts), "node long, normal string"), 0.8))
+    assert {(row.node, row.gram_size): row.minima for row in found.collect()} == expected
+
+
+def test_near_copies_of_every_length_are_found(spark):
+    # The lines and their misspellings are made up.
+    def misspelled(line: str, seed: int) -> str:
+        places = random.Random(seed).sample(range(len(line)), max(1, len(line) // 16))
+        return "".join("x" if place in places else char for place, char in enumerate(line))
+
+    kinds, seeds = {}, iter(range(10_000))
+    for n_words in (2, 8, 15, 30, 60):
+        for seed in islice(seeds, 30):
+            line, other = prose(n_words, seed), prose(n_words, 10_000 + seed)
+            kinds |= dict.fromkeys([line, misspelled(line, seed)], (n_words, "letters"))
+            kinds |= dict.fromkeys([other, with_changed_words(other, n_words // 7, seed)], (n_words, "words"))
+    numbers = {line: number for number, line in enumerate(kinds)}
+    links = [(numbers[one], numbers[other]) for one, other in similar([*combinations(kinds, 2)])]
+    roots = smallest_reachable(numbers.values(), links)
+    result = lines.drop_repeated_lines(documents(spark, enumerate(kinds)))
+    removed = {row.doc_id for row in result.where("n_removed_lines > 0").collect()}
+
+    surplus = pd.DataFrame({"kind": kinds[line], "no": no} for line, no in numbers.items() if roots[no] != no)
+    recall = surplus.no.isin(removed).groupby(surplus.kind).mean()
+    assert len(recall) == 9 and recall.min() >= 0.9, recall
+    assert removed <= set(surplus.no)
 
 
 def test_the_shortcuts_never_change_what_is_similar(spark):
@@ -67,7 +95,7 @@ def test_a_block_of_many_groups_is_paired_once_and_in_bounded_tiles(spark, monke
     assert len(tiles) == 6 * 10 and tiles.max() < 2 * 50 * 50
 
 
-@pytest.mark.parametrize("sizes", [{}, {"HOT_BLOCK_DRAW": 1, "CROWD_ROWS": 4, "TILE_ROWS": 7}], ids=["cool", "hot"])
+@pytest.mark.parametrize("sizes", [{}, {"CROWD_ROWS": 4, "TILE_ROWS": 7}], ids=["cool", "hot"])
 def test_groups_match_a_brute_force(spark, monkeypatch, sizes):
     for name, size in {"CHAIN_ROWS": 20, **sizes}.items():
         monkeypatch.setattr(lines, name, size)
@@ -79,12 +107,11 @@ def test_groups_match_a_brute_force(spark, monkeypatch, sizes):
     generator.shuffle(pool)
     docs = {doc_id: pool[doc_id::60] for doc_id in range(60)}
 
-    table = with_words(spark, {*map(normal, pool)})
-    prints = dict(simhash_by(table, ["line"], word_slots(table.words)).collect())
-    close = [(a, b) for a, b in combinations(prints, 2) if (prints[a] ^ prints[b]).bit_count() <= 3]
-    links = similar(close)
-    assert 100 < len(links) < len(close) - 100
-    roots, seen, expected = smallest_reachable(prints, links), set(), []
+    forms = {*map(normal, pool)} - {""}
+    pairs = list(combinations(forms, 2))
+    links = similar(pairs)
+    assert 100 < len(links) < len(pairs) - 100
+    roots, seen, expected = smallest_reachable(forms, links), set(), []
     for doc_id, own in docs.items():
         staying = []
         for line in own:
