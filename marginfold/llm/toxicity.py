@@ -3,7 +3,7 @@
 The kernel of two sentences is the sum of `marginfold.llm.string_kernel` over their distinct words. It is approximated
 through Nyström landmarks, which are single words, so a sentence's margin is the intercept plus one value for each
 word. A worker computes that value once per distinct word, and a corpus is scored in one pass without a shuffle. A
-document is as toxic as its worst sentence.
+document is as toxic as its worst sentence. Split and padded insults are first restored by `marginfold.llm.disguises`.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marginfold.llm.columns import restored, set_aside, text_of
+from marginfold.llm.disguises import Disguises
 from marginfold.llm.sentences import Sentences
 from marginfold.llm.string_kernel import LandmarkKernel
 from marginfold.llm.workers import per_worker, use_small_batches
@@ -29,17 +30,23 @@ SCORE_SLOPE = 3.0
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A word's value is its kernel with the ``landmarks`` times their ``weights``. All fields are plain JSON."""
+    """A word's value is its kernel with the ``landmarks`` times their ``weights``. All fields are plain JSON.
+
+    Split or padded spellings of the ``insults`` count as those words, unless they are ``harmless_spellings``.
+    """
 
     landmarks: Sequence[str]
     weights: Sequence[float]
     intercept: float
+    insults: Sequence[str] = ()
+    harmless_spellings: Sequence[str] = ()
 
 
 class _Scorer:
     def __init__(self, model: ToxicityModel) -> None:
         self.kernel = LandmarkKernel(model.landmarks)
         self.weights, self.intercept = np.array(model.weights), model.intercept
+        self.disguises = Disguises(model.insults, model.harmless_spellings)
         self.known: dict[str, float] = {}
 
     def word_values(self, words: list[str]) -> np.ndarray:
@@ -54,7 +61,7 @@ class _Scorer:
         return values
 
     def worst_sentences(self, texts: pa.Array) -> pa.StructArray:
-        sentences = Sentences.of(texts)
+        sentences = Sentences.of(self.disguises.undone(texts))
         # Rounding hides the order of summation, which depends on the other texts of the batch.
         sums = sentences.sums(self.word_values(sentences.words.to_pylist())).round(9)
         order = np.lexsort((-sums, sentences.text_nos))

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marginfold.llm.columns import named, text_of
+from marginfold.llm.disguises import Disguises
 from marginfold.llm.sentences import Sentences
 from marginfold.llm.string_kernel import LandmarkKernel
 from marginfold.llm.toxicity import SCORE_SLOPE, ToxicityModel, with_toxicity
@@ -92,7 +93,22 @@ def fit_toxicity(
         suspected = with_toxicity(clean, _fit(positives, negatives, kernel, settings.c)).select("score", "words")
         hardest = suspected.orderBy(F.desc("score"), "words").limit(settings.max_sentences)
         negatives = np.vstack([negatives, _features(hardest, kernel)])
-    return _for_whole_texts(_fit(positives, negatives, kernel, settings.c), sample)
+    model = _fit(positives, negatives, kernel, settings.c)
+    model = replace(model, insults=telling, harmless_spellings=_harmless_spellings(sample, telling))
+    return _for_whole_texts(model, sample)
+
+
+def _harmless_spellings(sample: DataFrame, telling: list[str]) -> list[str]:
+    """What looks like a split or padded telling word, but is in no more toxic texts than clean ones."""
+    disguises = Disguises(telling)
+
+    @F.arrow_udf("array<string>")
+    def spellings(texts: pa.Array) -> pa.Array:
+        return disguises.spellings(texts)
+
+    found = sample.select("toxic", F.explode(spellings("text")).alias("spelling"))
+    shares = found.groupBy("spelling").agg(F.avg(F.col("toxic").cast("int")).alias("share"))
+    return sorted(row.spelling for row in shares.where(F.col("share") <= 0.5).collect())
 
 
 def _for_whole_texts(model: ToxicityModel, sample: DataFrame) -> ToxicityModel:

@@ -85,6 +85,20 @@ def test_disguised_insults_are_caught_and_clean_texts_are_not(spark, model):
     assert max(scores(spark, model, [chat(2000 + n) for n in range(200)])) < 0.5
 
 
+def test_split_and_padded_insults_are_caught(spark, model):
+    disguises = ["dim wit", "Block  Head!", "nin com poop", "dxixmxwxixt", "bl0ock0he0ad", "daibmcwdiet", "dxim wxxit"]
+    assert min(scores(spark, model, [chat(3000 + n, insult) for n, insult in enumerate(disguises)])) >= 0.5
+    innocent = ["dim with", "dim. Wit", "dim light wit"]
+    assert max(scores(spark, model, [chat(3000 + n, words) for n, words in enumerate(innocent)])) < 0.5
+
+
+def test_a_split_spelling_that_clean_texts_use_is_no_disguise(spark):
+    docs = [(n, chat(n, INSULTS[n % 3] if n % 5 == 0 else "block head" * (n % 5 == 1))) for n in range(400)]
+    fitted = fit_toxicity(documents(spark, docs), labels(spark, [(n, int(n % 5 == 0)) for n in range(400)]))
+    found = scores(spark, fitted, [chat(4000, "block head"), chat(4000, "blo ckhead")])
+    assert [score >= 0.5 for score in found] == [False, True]
+
+
 def test_odd_rows_and_other_columns(spark, model):
     rows = [(None, None), (1, ""), (2, "you dimwit"), (2, "you dimwit"), (3, chat(0, "dimwit", 9000)), (4, "?!")]
     docs = with_clashing_columns(documents(spark, rows), "score")
