@@ -20,8 +20,8 @@ from marginfold.llm.feistel import Feistel
 from marginfold.llm.pii_formats import FORMATS, Format
 from marginfold.llm.workers import use_small_batches
 
-# Every format holds one of these characters, so texts and lines without any need no closer look.
-TELLTALE = "[0-9@=]"
+# Every value of the built-in formats holds a match of this, so texts and lines without one need no closer look.
+TELLTALE = "[0-9@=]|A[KS]IA"
 
 SPAN = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()})
 REWRITTEN = pa.struct({"text": pa.string(), "spans": pa.list_(SPAN)})
@@ -32,6 +32,7 @@ class Pseudonymizer:
         if not secret or not formats:
             raise ValueError("Give a secret and at least one format.")
         self.secret = secret
+        self.telltale = TELLTALE if all(one in FORMATS for one in formats) else ""
         self.recoders = {one.kind: one.recode for one in formats}
         self.candidate = re.compile("|".join(f"(?P<{one.kind}>{one.pattern})" for one in formats))
 
@@ -39,7 +40,7 @@ class Pseudonymizer:
         """The new text, and the kind, start and end in it of each pseudonym."""
         parts, spans, copied, growth, start = [], [], 0, 0, 0
         for line in text.split("\n"):
-            for match in self.candidate.finditer(line) if re.search(TELLTALE, line) else ():
+            for match in self.candidate.finditer(line) if re.search(self.telltale, line) else ():
                 pseudonym = self.recoders[match.lastgroup](match[0], Feistel(self.secret, match.lastgroup))
                 if pseudonym is not None:
                     found = start + match.start()
@@ -68,5 +69,6 @@ def pseudonymize(
         return pa.array([pseudonymizer.rewrite(text) if text else (None, []) for text in texts.to_pylist()], REWRITTEN)
 
     text = named(text_column)
-    working = set_aside(docs, old=text, new=rewrite.asNondeterministic()(F.when(text.rlike(TELLTALE), text)))
+    suspect = F.when(text.rlike(pseudonymizer.telltale), text)
+    working = set_aside(docs, old=text, new=rewrite.asNondeterministic()(suspect))
     return restored(working, docs, {text_column: F.coalesce("new.text", "old"), "pii_spans": F.col("new.spans")})
