@@ -111,12 +111,21 @@ def license_scan(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def sequence_layout(docs: DataFrame, vocabulary_file: str = VOCABULARY_FILE) -> DataFrame:
-    """Tokenize ``doc_id, text`` and pack it into sequences of 4,096; give each piece's place and CRC-32."""
+def _token_pieces(docs: DataFrame, vocabulary_file: str) -> DataFrame:
     encoded = bpe.with_token_ids(docs.select("doc_id", "text"), bpe.Vocabulary.load(vocabulary_file))
     pieces = packing.cut_into_pieces(encoded.drop("text"), END_OF_DOCUMENT_ID)
     checksum = F.crc32("token_ids").alias("ids_crc32")
-    return packing.pack(pieces.select("doc_id", "piece", "start", "length", checksum)).pieces
+    return pieces.select("doc_id", "piece", "start", "length", checksum, "token_ids")
+
+
+def packed_sequences(docs: DataFrame, vocabulary_file: str = VOCABULARY_FILE) -> DataFrame:
+    """Tokenize ``doc_id, text`` and pack it into sequences of 4,096; give each piece's place, CRC-32 and token ids."""
+    return packing.pack(_token_pieces(docs, vocabulary_file)).pieces
+
+
+def sequence_layout(docs: DataFrame, vocabulary_file: str = VOCABULARY_FILE) -> DataFrame:
+    """The `packed_sequences` without their token ids, which are then neither stored nor shuffled."""
+    return packing.pack(_token_pieces(docs, vocabulary_file).drop("token_ids")).pieces
 
 
 def best_fit_packing(spark: SparkSession, input_dir: str, vocabulary_file: str = VOCABULARY_FILE) -> DataFrame:
