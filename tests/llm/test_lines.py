@@ -3,6 +3,7 @@
 import random
 import re
 from itertools import combinations, islice
+from pathlib import Path
 
 import duckdb
 import pandas as pd
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from marginfold.llm import lines
 from marginfold.llm.line_similarity import MULTIPLIERS, are_similar, gram_hashes, minhashes
-from marginfold.runtime import small_table
+from marginfold.runtime import shared_folder, small_table
 from tests.helpers import plan_of, rows_of
 from tests.llm.helpers import (
     assert_clashing_columns_stay,
@@ -125,6 +126,18 @@ def test_groups_match_a_brute_force(spark, monkeypatch, sizes):
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", plan_of(result))
 
 
+def test_small_passes_find_every_copy_and_leave_only_the_removals_on_disk(spark, monkeypatch):
+    for name, size in {"FEW_LINES": 1, "PASS_MEMBERS": 24, "PASS_CANDIDATES": 0.25}.items():
+        monkeypatch.setattr(lines, name, size)
+    originals = [prose(40, seed) for seed in range(30)]
+    copies = [with_changed_words(line, 1, seed) for seed, line in enumerate(originals)]
+    folder = Path(shared_folder(spark))
+    before = set(folder.glob("marginfold/*"))
+    result = lines.drop_repeated_lines(documents(spark, enumerate(originals + copies)))
+    assert len(set(folder.glob("marginfold/*")) - before) == 1
+    assert [text for _, text, _ in rows_of(result)] == originals + [""] * len(copies)
+
+
 def test_odd_rows_and_other_columns(spark, too_large_to_broadcast):
     long_line = prose(60_000, 0)
     rows = [(None, "one\ntwo"), (1, "one\n\none\n"), (1, "one\n\none\n"), (2, None), (3, ""), (4, "ONE.")]
