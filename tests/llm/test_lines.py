@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marginfold.llm import lines
-from marginfold.llm.line_similarity import MULTIPLIERS, are_similar, gram_hashes, minhashes
+from marginfold.llm.line_similarity import MULTIPLIERS, are_similar, gram_hashes, minhashes, tallies, tallies_allow
 from marginfold.runtime import shared_folder, small_table
 from tests.helpers import plan_of, rows_of
 from tests.llm.helpers import (
@@ -88,6 +88,27 @@ def test_the_shortcuts_never_change_what_is_similar(spark):
     assert rows_of(found) == sorted(similar(pairs)) and 30 < found.count() < 270
 
 
+def test_tallies_rule_out_unrelated_lines_and_never_one_within_the_edits(spark):
+    # The lines and their misspellings are made up.
+    generator, pairs = random.Random(0), []
+    for _ in range(3000):
+        changed = list(line := "".join(generator.choices("abhiö \U00020005", k=generator.choice([1, 2, 5, 40, 240]))))
+        for _ in range(generator.randint(1, 4)):
+            at = generator.randint(0, len(changed))
+            changed[at : at + generator.randint(0, 1)] = generator.choice(["", "z", "\U00020006"])
+        pairs.append((line, "".join(changed), True))
+    pairs += [(prose(20, seed)[:50], prose(20, 1000 + seed)[:50], False) for seed in range(200)]
+    rows = small_table(spark, pairs, "a string, b string, related boolean")
+
+    def tallied(name: str):
+        words = (word.alias(field) for field, word in tallies(F.col(name)).items())
+        return F.struct(F.length(name).alias("length"), *words)
+
+    rows = rows.withColumns({"one": tallied("a"), "other": tallied("b")})
+    assert rows.where(tallies_allow("one", "other", F.levenshtein("a", "b"))).count() == len(pairs)
+    assert rows.where("NOT related").where(tallies_allow("one", "other", F.lit(10))).count() < 10
+
+
 def test_a_block_of_many_groups_is_paired_once_and_in_bounded_tiles(spark, monkeypatch):
     monkeypatch.setattr(lines, "TILE_ROWS", 50)
     members = spark.range(500).selectExpr("id AS node", "7L AS block", "if(id < 200, 0, id) AS root")
