@@ -1,11 +1,12 @@
 """What fits hold in this process does not multiply with the trials and folds under way."""
 
+import threading
 import tracemalloc
 from functools import partial
 
 import numpy as np
 
-from marginfold.ml import solver
+from marginfold.ml import blas, landmarks, solver
 from marginfold.ml.cross_validation import cross_validation
 from marginfold.ml.training_set import training_set
 from marginfold.passengers import ROLES
@@ -32,3 +33,22 @@ def test_concurrent_fits_take_less_memory_than_one_matrix_each(spark):
 def test_fitted_folds_hold_no_square_matrix(spark, small_dir):
     with cross_validation(tuning._folded(spark, small_dir), ROLES, n_landmarks=20) as folds:
         assert all(fit.solution.curvature is None for fit in folds.fit([0, 1]))
+
+
+def test_kernel_errors_are_measured_on_few_threads(spark, monkeypatch):
+    points, ones = rings(600)[0], np.ones(600)
+    candidates = landmarks.Candidates(points, ones, ones, np.linspace(0.1, 1, 600))
+    ladder = landmarks.LandmarkLadder(candidates, landmarks.LandmarkRule(n_landmarks=50))
+    threads, unexplained, together = set(), landmarks.unexplained, threading.Barrier(8)
+
+    def noting_the_thread(*arguments):
+        threads.add(threading.get_ident())
+        return unexplained(*arguments)
+
+    def choose():
+        together.wait(60)
+        return ladder.choose(1.0).kernel_error
+
+    monkeypatch.setattr(landmarks, "unexplained", noting_the_thread)
+    assert len(set(in_parallel(spark, [choose] * 8))) == 1
+    assert 0 < len(threads) <= blas.MATRIX_THREADS
