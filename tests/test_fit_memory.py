@@ -6,7 +6,7 @@ from functools import partial
 
 import numpy as np
 
-from marginfold.ml import blas, landmarks, solver
+from marginfold.ml import blas, hinge, landmarks, solver
 from marginfold.ml.cross_validation import cross_validation
 from marginfold.ml.training_set import training_set
 from marginfold.passengers import ROLES
@@ -52,3 +52,21 @@ def test_kernel_errors_are_measured_on_few_threads(spark, monkeypatch):
     monkeypatch.setattr(landmarks, "unexplained", noting_the_thread)
     assert len(set(in_parallel(spark, [choose] * 8))) == 1
     assert 0 < len(threads) <= blas.MATRIX_THREADS
+
+
+def test_the_fits_of_a_pass_share_one_bound_on_what_is_collected(spark, monkeypatch):
+    monkeypatch.setattr("marginfold.ml.training_set.MAX_TASK_ROWS", 125)
+    monkeypatch.setattr(hinge, "COLLECTED_BYTES", 32_000)
+    points, labels = rings(500)
+    with training_set(table(spark, points, labels)) as training:
+        collected, to_arrow = [], type(training.rows).toArrow
+
+        def measuring(rows):
+            result = to_arrow(rows)
+            collected.append(result.nbytes)
+            return result
+
+        monkeypatch.setattr(type(training.rows), "toArrow", measuring)
+        one_step = solver.SolverSettings(smoothing=1.0, tolerance=np.inf)
+        solver.solve(training, [solver.Problem(1.0, 1.0, points[:60])] * 2, one_step)
+    assert 0 < sum(collected) <= hinge.COLLECTED_BYTES
