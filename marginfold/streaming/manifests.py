@@ -21,7 +21,7 @@ from marginfold.operators.reshape import union_all
 from marginfold.operators.validation import invalid_rows, valid_rows
 from marginfold.operators.versions import latest_per_key
 from marginfold.passengers import ATTRIBUTES, KEY, MANIFEST, ROLES, TARGET
-from marginfold.runtime import cached, in_parallel, small_table, spread
+from marginfold.runtime import cached, in_parallel, materialize, small_table, spread
 from marginfold.sources.csv_reader import LINE_KEY, accepted, parse_lines, rejected
 from marginfold.sources.line_reader import CSV_FILES, FileSelection, number_lines, stream_text, unread_files
 from marginfold.sources.outputs import APPENDED, KeyedOutput, Outputs
@@ -38,7 +38,8 @@ def _for_each_batch(
     input_dir: str, outputs: Outputs, files_per_batch: int, selection: FileSelection, take_records: Apply
 ) -> None:
     def apply(text: DataFrame, batch_id: int) -> None:
-        parsed = parse_lines(spread(number_lines(text)), MANIFEST)
+        # Stored, since every action and every filter on the records would otherwise parse the lines again.
+        parsed = materialize(parse_lines(spread(number_lines(text)), MANIFEST))
         outputs["rejected_lines"].append(rejected(parsed), batch_id)
         take_records(accepted(parsed), batch_id)
 

@@ -12,10 +12,11 @@ from marginfold.operators.fit_statistics import statistics_from
 from marginfold.passengers import FEED, OUTCOME_REPORTS, PREDICTION_LOG, SAVED_MODELS, SUPPORT_VECTORS
 from marginfold.plans import feed
 from marginfold.roles import Bins, ColumnRoles
+from marginfold.sources.line_reader import CSV_FILES
 from marginfold.sources.outputs import KeyedOutput, Outputs
-from marginfold.streaming import quality, quality_sql
+from marginfold.streaming import manifests, quality, quality_sql
 from marginfold.streaming.statistics import RunningSummary
-from tests.helpers import assert_same_rows, run_sql, settings, write_table
+from tests.helpers import assert_same_rows, plan_of, run_sql, settings, write_table
 
 pytestmark = pytest.mark.slow
 
@@ -105,3 +106,15 @@ def test_a_feed_of_one_row_writes_one_row(spark, small_dir, tmp_path, job, table
     write_table(tmp_path / "in", FEED, [{"event_id": -1, "passenger_id": "new"}])
     assert job(spark, str(tmp_path / "in"), tmp_path / "out").where("passenger_id = 'new'").count() == 1
     assert rows_written(next((tmp_path / "out").glob(table)))[-1] == 1
+
+
+def test_reading_the_records_of_a_batch_does_not_parse_its_lines_again(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "one.csv").write_text("PassengerId,Transported\nx,True\ny,False\n")
+    seen = []
+
+    def take(records, batch_id):
+        seen.append((records.count(), "RLIKE" in plan_of(records)))
+
+    manifests._for_each_batch(str(tmp_path / "in"), Outputs(spark, tmp_path / "out"), 1, CSV_FILES, take)
+    assert seen == [(2, False)]
