@@ -20,6 +20,9 @@ from marginfold.runtime import cached, collect_at_most, materialize, spread
 # A task sends a Hessian per pass, so it should not have too few rows; nor too many to repeat after a loss.
 MIN_TASK_ROWS = 3_000
 MAX_TASK_ROWS = 2_000_000
+MAX_TASK_BYTES = 256 * 1024 * 1024
+# What a cached row takes beside its features.
+ROW_BYTES = 48
 MAX_MOMENT_ROWS = 2_000_000
 
 
@@ -70,9 +73,9 @@ class TrainingSet:
         n_distinct = self.moments().n_distinct
         cores = distinct.sparkSession.sparkContext.defaultParallelism
         busy_cores = min(cores, max(2, math.ceil(n_distinct / MIN_TASK_ROWS)))
-        fewest_tasks = math.ceil(n_distinct / MAX_TASK_ROWS)
-        self.n_tasks = max(busy_cores, fewest_tasks)
-        if fewest_tasks > 1 and fewest_tasks > distinct.rdd.getNumPartitions():
+        n_waves = math.ceil(n_distinct * (self.moments().total.nbytes + ROW_BYTES) / MAX_TASK_BYTES / busy_cores)
+        self.n_tasks = max(busy_cores * n_waves, math.ceil(n_distinct / MAX_TASK_ROWS))
+        if self.n_tasks > busy_cores:
             self.rows = caches.enter_context(cached(distinct.repartition(self.n_tasks, "draw"), eager=True))
             distinct.unpersist()
         else:

@@ -150,6 +150,14 @@ def test_a_large_table_gets_more_tasks_than_it_has_partitions(spark, monkeypatch
     assert len(sizes) == training.n_tasks == 30 and sizes.max() < 150
 
 
+def test_a_task_reads_a_bounded_number_of_bytes(spark, monkeypatch):
+    monkeypatch.setattr("marginfold.ml.training_set.MAX_TASK_BYTES", 100_000)
+    points = np.random.default_rng(0).normal(size=(2000, 50))
+    with training_set(table(spark, points, np.arange(2000) % 2)) as training:
+        sizes = training.rows.selectExpr("spark_partition_id() AS task").groupBy("task").count().toPandas()["count"]
+    assert sizes.sum() == 2000 and sizes.max() * points[0].nbytes < 100_000
+
+
 def test_candidates_are_checked_in_bytes_before_they_are_collected(spark, monkeypatch):
     monkeypatch.setattr("marginfold.ml.landmarks.MAX_CANDIDATE_BYTES", 1000)
     with pytest.raises(DataError, match="lower max_landmarks"):
