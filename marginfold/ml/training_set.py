@@ -23,6 +23,8 @@ MAX_TASK_ROWS = 2_000_000
 MAX_TASK_BYTES = 256 * 1024 * 1024
 # What a cached row takes beside its features.
 ROW_BYTES = 48
+# Merging whole partitions can give one task several times its share. Above this many rows, a shuffle is worth it.
+EVEN_ROWS = 200_000
 MAX_MOMENT_ROWS = 2_000_000
 
 
@@ -75,7 +77,7 @@ class TrainingSet:
         busy_cores = min(cores, max(2, math.ceil(n_distinct / MIN_TASK_ROWS)))
         n_waves = math.ceil(n_distinct * (self.moments().total.nbytes + ROW_BYTES) / MAX_TASK_BYTES / busy_cores)
         self.n_tasks = max(busy_cores * n_waves, math.ceil(n_distinct / MAX_TASK_ROWS))
-        if self.n_tasks > busy_cores:
+        if self.n_tasks > busy_cores or n_distinct > EVEN_ROWS:
             self.rows = caches.enter_context(cached(distinct.repartition(self.n_tasks, "draw"), eager=True))
             distinct.unpersist()
         else:

@@ -16,6 +16,7 @@ from marginfold.ml.svm import KernelSVC
 from marginfold.ml.training_set import training_set
 from marginfold.roles import Bins, ColumnRoles
 from tests import exact
+from tests.helpers import settings
 
 SHARP = {"smoothing": 1e-6, "tolerance": 1e-9}
 
@@ -150,6 +151,13 @@ def test_a_large_table_gets_more_tasks_than_it_has_partitions(spark, monkeypatch
     assert len(sizes) == training.n_tasks == 30 and sizes.max() < 150
 
 
+def test_many_rows_are_dealt_evenly_whatever_their_partitions(spark, monkeypatch):
+    monkeypatch.setattr("marginfold.ml.training_set.EVEN_ROWS", 1000)
+    with settings(spark, {"spark.sql.shuffle.partitions": "3"}), training_set(table(spark, *rings(3000))) as training:
+        sizes = training.rows.selectExpr("spark_partition_id() AS task").groupBy("task").count().toPandas()["count"]
+    assert sizes.sum() == 3000 and sizes.max() < 1.1 * 3000 / training.n_tasks
+
+
 def test_a_task_reads_a_bounded_number_of_bytes(spark, monkeypatch):
     monkeypatch.setattr("marginfold.ml.training_set.MAX_TASK_BYTES", 100_000)
     points = np.random.default_rng(0).normal(size=(2000, 50))
