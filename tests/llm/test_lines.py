@@ -117,6 +117,21 @@ def test_a_block_of_many_groups_is_paired_once_and_in_bounded_tiles(spark, monke
     assert len(tiles) == 6 * 10 and tiles.max() < 2 * 50 * 50
 
 
+def candidates_among(spark, texts: list[str]) -> set[tuple[int, int]]:
+    hashed = lines._hashed(small_table(spark, enumerate(texts), "node long, normal string"), 0.8)
+    return set(rows_of(lines._Blocks(hashed, 0.8).outside_crowds()))
+
+
+def test_shared_words_make_candidates_only_where_edits_could_have_moved_them(spark):
+    generator, words = random.Random(0), prose(100, 0).split()
+    unrelated = [" ".join(generator.choices(words, k=70)) for _ in range(100)]
+    originals = [prose(n_words, n_words) for n_words in range(30, 1200, 24)]
+    shifted = [prose(300, no)[: len(line) // 4] + line for no, line in enumerate(originals)]
+    found = candidates_among(spark, unrelated + originals + shifted)
+    assert found >= {(100 + len(originals) + no, 100 + no) for no in range(len(originals))}
+    assert sum(high < 100 for high, _ in found) < 50
+
+
 @pytest.mark.parametrize("sizes", [{}, {"CROWD_ROWS": 4, "TILE_ROWS": 7}], ids=["cool", "hot"])
 def test_groups_match_a_brute_force(spark, monkeypatch, sizes):
     for name, size in {"CHAIN_ROWS": 20, **sizes}.items():
