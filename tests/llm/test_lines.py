@@ -132,6 +132,30 @@ def test_shared_words_make_candidates_only_where_edits_could_have_moved_them(spa
     assert sum(high < 100 for high, _ in found) < 50
 
 
+def test_lines_that_share_a_passage_are_verified_without_storing_their_pairs(spark, monkeypatch):
+    monkeypatch.setattr(lines, "CROWD_ROWS", 4)
+    passage, stored, verified = prose(30, 0), [], lines._verified
+
+    def counting(candidates, *more):
+        stored.append(candidates.count())
+        return verified(candidates, *more)
+
+    monkeypatch.setattr(lines, "_verified", counting)
+    originals = [f"{prose(20, seed)} {passage}" for seed in range(1, 151)]
+    copies = [with_changed_words(line, 3, seed) for seed, line in enumerate(originals[:20])]
+    result = lines.drop_repeated_lines(documents(spark, enumerate(originals + copies)))
+    assert [text for _, text, _ in rows_of(result)] == originals + [""] * len(copies)
+    assert sum(stored) < 15 * len(originals)
+
+
+def test_groups_are_linked_in_whichever_blocks_their_similar_lines_share(spark):
+    originals = [f"{prose(20, seed)} {prose(30, 0)}" for seed in range(1, 21)]
+    copies = [with_changed_words(line, 3, seed) for seed, line in enumerate(originals)]
+    texts = small_table(spark, enumerate(originals + copies), "node long, normal string")
+    members = lines.band_blocks(lines._hashed(texts, 0.8), range(len(lines.BANDS))).withColumn("root", -F.col("node"))
+    assert set(rows_of(lines._links_across_groups(members, texts, 0.8))) == {(-no, -no - 20) for no in range(20)}
+
+
 @pytest.mark.parametrize("sizes", [{}, {"CROWD_ROWS": 4, "TILE_ROWS": 7}], ids=["cool", "hot"])
 def test_groups_match_a_brute_force(spark, monkeypatch, sizes):
     for name, size in {"CHAIN_ROWS": 20, **sizes}.items():

@@ -14,7 +14,8 @@ from tokenizers import Tokenizer
 
 from marginfold.llm import jobs, packing
 from marginfold.runtime import small_table
-from tests.helpers import rows_of, write_table
+from tests.helpers import plan_of, rows_of, write_table
+from tests.helpers import settings as session_settings
 from tests.llm.helpers import assert_clashing_columns_stay, with_clashing_columns
 
 
@@ -82,6 +83,14 @@ def test_certified_partitions_are_not_packed_again(spark):
     assert rows_of(packed.certificates.selectExpr("exchange", "n_sequences - lower_bound")) == [(0, 0)] * 6
 
 
+def test_the_pieces_are_not_shuffled_to_get_their_places(spark):
+    pieces = spark.range(300).selectExpr("34 AS length", "repeat(string(id), 100) AS payload")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        packed = packing.pack(pieces, capacity=100).pieces
+        assert "Exchange hashpartitioning" not in plan_of(packed) and "BroadcastHashJoin" in plan_of(packed)
+        assert rows_of(packed.select(pieces.columns)) == rows_of(pieces)
+
+
 def test_odd_rows_and_other_columns(spark):
     rows = [(None, None), (1, b""), (2, struct.pack("<3I", 7, 8, 9)), (2, struct.pack("<3I", 7, 8, 9))]
     docs = with_clashing_columns(small_table(spark, rows, "doc_id bigint, token_ids binary"), "length", "offset")
